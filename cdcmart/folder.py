@@ -33,6 +33,10 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(self.url(name))
 
+    def glob(self, pattern: str) -> list[str]:
+        matches = self._fs.globStatus(self._path(pattern)) or []
+        return [match.getPath().toString() for match in matches]
+
     def read_last(self, pattern: str) -> str | None:
         """The text of the last file, by name, that matches a glob pattern."""
         matches = self._fs.globStatus(self._path(pattern))

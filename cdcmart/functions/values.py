@@ -15,7 +15,9 @@ COUNT_PATTERN = r"\A[+-]?[0-9]{1,18}\z"
 
 
 def is_count(column: str) -> Column:
-    return F.col(column).rlike(COUNT_PATTERN)
+    """Whether the text is a count. Most are one digit, which is cheaper to test for."""
+    one_digit = F.expr(f"octet_length({column}) = 1 AND {column} >= '0' AND {column} <= '9'")
+    return one_digit | F.col(column).rlike(COUNT_PATTERN)
 
 
 def is_complete(source: Source) -> Column:

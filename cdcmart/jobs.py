@@ -35,6 +35,7 @@ from cdcmart.plans.mart.replay import (
     genre_totals_by_load,
     lyrics_view_change_feed,
 )
+from cdcmart.plans.mart.upkeep import check_mart_constraints, repair_fact_table
 from cdcmart.plans.mining.associations import frequent_word_sets, related_words, word_pair_counts
 from cdcmart.plans.mining.genres import predict_missing_genres
 from cdcmart.plans.mining.groups import (
@@ -74,7 +75,11 @@ from cdcmart.plans.quality.source_checks import (
     check_foreign_keys,
     check_primary_keys,
 )
-from cdcmart.plans.refresh.chain import refresh_all_tables, refresh_stage_gates
+from cdcmart.plans.refresh.chain import (
+    refresh_all_tables,
+    refresh_from_downloads,
+    refresh_stage_gates,
+)
 from cdcmart.plans.refresh.drill import refresh_restart_after_failure
 from cdcmart.plans.reports.dashboard import dashboard_avg_word_by_genre, dashboard_top_words
 from cdcmart.plans.reports.rankings import (
@@ -113,6 +118,7 @@ __all__ = [
     "backfill_late_genres",
     "check_column_constraints",
     "check_foreign_keys",
+    "check_mart_constraints",
     "check_primary_keys",
     "dashboard_avg_word_by_genre",
     "dashboard_top_words",
@@ -155,10 +161,12 @@ __all__ = [
     "recording_groups",
     "refresh_all_tables",
     "refresh_fact_table",
+    "refresh_from_downloads",
     "refresh_restart_after_failure",
     "refresh_stage_gates",
     "refresh_with_late_keys",
     "related_words",
+    "repair_fact_table",
     "resolve_song_candidates",
     "song_change_feed",
     "song_clusters",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -83,14 +83,17 @@ def _load_sizes(sources: Mapping[Source, DataFrame]) -> dict[int, dict[Source, i
     return sizes
 
 
-def append_loads(
-    warehouse: Warehouse, sources: Mapping[Source, DataFrame], consumers: Sequence[Consumer] = ()
-) -> None:
-    """Finish what an earlier run left undone, then take each newer load through all stages."""
-    warehouse.catch_up(consumers)
+def _append_each(warehouse: Warehouse, sources: Mapping[Source, DataFrame]) -> Iterator[int]:
     sizes = _load_sizes(sources)
     for load in warehouse.unconsumed(HISTORY, sizes):
         in_load = F.col("load_ts") == instant(load)
         delivered = {source: sources[source].where(in_load) for source in sizes[load]}
         append_history(warehouse, load, delivered, sizes[load])
-        warehouse.catch_up(consumers)
+        yield load
+
+
+def append_loads(
+    warehouse: Warehouse, sources: Mapping[Source, DataFrame], consumers: Sequence[Consumer] = ()
+) -> None:
+    """Finish what an earlier run left undone, then take each newer load through all stages."""
+    warehouse.catch_up(consumers, _append_each(warehouse, sources))

@@ -7,11 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cdcmart.functions.times import instant
 from cdcmart.functions.values import by_position
-from cdcmart.schema import FIELDS, Table
+from cdcmart.schema import FIELDS, SOURCES, Table
 from cdcmart.sources.archives import CONTENT_DDL, unpack
 from cdcmart.sources.csv_files import write_csv
 from cdcmart.sources.delimited import read_delimited, review_catalog
+from cdcmart.sources.folders import read_numbered_lines
 from cdcmart.sources.tables import SOURCE_CATALOG, SOURCE_FILES, read_table
 from cdcmart.storage.snapshot import Part
 from cdcmart.storage.transaction import Transaction
@@ -61,12 +63,23 @@ def _write_source(tx: Transaction, entry: Row) -> None:
         return
     records = tx.read(LANDED_RECORDS).where(F.col("source_name") == entry.source_name)
     values = [f"get(fields, {i}) AS value_{i}" for i in range(len(entry.column_names))]
-    table, path = landed_csv(entry.source_name), tx.new_path(f"csv/entry_{entry.entry_no}")
+    table, path = landed_csv(entry.source_name), tx.new_path(f"csv_entry_{entry.entry_no}")
     rows = write_csv(records.selectExpr(*values), tx.folder.url(path), entry.column_names)
     tx.add_part(table, Part(path, tx.batch, rows))
     tx.log.count(table.name, "inserted", rows)
 
 
+def landed_csv_lines(warehouse: Warehouse, load: int) -> DataFrame:
+    """The CSV files that `land` published for the four sources, as one delivery for the loader."""
+    folders = {url: s.name for s in SOURCES for url in warehouse.locations(landed_csv(s.name))}
+    source_name = F.lit(None).cast("string")
+    for url, name in folders.items():
+        in_folder = F.col("file_name").contains(url.rpartition("/")[2])
+        source_name = F.when(in_folder, name).otherwise(source_name)
+    lines = read_numbered_lines(warehouse.spark, list(folders))
+    return lines.withColumns({"source_name": source_name, "load_ts": instant(load)})
+
+
 def land_sources(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Land all downloads as the catalogue describes them, and return the landed records."""
     warehouse = Warehouse(spark, warehouse_dir)

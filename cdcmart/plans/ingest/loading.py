@@ -59,10 +59,11 @@ def route_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def load_delivery(warehouse: Warehouse, lines: DataFrame, load: int) -> None:
+def load_delivery(warehouse: Warehouse, lines: DataFrame, load: int, strict: bool = True) -> None:
     """Replace the source tables with one load's lines, or raise `LoadAborted` and change nothing.
 
-    The lines are parsed once: the check for bad ones rides on the write.
+    Unless `strict`, bad lines of any source are only set aside. The lines are parsed once: the
+    check for bad ones rides on the write.
     """
     rows = route_lines(parse_landed_lines(lines.where(F.col("load_ts") == instant(load))))
     place = "file_name || ':' || line_no || ' (' || reason || ')'"
@@ -74,7 +75,7 @@ def load_delivery(warehouse: Warehouse, lines: DataFrame, load: int) -> None:
             fatal=f"count_if({_ABORTS_LOAD})",
             example=f"min(IF({_ABORTS_LOAD}, {place}, NULL))",
         )
-        if seen["fatal"]:
+        if strict and seen["fatal"]:
             raise LoadAborted(f"{seen['fatal']} bad line(s), such as {seen['example']}")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cdcmart.operators.joins import union_all
 from cdcmart.plans.history.stage import append_loads
-from cdcmart.plans.mart.stages import DIMENSION_UPDATER, mart_consumers, open_mart
+from cdcmart.plans.mart.stages import DIMENSION_UPDATER, open_mart, refreshed_mart
 from cdcmart.plans.mart.views import CODED_FACT, with_dimensions
 from cdcmart.plans.normalize.stage import LATE_KEYS, normalizer
 from cdcmart.schema import DIMENSIONS, GENRES, SONGS, WORDS
@@ -32,8 +32,7 @@ def refresh_fact_table(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Update the fact load by load, writing only the rows that change, and return it by codes."""
-    warehouse = open_mart(spark, warehouse_dir)
-    append_loads(warehouse, read_sources(spark, data_dir), mart_consumers())
+    warehouse = refreshed_mart(spark, data_dir, warehouse_dir)
     return with_dimensions(warehouse).select(*CODED_FACT)
 
 
@@ -44,7 +43,6 @@ def refresh_with_late_keys(
 
     `entered_ts` is the load with which a row reached the fact.
     """
-    warehouse = open_mart(spark, warehouse_dir)
-    append_loads(warehouse, read_sources(spark, data_dir), mart_consumers(LATE_KEYS))
+    warehouse = refreshed_mart(spark, data_dir, warehouse_dir, LATE_KEYS)
     entered = "timestamp_micros(first_batch) AS entered_ts"
     return with_dimensions(warehouse).selectExpr(*CODED_FACT, entered)

@@ -12,8 +12,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cdcmart.operators.joins import broadcast_if_small, lookup
+from cdcmart.plans.history.stage import REJECTED_ROWS, append_loads
 from cdcmart.plans.normalize.stage import STANDARD, add_unknown_members, normalizer
-from cdcmart.schema import DIMENSION_TABLES, DIMENSIONS, FACT, T_LYRICS, T_SONGS, Dimension
+from cdcmart.schema import (
+    DIMENSION_TABLES,
+    DIMENSIONS,
+    FACT,
+    HISTORY_TABLES,
+    NORMALIZED_TABLES,
+    STAR_TABLES,
+    T_LYRICS,
+    T_SONGS,
+    Dimension,
+)
+from cdcmart.sources.tables import read_sources
 from cdcmart.storage.snapshot import Snapshot
 from cdcmart.storage.transaction import Transaction
 from cdcmart.storage.warehouse import Consumer, Stage, Step, Warehouse
@@ -90,3 +102,18 @@ def open_mart(spark: SparkSession, warehouse_dir: str | None = None) -> Warehous
     warehouse = Warehouse(spark, warehouse_dir)
     add_unknown_members(warehouse, [t for d in DIMENSIONS for t in (d.normalized, d.table)])
     return warehouse
+
+
+def compact_mart(warehouse: Warehouse) -> None:
+    """Merge the parts of fragmented tables. All three consumers must have caught up."""
+    warehouse.compact([*HISTORY_TABLES, REJECTED_ROWS, *NORMALIZED_TABLES, *STAR_TABLES])
+
+
+def refreshed_mart(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, steps: Sequence[Step] = STANDARD
+) -> Warehouse:
+    """The warehouse after the new loads of the four source tables have reached the fact."""
+    warehouse = open_mart(spark, warehouse_dir)
+    append_loads(warehouse, read_sources(spark, data_dir), mart_consumers(steps))
+    compact_mart(warehouse)
+    return warehouse

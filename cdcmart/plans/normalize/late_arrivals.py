@@ -42,7 +42,7 @@ def repair_genres(warehouse: Warehouse) -> DataFrame:
 
     The repair is a batch of its own, so the next refresh moves the songs' fact rows.
     """
-    with warehouse.transaction(REPAIR) as tx:
+    with warehouse.transaction(REPAIR, warehouse.next_batch()) as tx:
         stored = with_codes(tx, tx.read(T_SONGS), GENRE).selectExpr(
             "song_code", "genre_code AS old_genre_code"
         )

@@ -39,7 +39,7 @@ from cdcmart.schema import (
     Dimension,
     Table,
 )
-from cdcmart.storage.snapshot import BASE_BATCH, Snapshot
+from cdcmart.storage.snapshot import Snapshot
 from cdcmart.storage.transaction import Transaction
 from cdcmart.storage.warehouse import Consumer, Stage, Step, Warehouse
 
@@ -63,7 +63,7 @@ def add_unknown_members(warehouse: Warehouse, tables: Iterable[Table]) -> None:
     """Start the tables that do not exist yet with their unknown member."""
     missing = tuple(table for table in tables if not warehouse.parts(table))
     if missing:
-        with warehouse.transaction(Stage("create_tables", missing), BASE_BATCH) as tx:
+        with warehouse.transaction(Stage("create_tables", missing)) as tx:
             tx.concurrently(partial(tx.append, t, unknown_member(tx.spark, t)) for t in missing)
 
 
@@ -158,6 +158,12 @@ def remerge_or_hold_lyrics(tx: Transaction) -> None:
         _upsert_or_hold_lyrics(tx, song_words(versions), at_most=None)
 
 
+def remerge_all(tx: Transaction) -> None:
+    """Merge the songs and counts of all history again. Only rows that differ are written."""
+    _upsert_songs(tx, with_genre(newest_songs(tx.read(STG_SONGS)), tx.read(STG_GENRES)), None)
+    _upsert_or_hold_lyrics(tx, song_words(tx.read(STG_LYRICS)), at_most=None)
+
+
 # Loads come in order. Lyrics without a song or word are lost, and a late genre is not picked up.
 STANDARD: Sequence[Step] = (merge_members, merge_songs, merge_lyrics)
 # Loads come in order. After each one the tables equal a rebuild from all history.

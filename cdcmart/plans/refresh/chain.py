@@ -2,46 +2,73 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cdcmart.plans.history.stage import HISTORY, REJECTED_ROWS, append_history, append_loads
+from cdcmart.plans.history.stage import HISTORY, append_history
+from cdcmart.plans.ingest.landing import land, landed_csv_lines
 from cdcmart.plans.ingest.loading import LOAD, REJECTED_LINES, LoadAborted, load_delivery
-from cdcmart.plans.mart.stages import mart_consumers, open_mart
+from cdcmart.plans.mart.stages import compact_mart, mart_consumers, open_mart, refreshed_mart
 from cdcmart.plans.mart.views import resolved_facts, with_dimensions
 from cdcmart.plans.normalize.stage import STANDARD
-from cdcmart.schema import DIMENSIONS, HISTORY_TABLES, NORMALIZED_TABLES, SOURCES, STAR_TABLES
-from cdcmart.sources.tables import LANDED_LINES, load_times, read_sources, read_table
+from cdcmart.schema import DIMENSIONS, SOURCES
+from cdcmart.sources.tables import LANDED_LINES, SOURCE_CATALOG, SOURCE_FILES, load_times, read_table
 from cdcmart.storage.audit import stage_outcomes
 from cdcmart.storage.warehouse import Step, Warehouse
 
-_GROWING_TABLES = (*HISTORY_TABLES, *NORMALIZED_TABLES, *STAR_TABLES, REJECTED_LINES, REJECTED_ROWS)
 
-
-def resume(warehouse: Warehouse, steps: Sequence[Step] = STANDARD) -> None:
-    """Take whatever is loaded or waiting in a feed through to the fact. Needs no input."""
+def _append_loaded(warehouse: Warehouse) -> Iterator[int]:
+    """Append the load in the source tables to history, and yield it, unless that is done."""
     load = warehouse.position(LOAD)
     if load is not None and not warehouse.has_consumed(HISTORY, load):
         delivered = {source: warehouse.read(source.loaded) for source in SOURCES}
         sizes = {source: warehouse.row_count(source.loaded) for source in SOURCES}
         append_history(warehouse, load, delivered, sizes)
-    warehouse.catch_up(mart_consumers(steps))
-    warehouse.compact(_GROWING_TABLES)
+        yield load
+
+
+def _load_and_append(warehouse: Warehouse, lines: DataFrame, strict: bool) -> Iterator[int]:
+    yield from _append_loaded(warehouse)
+    for load in warehouse.unconsumed(LOAD, load_times(lines)):
+        with suppress(LoadAborted):
+            load_delivery(warehouse, lines, load, strict)
+        yield from _append_loaded(warehouse)
+
+
+def resume(warehouse: Warehouse, steps: Sequence[Step] = STANDARD) -> None:
+    """Take whatever is loaded or waiting in a feed through to the fact. Needs no input."""
+    warehouse.catch_up(mart_consumers(steps), _append_loaded(warehouse))
 
 
-def refresh(warehouse: Warehouse, lines: DataFrame, steps: Sequence[Step] = STANDARD) -> None:
+def refresh(
+    warehouse: Warehouse, lines: DataFrame, steps: Sequence[Step] = STANDARD, strict: bool = True
+) -> None:
     """Finish what an earlier run left undone, then run all stages for each newer delivery.
 
     A delivery that the loader aborts is logged and passed over, because the next full reload makes
     up for it. Any other failure is raised, and the next run starts at the stage that failed.
     """
-    resume(warehouse, steps)
-    for load in warehouse.unconsumed(LOAD, load_times(lines)):
-        with suppress(LoadAborted):
-            load_delivery(warehouse, lines, load)
+    warehouse.catch_up(mart_consumers(steps), _load_and_append(warehouse, lines, strict))
+    compact_mart(warehouse)
+    warehouse.compact([REJECTED_LINES])
+
+
+def land_and_refresh(
+    warehouse: Warehouse, downloads: DataFrame, catalog: DataFrame, steps: Sequence[Step] = STANDARD
+) -> None:
+    """Land the downloads as one delivery, dated by the newest of them, and refresh from its files.
+
+    The landing writes well-formed CSV, so a bad line can only be an overlong value. It is set aside.
+    """
+    (load,) = downloads.agg(F.unix_micros(F.max("fetched_ts"))).first()
+    if load is None or warehouse.has_consumed(LOAD, load):
         resume(warehouse, steps)
+    else:
+        land(warehouse, downloads, catalog)
+        refresh(warehouse, landed_csv_lines(warehouse, load), steps, strict=False)
 
 
 def dashboard_view(warehouse: Warehouse) -> DataFrame:
@@ -62,10 +89,18 @@ def refresh_all_tables(
     return dashboard_view(warehouse)
 
 
+def refresh_from_downloads(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The whole flow in one run: from downloads over CSV files and five stages to the dashboard."""
+    warehouse = open_mart(spark, warehouse_dir)
+    downloads = read_table(spark, data_dir, SOURCE_FILES)
+    land_and_refresh(warehouse, downloads, read_table(spark, data_dir, SOURCE_CATALOG))
+    return dashboard_view(warehouse)
+
+
 def refresh_stage_gates(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Refresh from the source tables, and report per load which stages had work and ran."""
-    warehouse = open_mart(spark, warehouse_dir)
-    append_loads(warehouse, read_sources(spark, data_dir), mart_consumers())
-    return stage_outcomes(warehouse.audit())
+    return stage_outcomes(refreshed_mart(spark, data_dir, warehouse_dir).audit())

@@ -18,6 +18,20 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+LOCAL_SETTINGS = {
+    # Lets a file of a few megabytes be scanned by all cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Spares every small task from clearing a memory page of 64 MB.
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.memory": "8g",
+    # Throughput over short pauses, room for generated code, and cheap calls of chmod, which Hadoop
+    # starts for every local file.
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:NewSize=1g -XX:ReservedCodeCacheSize=1g "
+        "-XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK"
+    ),
+}
+
 
 def get_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -25,11 +39,8 @@ def get_session(
     """The session of spark-submit's cluster, or a single-machine one with `local_cores`."""
     chosen = dict(SETTINGS)
     if local_cores:
-        chosen |= {
-            "spark.master": f"local[{local_cores}]",
-            "spark.sql.shuffle.partitions": str(local_cores),
-            # Lets a file of a few megabytes be scanned by all cores.
-            "spark.sql.files.openCostInBytes": "256k",
-        }
+        chosen |= LOCAL_SETTINGS
+        chosen["spark.master"] = f"local[{local_cores}]"
+        chosen["spark.sql.shuffle.partitions"] = str(local_cores)
     chosen |= settings or {}
     return SparkSession.builder.appName("cdcmart").config(map=chosen).getOrCreate()

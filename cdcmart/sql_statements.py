@@ -22,9 +22,13 @@ def _without_comments(path: Path) -> str:
 
 
 def statement(job_name: str) -> str:
-    """The job's SQL, complete with the shared rules that it needs."""
+    """The job's SQL, ready to run."""
     (path,) = _PACKAGE.rglob(f"{job_name}.sql")
-    body = _without_comments(path)
+    return with_shared_rules(_without_comments(path))
+
+
+def with_shared_rules(body: str) -> str:
+    """A query, preceded by the shared rules that it needs."""
     needed: list[str] = []
     for rule in reversed(_without_comments(_SHARED_RULES).split("\n\n")):
         if re.search(rf"\b{rule.split()[0]}\b", "\n".join([body, *needed])):

@@ -7,7 +7,8 @@ writes only the rows that it changes, and the same folder is the feed for the ne
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from cdcmart.operators.joins import BROADCAST_ROWS, broadcast_if_small, with_key
 from cdcmart.schema import Table
 from cdcmart.folder import Folder
 
-# The batch of rows that belong to no feed: initial rows and compacted tables.
+# The batch of rows that belong to no feed: initial rows, compacted tables and exports.
 BASE_BATCH = -(2**62)
 
 
@@ -36,7 +37,7 @@ class Snapshot:
     written is empty.
     """
 
-    def __init__(self, folder: Folder, parts: dict[str, list[Part]], batch: int | None = None):
+    def __init__(self, folder: Folder, parts: Mapping[str, list[Part]], batch: int | None = None):
         self.spark = folder.spark
         self.folder = folder
         self.parts_by_table = parts
@@ -45,9 +46,9 @@ class Snapshot:
     def as_of(self, batch: int) -> Snapshot:
         return Snapshot(self.folder, self.parts_by_table, batch)
 
-    def parts(self, table: Table) -> list[Part]:
+    def parts(self, table: Table) -> tuple[Part, ...]:
         parts = self.parts_by_table.get(table.name, [])
-        return [part for part in parts if self.batch is None or part.batch <= self.batch]
+        return tuple(part for part in parts if self.batch is None or part.batch <= self.batch)
 
     def locations(self, table: Table) -> list[str]:
         return [self.folder.url(part.path) for part in self.parts(table)]
@@ -56,7 +57,7 @@ class Snapshot:
         return sum(part.rows - part.updates for part in self.parts(table))
 
     def read(self, table: Table) -> DataFrame:
-        return self._live_rows(table).selectExpr(*table.columns)
+        return _live_rows(self.folder, table, self.parts(table)).selectExpr(*table.columns)
 
     def read_narrowed(self, table: Table, keys: DataFrame, at_most: int | None) -> DataFrame:
         """The rows that match `keys` if there are known to be few of those, else all rows."""
@@ -66,7 +67,7 @@ class Snapshot:
 
     def read_with_before(self, table: Table) -> DataFrame:
         """All rows, with their values `before` the batch and whether it `changed` them."""
-        return self._live_rows(table).selectExpr(
+        return _live_rows(self.folder, table, self.parts(table)).selectExpr(
             *table.columns,
             f"batch = {self.batch} AS changed",
             f"IF(batch = {self.batch}, before, struct({', '.join(table.values)})) AS before",
@@ -74,7 +75,7 @@ class Snapshot:
 
     def feed(self, table: Table) -> DataFrame:
         """The rows that the batch wrote, each with the values `before` it (null if new)."""
-        return self._scan(table, self._fed_parts(table))
+        return _scan(self.folder, table, self._fed_parts(table))
 
     def fed_rows(self, table: Table) -> int:
         """How many rows the batch inserted or updated."""
@@ -87,31 +88,35 @@ class Snapshot:
         """The size of the feed when an update counts as a before and an after image."""
         return self.fed_rows(table) + self.fed_updates(table)
 
-    def _fed_parts(self, table: Table) -> list[Part]:
-        return [part for part in self.parts(table) if part.batch == self.batch]
-
-    def _live_rows(self, table: Table) -> DataFrame:
-        """Stored rows that no later batch has replaced. Few updates cost the table no shuffle."""
-        parts = self.parts(table)
-        rows = self._scan(table, parts)
-        updating = [part for part in parts if part.updates]
-        if not updating:
-            return rows
-        replaced = self._scan(table, updating).where("before IS NOT NULL")
-        replaced = replaced.selectExpr(*[f"{c} AS newer_{c}" for c in (*table.key, "batch")])
-        same_key = " AND ".join(f"{column} = newer_{column}" for column in table.key)
-        return rows.join(
-            broadcast_if_small(replaced, sum(part.updates for part in updating)),
-            F.expr(f"{same_key} AND batch < newer_batch"),
-            "left_anti",
-        )
-
-    def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        types = {**table.types, "batch": "bigint"}
-        if table.key and table.values:
-            types["before"] = f"struct<{', '.join(f'{c}: {types[c]}' for c in table.values)}>"
-        if not parts:
-            nulls = [f"CAST(NULL AS {kind}) AS {column}" for column, kind in types.items()]
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        ddl = ", ".join(f"{column} {kind}" for column, kind in types.items())
-        return self.spark.read.schema(ddl).parquet(*[self.folder.url(part.path) for part in parts])
+    def _fed_parts(self, table: Table) -> tuple[Part, ...]:
+        return tuple(part for part in self.parts(table) if part.batch == self.batch)
+
+
+# Parts never change, so the stages can share a plan instead of listing the same files again.
+@lru_cache(maxsize=64)
+def _scan(folder: Folder, table: Table, parts: tuple[Part, ...]) -> DataFrame:
+    types = {**table.types, "batch": "bigint"}
+    if table.key and table.values:
+        types["before"] = f"struct<{', '.join(f'{c}: {types[c]}' for c in table.values)}>"
+    if not parts:
+        nulls = [f"CAST(NULL AS {kind}) AS {column}" for column, kind in types.items()]
+        return folder.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+    ddl = ", ".join(f"{column} {kind}" for column, kind in types.items())
+    return folder.spark.read.schema(ddl).parquet(*[folder.url(part.path) for part in parts])
+
+
+@lru_cache(maxsize=64)
+def _live_rows(folder: Folder, table: Table, parts: tuple[Part, ...]) -> DataFrame:
+    """Stored rows that no later batch has replaced. Few updates cost the table no shuffle."""
+    rows = _scan(folder, table, parts)
+    updating = tuple(part for part in parts if part.updates)
+    if not updating:
+        return rows
+    replaced = _scan(folder, table, updating).where("before IS NOT NULL")
+    replaced = replaced.selectExpr(*[f"{c} AS newer_{c}" for c in (*table.key, "batch")])
+    same_key = " AND ".join(f"{column} = newer_{column}" for column in table.key)
+    return rows.join(
+        broadcast_if_small(replaced, sum(part.updates for part in updating)),
+        F.expr(f"{same_key} AND batch < newer_batch"),
+        "left_anti",
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
@@ -27,8 +28,8 @@ class Transaction(Snapshot):
     """
 
     def __init__(self, published: Snapshot, batch: int, log: StageLog):
-        own_parts = {name: list(parts) for name, parts in published.parts_by_table.items()}
-        super().__init__(published.folder, own_parts, batch)
+        self.written: dict[str, list[Part]] = {}
+        super().__init__(published.folder, ChainMap(self.written, published.parts_by_table), batch)
         self.log = log
 
     def append(self, table: Table, rows: DataFrame, **metrics: str) -> dict[str, int]:
@@ -41,7 +42,7 @@ class Transaction(Snapshot):
         return seen
 
     def truncate(self, *tables: Table) -> None:
-        self.parts_by_table.update({table.name: [] for table in tables})
+        self.written.update({table.name: [] for table in tables})
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         self.truncate(table)
@@ -117,11 +118,12 @@ class Transaction(Snapshot):
             run.result()
 
     def new_path(self, name: str) -> str:
-        return f"{name}/{uuid4().hex}"
+        return f"data/{name}/{uuid4().hex}"
 
     def add_part(self, table: Table, part: Part) -> None:
         if part.rows:
-            self.parts_by_table.setdefault(table.name, []).append(part)
+            published = list(self.parts_by_table.get(table.name, []))
+            self.written.setdefault(table.name, published).append(part)
 
     def _write(
         self, name: str, rows: DataFrame, columns: Sequence[str], partition_by: str | None = None

@@ -9,10 +9,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from functools import partial
+from itertools import chain
+from threading import Lock
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cdcmart.schema import Table
@@ -55,6 +59,7 @@ class Warehouse(Snapshot):
         super().__init__(folder, {name: [Part(**p) for p in tables[name]] for name in tables})
         self._version: int = manifest.get("version", 0)
         self._positions: dict[str, int] = manifest.get("positions", {})
+        self._publishing = Lock()
 
     def position(self, stage: Stage) -> int | None:
         """The last batch that the stage has consumed."""
@@ -73,7 +78,7 @@ class Warehouse(Snapshot):
         return sorted((written | set(self._positions.values())) - {BASE_BATCH})
 
     def next_batch(self) -> int:
-        """A batch number for a change that comes with no load."""
+        """A batch number for a change that comes with no load but has to reach the consumers."""
         return max(self.batches(), default=-1) + 1
 
     def audit(self) -> DataFrame:
@@ -81,17 +86,16 @@ class Warehouse(Snapshot):
 
     @contextmanager
     def transaction(
-        self, stage: Stage, batch: int | None = None, pending_rows: int | None = None
+        self, stage: Stage, batch: int = BASE_BATCH, pending_rows: int | None = None
     ) -> Iterator[Transaction]:
         """Run a stage on a batch: publish at the end of the block, or log the error and raise."""
-        batch = self.next_batch() if batch is None else batch
         log = audit.StageLog(self.folder, stage.name, batch)
         log.add(audit.STARTED, metric="pending", value=pending_rows)
         log.flush()
         try:
             transaction = Transaction(self, batch, log)
             yield transaction
-            self._publish(stage, batch, transaction.parts_by_table, log)
+            self._publish(stage, batch, transaction.written, log)
             log.add(audit.COMPLETED)
         except Exception as error:
             log.fail(error)
@@ -99,22 +103,27 @@ class Warehouse(Snapshot):
         finally:
             log.flush()
 
-    def catch_up(self, consumers: Sequence[Consumer]) -> None:
-        """Pass each stored batch, exactly once, through the consumers in order.
+    def catch_up(self, consumers: Sequence[Consumer], new_batches: Iterable[int] = ()) -> None:
+        """Pass each stored batch, and then each that `new_batches` stores, through the consumers.
 
-        A consumer starts only if rows are waiting for it. A failure stops all that follow.
+        Every batch meets the consumers in order, and every consumer the batches in order, so the
+        next batch can be under way while later stages finish this one. After a failure, earlier
+        batches are completed, nothing that depends on the failed run starts, and the error is
+        raised.
         """
-        for batch in self.batches():
-            for stage, waiting_rows, steps in consumers:
-                if self.has_consumed(stage, batch):
-                    continue
-                pending = waiting_rows(self.as_of(batch))
-                if not pending:
-                    self._skip(stage, batch)
-                    continue
-                with self.transaction(stage, batch, pending) as tx:
-                    for step in steps:
-                        step(tx)
+        consume = inheritable_thread_target(self.spark)(self._consume)
+        runs: list[Future] = []
+        with ExitStack() as stack:
+            lanes = [stack.enter_context(ThreadPoolExecutor(1)) for _ in consumers]
+            for batch in chain(self.batches(), new_batches):
+                previous, runs = runs, []
+                for i, consumer in enumerate(consumers):
+                    after = previous[i : i + 1] + runs[-1:]
+                    runs.append(lanes[i].submit(consume, consumer, batch, after))
+                if any(run.done() and run.exception() for run in previous):
+                    break
+        for run in runs:
+            run.result()
 
     def compact(self, tables: Sequence[Table], max_parts: int = MAX_PARTS) -> None:
         """Rewrite the tables that have many parts, or more replaced rows than live ones.
@@ -128,22 +137,42 @@ class Warehouse(Snapshot):
             or sum(part.updates for part in self.parts(table)) > self.row_count(table)
         ]
         if fragmented:
-            with self.transaction(Stage("compact", tuple(fragmented)), BASE_BATCH) as tx:
+            with self.transaction(Stage("compact", tuple(fragmented))) as tx:
                 tx.concurrently(partial(tx.replace, t, self.read(t)) for t in fragmented)
 
-    def _skip(self, stage: Stage, batch: int) -> None:
-        log = audit.StageLog(self.folder, stage.name, batch)
-        log.add(audit.SKIPPED, metric="pending", value=0)
-        self._publish(stage, batch, self.parts_by_table, log)
-        log.flush()
+    def obsolete_folders(self) -> list[str]:
+        """Data folders that were replaced or never published, for a retention job to delete.
+
+        Ask while no stage runs, and leave readers of an earlier state time to finish.
+        """
+        live = {part.path.split("/")[2] for parts in self.parts_by_table.values() for part in parts}
+        return [url for url in self.folder.glob("data/*/*") if url.rpartition("/")[2] not in live]
+
+    def _consume(self, consumer: Consumer, batch: int, after: Sequence[Future]) -> None:
+        """Run a consumer on a batch exactly once, or skip it if no rows are waiting for it."""
+        for run in after:
+            run.result()
+        if self.has_consumed(consumer.stage, batch):
+            return
+        if pending := consumer.waiting_rows(self.as_of(batch)):
+            with self.transaction(consumer.stage, batch, pending) as tx:
+                for step in consumer.steps:
+                    step(tx)
+        else:
+            log = audit.StageLog(self.folder, consumer.stage.name, batch)
+            log.add(audit.SKIPPED, metric="pending", value=0)
+            self._publish(consumer.stage, batch, {}, log)
+            log.flush()
 
     def _publish(
-        self, stage: Stage, batch: int, parts: dict[str, list[Part]], log: audit.StageLog
+        self, stage: Stage, batch: int, written: dict[str, list[Part]], log: audit.StageLog
     ) -> None:
-        version, positions = self._version + 1, {**self._positions, stage.name: batch}
-        tables = {name: [part._asdict() for part in parts[name]] for name in sorted(parts)}
-        manifest = {"version": version, "positions": positions, "tables": tables}
-        self.folder.create(f"manifests/{version:012d}.json", json.dumps(manifest, indent=1))
-        self._version, self._positions, self.parts_by_table = version, positions, parts
+        with self._publishing:
+            version, parts = self._version + 1, {**self.parts_by_table, **written}
+            positions = {**self._positions, stage.name: batch}
+            tables = {name: [part._asdict() for part in parts[name]] for name in sorted(parts)}
+            manifest = {"version": version, "positions": positions, "tables": tables}
+            self.folder.create(f"manifests/{version:012d}.json", json.dumps(manifest))
+            self._version, self._positions, self.parts_by_table = version, positions, parts
         for table in stage.tables:
             log.count(table.name, "stored", self.row_count(table))

@@ -7,9 +7,12 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cdcmart.sql_statements import with_shared_rules
+
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the folder."""
@@ -26,6 +29,11 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         return database.sql(sql).arrow().read_all()
 
 
+def select(data_dir: str | Path, query: str) -> list[tuple]:
+    """The rows of a query that may use the shared rules."""
+    return rows_of(run_sql(data_dir, with_shared_rules(query)))
+
+
 def _sort_key(row: tuple) -> str:
     return repr([value for value in row if not isinstance(value, float)])
 
@@ -40,6 +48,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*[column.to_pylist() for column in columns]), key=_sort_key)
 
 
+def as_matrix(cells: list[tuple]) -> pd.DataFrame:
+    """A dense matrix from rows of row label, column label and value."""
+    return pd.DataFrame(cells).pivot(index=0, columns=1, values=2).fillna(0)
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
