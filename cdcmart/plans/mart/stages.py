@@ -31,10 +31,6 @@ from cdcmart.storage.transaction import Transaction
 from cdcmart.storage.warehouse import Consumer, Stage, Step, Warehouse
 
 
-def _dimension_images(tables: Snapshot) -> int:
-    return sum(tables.fed_images(dimension.normalized) for dimension in DIMENSIONS)
-
-
 def _upsert_dimensions(tx: Transaction) -> None:
     def upsert(dimension: Dimension) -> None:
         # A code never changes, which is why the feed has no old value for it.
@@ -87,9 +83,13 @@ def _replace_changed_facts(tx: Transaction) -> None:
 
 
 DIMENSION_UPDATER = Consumer(
-    Stage("dimensions", DIMENSION_TABLES), _dimension_images, [_upsert_dimensions]
+    Stage("dimensions", DIMENSION_TABLES),
+    [dimension.normalized for dimension in DIMENSIONS],
+    [_upsert_dimensions],
+)
+FACT_UPDATER = Consumer(
+    Stage("fact", (FACT,)), [T_LYRICS, T_SONGS], [_replace_changed_facts], gate=_view_images
 )
-FACT_UPDATER = Consumer(Stage("fact", (FACT,)), _view_images, [_replace_changed_facts])
 
 
 def mart_consumers(steps: Sequence[Step] = STANDARD) -> list[Consumer]:

@@ -172,10 +172,6 @@ LATE_KEYS: Sequence[Step] = (merge_members, remerge_songs, merge_or_hold_lyrics)
 ANY_ORDER: Sequence[Step] = (remerge_members, remerge_songs, remerge_or_hold_lyrics)
 
 
-def _new_versions(tables: Snapshot) -> int:
-    return sum(tables.fed_rows(table) for table in HISTORY_TABLES)
-
-
 def normalizer(steps: Sequence[Step] = STANDARD) -> Consumer:
     """The consumer of the four history feeds."""
-    return Consumer(NORMALIZE, _new_versions, steps)
+    return Consumer(NORMALIZE, HISTORY_TABLES, steps)

@@ -39,11 +39,18 @@ class Stage(NamedTuple):
 
 
 class Consumer(NamedTuple):
-    """A stage that change feeds drive: its gate, and the steps that run if the gate opens."""
+    """A stage whose `steps` run on a batch only if the `feeds` hold rows for it.
+
+    `gate` counts the waiting rows where these are not simply all rows of the feeds.
+    """
 
     stage: Stage
-    waiting_rows: Callable[[Snapshot], int]
+    feeds: Sequence[Table]
     steps: Sequence[Step]
+    gate: Callable[[Snapshot], int] | None = None
+
+    def waiting_rows(self, tables: Snapshot) -> int:
+        return self.gate(tables) if self.gate else sum(map(tables.fed_images, self.feeds))
 
 
 class Warehouse(Snapshot):
@@ -72,14 +79,9 @@ class Warehouse(Snapshot):
         """The loads newer than the stage's position, in order. A full reload voids older ones."""
         return sorted(load for load in loads if not self.has_consumed(stage, load))
 
-    def batches(self) -> list[int]:
-        """The batches that left changes or that some stage stands at, in order."""
-        written = {part.batch for parts in self.parts_by_table.values() for part in parts}
-        return sorted((written | set(self._positions.values())) - {BASE_BATCH})
-
     def next_batch(self) -> int:
         """A batch number for a change that comes with no load but has to reach the consumers."""
-        return max(self.batches(), default=-1) + 1
+        return max(self._positions.values(), default=BASE_BATCH) + 1
 
     def audit(self) -> DataFrame:
         return audit.read_audit(self.folder)
@@ -104,7 +106,7 @@ class Warehouse(Snapshot):
             log.flush()
 
     def catch_up(self, consumers: Sequence[Consumer], new_batches: Iterable[int] = ()) -> None:
-        """Pass each stored batch, and then each that `new_batches` stores, through the consumers.
+        """Run the consumers on the batches in their feeds, then on each that `new_batches` adds.
 
         Every batch meets the consumers in order, and every consumer the batches in order, so the
         next batch can be under way while later stages finish this one. After a failure, earlier
@@ -112,10 +114,11 @@ class Warehouse(Snapshot):
         raised.
         """
         consume = inheritable_thread_target(self.spark)(self._consume)
+        fed = {part.batch for each in consumers for feed in each.feeds for part in self.parts(feed)}
         runs: list[Future] = []
         with ExitStack() as stack:
             lanes = [stack.enter_context(ThreadPoolExecutor(1)) for _ in consumers]
-            for batch in chain(self.batches(), new_batches):
+            for batch in chain(sorted(fed - {BASE_BATCH}), new_batches):
                 previous, runs = runs, []
                 for i, consumer in enumerate(consumers):
                     after = previous[i : i + 1] + runs[-1:]

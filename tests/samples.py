@@ -190,6 +190,9 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "src_words": _reloads(rng, lambda: (pick(STEMS), pick(SPELLINGS)), 16, [1, 2, 3, 5]),
         "src_genres": _reloads(rng, lambda: (pick(TRACKS), pick(GENRES)), 10, [0, 2, 3, 5]),
     }
+    for track, artist, words in (("C1", "Ann", 20), ("C2", "ANN", 20), ("C3", "Bo", 18)):
+        sources["src_songs"].append(song(track, artist, "Cover", day(1)))
+        sources["src_lyrics"] += [(track, stem, "1", day(1)) for stem in STEMS[:words]]
     return {
         **sources,
         "landed_lines": _landed_lines(rng, sources),

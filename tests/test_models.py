@@ -60,10 +60,14 @@ def test_held_out_genres_are_never_learnt(spark, tmp_path, themed_lyrics):
     assert found == {code: code[0].upper() for code in themed_lyrics if is_held_out(code)}
 
 
-@pytest.mark.parametrize("genres, guess", [({}, None), ({"b": "Pop"}, "POP")])
-def test_prediction_with_no_or_one_training_genre(spark, tmp_path, genres, guess):
-    data_dir = write_songs(tmp_path, {"a": {"w": 1}, "b": {"w": 2}}, genres)
-    assert_rows(jobs.predict_missing_genres(spark, data_dir), [("a", "ND", guess)])
+def test_nothing_is_predicted_without_a_training_genre(spark, tmp_path):
+    data_dir = write_songs(tmp_path, {"a": {"w": 1}}, {})
+    assert_rows(jobs.predict_missing_genres(spark, data_dir), [("a", "ND", None)])
+
+
+def test_the_only_training_genre_is_always_predicted(spark, tmp_path):
+    data_dir = write_songs(tmp_path, {"a": {"w": 1}, "b": {"w": 2}}, {"b": "Pop"})
+    assert_rows(jobs.predict_missing_genres(spark, data_dir), [("a", "ND", "POP")])
 
 
 @pytest.fixture(scope="module")

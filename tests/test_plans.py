@@ -56,7 +56,8 @@ def test_broadcast_is_requested_only_within_the_bound(spark, settings):
 @pytest.mark.parametrize(
     "name", ["top_songs_per_word", "top_words_per_artist", "top_words_per_genre", "song_keywords"]
 )
-def test_rankings_cut_each_group_before_the_shuffle(spark, small_dir, name):
+def test_rankings_cut_each_group_before_the_shuffle(spark, small_dir, settings, name):
+    settings(NO_BROADCAST)
     lines = plan_of(getattr(jobs, name)(spark, small_dir)).splitlines()
     assert any("WindowGroupLimit" in line and "Partial" in line for line in lines)
 

@@ -80,7 +80,7 @@ def test_consumers_get_each_batch_once_and_stop_at_a_failure(warehouse):
                 raise RuntimeError("made-up failure")
             seen[name].append(tx.batch)
 
-        return Consumer(Stage(name), lambda tables: tables.batch != 2, [step])
+        return Consumer(Stage(name), [STOCK], [step], gate=lambda tables: int(tables.batch != 2))
 
     consumers = [consumer("first"), consumer("second")]
     with pytest.raises(RuntimeError, match="made-up failure"):
