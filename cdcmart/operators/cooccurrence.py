@@ -25,8 +25,9 @@ _BATCH_ITEMS = 256
 
 
 def _sharded(entries: DataFrame, shards: int) -> GroupedData:
-    shard = f"pmod(xxhash64(basket), {shards}) AS shard"
-    return entries.selectExpr(shard, "basket", "int(item) AS item").groupBy("shard")
+    shard = f"int(pmod(xxhash64(basket), {shards})) AS shard"
+    placed = entries.selectExpr(shard, "basket", "int(item) AS item")
+    return placed.repartitionById(shards, "shard").groupBy("shard")
 
 
 def _pair_rows(shard: pa.Table) -> pa.Table:
@@ -120,7 +121,7 @@ def frequent_sets(
     """
     bitmaps = materialize(
         _sharded(entries, shards).applyInArrow(
-            lambda shard: _bitmaps(item_count, shard), "shard bigint, matrix binary"
+            lambda shard: _bitmaps(item_count, shard), "shard int, matrix binary"
         )
     )
     sets = entries.sparkSession.range(item_count).selectExpr("array(int(id)) AS items")
@@ -130,7 +131,7 @@ def frequent_sets(
             sets.where("items[0] > 0")
             .groupBy(F.expr(f"pmod(hash(items), {set_count // page_sets + 1})"))
             .agg(F.collect_list("items").alias("sets"))
-            .selectExpr("sets", f"explode(sequence(0L, {shards - 1}L)) AS shard")
+            .selectExpr("sets", f"explode(sequence(0, {shards - 1})) AS shard")
         )
         sets, set_count = materialize_counted(
             pages.join(bitmaps, "shard")

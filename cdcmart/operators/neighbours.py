@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cdcmart.operators.keys import numbered
 from cdcmart.operators.ranking import top_per_group
 from cdcmart.operators.sparse import SparseRows, rehash, stable_hashes
-from cdcmart.scratch import materialize_counted
+from cdcmart.scratch import materialize, materialize_counted
 
 BLOCK_VECTORS = 1024
 
@@ -25,7 +25,6 @@ BLOCK_VECTORS = 1024
 HUBS = 128
 MAX_HUB_FEATURES = 16_384
 
-_SAMPLED_ORDERS = 2
 _KEY_LENGTH = 4
 _NEIGHBOUR_DDL = "id string, neighbour string, cosine double"
 
@@ -117,40 +116,44 @@ def _heavy_feature(rows: SparseRows, seed: int) -> np.ndarray:
     return np.maximum.reduceat(hashes[rows.columns] * is_first, rows.starts).astype(np.int64)
 
 
-def _sort_keys(hubs: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sort_keys(
+    hubs: Broadcast, orders: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Keys that sort similar vectors together: the nearest hubs, or samples of heavy features."""
     for batch in batches:
         both = _with_hubs(pa.table(batch), hubs.value)
         own, hub_rows = np.split(np.arange(len(both)), [len(batch)])
-        keys = [np.argsort(-SparseRows(both).cosines(own, hub_rows))[:, :_KEY_LENGTH]]
+        key = np.argsort(-SparseRows(both).cosines(own, hub_rows))[:, :_KEY_LENGTH]
         rows = SparseRows(batch)
-        samples = [_heavy_feature(rows, seed) for seed in range(_SAMPLED_ORDERS * _KEY_LENGTH)]
-        keys += np.hsplit(np.column_stack(samples), _SAMPLED_ORDERS)
-        for order, key in enumerate(keys):
-            orders = np.full(len(batch), order)
-            yield pa.record_batch({"id": batch["id"], "order_no": orders, "key": list(key)})
+        for order in range(orders):
+            if order:
+                seeds = range(order * _KEY_LENGTH, (order + 1) * _KEY_LENGTH)
+                key = np.column_stack([_heavy_feature(rows, seed) for seed in seeds])
+            order_no = np.full(len(batch), order)
+            yield pa.record_batch({"id": batch["id"], "order_no": order_no, "key": list(key)})
 
 
 def approximate_neighbours(
     vectors: DataFrame, k: int, block_vectors: int = BLOCK_VECTORS, hub_count: int = HUBS
 ) -> DataFrame:
-    """`k` near others for each vector, with exact cosines, in time linear in their number.
+    """`k` near others for each vector, with exact cosines, in n log n time.
 
-    The vectors are sorted in three orders that bring similar ones together, and each order is cut
-    into blocks. A vector is compared with everything in its three blocks and with the hubs: the
-    vectors with the most features, which are among the nearest of very many others.
+    The vectors are sorted in several orders that bring similar ones together, one more for every
+    doubling of their number, and each order is cut into blocks. A vector is compared with all of
+    its blocks and with the hubs: the vectors with the most features, which are near very many.
     """
     vectors, count = materialize_counted(vectors.select("id", "features", "weights"))
     eligible = vectors.where(F.size("features") <= MAX_HUB_FEATURES)
     widest = eligible.orderBy(F.size("features").desc(), "id").limit(hub_count)
     hubs = vectors.sparkSession.sparkContext.broadcast(widest.toArrow())
+    blocks_per_order = max(count // block_vectors, 1)
     keys = vectors.mapInArrow(
-        partial(_sort_keys, hubs), "id string, order_no bigint, key array<bigint>"
+        partial(_sort_keys, hubs, blocks_per_order.bit_length()),
+        "id string, order_no bigint, key array<bigint>",
     )
-    places, _ = numbered(keys, ["order_no", "key", "id"], "place")
+    places, _ = numbered(materialize(keys), ["order_no", "key", "id"], "place")
     # The last block of an order takes the remainder, so that no block is too small to choose from.
-    last_block = max(count // block_vectors - 1, 0)
-    block = f"least((place - order_no * {count}) DIV {block_vectors}, {last_block}) AS block"
+    block = f"least((place - order_no * {count}) DIV {block_vectors}, {blocks_per_order - 1}) block"
 
     def best_in_block(members):
         outside = pc.invert(pc.is_in(hubs.value["id"], members["id"]))

@@ -1,6 +1,5 @@
 """Sparse vectors: built by Spark, and viewed as NumPy arrays within a bounded shard or tile."""
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -10,16 +9,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The number of matrix entries that one task holds at a time.
-SHARD_ENTRIES = 4_000_000
+# The most matrix entries that a task holds at a time, and the fewest that are worth a task.
+MAX_SHARD_ENTRIES = 4_000_000
+MIN_SHARD_ENTRIES = 50_000
 
 _DENSE_COLUMNS = 4096
 
 
-def shard_count(spark: SparkSession, entries: int, shard_entries: int = SHARD_ENTRIES) -> int:
-    """Enough shards to keep each within `shard_entries`, and to use all cores if that pays."""
-    needed = entries / shard_entries
-    return max(1, math.ceil(needed), min(spark.sparkContext.defaultParallelism, int(needed * 40)))
+def shard_count(spark: SparkSession, entries: int) -> int:
+    """Enough shards to keep each of them bounded, and to use all cores if that pays."""
+    cores_worth_using = min(spark.sparkContext.defaultParallelism, entries // MIN_SHARD_ENTRIES)
+    return max(entries // MAX_SHARD_ENTRIES + 1, cores_worth_using)
 
 
 def sparse_vectors(entries: DataFrame, *key: str) -> DataFrame:

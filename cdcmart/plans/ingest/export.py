@@ -11,29 +11,26 @@ from cdcmart.functions.times import instant
 from cdcmart.schema import SONGS, Source, Table
 from cdcmart.sources.csv_files import read_csv, write_csv
 from cdcmart.sources.tables import load_times, read_table
-from cdcmart.storage.snapshot import Part
 from cdcmart.storage.transaction import Transaction
 from cdcmart.storage.warehouse import Stage, Warehouse
 
 
 def exported_csv(source: Source) -> Table:
-    """The name under which a source's export is published."""
+    """A source's exported files. `Warehouse.locations` tells where the current ones are."""
     return Table(f"export_{source.name}", "value string")
 
 
 def export_source(warehouse: Warehouse, source: Source, delivered: DataFrame) -> None:
     """Replace the source's export with one folder of CSV files per load."""
-    table = exported_csv(source)
-    with warehouse.transaction(Stage(table.name, (table,))) as tx:
-        tx.truncate(table)
-        write_load = partial(_export_load, tx, source, delivered, tx.new_path(table.name))
-        tx.concurrently(partial(write_load, load) for load in load_times(delivered))
+    files = exported_csv(source)
 
+    def export_load(tx: Transaction, load: int) -> None:
+        rows = delivered.where(F.col("load_ts") == instant(load)).select(*source.columns)
+        tx.append_files(files, f"load={load}", partial(write_csv, rows))
 
-def _export_load(tx: Transaction, source: Source, rows: DataFrame, root: str, load: int) -> None:
-    path = f"{root}/load={load}"
-    rows = rows.where(F.col("load_ts") == instant(load)).select(*source.columns)
-    tx.add_part(exported_csv(source), Part(path, tx.batch, write_csv(rows, tx.folder.url(path))))
+    with warehouse.transaction(Stage(files.name, (files,))) as tx:
+        tx.truncate(files)
+        tx.concurrently(partial(export_load, tx, load) for load in load_times(delivered))
 
 
 def read_export(warehouse: Warehouse, source: Source) -> DataFrame:

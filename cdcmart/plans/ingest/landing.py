@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -15,7 +16,6 @@ from cdcmart.sources.csv_files import write_csv
 from cdcmart.sources.delimited import read_delimited, review_catalog
 from cdcmart.sources.folders import read_numbered_lines
 from cdcmart.sources.tables import SOURCE_CATALOG, SOURCE_FILES, read_table
-from cdcmart.storage.snapshot import Part
 from cdcmart.storage.transaction import Transaction
 from cdcmart.storage.warehouse import Stage, Warehouse
 
@@ -33,7 +33,7 @@ LAND = Stage("land", (LANDED_RECORDS, OVERFULL_LINES, FAILED_FILES))
 
 
 def landed_csv(source_name: str) -> Table:
-    """The name under which a source's CSV files are published."""
+    """A source's CSV files. `Warehouse.locations` tells where the current ones are."""
     return Table(f"csv_{source_name}", "value string")
 
 
@@ -63,20 +63,16 @@ def _write_source(tx: Transaction, entry: Row) -> None:
         return
     records = tx.read(LANDED_RECORDS).where(F.col("source_name") == entry.source_name)
     values = [f"get(fields, {i}) AS value_{i}" for i in range(len(entry.column_names))]
-    table, path = landed_csv(entry.source_name), tx.new_path(f"csv_entry_{entry.entry_no}")
-    rows = write_csv(records.selectExpr(*values), tx.folder.url(path), entry.column_names)
-    tx.add_part(table, Part(path, tx.batch, rows))
-    tx.log.count(table.name, "inserted", rows)
+    write = partial(write_csv, records.selectExpr(*values), names=entry.column_names)
+    safe_name = re.sub(r"\W", "_", entry.source_name, flags=re.ASCII)[:64]
+    tx.append_files(landed_csv(entry.source_name), f"{entry.entry_no}-{safe_name}", write)
 
 
 def landed_csv_lines(warehouse: Warehouse, load: int) -> DataFrame:
     """The CSV files that `land` published for the four sources, as one delivery for the loader."""
-    folders = {url: s.name for s in SOURCES for url in warehouse.locations(landed_csv(s.name))}
-    source_name = F.lit(None).cast("string")
-    for url, name in folders.items():
-        in_folder = F.col("file_name").contains(url.rpartition("/")[2])
-        source_name = F.when(in_folder, name).otherwise(source_name)
-    lines = read_numbered_lines(warehouse.spark, list(folders))
+    folders = [url for source in SOURCES for url in warehouse.locations(landed_csv(source.name))]
+    source_name = F.regexp_extract("file_name", "-([a-z]+)/[^/]+$", 1)
+    lines = read_numbered_lines(warehouse.spark, folders)
     return lines.withColumns({"source_name": source_name, "load_ts": instant(load)})
 
 

@@ -12,7 +12,7 @@ from cdcmart.operators.cooccurrence import frequent_sets, pair_counts
 from cdcmart.operators.embedding import column_vectors
 from cdcmart.operators.joins import lookup
 from cdcmart.operators.neighbours import exact_neighbours
-from cdcmart.operators.sparse import shard_count, sparse_vectors
+from cdcmart.operators.sparse import sparse_vectors
 from cdcmart.plans.history.current import History
 from cdcmart.plans.mining.corpus import Corpus
 from cdcmart.scratch import materialize
@@ -25,8 +25,8 @@ def _baskets(corpus: Corpus, min_songs: int) -> DataFrame:
 
 
 def word_pairs(corpus: Corpus, min_songs: int = 10) -> DataFrame:
-    shards = shard_count(corpus.spark, corpus.entry_count)
-    pairs = pair_counts(_baskets(corpus, min_songs), corpus.word_count, shards, min_songs)
+    baskets = _baskets(corpus, min_songs)
+    pairs = pair_counts(baskets, corpus.vocabulary_size, corpus.shards, min_songs)
     for side in "ab":
         words = corpus.words.selectExpr(f"word_no item_{side}", f"struct(word_code, songs) {side}")
         pairs = lookup(pairs, words, f"item_{side}")
@@ -45,9 +45,8 @@ def word_sets(
 ) -> DataFrame:
     min_songs = math.ceil(corpus.song_count * min_support)
     common_words = corpus.words.where(F.col("songs") >= min_songs)
-    shards = shard_count(corpus.spark, corpus.entry_count)
     baskets = _baskets(corpus, min_songs)
-    sets = frequent_sets(baskets, common_words.count(), shards, min_songs, max_size)
+    sets = frequent_sets(baskets, common_words.count(), corpus.shards, min_songs, max_size)
     members = sets.withColumn("word_no", F.explode(F.col("items").cast("array<bigint>")))
     return (
         lookup(members, common_words, "word_no")
@@ -73,7 +72,8 @@ def word_vectors(corpus: Corpus, dimensions: int = 32, passes: int = 6) -> DataF
     entries = lookup(corpus.entries, lengths, "song_code").selectExpr(
         "song_code", "word_no AS feature", "1 / sqrt(double(songs) * words) AS weight"
     )
-    songs = materialize(sparse_vectors(entries, "song_code").drop("song_code"))
+    songs = sparse_vectors(entries.repartition(corpus.shards, "song_code"), "song_code")
+    songs = materialize(songs.drop("song_code"))
     vectors = column_vectors(songs, corpus.feature_count, dimensions + 1, passes).selectExpr(
         "feature AS word_no", f"slice(vector, 2, {dimensions}) AS vector"
     )

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from cdcmart.operators.joins import lookup
 from cdcmart.operators.keys import numbered
-from cdcmart.operators.sparse import sparse_vectors
+from cdcmart.operators.sparse import shard_count, sparse_vectors
 from cdcmart.scratch import materialize, materialize_counted
 
 # Bounds the size of every model. In a larger dictionary, the rarer words share features.
@@ -29,9 +29,10 @@ class Corpus:
         self.spark = facts.sparkSession
         used = facts.where("word_count > 0").select("song_code", "word_code", "word_count")
         self.facts, self.entry_count = materialize_counted(used)
+        self.shards = shard_count(self.spark, self.entry_count)
         usage = self.facts.groupBy("word_code").agg(F.count("*").alias("songs"))
         ranked = usage.withColumn("rarity", -F.col("songs"))
-        self.words, self.word_count = numbered(ranked, ["rarity", "word_code"], "word_no")
+        self.words, self.vocabulary_size = numbered(ranked, ["rarity", "word_code"], "word_no")
         self.entries = lookup(self.facts, self.words, "word_code")
 
     @cached_property
@@ -40,7 +41,7 @@ class Corpus:
 
     @property
     def feature_count(self) -> int:
-        return max(1, min(self.word_count, MAX_FEATURES))
+        return max(1, min(self.vocabulary_size, MAX_FEATURES))
 
     def model_input(self, weighted_entries: DataFrame) -> DataFrame:
         """Per `song_code`, the entries' `weight`s as an MLlib vector called `features`.
@@ -50,9 +51,10 @@ class Corpus:
         """
         feature = F.expr(f"int(word_no % {MAX_FEATURES})")
         cells = weighted_entries.withColumn("feature", feature)
-        if self.word_count > MAX_FEATURES:
+        if self.vocabulary_size > MAX_FEATURES:
             cells = cells.groupBy("song_code", "feature").agg(F.sum("weight").alias("weight"))
         layout = f"struct(0Y type, {self.feature_count} size, features indices, weights values)"
-        vectors = sparse_vectors(cells, "song_code").selectExpr("song_code", f"{layout} features")
+        songs = sparse_vectors(cells.repartition(self.shards, "song_code"), "song_code")
+        vectors = songs.selectExpr("song_code", f"{layout} AS features")
         schema = StructType().add("song_code", "string").add("features", VectorUDT())
         return materialize(vectors, schema)

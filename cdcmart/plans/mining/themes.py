@@ -51,7 +51,10 @@ def cluster_songs(corpus: Corpus, k: int = 12) -> DataFrame:
     if not count:
         return corpus.spark.createDataFrame([], _CLUSTER_DDL)
     vectors = corpus.model_input(entries)
-    model = KMeans(k=k, seed=SEED, predictionCol="cluster_id").fit(vectors)
+    # Spread-out seeding picks outliers among sparse vectors and leaves them alone in their
+    # clusters. Random seeds do not, and weighting copies instead of repeating them keeps them apart.
+    means = KMeans(k=k, initMode="random", seed=SEED, weightCol="count", predictionCol="cluster_id")
+    model = means.fit(vectors.groupBy("features").count())
     clusters = materialize(model.transform(vectors).select("song_code", "cluster_id"))
     return _distances_to_means(entries, clusters)
 
@@ -71,10 +74,11 @@ def _main_words(corpus: Corpus, model: LDAModel, per_topic: int) -> DataFrame:
 
 
 def learn_topics(corpus: Corpus, k: int = 12, words_per_topic: int = 15) -> DataFrame:
-    """Online latent Dirichlet allocation on counts that are damped, so no refrain makes a topic."""
+    """Online latent Dirichlet allocation. Counts are damped and weighted by the word's rarity, so
+    that neither refrains nor function words make a topic."""
     if not corpus.entry_count:
         return corpus.spark.createDataFrame([], _TOPIC_DDL)
-    damped = F.log2(F.col("word_count") + 1.0)
+    damped = F.log1p("word_count") * F.log1p(corpus.song_count / F.col("songs"))
     vectors = corpus.model_input(corpus.entries.withColumn("weight", damped))
     model = LDA(k=k, seed=SEED, maxIter=20, subsamplingRate=0.2, learningOffset=1.0).fit(vectors)
     words = _main_words(corpus, model, words_per_topic).selectExpr(

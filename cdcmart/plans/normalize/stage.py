@@ -18,6 +18,7 @@ from cdcmart.plans.history.current import (
     newest_counts,
     newest_names,
     newest_songs,
+    song_details,
     song_words,
     with_genre,
 )
@@ -39,6 +40,7 @@ from cdcmart.schema import (
     Dimension,
     Table,
 )
+from cdcmart.storage.constraints import ConstraintViolation
 from cdcmart.storage.snapshot import Snapshot
 from cdcmart.storage.transaction import Transaction
 from cdcmart.storage.warehouse import Consumer, Stage, Step, Warehouse
@@ -111,6 +113,17 @@ def _upsert_or_hold_lyrics(tx: Transaction, versions: DataFrame, at_most: int |
     )
 
 
+def refuse_conflicts(tx: Transaction) -> None:
+    """An optional first step: fail, instead of choosing, if a key has several new values."""
+    offers = {
+        ("song_code",): song_details(tx.feed(STG_SONGS)).distinct(),
+        ("song_code", "word_code"): song_words(tx.feed(STG_LYRICS)),
+    }
+    for key, rows in offers.items():
+        if conflict := rows.groupBy(*key).count().where("count > 1").first():
+            raise ConstraintViolation(f"ambiguous merge: {conflict.asDict()}")
+
+
 def merge_members(tx: Transaction) -> None:
     """Name each word, artist and genre of the batch by the batch's own versions."""
     _upsert_members(tx, tx.feed)

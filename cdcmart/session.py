@@ -19,8 +19,9 @@ SETTINGS = {
 }
 
 LOCAL_SETTINGS = {
-    # Lets a file of a few megabytes be scanned by all cores.
+    # Let a few megabytes, in a file or in a shuffle, keep all cores busy.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Spares every small task from clearing a memory page of 64 MB.
     "spark.buffer.pageSize": "2m",
     "spark.driver.memory": "8g",

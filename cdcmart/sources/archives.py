@@ -28,6 +28,9 @@ _CONTENT_SCHEMA = pa.schema(
     ]
 )
 
+# A content is one Spark value and has to stay below 2 GiB. A larger member cannot be extracted.
+MAX_CONTENT_BYTES = 2_000_000_000
+
 # A task hands its results over whenever it has inflated this many bytes.
 _BATCH_BYTES = 32 << 20
 
@@ -51,6 +54,8 @@ def _only_member(payload: bytes) -> dict:
             members = archive.infolist()
             if len(members) != 1:
                 return {"status": "wrong_member_count"}
+            if members[0].file_size > MAX_CONTENT_BYTES:
+                return {"status": "unreadable"}
             content = archive.read(members[0])
     except _DAMAGE:
         return {"status": "unreadable"}
@@ -75,7 +80,7 @@ def unpack(downloads: DataFrame) -> DataFrame:
     """One row per download with its `content`, or with a null content and the reason in `status`.
 
     The status is `plain`, `unpacked`, `wrong_member_count` or `unreadable`. Only archives pass
-    through Python. A content is one Spark value and so cannot exceed 2 GB.
+    through Python.
     """
     is_archive = F.col("content_type").eqNullSafe(ZIP_CONTENT_TYPE)
     archives = downloads.where(is_archive).select("file_id", "source_name", "payload")

@@ -1,7 +1,8 @@
 """Plain SQL statements of what the jobs return, in DuckDB's dialect, for checking them.
 
 A job's statement is the `.sql` file of the same name beside its code. It reads the input tables by
-name and may use the common table expressions of `plans/shared_rules.sql`.
+name and may use the common table expressions of `plans/shared_rules.sql`. `{{name}}` stands for
+the statement of another job.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ def _without_comments(path: Path) -> str:
 def statement(job_name: str) -> str:
     """The job's SQL, ready to run."""
     (path,) = _PACKAGE.rglob(f"{job_name}.sql")
-    return with_shared_rules(_without_comments(path))
+    sql = with_shared_rules(_without_comments(path))
+    return re.sub(r"\{\{(\w+)\}\}", lambda included: statement(included[1]), sql)
 
 
 def with_shared_rules(body: str) -> str:

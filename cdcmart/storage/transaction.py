@@ -4,20 +4,18 @@ from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cdcmart.operators.joins import BROADCAST_ROWS
 from cdcmart.operators.keys import with_ids
 from cdcmart.operators.merge import Combine, is_change, match
 from cdcmart.schema import Table
 from cdcmart.storage.audit import StageLog
 from cdcmart.storage.snapshot import Part, Snapshot
-
-CONCURRENT_WRITES = 8
+from cdcmart.threads import concurrently
 
 
 class Transaction(Snapshot):
@@ -31,16 +29,24 @@ class Transaction(Snapshot):
         self.written: dict[str, list[Part]] = {}
         super().__init__(published.folder, ChainMap(self.written, published.parts_by_table), batch)
         self.log = log
+        self._files_path = f"data/files/{uuid4().hex}"
 
     def append(self, table: Table, rows: DataFrame, **metrics: str) -> dict[str, int]:
         """Add rows. Returns their count and any further `metrics`, given as SQL aggregates."""
         rows, observed = _observe(rows, rows_written="count(*)", **_id_metric(table), **metrics)
         path = self._write(table.name, rows, table.columns)
         seen = observed.get
-        self.add_part(table, Part(path, self.batch, seen["rows_written"], 0, seen["last_id"]))
+        self._add_part(table, Part(path, self.batch, seen["rows_written"], 0, seen["last_id"]))
         self.log.count(table.name, "inserted", seen["rows_written"])
         return seen
 
+    def append_files(self, files: Table, subfolder: str, write: Callable[[str], int]) -> None:
+        """Add files that are not Parquet. `write` fills the given folder and counts the rows."""
+        path = f"{self._files_path}/{subfolder}"
+        rows = write(self.folder.url(path))
+        self._add_part(files, Part(path, self.batch, rows))
+        self.log.count(files.name, "inserted", rows)
+
     def truncate(self, *tables: Table) -> None:
         self.written.update({table.name: [] for table in tables})
 
@@ -56,7 +62,7 @@ class Transaction(Snapshot):
         path = self._write("routed", rows, [*columns, "target"], partition_by="target")
         seen = observed.get
         for table in tables:
-            self.add_part(table, Part(f"{path}/target={table.name}", self.batch, seen[table.name]))
+            self._add_part(table, Part(f"{path}/target={table.name}", self.batch, seen[table.name]))
             self.log.count(table.name, "inserted", seen[table.name])
         return seen
 
@@ -73,6 +79,9 @@ class Transaction(Snapshot):
         table without shuffling it.
         """
         stored = self.read_narrowed(table, rows.select(*table.key), at_most)
+        if self.row_count(table) > BROADCAST_ROWS:
+            # Ids compress so well that Spark would take millions of rows for a small table.
+            stored = stored.hint("merge")
         changes = match(rows, stored, table.key, combine)
         if not table.id_column:
             return changes
@@ -107,20 +116,14 @@ class Transaction(Snapshot):
         path = self._write(table.name, changes.where("_changed"), [*table.columns, before])
         seen = observed.get
         written = seen["inserted"] + seen["updated"]
-        self.add_part(table, Part(path, self.batch, written, seen["updated"], seen["last_id"]))
+        self._add_part(table, Part(path, self.batch, written, seen["updated"], seen["last_id"]))
         return seen
 
     def concurrently(self, writes: Iterable[Callable[[], object]]) -> None:
-        """Submit writes to different tables side by side, so that small ones leave no core idle."""
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            runs = [pool.submit(inheritable_thread_target(self.spark)(write)) for write in writes]
-        for run in runs:
-            run.result()
-
-    def new_path(self, name: str) -> str:
-        return f"data/{name}/{uuid4().hex}"
+        """Run writes that do not depend on each other side by side."""
+        concurrently(self.spark, writes)
 
-    def add_part(self, table: Table, part: Part) -> None:
+    def _add_part(self, table: Table, part: Part) -> None:
         if part.rows:
             published = list(self.parts_by_table.get(table.name, []))
             self.written.setdefault(table.name, published).append(part)
@@ -128,7 +131,7 @@ class Transaction(Snapshot):
     def _write(
         self, name: str, rows: DataFrame, columns: Sequence[str], partition_by: str | None = None
     ) -> str:
-        path = self.new_path(name)
+        path = f"data/{name}/{uuid4().hex}"
         rows = rows.selectExpr(*columns, f"{self.batch}L AS batch")
         rows.write.parquet(self.folder.url(path), partitionBy=partition_by)
         return path

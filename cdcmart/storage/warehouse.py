@@ -16,7 +16,6 @@ from itertools import chain
 from threading import Lock
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cdcmart.schema import Table
@@ -25,6 +24,7 @@ from cdcmart.folder import Folder
 from cdcmart.scratch import scratch_folder
 from cdcmart.storage.snapshot import BASE_BATCH, Part, Snapshot
 from cdcmart.storage.transaction import Transaction
+from cdcmart.threads import submit
 
 MAX_PARTS = 32
 
@@ -113,7 +113,6 @@ class Warehouse(Snapshot):
         batches are completed, nothing that depends on the failed run starts, and the error is
         raised.
         """
-        consume = inheritable_thread_target(self.spark)(self._consume)
         fed = {part.batch for each in consumers for feed in each.feeds for part in self.parts(feed)}
         runs: list[Future] = []
         with ExitStack() as stack:
@@ -122,7 +121,8 @@ class Warehouse(Snapshot):
                 previous, runs = runs, []
                 for i, consumer in enumerate(consumers):
                     after = previous[i : i + 1] + runs[-1:]
-                    runs.append(lanes[i].submit(consume, consumer, batch, after))
+                    consume = partial(self._consume, consumer, batch, after)
+                    runs.append(submit(self.spark, lanes[i], consume))
                 if any(run.done() and run.exception() for run in previous):
                     break
         for run in runs:

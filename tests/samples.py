@@ -81,11 +81,11 @@ def _reloads(rng: random.Random, make: Callable[[], tuple], per_load: int, days:
     return rows
 
 
-def _csv_line(rng: random.Random, values: Sequence[str | None]) -> str:
+def csv_line(values: Sequence[str | None], escaped_quote: str = '""') -> str:
     def field(value: str | None) -> str:
         if value is None:
             return rng.choice(["", "\\N", " "])
-        escaped = value.replace("\\", "\\\\").replace('"', rng.choice(['""', '\\"']))
+        escaped = value.replace("\\", "\\\\").replace('"', escaped_quote)
         return f" {value}" if value.isalnum() else f'"{escaped.strip(chr(10))}" '
 
     return ",".join(map(field, values))
@@ -97,7 +97,7 @@ def _landed_lines(rng: random.Random, sources: dict[str, list]) -> list[tuple]:
     for source in SOURCES:
         for number in range(1, 6):
             rows = [row[:-1] for row in sources[source.delivered.name] if row[-1] == day(number)]
-            texts = [",".join(source.columns), *[_csv_line(rng, row) for row in rows]]
+            texts = [csv_line(row, rng.choice(['""', '\\"'])) for row in [source.columns, *rows]]
             texts += bad_songs if source.name == "songs" else []
             texts += ["T01,w1"] if (source.name, number) == ("lyrics", 4) else []
             name = f"day{number}/{source.name}.csv"

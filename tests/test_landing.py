@@ -20,10 +20,10 @@ from cdcmart.plans.ingest.listing import describe_files
 from cdcmart.schema import LYRICS, SOURCES
 from cdcmart.sources.csv_files import read_csv
 from cdcmart.sources.folders import read_landing_folder
+from cdcmart.sql_statements import statement
 from cdcmart.storage.warehouse import Warehouse
-from tests.compare import assert_rows, select
-from tests.samples import day, write_tables
-from tests.test_refresh import DASHBOARD_VIEW
+from tests.compare import assert_rows, rows_of, run_sql, select
+from tests.samples import csv_line, day, write_tables
 
 
 @pytest.fixture(params=["odd_dir", "medium_dir"])
@@ -104,12 +104,14 @@ def test_landing_writes_csv_sets_failures_aside_and_replaces_itself(spark, data_
 
 
 def test_downloads_reach_the_dashboard_like_a_delivered_load(spark, data_dir, tmp_path):
-    records = [r for r in land_by_hand(data_dir)[1] if all(len(f or "") <= 255 for f in r[3:])]
-    load = {
-        s.delivered.name: [(*r[3 : 3 + len(s.columns)], day(1)) for r in records if r[2] == s.name]
-        for s in SOURCES
-    }
-    expected = select(write_tables(tmp_path, **load), DASHBOARD_VIEW)
+    widths = {source.name: len(source.columns) for source in SOURCES}
+    lines = [
+        (source, number, csv_line(fields[: widths[source]]), source, day(1))
+        for number, (_, _, source, *fields) in enumerate(land_by_hand(data_dir)[1], 2)
+        if all(len(field or "") <= 255 for field in fields)
+    ]
+    delivered = write_tables(tmp_path, landed_lines=lines)
+    expected = rows_of(run_sql(delivered, statement("refresh_all_tables")))
     assert expected
     assert_rows(jobs.refresh_from_downloads(spark, data_dir), expected)
 

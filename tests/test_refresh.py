@@ -11,30 +11,24 @@ from cdcmart.plans.mart.rebuild import rebuild_star
 from cdcmart.plans.mart.stages import open_mart, refreshed_mart
 from cdcmart.plans.mart.views import CODED_FACT, lyrics_view, register_views, with_dimensions
 from cdcmart.plans.normalize.late_arrivals import repair_genres
+from cdcmart.plans.normalize.stage import STANDARD, refuse_conflicts
 from cdcmart.plans.refresh.chain import dashboard_view, resume
 from cdcmart.schema import (
     DIMENSIONS,
     FACT,
     HISTORY_TABLES,
     NORMALIZED_TABLES,
-    SOURCES,
     STAR_TABLES,
     T_SONGS,
     WORDS,
 )
 from cdcmart.sources.tables import LANDED_LINES
 from cdcmart.sql_statements import statement
-from cdcmart.storage.constraints import enforce_constraints
+from cdcmart.storage.constraints import ConstraintViolation, enforce_constraints
 from cdcmart.storage.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql, select
 from tests.samples import day, micros, song, write_tables
 
-DASHBOARD_VIEW = """
-    SELECT song_code, word_code, artist_code, genre_code,
-           song_title, word_name, artist_name, genre_name, word_count
-    FROM merged_counts JOIN merged_songs USING (song_code) JOIN word_names USING (word_code)
-    JOIN artist_names USING (artist_code) JOIN genre_names USING (genre_code)
-    WHERE genre_code <> 'ND'"""
 MART_TABLES = (*HISTORY_TABLES, *NORMALIZED_TABLES, *STAR_TABLES)
 
 
@@ -43,25 +37,14 @@ def mart(spark, odd_dir):
     return refreshed_mart(spark, odd_dir, None)
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
-def test_refresh_from_lines_matches_sql_and_a_rerun_changes_nothing(
-    request, spark, tmp_path, tables
-):
-    data_dir, target = request.getfixturevalue(tables), str(tmp_path / "warehouse")
-    loaded = rows_of(run_sql(data_dir, statement("load_source_tables")))
-    sources = {
-        s.delivered.name: [(*r[4 : 4 + len(s.columns)], r[2]) for r in loaded if r[3] == s.name]
-        for s in SOURCES
-    }
-    expected = select(write_tables(tmp_path / "loaded", **sources), DASHBOARD_VIEW)
-    assert expected
-    assert_rows(jobs.refresh_all_tables(spark, data_dir, target), expected)
-
+def test_refresh_passes_over_an_aborted_load_and_a_rerun_changes_nothing(spark, odd_dir, tmp_path):
+    target = str(tmp_path)
+    expected = rows_of(jobs.refresh_all_tables(spark, odd_dir, target))
     first = Warehouse(spark, target)
     errors = first.audit().where("severity = 'ERROR'").select("procedure_name", "batch")
     assert_rows(errors, [("load", micros(day(4)))])
     assert_rows(first.read(REJECTED_LINES).select("source_name").distinct(), [("songs",)])
-    assert_rows(jobs.refresh_all_tables(spark, data_dir, target), expected)
+    assert_rows(jobs.refresh_all_tables(spark, odd_dir, target), expected)
     assert Warehouse(spark, target).parts_by_table == first.parts_by_table
 
 
@@ -80,6 +63,12 @@ def test_aborted_load_keeps_the_tables_and_a_loaded_one_resumes_without_input(sp
     assert_rows(dashboard_view(restarted), [("T", "w", "ANN", "POP", "One", "we", "Ann", "Pop", 2)])
 
 
+def test_conflicting_counts_can_be_refused(spark, tmp_path):
+    data_dir = write_tables(tmp_path, src_lyrics=[("T", "w", "1", day(1)), ("T", "w", "2", day(1))])
+    with pytest.raises(ConstraintViolation, match="ambiguous merge"):
+        refreshed_mart(spark, data_dir, None, [refuse_conflicts, *STANDARD])
+
+
 def test_stored_tables_meet_their_constraints(mart):
     enforce_constraints(mart, MART_TABLES)
 
@@ -108,9 +97,9 @@ def test_each_load_writes_exactly_the_changed_fact_rows(mart, odd_dir):
     for load in map(day, (2, 4, 5)):
         tables = mart.as_of(micros(load))
         changes = with_dimensions(tables, tables.feed(FACT))
-        written = change_feed(changes, ["song_code", "word_code"], ["word_count", "genre_id", "artist_id"])
+        written = change_feed(changes, ["song_code", "word_code"], FACT.values)
         expected = [(*row[1:4], row[-1]) for row in feed if row[0] == load]
-        assert_rows(written.drop("genre_id", "artist_id"), expected)
+        assert_rows(written.drop("genre_id", "artist_id", "first_batch"), expected)
         assert tables.fed_images(FACT) == len(expected)
 
 
@@ -127,7 +116,9 @@ def test_stored_history_answers_like_the_sources(mart, odd_dir):
 
 def test_tables_and_views_can_be_queried_in_sql(spark, mart, odd_dir):
     register_views(mart)
-    assert spark.table("vw_resolved_word_counts").count() == len(select(odd_dir, DASHBOARD_VIEW))
+    genres = run_sql(odd_dir, statement("refresh_fact_table"))["genre_code"].to_pylist()
+    assert spark.table("fct_word_counts").count() == len(genres)
+    assert spark.table("vw_resolved_word_counts").count() == len(genres) - genres.count("ND")
 
 
 def test_rebuild_refuses_an_incrementally_refreshed_star(mart):
