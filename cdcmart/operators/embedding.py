@@ -29,7 +29,8 @@ def _multiply(basis: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         for first in range(0, len(batch), _ROWS_AT_ONCE):
             rows = SparseRows(batch.slice(first, _ROWS_AT_ONCE))
             cells, weights = rows.features.to_numpy()[rows.columns], rows.weights[:, None]
-            projected = np.add.reduceat(basis.value[cells.clip(max=known - 1)] * weights, rows.starts)
+            directions = basis.value[cells.clip(max=known - 1)]
+            projected = np.add.reduceat(directions * weights, rows.starts)
             shares = np.repeat(projected, rows.lengths, axis=0) * weights
             features, sums = _sums_by(np.concatenate([features, cells]), np.vstack([sums, shares]))
     if len(features):

@@ -59,7 +59,7 @@ def connected_components(edges: DataFrame, pack_edges: int = PACK_EDGES) -> Data
 
     Randomised contraction (Boegeholz et al., 2020): edges are hashed into packs, each node merges
     into the best leader that a pack finds for it, and the smaller graph is contracted again. The
-    number of passes is logarithmic even for one long chain, and a hub's edges spread over all packs.
+    number of passes is logarithmic even for one long chain, and a hub's edges go to all packs.
     """
     merges: list[DataFrame] = []
     while True:

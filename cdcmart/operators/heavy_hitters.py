@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import pandas as pd
 import pyarrow as pa
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 from cdcmart.operators.joins import lookup
 from cdcmart.scratch import materialize
 
+_BATCHES_AT_ONCE = 32
+
 
 def _summarize(counters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce a partition to at most `counters` items per group. A null item counts all rows."""
     summary = totals = None
-    for batch in batches:
-        counted = pa.table(batch).group_by(["grp", "item"]).aggregate([([], "count_all")])
+    while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+        items = pa.Table.from_batches(chunk).group_by(["grp", "item"], use_threads=False)
+        counted = items.aggregate([([], "count_all")])
         counts = counted.to_pandas().rename(columns={"count_all": "frequency"})
         totals = pd.concat([totals, counts]).groupby("grp", as_index=False)["frequency"].sum()
         merged = pd.concat([summary, counts]).groupby(["grp", "item"], as_index=False).sum()

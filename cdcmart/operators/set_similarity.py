@@ -42,27 +42,41 @@ def _add_buckets(
         yield batch.append_column("buckets", pa.array(list(buckets.view(np.int64))))
 
 
+def _buckets_to_check(members: DataFrame) -> DataFrame:
+    """The buckets with several owners: their `size` and the `count` of their `main` `owner`.
+
+    Close sets meet in most bands. Of buckets with the same members, the first band's is enough.
+    """
+    return (
+        members.groupBy("band", "bucket", "owner")
+        .agg(F.expr("count(*) AS count"), F.expr("bit_xor(xxhash64(set_key)) AS content"))
+        .groupBy("band", "bucket")
+        .agg(
+            F.expr("sum(count) AS size"),
+            F.expr("max(struct(count, owner)) AS main"),
+            F.expr("bit_xor(content) AS content"),
+        )
+        .where("size > main.count")
+        .groupBy("content", "size")
+        .agg(F.expr("min(struct(band, bucket, main)) AS first"))
+        .select("first.*", "size")
+    )
+
+
 def _tile_memberships(sets: DataFrame, block_sets: int) -> DataFrame:
-    """Place the members of each bucket with several owners in tiles of at most two blocks.
+    """Place the members of each bucket in tiles of at most two blocks.
 
     An ordinary bucket is one block. A hot one is split, and its main owner gets blocks of its own
     that are never compared with each other.
     """
     members = sets.selectExpr("set_key", "owner", "posexplode(buckets) AS (band, bucket)")
     is_hot = f"size > {block_sets}"
-    buckets = (
-        members.groupBy("band", "bucket", "owner")
-        .count()
-        .groupBy("band", "bucket")
-        .agg(F.expr("sum(count) AS size"), F.expr("max(struct(count, owner)) AS main"))
-        .where("size > main.count")
-        .selectExpr(
-            "band",
-            "bucket",
-            f"IF({is_hot}, main.owner, NULL) AS main_owner",
-            f"IF({is_hot}, ceil(main.count / {block_sets}), 0) AS main_blocks",
-            f"ceil((size - main.count) / {block_sets}) AS mixed_blocks",
-        )
+    buckets = _buckets_to_check(members).selectExpr(
+        "band",
+        "bucket",
+        f"IF({is_hot}, main.owner, NULL) AS main_owner",
+        f"IF({is_hot}, ceil(main.count / {block_sets}), 0) AS main_blocks",
+        f"ceil((size - main.count) / {block_sets}) AS mixed_blocks",
     )
     block = """IF(owner = main_owner,
                   mixed_blocks + pmod(xxhash64(set_key), main_blocks),

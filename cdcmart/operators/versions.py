@@ -56,8 +56,29 @@ def with_intervals(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def _appearances(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*columns).agg(F.expr("sort_array(collect_set(insert_dt)) AS dates"))
+def _timestamps(loads: Sequence[int]) -> str:
+    times = ", ".join(f"timestamp_micros({load:d}L)" for load in loads)
+    return f"CAST(array({times}) AS array<timestamp>)"
+
+
+def _presence(rows: DataFrame, columns: Sequence[str], loads: Sequence[int]) -> DataFrame:
+    """Per distinct row, its `first_dt` and a bit for each of the `loads` that has it.
+
+    Bits aggregate in Spark's fixed-width hash table, whereas a set of dates would force a sort.
+    """
+    words = [
+        f"bit_or(IF(load_no DIV 64 = {word}, shiftleft(1L, load_no % 64), 0))"
+        for word in range(len(loads) // 64 + 1)
+    ]
+    return (
+        rows.selectExpr("*", f"int(array_position({_timestamps(loads)}, insert_dt)) - 1 AS load_no")
+        .groupBy(*columns)
+        .agg(F.expr("min(insert_dt) AS first_dt"), F.expr(f"array({', '.join(words)}) AS bits"))
+    )
+
+
+def _is_present(load_no: str) -> str:
+    return f"(getbit(bits[int(({load_no}) / 64)], pmod({load_no}, 64)) = 1)"
 
 
 def reload_differences(rows: DataFrame, columns: Sequence[str], loads: Sequence[int]) -> DataFrame:
@@ -65,34 +86,35 @@ def reload_differences(rows: DataFrame, columns: Sequence[str], loads: Sequence[
 
     All consecutive pairs of loads are compared in one shuffle.
     """
-    all_loads = ", ".join(f"timestamp_micros({load:d}L)" for load in loads)
     return (
-        _appearances(rows, columns)
-        .where(F.size("dates") < len(loads))
-        .selectExpr("*", f"CAST(array({all_loads}) AS array<timestamp>) AS loads")
-        .selectExpr("*", "posexplode(loads) AS (load_no, load_ts)")
-        .where("array_contains(dates, load_ts) != array_contains(dates, get(loads, load_no - 1))")
+        _presence(rows, columns, loads)
+        .selectExpr("*", f"posexplode({_timestamps(loads)}) AS (load_no, load_ts)")
+        .where(f"load_no > 0 AND {_is_present('load_no')} != {_is_present('load_no - 1')}")
         .selectExpr(
             "load_ts",
             *columns,
-            """CASE WHEN NOT array_contains(dates, load_ts) THEN 'removed'
-                    WHEN dates[0] < load_ts THEN 'returned'
-                    ELSE 'added' END AS change_type""",
+            f"""CASE WHEN NOT {_is_present("load_no")} THEN 'removed'
+                     WHEN first_dt < load_ts THEN 'returned'
+                     ELSE 'added' END AS change_type""",
         )
     )
 
 
-def value_set_changes(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """A key's values on each date when they differ, as a set, from its previous appearance.
+def value_set_changes(
+    rows: DataFrame, key: Sequence[str], value: str, loads: Sequence[int]
+) -> DataFrame:
+    """A key's values in each of the `loads` where they differ, as a set, from its last appearance.
 
     Sets are compared without being collected: two are equal if they are equally large and every
     value of the later one last appeared on the date of the earlier one.
     """
-    versions = materialize(_appearances(rows, [*key, value]))
-    varying = versions.groupBy(*key).count().where("count > 1").select(*key)
+    versions = materialize(_presence(rows, [*key, value], loads))
+    varying = materialize(versions.groupBy(*key).count().where("count > 1").select(*key))
     steady = lookup(versions, varying, key, "left_anti")
-    sightings = lookup(versions, varying, key, "left_semi").selectExpr(
-        "*", "posexplode(dates) AS (date_no, insert_dt)"
+    sightings = (
+        lookup(versions, varying, key, "left_semi")
+        .selectExpr("*", f"filter({_timestamps(loads)}, (ts, i) -> {_is_present('i')}) AS dates")
+        .selectExpr("*", "posexplode(dates) AS (date_no, insert_dt)")
     )
     timeline = Window.partitionBy(*key).orderBy("insert_dt")
     unchanged = (
@@ -110,6 +132,6 @@ def value_set_changes(rows: DataFrame, key: Sequence[str], value: str) -> DataFr
         .withColumn("unchanged", unchanged)
         .where("NOT unchanged")
     )
-    return steady.selectExpr(*key, "dates[0] AS insert_dt", value).union(
+    return steady.selectExpr(*key, "first_dt AS insert_dt", value).union(
         lookup(sightings, recorded, [*key, "insert_dt"]).select(*key, "insert_dt", value)
     )

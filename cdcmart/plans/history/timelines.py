@@ -34,8 +34,9 @@ def genre_version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_lyrics_with_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lyrics history that also records a count going back to a value it had before."""
-    rows = History.from_sources(spark, data_dir).rows(LYRICS)
-    return value_set_changes(rows, LYRICS.key, "word_count")
+    delivered = read_table(spark, data_dir, LYRICS.delivered)
+    rows = accepted_rows(LYRICS, delivered)
+    return value_set_changes(rows, LYRICS.key, "word_count", load_times(delivered))
 
 
 def source_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

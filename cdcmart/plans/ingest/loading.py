@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from cdcmart.functions.times import instant
 from cdcmart.functions.values import by_position
 from cdcmart.operators.joins import union_all
-from cdcmart.schema import FIELDS, SOURCES, Table
-from cdcmart.sources.csv_files import parse_landed_lines
+from cdcmart.schema import SOURCES, Source, Table
+from cdcmart.sources.csv_files import check_landed_lines, source_rows
 from cdcmart.sources.tables import LANDED_LINES, load_times, read_table
+from cdcmart.storage.transaction import Transaction
 from cdcmart.storage.warehouse import Stage, Warehouse
 
 REJECTED_LINES = Table(
@@ -34,49 +36,35 @@ class LoadAborted(Exception):
     """A delivery has a bad line in a source that tolerates none."""
 
 
-def _source_column(name: str) -> str:
-    """SQL for a source column, taken from its position in each source that has it."""
-    cases = [
-        f"WHEN '{source.name}' THEN {FIELDS[source.columns.index(name)]}"
-        for source in SOURCES
-        if name in source.columns
-    ]
-    return f"CASE source_name {' '.join(cases)} END AS {name}"
-
-
-def route_lines(parsed: DataFrame) -> DataFrame:
-    """Aim each parsed data line at the reject table or, with named columns, at its source's."""
-    names = dict.fromkeys(name for source in SOURCES for name in source.columns)
-    return parsed.where("NOT is_header").selectExpr(
-        "file_name",
-        "line_no",
-        "load_ts",
-        "source_name",
-        "reason",
-        "IF(reason IS NULL, NULL, line_text) AS line_text",
-        *map(_source_column, names),
-        f"IF(reason IS NULL, 'src_' || source_name, '{REJECTED_LINES.name}') AS target",
-    )
+def append_lines(tx: Transaction, checked: DataFrame, strict: bool) -> None:
+    """Append the good lines to their source's table and the bad ones to the reject table."""
+
+    def reject() -> None:
+        place = "file_name || ':' || line_no || ' (' || reason || ')'"
+        found = tx.append(
+            REJECTED_LINES,
+            checked.where("reason IS NOT NULL"),
+            fatal=f"count_if({_ABORTS_LOAD})",
+            example=f"min(IF({_ABORTS_LOAD}, {place}, NULL))",
+        )
+        if strict and found["fatal"]:
+            raise LoadAborted(f"{found['fatal']} bad line(s), such as {found['example']}")
+
+    def load(source: Source) -> None:
+        tx.append(source.loaded, source_rows(checked, source))
+
+    tx.concurrently([reject, *[partial(load, source) for source in SOURCES]])
 
 
 def load_delivery(warehouse: Warehouse, lines: DataFrame, load: int, strict: bool = True) -> None:
     """Replace the source tables with one load's lines, or raise `LoadAborted` and change nothing.
 
-    Unless `strict`, bad lines of any source are only set aside. The lines are parsed once: the
-    check for bad ones rides on the write.
+    Unless `strict`, the bad lines of every source are only set aside.
     """
-    rows = route_lines(parse_landed_lines(lines.where(F.col("load_ts") == instant(load))))
-    place = "file_name || ':' || line_no || ' (' || reason || ')'"
+    checked = check_landed_lines(lines.where(F.col("load_ts") == instant(load)))
     with warehouse.transaction(LOAD, load) as tx:
         tx.truncate(*SOURCE_TABLES)
-        seen = tx.route(
-            rows,
-            LOAD.tables,
-            fatal=f"count_if({_ABORTS_LOAD})",
-            example=f"min(IF({_ABORTS_LOAD}, {place}, NULL))",
-        )
-        if strict and seen["fatal"]:
-            raise LoadAborted(f"{seen['fatal']} bad line(s), such as {seen['example']}")
+        append_lines(tx, checked, strict)
 
 
 def _loaded_rows(warehouse: Warehouse) -> DataFrame:
@@ -114,9 +102,9 @@ def load_rejected_lines(
 ) -> DataFrame:
     """Quarantine every bad line of every delivery, aborted or not, with its place and reason."""
     warehouse = Warehouse(spark, warehouse_dir)
-    parsed = parse_landed_lines(read_table(spark, data_dir, LANDED_LINES))
+    checked = check_landed_lines(read_table(spark, data_dir, LANDED_LINES))
     with warehouse.transaction(QUARANTINE) as tx:
-        tx.replace(QUARANTINED_LINES, parsed.where("reason IS NOT NULL"))
+        tx.replace(QUARANTINED_LINES, checked.where("reason IS NOT NULL"))
     return warehouse.read(QUARANTINED_LINES)
 
 
@@ -124,7 +112,7 @@ def validate_landed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry run of the loader: bad lines per delivery and source, and whether the delivery aborts."""
     lines = read_table(spark, data_dir, LANDED_LINES)
     per_file = (
-        parse_landed_lines(lines)
+        check_landed_lines(lines)
         .groupBy("load_ts", "source_name", "file_name")
         .agg(
             F.expr("count_if(NOT is_header) AS data_lines"),

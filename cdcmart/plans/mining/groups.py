@@ -49,8 +49,8 @@ def group_aliases(matches: DataFrame) -> DataFrame:
 
 def spread_genres(history: History) -> DataFrame:
     genres = newest_genres(history.versions(GENRES)).where(F.col("genre_code") != UNKNOWN_CODE)
-    links = history.rows(SONGS).selectExpr("msd_track_id song_code", "mxm_track_id entry").distinct()
-    links = materialize(lookup(links, genres.drop("genre_dt"), "song_code", "left"))
+    links = history.rows(SONGS).selectExpr("msd_track_id AS song_code", "mxm_track_id AS entry")
+    links = materialize(lookup(links.distinct(), genres.drop("genre_dt"), "song_code", "left"))
     shared_entries = (
         links.groupBy("entry")
         .agg(F.count("*").alias("songs"), F.min("genre_code").alias("label"))

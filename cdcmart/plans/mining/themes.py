@@ -52,7 +52,7 @@ def cluster_songs(corpus: Corpus, k: int = 12) -> DataFrame:
         return corpus.spark.createDataFrame([], _CLUSTER_DDL)
     vectors = corpus.model_input(entries)
     # Spread-out seeding picks outliers among sparse vectors and leaves them alone in their
-    # clusters. Random seeds do not, and weighting copies instead of repeating them keeps them apart.
+    # clusters. Random seeds do not, and turning copies into weights keeps the seeds distinct.
     means = KMeans(k=k, initMode="random", seed=SEED, weightCol="count", predictionCol="cluster_id")
     model = means.fit(vectors.groupBy("features").count())
     clusters = materialize(model.transform(vectors).select("song_code", "cluster_id"))

@@ -15,7 +15,13 @@ from cdcmart.plans.mart.stages import compact_mart, mart_consumers, open_mart, r
 from cdcmart.plans.mart.views import resolved_facts, with_dimensions
 from cdcmart.plans.normalize.stage import STANDARD
 from cdcmart.schema import DIMENSIONS, SOURCES
-from cdcmart.sources.tables import LANDED_LINES, SOURCE_CATALOG, SOURCE_FILES, load_times, read_table
+from cdcmart.sources.tables import (
+    LANDED_LINES,
+    SOURCE_CATALOG,
+    SOURCE_FILES,
+    load_times,
+    read_table,
+)
 from cdcmart.storage.audit import stage_outcomes
 from cdcmart.storage.warehouse import Step, Warehouse
 
@@ -61,7 +67,7 @@ def land_and_refresh(
 ) -> None:
     """Land the downloads as one delivery, dated by the newest of them, and refresh from its files.
 
-    The landing writes well-formed CSV, so a bad line can only be an overlong value. It is set aside.
+    The landing writes well-formed CSV, so the only bad lines are overlong ones. They are set aside.
     """
     (load,) = downloads.agg(F.unix_micros(F.max("fetched_ts"))).first()
     if load is None or warehouse.has_consumed(LOAD, load):

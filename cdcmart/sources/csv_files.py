@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cdcmart.functions.csv_dialect import decode_field, encode_field, split_line
 from cdcmart.operators.keys import row_in_task
-from cdcmart.schema import FIELDS, MAX_TEXT_LENGTH, SOURCES
+from cdcmart.schema import MAX_TEXT_LENGTH, SOURCES, Source
 
 # No encoded value holds this sequence, so files stay splittable even with line breaks in values.
 RECORD_END = "\r\n"
@@ -60,26 +60,30 @@ def read_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str])
     return records.select(*values, "file_path")
 
 
-def parse_landed_lines(lines: DataFrame) -> DataFrame:
-    """Decode the lines of the four sources into `field_1` to `field_6`; others are ignored.
+def check_landed_lines(lines: DataFrame) -> DataFrame:
+    """Split the lines of the four sources and find the bad ones. Other sources are ignored.
 
     `reason` is null for a good line, else `quoting`, `field_count` or `too_long`. Header lines are
     kept, marked `is_header`, and are never bad.
     """
-    width = F.create_map(*[F.lit(v) for s in SOURCES for v in (s.name, len(s.columns))])
-    known = lines.where(F.col("source_name").isin([source.name for source in SOURCES]))
-    longest_value = F.greatest(*[F.length(field) for field in FIELDS])
-    too_long = (F.octet_length("line_text") > MAX_TEXT_LENGTH) & (longest_value > MAX_TEXT_LENGTH)
+    widths = " ".join(f"WHEN '{source.name}' THEN {len(source.columns)}" for source in SOURCES)
+    too_long = (F.octet_length("line_text") > MAX_TEXT_LENGTH) & F.exists(
+        "raw_fields", lambda field: F.length(decode_field(field)) > MAX_TEXT_LENGTH
+    )
+    is_header = F.col("line_no") == 1
     reason = (
-        F.when(F.col("is_header"), None)
+        F.when(is_header, None)
         .when(F.isnull("raw_fields"), "quoting")
-        .when(F.size("raw_fields") != width[F.col("source_name")], "field_count")
+        .when(F.expr(f"size(raw_fields) != CASE source_name {widths} END"), "field_count")
         .when(too_long, "too_long")
     )
-    values = {field: decode_field(F.get("raw_fields", i)) for i, field in enumerate(FIELDS)}
-    return (
-        _with_raw_fields(known, "line_text")
-        .withColumns({**values, "is_header": F.col("line_no") == 1})
-        .withColumn("reason", reason)
-        .drop("raw_fields")
-    )
+    known = lines.where(F.col("source_name").isin([source.name for source in SOURCES]))
+    checks = {"is_header": is_header, "reason": reason}
+    return _with_raw_fields(known, "line_text").withColumns(checks)
+
+
+def source_rows(checked: DataFrame, source: Source) -> DataFrame:
+    """The good data lines of one source, with their values decoded into its columns."""
+    good = checked.where(f"source_name = '{source.name}' AND NOT is_header AND reason IS NULL")
+    fields = F.col("raw_fields")
+    return good.withColumns({c: decode_field(fields[i]) for i, c in enumerate(source.columns)})

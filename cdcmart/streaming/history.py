@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cdcmart.operators.joins import union_all
 from cdcmart.operators.versions import first_seen
 from cdcmart.plans.history.stage import REJECTED_ROWS, accepted_rows, quarantine
-from cdcmart.schema import LOAD_USER, LYRICS, STG_LYRICS, Source
+from cdcmart.schema import LOAD_USER, LYRICS, SOURCES, STG_LYRICS, Source
 from cdcmart.sources.tables import stream_table
 from cdcmart.storage.transaction import Transaction
 from cdcmart.storage.warehouse import Stage, Warehouse
@@ -24,22 +24,12 @@ def stream_sources(
     """Several sources as one stream, so that one batch id and one transaction cover them all."""
     return union_all(
         stream_table(spark, data_dir, source.delivered, files_per_batch).withColumn(
-            "target", F.lit(source.delivered.name)
+            "source_name", F.lit(source.name)
         )
         for source in sources
     )
 
 
-def split_sources(
-    tx: Transaction, rows: DataFrame, sources: Sequence[Source]
-) -> dict[Source, DataFrame]:
-    """Load a batch of `stream_sources` into the source tables, so that it is read only once."""
-    tables = [source.delivered for source in sources]
-    tx.truncate(*tables)
-    tx.route(rows, tables)
-    return {source: tx.read(source.delivered) for source in sources}
-
-
 def _merge_versions(tx: Transaction, source: Source, delivered: DataFrame) -> None:
     versions = first_seen(accepted_rows(source, delivered), source.history.key)
     stamped = versions.withColumn("insert_by", F.lit(LOAD_USER))
@@ -52,6 +42,22 @@ def merge_history(tx: Transaction, delivered: Mapping[Source, DataFrame]) -> Non
     tx.concurrently([*merges, partial(quarantine, tx, delivered)])
 
 
+def merge_sources(tx: Transaction, rows: DataFrame, sources: Sequence[Source] = SOURCES) -> None:
+    """`merge_history` for a batch of `stream_sources`.
+
+    Every use of a batch reads all of its files again, so all but the bulky lyrics are cached.
+    """
+    lesser = rows.where(F.col("source_name") != LYRICS.name).persist()
+    delivered = {
+        source: (rows if source is LYRICS else lesser).where(F.col("source_name") == source.name)
+        for source in sources
+    }
+    try:
+        merge_history(tx, delivered)
+    finally:
+        lesser.unpersist()
+
+
 LYRICS_HISTORY_SINK = Sink(
     Stage("stream_lyrics_history", (STG_LYRICS, REJECTED_ROWS)),
     lambda tx, rows: merge_history(tx, {LYRICS: rows}),

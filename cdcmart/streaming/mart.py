@@ -10,12 +10,12 @@ from cdcmart.plans.mart.views import CODED_FACT, with_dimensions
 from cdcmart.plans.normalize.stage import ANY_ORDER
 from cdcmart.schema import HISTORY_TABLES, SOURCES
 from cdcmart.storage.warehouse import Stage
-from cdcmart.streaming.history import merge_history, split_sources, stream_sources
+from cdcmart.streaming.history import merge_sources, stream_sources
 from cdcmart.streaming.runner import Sink
 
 MART_SINK = Sink(
     Stage("stream_history", (*HISTORY_TABLES, REJECTED_ROWS)),
-    lambda tx, rows: merge_history(tx, split_sources(tx, rows, SOURCES)),
+    merge_sources,
     mart_consumers(ANY_ORDER),
 )
 

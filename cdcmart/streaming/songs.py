@@ -14,7 +14,7 @@ from cdcmart.plans.normalize.stage import touched_songs
 from cdcmart.schema import GENRES, LYRICS, SONGS, STG_GENRES, STG_SONGS, Table
 from cdcmart.storage.transaction import Transaction
 from cdcmart.storage.warehouse import Stage, Warehouse
-from cdcmart.streaming.history import merge_history, split_sources, stream_sources
+from cdcmart.streaming.history import merge_sources, stream_sources
 from cdcmart.streaming.runner import Sink
 
 CURRENT_SONGS = Table(
@@ -32,7 +32,7 @@ TRACK_ARRIVALS = Table(
 
 
 def _upsert_songs(tx: Transaction, rows: DataFrame) -> None:
-    merge_history(tx, split_sources(tx, rows, [SONGS, GENRES]))
+    merge_sources(tx, rows, [SONGS, GENRES])
     songs, at_most = touched_songs(tx)
     if at_most:
         tx.upsert(CURRENT_SONGS, songs, at_most=at_most)

@@ -12,10 +12,10 @@ from cdcmart.functions.times import instant
 from cdcmart.operators.merge import unseen
 from cdcmart.plans.history.current import newest_counts
 from cdcmart.plans.history.stage import REJECTED_ROWS
-from cdcmart.plans.ingest.loading import LOAD, route_lines
+from cdcmart.plans.ingest.loading import LOAD, append_lines
 from cdcmart.plans.monitoring.procedure_log import hourly_outcomes
 from cdcmart.schema import LYRICS, STG_LYRICS, Table
-from cdcmart.sources.csv_files import parse_landed_lines
+from cdcmart.sources.csv_files import check_landed_lines
 from cdcmart.sources.tables import LANDED_LINES, LOG_EVENTS, stream_table
 from cdcmart.storage.transaction import Transaction
 from cdcmart.storage.warehouse import Stage, Warehouse
@@ -56,12 +56,13 @@ def _total_words(tx: Transaction, rows: DataFrame) -> None:
         _add_to(tx, WORD_TOTALS, tx.feed(CURRENT_COUNTS).groupBy("word").agg(*increments))
 
 
-def _route_and_count_lines(tx: Transaction, parsed: DataFrame) -> None:
-    increments = parsed.groupBy(*FILE_TOTALS.key).agg(
+def _route_and_count_lines(tx: Transaction, lines: DataFrame) -> None:
+    checked = check_landed_lines(lines)
+    increments = checked.groupBy(*FILE_TOTALS.key).agg(
         F.expr("count_if(NOT is_header AND reason IS NULL) AS good_lines"),
         F.expr("count(reason) AS bad_lines"),
     )
-    route = partial(tx.route, route_lines(parsed), LOAD.tables)
+    route = partial(append_lines, tx, checked, strict=False)
     tx.concurrently([route, partial(_add_to, tx, FILE_TOTALS, increments)])
 
 
@@ -104,8 +105,7 @@ def stream_landed_lines(
 ) -> DataFrame:
     """Append arriving CSV lines to their source's table or the quarantine, and count per file."""
     warehouse = Warehouse(spark, warehouse_dir)
-    stream = parse_landed_lines(stream_table(spark, data_dir, LANDED_LINES, files_per_batch))
-    LINES_SINK.drain(stream, warehouse)
+    LINES_SINK.drain(stream_table(spark, data_dir, LANDED_LINES, files_per_batch), warehouse)
     return warehouse.read(FILE_TOTALS)
 
 

@@ -1,4 +1,4 @@
-"""The CSV dialect, against a character-by-character parser and in round trips."""
+"""The CSV dialect, against a character-by-character parser and by reading back what is written."""
 
 from itertools import product
 from pathlib import Path
@@ -11,7 +11,7 @@ from cdcmart.functions.csv_dialect import decode_field, split_line
 from cdcmart.jobs import export_csv_roundtrip
 from cdcmart.plans.ingest.export import exported_csv
 from cdcmart.schema import SONGS
-from cdcmart.sources.csv_files import parse_landed_lines, read_csv, write_csv
+from cdcmart.sources.csv_files import check_landed_lines, read_csv, write_csv
 from cdcmart.sources.tables import LANDED_LINES
 from cdcmart.storage.warehouse import Warehouse
 from tests.compare import assert_rows
@@ -64,7 +64,7 @@ def test_first_applicable_reason_is_given(spark):
         'a,b,"c': "quoting",
     }
     lines = [("f", number, text, "words", day(1)) for number, text in enumerate(cases, 2)]
-    parsed = parse_landed_lines(spark.createDataFrame(lines, LANDED_LINES.ddl))
+    parsed = check_landed_lines(spark.createDataFrame(lines, LANDED_LINES.ddl))
     assert_rows(parsed.select("line_no", "reason"), enumerate(cases.values(), 2))
 
 

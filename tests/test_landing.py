@@ -58,7 +58,7 @@ def land_file_by_hand(entry: tuple | None, content: bytes | None) -> tuple[str,
         return "bad_encoding", [], 0
     lines = [(n, text.split(sep)) for n, text in enumerate(texts, 1) if n > skiprows and text]
     lines = lines[1:] if header_row == "0" else lines
-    landed = [(n, [f or None for f in fields]) for n, fields in lines if len(fields) <= len(columns)]
+    landed = [(n, [f or None for f in row]) for n, row in lines if len(row) <= len(columns)]
     return "landed", landed, len(lines) - len(landed)
 
 

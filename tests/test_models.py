@@ -55,7 +55,7 @@ def test_genres_of_held_out_songs_beat_the_commonest_genre(spark, medium_dir, tm
 def test_held_out_genres_are_never_learnt(spark, tmp_path, themed_lyrics):
     genres = {code: "secret" if is_held_out(code) else code[0] for code in themed_lyrics}
     data_dir = write_songs(tmp_path, themed_lyrics | {"silent": {"a1": 0}}, genres)
-    found = {code: guess for code, _, guess in jobs.predict_missing_genres(spark, data_dir).collect()}
+    found = dict(jobs.predict_missing_genres(spark, data_dir).drop("genre_code").collect())
     assert found.pop("silent") in ("A", "B", "C")
     assert found == {code: code[0].upper() for code in themed_lyrics if is_held_out(code)}
 

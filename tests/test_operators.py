@@ -68,7 +68,7 @@ def test_key_filter_is_the_same_with_and_without_broadcast(spark, at_most):
 
 
 def test_heavy_hitters_stay_within_their_error(spark, rng, settings):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "300"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
     rows = [(rng.randrange(2), str(int(rng.paretovariate(0.3)))) for _ in range(20_000)]
     rows += [(2, str(i)) for i in range(500)] + [(3, "")]
     true, sizes = Counter(rows), Counter(group for group, _ in rows)
@@ -170,7 +170,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, rng, pack_e
     groups = found.groupBy("component").agg(F.collect_list("node")).collect()
     for component, nodes in groups:
         assert sorted(nodes) == sorted(distances_from(component, edges))
-    assert sum(len(nodes) for _, nodes in groups) == len({n for e in edges if e[0] != e[1] for n in e})
+    linked = {node for a, b in edges if a != b for node in (a, b)}
+    assert sum(len(nodes) for _, nodes in groups) == len(linked)
 
 
 @pytest.mark.parametrize("pack_edges", [60, 10_000])
