@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cdcmart import jobs
+from cdcmart.plans.ingest.loading import LOAD
 from cdcmart.plans.mart.stages import open_mart
 from cdcmart.plans.normalize.stage import LATE_KEYS, STANDARD
 from cdcmart.plans.refresh.chain import dashboard_view, land_and_refresh, refresh
@@ -24,7 +25,8 @@ def _run_job(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _refresh_from_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse = open_mart(spark, args.warehouse)
-    refresh(warehouse, read_landing_folder(spark, args.landing_dir, args.days), args.steps)
+    lines = read_landing_folder(spark, args.landing_dir, after=warehouse.position(LOAD))
+    refresh(warehouse, lines, args.steps)
     return dashboard_view(warehouse)
 
 
@@ -54,7 +56,6 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     command = commands.add_parser("csv", parents=[mart], help="Refresh from daily CSV folders.")
     command.add_argument("landing_dir", help="holds <yyyy-mm-dd>/<source>[-<part>].csv")
-    command.add_argument("--days", default="*", help="a glob pattern for the days to read")
     command.set_defaults(run=_refresh_from_csv)
     command = commands.add_parser("downloads", parents=[mart], help="Refresh from raw downloads.")
     command.add_argument("downloads_dir", help="holds <source>/<file>, plain or zipped")

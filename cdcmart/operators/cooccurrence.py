@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cdcmart.operators.joins import union_all
-from cdcmart.operators.sparse import local_numbers, ranges
+from cdcmart.operators.joins import broadcast_if_small, lookup, union_all
+from cdcmart.operators.sparse import local_numbers, ranges, task_count
 from cdcmart.scratch import materialize, materialize_counted
 
 PAGE_SETS = 10_000
@@ -27,7 +27,8 @@ _BATCH_ITEMS = 256
 def _sharded(entries: DataFrame, shards: int) -> GroupedData:
     shard = f"int(pmod(xxhash64(basket), {shards})) AS shard"
     placed = entries.selectExpr(shard, "basket", "int(item) AS item")
-    return placed.repartitionById(shards, "shard").groupBy("shard")
+    tasks = task_count(entries.sparkSession, shards)
+    return placed.repartitionById(tasks, "shard").groupBy("shard")
 
 
 def _pair_rows(shard: pa.Table) -> pa.Table:
@@ -86,7 +87,7 @@ def _bitmaps(item_count: int, shard: pa.Table) -> pa.Table:
     matrix = np.zeros((item_count, math.ceil(len(distinct) / 64)), np.uint64)
     bits = np.uint64(1) << (baskets % 64).astype(np.uint64)
     np.bitwise_or.at(matrix, (shard["item"].to_numpy(), baskets // 64), bits)
-    return pa.table({"shard": shard["shard"][:1], "matrix": [matrix.tobytes()]})
+    return pa.table({"matrix": [matrix.tobytes()]})
 
 
 def _count_extensions(
@@ -120,21 +121,20 @@ def frequent_sets(
     matters when many baskets are copies of a long one.
     """
     bitmaps = materialize(
-        _sharded(entries, shards).applyInArrow(
-            lambda shard: _bitmaps(item_count, shard), "shard int, matrix binary"
-        )
+        _sharded(entries, shards).applyInArrow(lambda t: _bitmaps(item_count, t), "matrix binary")
     )
     sets = entries.sparkSession.range(item_count).selectExpr("array(int(id)) AS items")
     set_count, found = item_count, []
     for _ in range(max_size - 1):
+        last_page = set_count // page_sets
         pages = (
             sets.where("items[0] > 0")
-            .groupBy(F.expr(f"pmod(hash(items), {set_count // page_sets + 1})"))
+            .groupBy(F.expr(f"pmod(hash(items), {last_page + 1})").alias("page"))
             .agg(F.collect_list("items").alias("sets"))
-            .selectExpr("sets", f"explode(sequence(0, {shards - 1})) AS shard")
         )
+        per_page = bitmaps.selectExpr("matrix", f"explode(sequence(0, {last_page})) AS page")
         sets, set_count = materialize_counted(
-            pages.join(bitmaps, "shard")
+            lookup(per_page, broadcast_if_small(pages, set_count), "page")
             .mapInArrow(
                 partial(_count_extensions, item_count), "items array<int>, counts array<bigint>"
             )

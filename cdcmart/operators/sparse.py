@@ -22,6 +22,11 @@ def shard_count(spark: SparkSession, entries: int) -> int:
     return max(entries // MAX_SHARD_ENTRIES + 1, cores_worth_using)
 
 
+def task_count(spark: SparkSession, shards: int) -> int:
+    """One task per shard, up to a few dozen per core. Beyond that, tasks take shards in turn."""
+    return min(shards, 32 * spark.sparkContext.defaultParallelism)
+
+
 def sparse_vectors(entries: DataFrame, *key: str) -> DataFrame:
     """Gather rows of `feature` and `weight` into arrays of `features`, ascending, and `weights`.
 

@@ -89,8 +89,9 @@ class History:
     counts arrived does not matter. A source is read only if a result needs it.
     """
 
-    def __init__(self, rows: Callable[[Source], DataFrame]):
+    def __init__(self, rows: Callable[[Source], DataFrame], repeats: bool = True):
         self.rows = rows
+        self._repeats = repeats
 
     @classmethod
     def from_sources(
@@ -108,10 +109,11 @@ class History:
 
     @classmethod
     def from_warehouse(cls, warehouse: Snapshot) -> History:
-        return cls(lambda source: warehouse.read(source.history))
+        return cls(lambda source: warehouse.read(source.history), repeats=False)
 
     def versions(self, source: Source) -> DataFrame:
-        return first_seen(self.rows(source), source.history.key)
+        rows = self.rows(source).select(*source.history.key, "insert_dt")
+        return first_seen(rows, source.history.key) if self._repeats else rows
 
     def known_since(self, dimension: Dimension) -> DataFrame:
         """Per code, the date of its first version, as `song_since`, `word_since` and so on."""

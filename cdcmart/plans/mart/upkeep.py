@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cdcmart.plans.mart.stages import mart_consumers, refreshed_mart
 from cdcmart.plans.mart.views import CODED_FACT, with_dimensions
-from cdcmart.plans.normalize.stage import remerge_all
-from cdcmart.schema import FACT, HISTORY_TABLES, NORMALIZED_TABLES, STAR_TABLES, T_LYRICS, T_SONGS
+from cdcmart.plans.normalize.stage import remerge_all, repair_transaction
+from cdcmart.schema import FACT, HISTORY_TABLES, NORMALIZED_TABLES, STAR_TABLES
 from cdcmart.storage.constraints import count_violations
-from cdcmart.storage.warehouse import Stage, Warehouse
-
-REPAIR = Stage("repair_mart", (T_SONGS, T_LYRICS))
+from cdcmart.storage.warehouse import Warehouse
 
 
 def repair_mart(warehouse: Warehouse) -> DataFrame:
     """Bring a refreshed mart in line with a rebuild, keeping all ids; return the fact's changes."""
-    with warehouse.transaction(REPAIR, warehouse.next_batch()) as tx:
+    with repair_transaction(warehouse) as tx:
         remerge_all(tx)
     warehouse.catch_up(mart_consumers())
     return warehouse.as_of(tx.batch).feed(FACT)

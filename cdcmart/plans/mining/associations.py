@@ -12,7 +12,6 @@ from cdcmart.operators.cooccurrence import frequent_sets, pair_counts
 from cdcmart.operators.embedding import column_vectors
 from cdcmart.operators.joins import lookup
 from cdcmart.operators.neighbours import exact_neighbours
-from cdcmart.operators.sparse import sparse_vectors
 from cdcmart.plans.history.current import History
 from cdcmart.plans.mining.corpus import Corpus
 from cdcmart.scratch import materialize
@@ -72,8 +71,7 @@ def word_vectors(corpus: Corpus, dimensions: int = 32, passes: int = 6) -> DataF
     entries = lookup(corpus.entries, lengths, "song_code").selectExpr(
         "song_code", "word_no AS feature", "1 / sqrt(double(songs) * words) AS weight"
     )
-    songs = sparse_vectors(entries.repartition(corpus.shards, "song_code"), "song_code")
-    songs = materialize(songs.drop("song_code"))
+    songs = materialize(corpus.song_vectors(entries).drop("song_code"))
     vectors = column_vectors(songs, corpus.feature_count, dimensions + 1, passes).selectExpr(
         "feature AS word_no", f"slice(vector, 2, {dimensions}) AS vector"
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.ml.linalg import VectorUDT
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from cdcmart.operators.joins import lookup
 from cdcmart.operators.keys import numbered
-from cdcmart.operators.sparse import shard_count, sparse_vectors
+from cdcmart.operators.sparse import shard_count, sparse_vectors, task_count
 from cdcmart.scratch import materialize, materialize_counted
 
 # Bounds the size of every model. In a larger dictionary, the rarer words share features.
@@ -19,17 +20,19 @@ MAX_FEATURES = 1 << 16
 
 
 class Corpus:
-    """The facts with a positive count, stored once for analyses that read them many times.
+    """The facts, stored once for analyses that read them many times.
 
-    `words` gives each `word_code` its number of `songs` and a `word_no`, from 0 for the most
-    widespread. `entries` are the facts with these two columns added.
+    `stored` has all facts, with the columns named in `keep` besides song, word and count. `facts`
+    are those with a positive count. `words` gives each of their words its number of `songs` and a
+    `word_no`, from 0 for the most widespread. `entries` are the `facts` with these two added.
     """
 
-    def __init__(self, facts: DataFrame):
+    def __init__(self, facts: DataFrame, keep: Sequence[str] = ()):
         self.spark = facts.sparkSession
-        used = facts.where("word_count > 0").select("song_code", "word_code", "word_count")
-        self.facts, self.entry_count = materialize_counted(used)
-        self.shards = shard_count(self.spark, self.entry_count)
+        columns = ["song_code", "word_code", "word_count", *keep]
+        self.stored, size = materialize_counted(facts.select(*columns))
+        self.facts = self.stored.where("word_count > 0")
+        self.shards = shard_count(self.spark, size)
         usage = self.facts.groupBy("word_code").agg(F.count("*").alias("songs"))
         ranked = usage.withColumn("rarity", -F.col("songs"))
         self.words, self.vocabulary_size = numbered(ranked, ["rarity", "word_code"], "word_no")
@@ -43,6 +46,11 @@ class Corpus:
     def feature_count(self) -> int:
         return max(1, min(self.vocabulary_size, MAX_FEATURES))
 
+    def song_vectors(self, cells: DataFrame) -> DataFrame:
+        """`sparse_vectors` per song, spread widely as the work on them outweighs their size."""
+        spread = cells.repartition(task_count(self.spark, self.shards), "song_code")
+        return sparse_vectors(spread, "song_code")
+
     def model_input(self, weighted_entries: DataFrame) -> DataFrame:
         """Per `song_code`, the entries' `weight`s as an MLlib vector called `features`.
 
@@ -54,7 +62,6 @@ class Corpus:
         if self.vocabulary_size > MAX_FEATURES:
             cells = cells.groupBy("song_code", "feature").agg(F.sum("weight").alias("weight"))
         layout = f"struct(0Y type, {self.feature_count} size, features indices, weights values)"
-        songs = sparse_vectors(cells.repartition(self.shards, "song_code"), "song_code")
-        vectors = songs.selectExpr("song_code", f"{layout} AS features")
+        vectors = self.song_vectors(cells).selectExpr("song_code", f"{layout} AS features")
         schema = StructType().add("song_code", "string").add("features", VectorUDT())
         return materialize(vectors, schema)

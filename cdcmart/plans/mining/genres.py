@@ -32,13 +32,12 @@ def predict_genres(facts: DataFrame) -> DataFrame:
     The model is complement naive Bayes on damped counts (Rennie et al., 2003), which copes with
     genres of very different sizes. A song without a positive count gets the commonest genre.
     """
-    facts = materialize(facts.select("song_code", "genre_code", "word_code", "word_count"))
-    songs = facts.select("song_code", "genre_code").distinct()
+    corpus = Corpus(facts, keep=["genre_code"])
+    songs = materialize(corpus.stored.select("song_code", "genre_code").distinct())
     training, asked = songs.where(_IS_TRAINING), songs.where(f"NOT ({_IS_TRAINING})")
     genres = StringIndexer(inputCol="genre_code", outputCol="label").fit(training)
     if not genres.labels:
         return asked.selectExpr("*", "CAST(NULL AS string) AS predicted_genre")
-    corpus = Corpus(facts)
     vectors = corpus.model_input(corpus.entries.withColumn("weight", F.log1p("word_count")))
     examples = genres.transform(vectors.join(training, "song_code"))
     model = NaiveBayes(modelType="complement").fit(examples)

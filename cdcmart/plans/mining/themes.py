@@ -76,7 +76,7 @@ def _main_words(corpus: Corpus, model: LDAModel, per_topic: int) -> DataFrame:
 def learn_topics(corpus: Corpus, k: int = 12, words_per_topic: int = 15) -> DataFrame:
     """Online latent Dirichlet allocation. Counts are damped and weighted by the word's rarity, so
     that neither refrains nor function words make a topic."""
-    if not corpus.entry_count:
+    if not corpus.vocabulary_size:
         return corpus.spark.createDataFrame([], _TOPIC_DDL)
     damped = F.log1p("word_count") * F.log1p(corpus.song_count / F.col("songs"))
     vectors = corpus.model_input(corpus.entries.withColumn("weight", damped))

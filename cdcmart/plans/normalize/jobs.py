@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cdcmart.operators.joins import lookup
 from cdcmart.plans.history.stage import append_loads
-from cdcmart.plans.normalize.stage import NORMALIZE, add_unknown_members, normalizer
+from cdcmart.plans.normalize.stage import (
+    NORMALIZE,
+    STANDARD,
+    add_unknown_members,
+    merge_members,
+    normalizer,
+)
 from cdcmart.schema import (
     ARTIST,
     DIMENSIONS,
@@ -26,16 +34,20 @@ from cdcmart.schema import (
 from cdcmart.sources.tables import read_sources
 from cdcmart.storage.audit import table_figures
 from cdcmart.storage.snapshot import Snapshot
-from cdcmart.storage.warehouse import Warehouse
+from cdcmart.storage.warehouse import Step, Warehouse
 
 
 def normalized(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, *sources: Source
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    sources: Sequence[Source],
+    steps: Sequence[Step] = STANDARD,
 ) -> Warehouse:
     """The warehouse after the new loads of `sources` have reached the normalised tables."""
     warehouse = Warehouse(spark, warehouse_dir)
     add_unknown_members(warehouse, [dimension.normalized for dimension in DIMENSIONS])
-    append_loads(warehouse, read_sources(spark, data_dir, sources), [normalizer()])
+    append_loads(warehouse, read_sources(spark, data_dir, sources), [normalizer(steps)])
     return warehouse
 
 
@@ -50,7 +62,7 @@ def with_codes(tables: Snapshot, rows: DataFrame, *dimensions: Dimension) -> Dat
 def _members(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, member: Dimension
 ) -> DataFrame:
-    warehouse = normalized(spark, data_dir, warehouse_dir, member.source)
+    warehouse = normalized(spark, data_dir, warehouse_dir, [member.source], [merge_members])
     return warehouse.read(member.normalized).select(member.code, member.id, member.label)
 
 
@@ -59,7 +71,7 @@ def normalize_tables(
 ) -> DataFrame:
     """Update the five normalised tables, and report the keys inserted and matched per load."""
     return table_figures(
-        normalized(spark, data_dir, warehouse_dir, *SOURCES).audit(),
+        normalized(spark, data_dir, warehouse_dir, SOURCES).audit(),
         NORMALIZE.name,
         rows_inserted="inserted",
         rows_matched="matched",
@@ -92,7 +104,7 @@ def normalize_songs(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Maintain one row per track, with a lasting id, its title, its artist and its genre."""
-    warehouse = normalized(spark, data_dir, warehouse_dir, SONGS, GENRES)
+    warehouse = normalized(spark, data_dir, warehouse_dir, [SONGS, GENRES])
     return with_codes(warehouse, warehouse.read(T_SONGS), ARTIST, GENRE).select(
         "song_code", "song_id", "artist_code", "genre_code", "song_title"
     )
@@ -102,7 +114,7 @@ def normalize_lyrics(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Maintain one count per song and word, for the counts that found both when they arrived."""
-    warehouse = normalized(spark, data_dir, warehouse_dir, SONGS, WORDS, LYRICS)
+    warehouse = normalized(spark, data_dir, warehouse_dir, [SONGS, WORDS, LYRICS])
     return with_codes(warehouse, warehouse.read(T_LYRICS), WORD, SONG).select(
         "song_code", "word_code", "word_count"
     )

@@ -15,7 +15,7 @@ from cdcmart.plans.history.current import (
     song_words,
 )
 from cdcmart.plans.normalize.jobs import normalized, with_codes
-from cdcmart.plans.normalize.stage import resolve
+from cdcmart.plans.normalize.stage import repair_transaction, resolve
 from cdcmart.schema import (
     GENRE,
     GENRES,
@@ -28,13 +28,12 @@ from cdcmart.schema import (
     WORD,
     Table,
 )
-from cdcmart.storage.warehouse import Stage, Warehouse
+from cdcmart.storage.warehouse import Warehouse
 
 GENRE_REPAIRS = Table(
     "genre_repairs",
     "song_code string, old_genre_code string, new_genre_code string, genre_dt timestamp",
 )
-REPAIR = Stage("repair_genres", (T_SONGS, GENRE_REPAIRS))
 
 
 def repair_genres(warehouse: Warehouse) -> DataFrame:
@@ -42,7 +41,7 @@ def repair_genres(warehouse: Warehouse) -> DataFrame:
 
     The repair is a batch of its own, so the next refresh moves the songs' fact rows.
     """
-    with warehouse.transaction(REPAIR, warehouse.next_batch()) as tx:
+    with repair_transaction(warehouse) as tx:
         stored = with_codes(tx, tx.read(T_SONGS), GENRE).selectExpr(
             "song_code", "genre_code AS old_genre_code"
         )
@@ -64,7 +63,7 @@ def backfill_late_genres(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Repair the songs whose genre arrived or changed after their last version, and list them."""
-    return repair_genres(normalized(spark, data_dir, warehouse_dir, SONGS, GENRES))
+    return repair_genres(normalized(spark, data_dir, warehouse_dir, [SONGS, GENRES]))
 
 
 def resolve_song_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ gave out. The choice of steps decides what happens to rows that arrive before th
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,7 @@ from cdcmart.storage.transaction import Transaction
 from cdcmart.storage.warehouse import Consumer, Stage, Step, Warehouse
 
 NORMALIZE = Stage("normalize", NORMALIZED_TABLES)
+REPAIR = Stage("repair", (T_SONGS, T_LYRICS))
 HELD_LYRICS = Table(
     "held_lyrics", "song_code string, word_code string, word_count bigint, insert_dt timestamp"
 )
@@ -188,3 +190,8 @@ ANY_ORDER: Sequence[Step] = (remerge_members, remerge_songs, remerge_or_hold_lyr
 def normalizer(steps: Sequence[Step] = STANDARD) -> Consumer:
     """The consumer of the four history feeds."""
     return Consumer(NORMALIZE, HISTORY_TABLES, steps)
+
+
+def repair_transaction(warehouse: Warehouse) -> AbstractContextManager[Transaction]:
+    """A change to the normalised tables between two loads, as a batch that the star follows."""
+    return warehouse.transaction(REPAIR, warehouse.batch_after(NORMALIZE, REPAIR))

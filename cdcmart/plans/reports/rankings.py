@@ -15,7 +15,8 @@ from cdcmart.scratch import materialize
 
 def genre_top_words(facts: DataFrame, k: int = 20) -> DataFrame:
     totals = facts.groupBy("genre_code", "word_code").agg(F.sum("word_count").alias("total_count"))
-    genres = totals.groupBy("genre_code").agg(F.sum("total_count").alias("genre_total"))
+    genre_total = F.expr("double(sum(CAST(total_count AS decimal(38)))) AS genre_total")
+    genres = totals.groupBy("genre_code").agg(genre_total)
     top = top_per_group(totals, "genre_code", [F.desc("total_count"), "word_code"], k, "word_rank")
     return top.join(genres, "genre_code").select(
         "genre_code",

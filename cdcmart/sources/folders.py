@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cdcmart.folder import Folder
+from cdcmart.functions.times import DAY_MICROS
 from cdcmart.operators.joins import lookup
 from cdcmart.scratch import materialize
 from cdcmart.sources.archives import ZIP_CONTENT_TYPE
@@ -62,15 +65,20 @@ def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def read_landing_folder(spark: SparkSession, path: str, days: str = "*") -> DataFrame:
+def _midnight_micros(day_folder: str) -> int:
+    return (date.fromisoformat(day_folder[-10:]) - date(1970, 1, 1)).days * DAY_MICROS
+
+
+def read_landing_folder(spark: SparkSession, path: str, after: int | None = None) -> DataFrame:
     """The CSV files `<path>/<yyyy-mm-dd>/<source name>[-<part>].csv`, as `landed_lines` rows.
 
-    Each day is one delivery, dated midnight UTC. The glob pattern `days` picks among them.
+    Each day is one delivery, dated midnight UTC. Those up to the load `after` are not read.
     """
+    days = Folder(spark, path).glob("????-??-??")
+    new_days = [url for url in days if after is None or _midnight_micros(url) > after]
     day = F.regexp_extract("file_name", "([^/]+)/[^/]+$", 1)
     placed = {
         "source_name": F.regexp_extract("file_name", "/([^/.-]+)[^/]*$", 1),
         "load_ts": F.concat(day, F.lit("T00:00:00Z")).cast("timestamp"),
     }
-    lines = read_numbered_lines(spark, [f"{path}/{days}"])
-    return lines.withColumns(placed).select(*LANDED_LINES.columns)
+    return read_numbered_lines(spark, new_days).withColumns(placed).select(*LANDED_LINES.columns)

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cdcmart.folder import Folder
 from cdcmart.schema import Table
-from cdcmart.storage import audit
 from cdcmart.scratch import scratch_folder
+from cdcmart.storage import audit
 from cdcmart.storage.snapshot import BASE_BATCH, Part, Snapshot
 from cdcmart.storage.transaction import Transaction
 from cdcmart.threads import submit
@@ -79,9 +79,9 @@ class Warehouse(Snapshot):
         """The loads newer than the stage's position, in order. A full reload voids older ones."""
         return sorted(load for load in loads if not self.has_consumed(stage, load))
 
-    def next_batch(self) -> int:
-        """A batch number for a change that comes with no load but has to reach the consumers."""
-        return max(self._positions.values(), default=BASE_BATCH) + 1
+    def batch_after(self, *stages: Stage) -> int:
+        """The first batch number that none of the stages has used."""
+        return max(self._positions.get(stage.name, BASE_BATCH) for stage in stages) + 1
 
     def audit(self) -> DataFrame:
         return audit.read_audit(self.folder)

@@ -9,8 +9,12 @@ from tests import samples
 
 @pytest.fixture(scope="session")
 def spark():
-    # Results must not depend on the time zone, so the tests use an awkward one.
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "Asia/Kathmandu"}
+    settings = {
+        # A task may fail once, as on a cluster, and results must not depend on the time zone.
+        "spark.master": f"local[{os.cpu_count()}, 2]",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.shuffle.partitions": "4",
+    }
     session = get_session(os.cpu_count(), settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -81,10 +81,10 @@ def _reloads(rng: random.Random, make: Callable[[], tuple], per_load: int, days:
     return rows
 
 
-def csv_line(values: Sequence[str | None], escaped_quote: str = '""') -> str:
+def csv_line(values: Sequence[str | None], escaped_quote: str = '""', null: str = "") -> str:
     def field(value: str | None) -> str:
         if value is None:
-            return rng.choice(["", "\\N", " "])
+            return null
         escaped = value.replace("\\", "\\\\").replace('"', escaped_quote)
         return f" {value}" if value.isalnum() else f'"{escaped.strip(chr(10))}" '
 
@@ -92,12 +92,13 @@ def csv_line(values: Sequence[str | None], escaped_quote: str = '""') -> str:
 
 
 def _landed_lines(rng: random.Random, sources: dict[str, list]) -> list[tuple]:
+    styles = [('""', ""), ('""', " "), ('\\"', "\\N")]
     bad_songs = ["", "a,b", 'a,b,"c,d,e,f', 'a,b,"c"d,e,f,g', "a,b,c,d,e," + "é" * 256]
     lines = [("stray.txt", 1, "notes", "notes", day(6)), ("stray.txt", 2, '"', "notes", day(6))]
     for source in SOURCES:
         for number in range(1, 6):
             rows = [row[:-1] for row in sources[source.delivered.name] if row[-1] == day(number)]
-            texts = [csv_line(row, rng.choice(['""', '\\"'])) for row in [source.columns, *rows]]
+            texts = [csv_line(row, *rng.choice(styles)) for row in [source.columns, *rows]]
             texts += bad_songs if source.name == "songs" else []
             texts += ["T01,w1"] if (source.name, number) == ("lyrics", 4) else []
             name = f"day{number}/{source.name}.csv"

@@ -1,5 +1,6 @@
 """Every job that has a SQL statement returns what DuckDB computes from that statement."""
 
+import random
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from cdcmart import jobs
 from cdcmart.sql_statements import stated_jobs, statement
 from tests.compare import assert_matches_sql
+from tests.samples import day, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +44,11 @@ def test_job_without_statement_finds_nothing_in_empty_tables(spark, empty_dir, n
         assert {row.violations for row in rows} == {0}
     else:
         assert rows == []
+
+
+@pytest.mark.parametrize("name", ["source_snapshot_diff", "history_lyrics_with_reverts"])
+def test_loads_are_compared_beyond_one_word_of_bits(spark, tmp_path, name):
+    rng = random.Random(8)
+    rows = [("T", rng.choice("ab"), rng.choice("123x"), day(n)) for n in list(range(150)) * 3]
+    data_dir = write_tables(tmp_path, src_lyrics=rows)
+    assert_matches_sql(getattr(jobs, name)(spark, data_dir), data_dir, statement(name))

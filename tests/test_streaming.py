@@ -48,5 +48,6 @@ def test_stream_survives_disorder_restart_and_replay(spark, tmp_path, name):
 
     assert_matches_sql(result, data, statement(name))
     warehouse = Warehouse(spark, str(target))
-    assert warehouse.next_batch() == 3
+    starts = warehouse.audit().where("procedure_name LIKE 'stream%' AND message = 'Started'")
+    assert rows_of(starts.select("batch")) == [(0,), (1,), (2,)]
     assert set(early_ids) <= set(rows_of(warehouse.read(DIM_SONGS).drop("song_title")))

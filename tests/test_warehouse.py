@@ -4,6 +4,7 @@ from operator import add
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from cdcmart.plans.monitoring.procedure_log import summarize_calls
 from cdcmart.schema import Table
@@ -62,6 +63,18 @@ def test_failed_stage_publishes_nothing_and_is_logged(warehouse):
     assert_rows(calls, [("succeeded", None), ("failed", "22012")])
 
 
+def test_retried_tasks_are_written_and_counted_once(spark, warehouse):
+    def fail_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+
+    rows = spark.range(50_000, numPartitions=2).selectExpr("string(id) AS item", "id AS amount")
+    with warehouse.transaction(WRITER, 1) as tx:
+        tx.append(STOCK, rows.mapInArrow(fail_at_first_attempt, STOCK.ddl))
+    assert warehouse.row_count(STOCK) == warehouse.read(STOCK).count() == 50_000
+
+
 def test_overtaken_writer_cannot_publish(warehouse):
     upsert(reopened(warehouse), 1, [("a", 1)])
     with pytest.raises(FileExistsError):
