@@ -92,7 +92,7 @@ def _top(candidates: DataFrame, k: int) -> DataFrame:
 
 
 def exact_neighbours(vectors: DataFrame, k: int, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
-    """Each vector's `k` nearest others. The work is quadratic: use it on a dictionary."""
+    """Each vector's `k` nearest others. The work is quadratic, so check their number."""
 
     def best_in_tile(tile):
         low, high = _sides(tile)
@@ -111,7 +111,7 @@ def _with_hubs(vectors: pa.Table, hubs: pa.Table) -> pa.Table:
 def _heavy_feature(rows: SparseRows, seed: int) -> np.ndarray:
     """One feature per row, drawn by squared weight so that similar rows tend to draw the same."""
     hashes = rehash(stable_hashes(rows.features), seed) >> np.uint64(1)
-    delay = -np.log((hashes + 1.0) / 2.0**63)[rows.columns] / rows.weights**2
+    delay = -np.log((hashes + 1.0) / 2.0**63)[rows.columns] / (rows.weights**2 + 1e-300)
     is_first = delay == np.repeat(np.minimum.reduceat(delay, rows.starts), rows.lengths)
     return np.maximum.reduceat(hashes[rows.columns] * is_first, rows.starts).astype(np.int64)
 

@@ -84,8 +84,8 @@ def _load_sizes(sources: Mapping[Source, DataFrame]) -> dict[int, dict[Source, i
 
 
 def _append_each(warehouse: Warehouse, sources: Mapping[Source, DataFrame]) -> Iterator[int]:
-    sizes = _load_sizes(sources)
-    for load in warehouse.unconsumed(HISTORY, sizes):
+    sizes = _load_sizes({s: warehouse.unconsumed(HISTORY, rows) for s, rows in sources.items()})
+    for load in sorted(sizes):
         in_load = F.col("load_ts") == instant(load)
         delivered = {source: sources[source].where(in_load) for source in sizes[load]}
         append_history(warehouse, load, delivered, sizes[load])

@@ -90,7 +90,7 @@ def load_source_tables(
     warehouse = Warehouse(spark, warehouse_dir)
     lines = read_table(spark, data_dir, LANDED_LINES)
     loaded = []
-    for load in warehouse.unconsumed(LOAD, load_times(lines)):
+    for load in load_times(warehouse.unconsumed(LOAD, lines)):
         with suppress(LoadAborted):
             load_delivery(warehouse, lines, load)
             loaded.append(_loaded_rows(warehouse))

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from cdcmart.operators.cooccurrence import frequent_sets, pair_counts
 from cdcmart.operators.embedding import column_vectors
 from cdcmart.operators.joins import lookup
-from cdcmart.operators.neighbours import exact_neighbours
+from cdcmart.operators.neighbours import approximate_neighbours, exact_neighbours
 from cdcmart.plans.history.current import History
 from cdcmart.plans.mining.corpus import Corpus
 from cdcmart.scratch import materialize
 
+# The largest dictionary in which every word is compared with every other.
+MAX_EXACT_WORDS = 20_000
+
 
 def _baskets(corpus: Corpus, min_songs: int) -> DataFrame:
     """The entries of the words that are widespread enough to be part of a result."""
@@ -78,11 +81,14 @@ def word_vectors(corpus: Corpus, dimensions: int = 32, passes: int = 6) -> DataF
     return vectors.join(corpus.words, "word_no").select("word_code", "vector")
 
 
-def nearest_words(vectors: DataFrame, k: int = 10) -> DataFrame:
-    dense = vectors.where("exists(vector, x -> x != 0)").selectExpr(
+def nearest_words(corpus: Corpus, k: int = 10) -> DataFrame:
+    vectors = word_vectors(corpus).where("exists(vector, x -> x != 0)")
+    dense = vectors.selectExpr(
         "word_code AS id", "sequence(1, size(vector)) AS features", "vector AS weights"
     )
-    return exact_neighbours(dense, k).selectExpr(
+    is_small = corpus.vocabulary_size <= MAX_EXACT_WORDS
+    search = exact_neighbours if is_small else approximate_neighbours
+    return search(dense, k).selectExpr(
         "id AS word_code", "neighbour AS related_word_code", "rank AS related_rank", "cosine"
     )
 
@@ -99,4 +105,4 @@ def frequent_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn word vectors from which words share songs, and list each word's ten nearest."""
-    return nearest_words(word_vectors(Corpus(History.from_sources(spark, data_dir).facts())))
+    return nearest_words(Corpus(History.from_sources(spark, data_dir).facts()))

@@ -22,7 +22,7 @@ def register_songs(warehouse: Warehouse, delivered: DataFrame) -> None:
     """Number each new load's new songs in code order, continuing from the stored numbers."""
     add_unknown_members(warehouse, [SONG_REGISTER])
     songs = accepted_rows(SONGS, delivered).withColumnRenamed("msd_track_id", "song_code")
-    for load in warehouse.unconsumed(REGISTER, load_times(delivered)):
+    for load in load_times(warehouse.unconsumed(REGISTER, delivered)):
         with warehouse.transaction(REGISTER, load) as tx:
             codes = songs.where(F.col("insert_dt") == instant(load)).select("song_code")
             new_codes = unseen(codes, tx.read(SONG_REGISTER))

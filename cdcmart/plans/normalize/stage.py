@@ -89,6 +89,18 @@ def touched_songs(tables: Snapshot) -> tuple[DataFrame, int]:
     return with_genre(newest_songs(versions), genres), at_most
 
 
+def touched_counts(
+    tables: Snapshot, pairs: DataFrame, at_most: int
+) -> tuple[DataFrame, int | None]:
+    """All stored versions of a few pairs of track and word, and the bound on those pairs.
+
+    For many pairs it is cheaper to take all of history, which has no such bound.
+    """
+    if tables.is_few(STG_LYRICS, at_most):
+        return with_keys(tables.read(STG_LYRICS), pairs, at_most), at_most
+    return tables.read(STG_LYRICS), None
+
+
 def _upsert_members(tx: Transaction, versions: Callable[[Table], DataFrame]) -> None:
     def upsert(member: Dimension) -> None:
         tx.upsert(member.normalized, newest_names(member, versions(member.source.history)))
@@ -169,8 +181,8 @@ def remerge_or_hold_lyrics(tx: Transaction) -> None:
     if candidates := tx.fed_rows(STG_LYRICS) + tx.row_count(HELD_LYRICS):
         held = tx.read(HELD_LYRICS).select("song_code", "word_code")
         pairs = tx.feed(STG_LYRICS).select("track_id", "word").union(held)
-        versions = tx.read_narrowed(STG_LYRICS, pairs, candidates)
-        _upsert_or_hold_lyrics(tx, song_words(versions), at_most=None)
+        versions, at_most = touched_counts(tx, pairs, candidates)
+        _upsert_or_hold_lyrics(tx, song_words(versions), at_most)
 
 
 def remerge_all(tx: Transaction) -> None:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcmart.functions.times import instant
 from cdcmart.operators.heavy_hitters import heavy_hitters
 from cdcmart.plans.history.current import History
 from cdcmart.plans.history.stage import accepted_rows
@@ -29,10 +28,12 @@ def _distinct_sketch(column: str) -> Column:
 
 def sketch_new_loads(warehouse: Warehouse, lyrics: DataFrame) -> None:
     """Store a sketch of each word's tracks for every load that has none yet."""
-    if new_loads := warehouse.unconsumed(SKETCH, load_times(lyrics)):
-        rows = accepted_rows(LYRICS, lyrics.where(F.col("load_ts") >= instant(new_loads[0])))
-        sketches = rows.groupBy(F.col("insert_dt").alias("load_ts"), "word").agg(
-            _distinct_sketch("track_id").alias("tracks")
+    lyrics = warehouse.unconsumed(SKETCH, lyrics)
+    if new_loads := load_times(lyrics):
+        sketches = (
+            accepted_rows(LYRICS, lyrics)
+            .groupBy(F.col("insert_dt").alias("load_ts"), "word")
+            .agg(_distinct_sketch("track_id").alias("tracks"))
         )
         with warehouse.transaction(SKETCH, new_loads[-1]) as tx:
             tx.append(WORD_SKETCHES, sketches)

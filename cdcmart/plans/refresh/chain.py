@@ -38,7 +38,7 @@ def _append_loaded(warehouse: Warehouse) -> Iterator[int]:
 
 def _load_and_append(warehouse: Warehouse, lines: DataFrame, strict: bool) -> Iterator[int]:
     yield from _append_loaded(warehouse)
-    for load in warehouse.unconsumed(LOAD, load_times(lines)):
+    for load in load_times(warehouse.unconsumed(LOAD, lines)):
         with suppress(LoadAborted):
             load_delivery(warehouse, lines, load, strict)
         yield from _append_loaded(warehouse)

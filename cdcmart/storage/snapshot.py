@@ -59,11 +59,14 @@ class Snapshot:
     def read(self, table: Table) -> DataFrame:
         return _live_rows(self.folder, table, self.parts(table)).selectExpr(*table.columns)
 
+    def is_few(self, table: Table, keys: int | None) -> bool:
+        """Whether so many keys can be broadcast, and would leave little of the table."""
+        return keys is not None and keys <= min(BROADCAST_ROWS, self.row_count(table) // 10)
+
     def read_narrowed(self, table: Table, keys: DataFrame, at_most: int | None) -> DataFrame:
         """The rows that match `keys` if there are known to be few of those, else all rows."""
-        if at_most is None or at_most > min(BROADCAST_ROWS, self.row_count(table) // 10):
-            return self.read(table)
-        return with_keys(self.read(table), keys, at_most)
+        rows = self.read(table)
+        return with_keys(rows, keys, at_most) if self.is_few(table, at_most) else rows
 
     def read_with_before(self, table: Table) -> DataFrame:
         """All rows, with their values `before` the batch and whether it `changed` them."""

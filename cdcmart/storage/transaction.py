@@ -54,17 +54,16 @@ class Transaction(Snapshot):
         self.truncate(table)
         self.append(table, rows)
 
-    def route(self, rows: DataFrame, tables: Sequence[Table], **metrics: str) -> dict[str, int]:
+    def route(self, rows: DataFrame, tables: Sequence[Table]) -> None:
         """Append each row to the table named in its `target` column, in one pass over the rows."""
         counts = {table.name: f"count_if(target = '{table.name}')" for table in tables}
-        rows, observed = _observe(rows, **counts, **metrics)
+        rows, observed = _observe(rows, **counts)
         columns = list(dict.fromkeys(column for table in tables for column in table.columns))
         path = self._write("routed", rows, [*columns, "target"], partition_by="target")
         seen = observed.get
         for table in tables:
             self._add_part(table, Part(f"{path}/target={table.name}", self.batch, seen[table.name]))
             self.log.count(table.name, "inserted", seen[table.name])
-        return seen
 
     def match(
         self,

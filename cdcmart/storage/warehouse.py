@@ -17,8 +17,10 @@ from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cdcmart.folder import Folder
+from cdcmart.functions.times import instant
 from cdcmart.schema import Table
 from cdcmart.scratch import scratch_folder
 from cdcmart.storage import audit
@@ -32,7 +34,7 @@ Step = Callable[[Transaction], None]
 
 
 class Stage(NamedTuple):
-    """A step that consumes batches in order, and the tables that it maintains."""
+    """Work that consumes batches in order, and the tables that it maintains."""
 
     name: str
     tables: tuple[Table, ...] = ()
@@ -75,9 +77,12 @@ class Warehouse(Snapshot):
     def has_consumed(self, stage: Stage, batch: int) -> bool:
         return stage.name in self._positions and batch <= self._positions[stage.name]
 
-    def unconsumed(self, stage: Stage, loads: Iterable[int]) -> list[int]:
-        """The loads newer than the stage's position, in order. A full reload voids older ones."""
-        return sorted(load for load in loads if not self.has_consumed(stage, load))
+    def unconsumed(self, stage: Stage, delivered: DataFrame) -> DataFrame:
+        """The rows of the loads after the stage's position. A full reload voids all older ones."""
+        position = self.position(stage)
+        if position is None:
+            return delivered
+        return delivered.where(F.col("load_ts") > instant(position))
 
     def batch_after(self, *stages: Stage) -> int:
         """The first batch number that none of the stages has used."""

@@ -15,7 +15,7 @@ from cdcmart.schema import LOAD_USER, LYRICS, SOURCES, STG_LYRICS, Source
 from cdcmart.sources.tables import stream_table
 from cdcmart.storage.transaction import Transaction
 from cdcmart.storage.warehouse import Stage, Warehouse
-from cdcmart.streaming.runner import Sink
+from cdcmart.streaming.runner import Sink, size_if_small
 
 
 def stream_sources(
@@ -33,7 +33,8 @@ def stream_sources(
 def _merge_versions(tx: Transaction, source: Source, delivered: DataFrame) -> None:
     versions = first_seen(accepted_rows(source, delivered), source.history.key)
     stamped = versions.withColumn("insert_by", F.lit(LOAD_USER))
-    tx.upsert(source.history, stamped, {"insert_dt": F.least})
+    at_most = size_if_small(tx, source.history, delivered)
+    tx.upsert(source.history, stamped, {"insert_dt": F.least}, at_most)
 
 
 def merge_history(tx: Transaction, delivered: Mapping[Source, DataFrame]) -> None:

@@ -9,10 +9,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from cdcmart.operators.joins import BROADCAST_ROWS
+from cdcmart.schema import Table
 from cdcmart.storage.transaction import Transaction
 from cdcmart.storage.warehouse import Consumer, Stage, Warehouse
 
 
+def size_if_small(tx: Transaction, table: Table, rows: DataFrame) -> int | None:
+    """The number of a batch's rows, if they are few enough to spare a stored table its shuffle."""
+    if not tx.row_count(table):
+        return None
+    size = rows.limit(BROADCAST_ROWS + 1).count()
+    return size if size <= BROADCAST_ROWS else None
+
+
 @dataclass(frozen=True)
 class Sink:
     """How micro-batches reach a warehouse: the stage that ingests them and those that follow."""

@@ -15,7 +15,7 @@ from cdcmart.schema import GENRES, LYRICS, SONGS, STG_GENRES, STG_SONGS, Table
 from cdcmart.storage.transaction import Transaction
 from cdcmart.storage.warehouse import Stage, Warehouse
 from cdcmart.streaming.history import merge_sources, stream_sources
-from cdcmart.streaming.runner import Sink
+from cdcmart.streaming.runner import Sink, size_if_small
 
 CURRENT_SONGS = Table(
     "current_songs",
@@ -41,7 +41,8 @@ def _upsert_songs(tx: Transaction, rows: DataFrame) -> None:
 def _track_arrivals(tx: Transaction, rows: DataFrame) -> None:
     # A row has nulls in the other source's columns, so validating also separates the sources.
     lyrics, songs = accepted_rows(LYRICS, rows), accepted_rows(SONGS, rows)
-    tx.append(TRACK_WORDS, unseen(lyrics.select(*TRACK_WORDS.columns), tx.read(TRACK_WORDS)))
+    pairs, at_most = lyrics.select(*TRACK_WORDS.columns), size_if_small(tx, TRACK_WORDS, rows)
+    tx.append(TRACK_WORDS, unseen(pairs, tx.read_narrowed(TRACK_WORDS, pairs, at_most)))
     news = union_all(
         [
             lyrics.selectExpr("track_id", "insert_dt AS lyrics_ts"),
@@ -60,7 +61,7 @@ def _track_arrivals(tx: Transaction, rows: DataFrame) -> None:
         .when(F.col("song_ts") > F.col("lyrics_ts"), "late")
         .otherwise("on_time")
     )
-    changes = tx.match(TRACK_ARRIVALS, tracks, combine).withColumn("status", status)
+    changes = tx.match(TRACK_ARRIVALS, tracks, combine, at_most).withColumn("status", status)
     tx.log.count(TRACK_ARRIVALS.name, "affected", tx.apply(TRACK_ARRIVALS, changes)["affected"])
 
 

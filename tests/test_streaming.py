@@ -17,12 +17,13 @@ STREAMS = [name for name in jobs.__all__ if name.startswith("stream_")]
 
 
 def arrivals() -> list[dict[str, list[tuple]]]:
-    """The odd tables in three random portions, with the rows of the first load coming last."""
+    """The odd tables in a large, a tiny and another large portion. The first lacks load 1."""
     rng = random.Random(2)
     portions = [defaultdict(list) for _ in range(3)]
     for name, rows in odd_tables().items():
         for row in rows:
-            portions[2 if row[-1] == day(1) else rng.randrange(3)][name].append(row)
+            (portion,) = rng.choices(portions, [0 if row[-1] == day(1) else 70, 1, 29])
+            portion[name].append(row)
     return portions
 
 
