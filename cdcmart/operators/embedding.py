@@ -38,17 +38,25 @@ def _multiply(basis: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def column_vectors(
-    rows: DataFrame, basis_size: int, dimensions: int, passes: int, seed: int = 0
+    rows: DataFrame,
+    basis_size: int,
+    dimensions: int,
+    passes: int,
+    ignored: np.ndarray | None = None,
+    seed: int = 0,
 ) -> DataFrame:
     """Per `feature`, a `vector` along the matrix's strongest directions, the strongest first.
 
     `rows` has `features`, numbered from 0, and `weights`. Each pass is one scan of them. The
     directions are learnt on the features below `basis_size`, which bounds the model that is
-    broadcast; the last pass places all features along them.
+    broadcast; the last pass places all features along them. They are kept perpendicular to the
+    direction `ignored`, which has a value for each of those features.
     """
     sums = F.expr(f"array({', '.join(f'sum(vector[{i}])' for i in range(dimensions))}) AS vector")
 
     def times(basis: np.ndarray) -> DataFrame:
+        if ignored is not None:
+            basis = basis - np.outer(ignored, ignored @ basis) / (ignored @ ignored or 1)
         padded = np.pad(basis, [(0, 1), (0, dimensions - basis.shape[1])])
         multiply = partial(_multiply, rows.sparkSession.sparkContext.broadcast(padded))
         shares = rows.mapInArrow(multiply, "feature bigint, vector array<double>")

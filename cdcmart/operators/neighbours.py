@@ -14,6 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from cdcmart.operators.joins import with_keys
 from cdcmart.operators.keys import numbered
 from cdcmart.operators.ranking import top_per_group
 from cdcmart.operators.sparse import SparseRows, rehash, stable_hashes
@@ -103,6 +104,13 @@ def exact_neighbours(vectors: DataFrame, k: int, block_vectors: int = BLOCK_VECT
     return _top(_tiles(vectors, block_vectors).applyInArrow(best_in_tile, _NEIGHBOUR_DDL), k)
 
 
+def _hubs(vectors: DataFrame, hub_count: int) -> pa.Table:
+    widths = vectors.selectExpr("id", "size(features) AS width")
+    widest = widths.where(F.col("width") <= MAX_HUB_FEATURES).orderBy(F.desc("width"), "id")
+    chosen = with_keys(vectors, widest.limit(hub_count).select("id"), hub_count)
+    return chosen.toArrow().sort_by("id")
+
+
 def _with_hubs(vectors: pa.Table, hubs: pa.Table) -> pa.Table:
     vectors = vectors.select(hubs.column_names)
     return pa.concat_tables([vectors, hubs.cast(vectors.schema)])
@@ -143,9 +151,7 @@ def approximate_neighbours(
     its blocks and with the hubs: the vectors with the most features, which are near very many.
     """
     vectors, count = materialize_counted(vectors.select("id", "features", "weights"))
-    eligible = vectors.where(F.size("features") <= MAX_HUB_FEATURES)
-    widest = eligible.orderBy(F.size("features").desc(), "id").limit(hub_count)
-    hubs = vectors.sparkSession.sparkContext.broadcast(widest.toArrow())
+    hubs = vectors.sparkSession.sparkContext.broadcast(_hubs(vectors, hub_count))
     blocks_per_order = max(count // block_vectors, 1)
     keys = vectors.mapInArrow(
         partial(_sort_keys, hubs, blocks_per_order.bit_length()),

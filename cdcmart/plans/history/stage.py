@@ -26,7 +26,7 @@ def accepted_rows(source: Source, delivered: DataFrame) -> DataFrame:
     """The valid rows, named and typed like the history table, with the load as `insert_dt`."""
     types = source.history.types
     typed = [
-        f"CAST({column} AS {types[name]}) AS {name}"
+        f"TRY_CAST({column} AS {types[name]}) AS {name}"
         for column, name in zip(source.columns, source.history.key)
     ]
     return delivered.where(is_valid(source)).selectExpr(*typed, "load_ts AS insert_dt")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,18 +68,21 @@ def word_vectors(corpus: Corpus, dimensions: int = 32, passes: int = 6) -> DataF
     """Per `word_code`, a `vector` such that words that share songs point the same way.
 
     This is a correspondence analysis of the song-by-word matrix. Scaling each entry by its word's
-    and its song's frequency keeps common words and very long songs from dominating. The strongest
-    direction only repeats these frequencies and is left out.
+    and its song's frequency keeps common words and very long songs from dominating. The direction
+    that only repeats the words' frequencies is left out.
     """
     lengths = corpus.facts.groupBy("song_code").agg(F.count("*").alias("words"))
     entries = lookup(corpus.entries, lengths, "song_code").selectExpr(
         "song_code", "word_no AS feature", "1 / sqrt(double(songs) * words) AS weight"
     )
     songs = materialize(corpus.song_vectors(entries).drop("song_code"))
-    vectors = column_vectors(songs, corpus.feature_count, dimensions + 1, passes).selectExpr(
-        "feature AS word_no", f"slice(vector, 2, {dimensions}) AS vector"
-    )
-    return vectors.join(corpus.words, "word_no").select("word_code", "vector")
+    basis_words = corpus.words.where(F.col("word_no") < corpus.feature_count)
+    usage = basis_words.select("word_no", "songs").toArrow()
+    frequencies = np.zeros(corpus.feature_count)
+    frequencies[usage["word_no"].to_numpy()] = usage["songs"].to_numpy()
+    vectors = column_vectors(songs, corpus.feature_count, dimensions, passes, np.sqrt(frequencies))
+    named = vectors.withColumnRenamed("feature", "word_no").join(corpus.words, "word_no")
+    return named.select("word_code", "vector")
 
 
 def nearest_words(corpus: Corpus, k: int = 10) -> DataFrame:

@@ -48,7 +48,7 @@ def daily_row_counts(events: DataFrame) -> DataFrame:
     return (
         events.where(F.col("message").rlike(ROW_COUNT_PATTERN))
         .distinct()
-        .withColumn("row_count", number.cast("bigint"))
+        .withColumn("row_count", number.try_cast("bigint"))
         .groupBy(
             utc_date("event_ts").alias("event_date"),
             "deployment",

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The row counts of a write are delivered through this queue, which must not overflow.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # A refresh runs the same few hundred generated classes for every load.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down building a plan.

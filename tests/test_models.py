@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from cdcmart import jobs
+from cdcmart.plans.mining import associations, corpus
 from cdcmart.storage.warehouse import Warehouse
 from tests.compare import as_matrix, assert_rows, rows_of, select
 from tests.samples import day, song, write_tables
@@ -38,6 +39,14 @@ def themed_lyrics() -> dict[str, dict[str, int]]:
     }
 
 
+@pytest.fixture(params=["small dictionary", "large dictionary"])
+def any_dictionary(request, monkeypatch):
+    """Runs a test a second time, with limits that the 90 themed words exceed."""
+    if request.param == "large dictionary":
+        monkeypatch.setattr(corpus, "MAX_FEATURES", 80)
+        monkeypatch.setattr(associations, "MAX_EXACT_WORDS", 80)
+
+
 def test_genres_of_held_out_songs_beat_the_commonest_genre(spark, medium_dir, tmp_path):
     songs = select(medium_dir, "SELECT DISTINCT song_code, genre_code FROM genre_facts")
     asked = [(code, genre) for code, genre in songs if genre == "ND" or is_held_out(code)]
@@ -52,7 +61,7 @@ def test_genres_of_held_out_songs_beat_the_commonest_genre(spark, medium_dir, tm
     assert f"Held-out accuracy: {accuracy:.3f} on {len(tested)} songs" in logged
 
 
-def test_held_out_genres_are_never_learnt(spark, tmp_path, themed_lyrics):
+def test_held_out_genres_are_never_learnt(spark, tmp_path, themed_lyrics, any_dictionary):
     genres = {code: "secret" if is_held_out(code) else code[0] for code in themed_lyrics}
     data_dir = write_songs(tmp_path, themed_lyrics | {"silent": {"a1": 0}}, genres)
     found = dict(jobs.predict_missing_genres(spark, data_dir).drop("genre_code").collect())
@@ -104,7 +113,7 @@ def test_topics_recover_planted_themes(spark, tmp_path, themed_lyrics):
     assert (main_topic.map(theme) == main_topic.index.str[0]).mean() > 0.95
 
 
-def test_related_words_share_a_theme(spark, tmp_path, themed_lyrics):
+def test_related_words_share_a_theme(spark, tmp_path, themed_lyrics, any_dictionary):
     found = rows_of(jobs.related_words(spark, write_songs(tmp_path, themed_lyrics, {})))
     assert Counter(rank for _, _, rank, _ in found) == dict.fromkeys(range(1, 11), 90)
     assert all(word != other and word[0] == other[0] for word, other, _, _ in found)
