@@ -96,4 +96,5 @@ def append_loads(
     warehouse: Warehouse, sources: Mapping[Source, DataFrame], consumers: Sequence[Consumer] = ()
 ) -> None:
     """Finish what an earlier run left undone, then take each newer load through all stages."""
+    warehouse.bind_input(f"loads of {', '.join(sorted(source.name for source in sources))}")
     warehouse.catch_up(consumers, _append_each(warehouse, sources))

@@ -88,6 +88,7 @@ def load_source_tables(
     An aborted delivery is logged and contributes nothing; later ones are still loaded.
     """
     warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.bind_input("landed lines without history")
     lines = read_table(spark, data_dir, LANDED_LINES)
     loaded = []
     for load in load_times(warehouse.unconsumed(LOAD, lines)):

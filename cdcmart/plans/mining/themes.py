@@ -78,7 +78,7 @@ def learn_topics(corpus: Corpus, k: int = 12, words_per_topic: int = 15) -> Data
     that neither refrains nor function words make a topic."""
     if not corpus.vocabulary_size:
         return corpus.spark.createDataFrame([], _TOPIC_DDL)
-    damped = F.log1p("word_count") * F.log1p(corpus.song_count / F.col("songs"))
+    damped = F.log1p("word_count") * F.log10((corpus.song_count + 1) / F.col("songs"))
     vectors = corpus.model_input(corpus.entries.withColumn("weight", damped))
     model = LDA(k=k, seed=SEED, maxIter=20, subsamplingRate=0.2, learningOffset=1.0).fit(vectors)
     words = _main_words(corpus, model, words_per_topic).selectExpr(

@@ -57,6 +57,7 @@ def refresh(
     A delivery that the loader aborts is logged and passed over, because the next full reload makes
     up for it. Any other failure is raised, and the next run starts at the stage that failed.
     """
+    warehouse.bind_input("refreshes from landed lines")
     warehouse.catch_up(mart_consumers(steps), _load_and_append(warehouse, lines, strict))
     compact_mart(warehouse)
     warehouse.compact([REJECTED_LINES])

@@ -68,8 +68,15 @@ class Warehouse(Snapshot):
         super().__init__(folder, {name: [Part(**p) for p in tables[name]] for name in tables})
         self._version: int = manifest.get("version", 0)
         self._positions: dict[str, int] = manifest.get("positions", {})
+        self._input: str | None = manifest.get("input")
         self._publishing = Lock()
 
+    def bind_input(self, description: str) -> None:
+        """Tie the warehouse to one input. Another would skip the batches that this one used up."""
+        if self._input not in (None, description):
+            raise ValueError(f"this warehouse is fed by {self._input}, not by {description}")
+        self._input = description
+
     def position(self, stage: Stage) -> int | None:
         """The last batch that the stage has consumed."""
         return self._positions.get(stage.name)
@@ -179,7 +186,7 @@ class Warehouse(Snapshot):
             version, parts = self._version + 1, {**self.parts_by_table, **written}
             positions = {**self._positions, stage.name: batch}
             tables = {name: [part._asdict() for part in parts[name]] for name in sorted(parts)}
-            manifest = {"version": version, "positions": positions, "tables": tables}
+            manifest = dict(version=version, input=self._input, positions=positions, tables=tables)
             self.folder.create(f"manifests/{version:012d}.json", json.dumps(manifest))
             self._version, self._positions, self.parts_by_table = version, positions, parts
         for table in stage.tables:

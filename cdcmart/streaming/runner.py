@@ -42,6 +42,7 @@ class Sink:
 
     def writer(self, stream: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         """A writer for any trigger. Its checkpoint lies beside the tables that it describes."""
+        warehouse.bind_input(self.stage.name)
         checkpoint = warehouse.folder.url(f"checkpoints/{self.stage.name}")
         return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
             partial(self.apply_batch, warehouse)

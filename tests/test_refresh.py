@@ -63,6 +63,12 @@ def test_aborted_load_keeps_the_tables_and_a_loaded_one_resumes_without_input(sp
     assert_rows(dashboard_view(restarted), [("T", "w", "ANN", "POP", "One", "we", "Ann", "Pop", 2)])
 
 
+@pytest.mark.parametrize("name", ["history_songs", "refresh_all_tables", "stream_refresh_mart"])
+def test_warehouse_refuses_a_job_with_another_input(spark, mart, odd_dir, name):
+    with pytest.raises(ValueError, match="is fed by loads of genres, lyrics, songs, words"):
+        getattr(jobs, name)(spark, odd_dir, mart.folder.url())
+
+
 def test_conflicting_counts_can_be_refused(spark, tmp_path):
     data_dir = write_tables(tmp_path, src_lyrics=[("T", "w", "1", day(1)), ("T", "w", "2", day(1))])
     with pytest.raises(ConstraintViolation, match="ambiguous merge"):
