@@ -79,6 +79,16 @@ def resolve(tables: Snapshot, rows: DataFrame, *dimensions: Dimension) -> DataFr
     return rows
 
 
+def _resolve_lyrics(tables: Snapshot, rows: DataFrame) -> DataFrame:
+    """Add word and song ids. The unknown member counts only once a source has delivered `ND`."""
+    for parent in (WORD, SONG):
+        versions = tables.read(parent.source.history)
+        is_delivered = versions.where(f"{parent.code_sql} = '{UNKNOWN_CODE}'").exists()
+        known = tables.read(parent.normalized).where((F.col(parent.id) > 0) | is_delivered)
+        rows = lookup(rows, known.select(parent.code, parent.id), parent.code, "left")
+    return rows
+
+
 def touched_songs(tables: Snapshot) -> tuple[DataFrame, int]:
     """The current state of the songs that the batch gives a version or genre, and a size bound."""
     at_most = tables.fed_rows(STG_SONGS) + tables.fed_rows(STG_GENRES)
@@ -120,7 +130,7 @@ def _upsert_lyrics(tx: Transaction, resolved: DataFrame, at_most: int | None) ->
 
 
 def _upsert_or_hold_lyrics(tx: Transaction, versions: DataFrame, at_most: int | None) -> None:
-    resolved = resolve(tx, versions, WORD, SONG)
+    resolved = _resolve_lyrics(tx, versions)
     waiting = resolved.where(F.isnull(SONG.id) | F.isnull(WORD.id))
     tx.concurrently(
         [partial(_upsert_lyrics, tx, resolved, at_most), partial(tx.replace, HELD_LYRICS, waiting)]
@@ -166,7 +176,7 @@ def remerge_songs(tx: Transaction) -> None:
 def merge_lyrics(tx: Transaction) -> None:
     """Merge the new counts. One whose song or word is unknown is dropped for good."""
     if fed := tx.fed_rows(STG_LYRICS):
-        _upsert_lyrics(tx, resolve(tx, song_words(tx.feed(STG_LYRICS)), WORD, SONG), fed)
+        _upsert_lyrics(tx, _resolve_lyrics(tx, song_words(tx.feed(STG_LYRICS))), fed)
 
 
 def merge_or_hold_lyrics(tx: Transaction) -> None:

@@ -11,7 +11,7 @@ from cdcmart.plans.mart.rebuild import rebuild_star
 from cdcmart.plans.mart.stages import open_mart, refreshed_mart
 from cdcmart.plans.mart.views import CODED_FACT, lyrics_view, register_views, with_dimensions
 from cdcmart.plans.normalize.late_arrivals import repair_genres
-from cdcmart.plans.normalize.stage import STANDARD, refuse_conflicts
+from cdcmart.plans.normalize.stage import LATE_KEYS, STANDARD, refuse_conflicts
 from cdcmart.plans.refresh.chain import dashboard_view, resume
 from cdcmart.schema import (
     DIMENSIONS,
@@ -69,6 +69,20 @@ def test_warehouse_refuses_a_job_with_another_input(spark, mart, odd_dir, name):
         getattr(jobs, name)(spark, odd_dir, mart.folder.url())
 
 
+@pytest.mark.parametrize(
+    "steps, counts", [(STANDARD, [("B", "ND", 4)]), (LATE_KEYS, [("A", "ND", 1), ("B", "ND", 4)])]
+)
+def test_lyrics_match_the_code_nd_only_once_it_is_delivered(spark, tmp_path, steps, counts):
+    data_dir = write_tables(
+        tmp_path,
+        src_songs=[song("A", "Ann", "One", day(1)), song("B", "Bo", "Two", day(1))],
+        src_words=[("w", "we", day(1)), ("ND", "nd", day(2))],
+        src_lyrics=[("A", "ND", "1", day(1)), ("ND", "w", "2", day(1)), ("B", "ND", "4", day(2))],
+    )
+    facts = with_dimensions(refreshed_mart(spark, data_dir, None, steps))
+    assert_rows(facts.select("song_code", "word_code", "word_count"), counts)
+
+
 def test_conflicting_counts_can_be_refused(spark, tmp_path):
     data_dir = write_tables(tmp_path, src_lyrics=[("T", "w", "1", day(1)), ("T", "w", "2", day(1))])
     with pytest.raises(ConstraintViolation, match="ambiguous merge"):
