@@ -1,6 +1,7 @@
-"""Undirected graphs, given as `edges` between the text nodes `a` and `b`."""
+"""Undirected graphs, given as `edges` between the nodes `a` and `b`, which are text or numbers."""
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,14 +40,31 @@ def _pack_leaders(pack: pa.Table, seed: int) -> pa.Table:
     )
 
 
-def _leaders(edges: DataFrame, packs: int, seed: int) -> DataFrame:
-    return (
-        edges.withColumn("pack", F.expr(f"pmod(xxhash64(a, b, {seed}), {packs})"))
-        .groupBy("pack")
-        .applyInArrow(lambda p: _pack_leaders(p, seed), "node string, leader string, rank bigint")
-        .groupBy("node")
-        .agg(F.expr("min(struct(rank, leader)).leader AS component"))
+def _packs(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    held = None
+    for batch in batches:
+        held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
+        while len(held) >= rows:
+            yield held[:rows]
+            held = held[rows:]
+    if held:
+        yield held
+
+
+def _leaders(edges: DataFrame, count: int, pack_edges: int, seed: int) -> DataFrame:
+    """The shuffle that made the edges distinct has dealt them out, so packs are cut as they lie."""
+    kind = edges.schema["a"].dataType.simpleString()
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pack in _packs(batches, pack_edges):
+            yield from _pack_leaders(pack, seed).to_batches()
+
+    found = edges.coalesce(count // pack_edges + 1).mapInArrow(
+        lead, f"node {kind}, leader {kind}, rank bigint"
     )
+    if count < pack_edges:
+        return found.selectExpr("node", "leader AS component")
+    return found.groupBy("node").agg(F.expr("min(struct(rank, leader)).leader AS component"))
 
 
 def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -64,7 +82,7 @@ def connected_components(edges: DataFrame, pack_edges: int = PACK_EDGES) -> Data
     merges: list[DataFrame] = []
     while True:
         edges, count = materialize_counted(_simple(edges))
-        leaders = materialize(_leaders(edges, count // pack_edges + 1, seed=len(merges)))
+        leaders = materialize(_leaders(edges, count, pack_edges, seed=len(merges)))
         if count < pack_edges:
             break
         merges.append(leaders)
