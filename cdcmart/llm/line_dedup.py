@@ -29,7 +29,11 @@ class _Windows:
     min_lines: int
     min_words: int
 
-    def at(self, lines: Column, start: Column) -> Column:
+    def is_run(self, lines: Column) -> Column:
+        words = F.aggregate(lines, F.lit(0).cast("bigint"), lambda n, line: n + line["words"])
+        return (F.size(lines) >= self.min_lines) | (words >= self.min_words)
+
+    def _at(self, lines: Column, start: Column) -> Column:
         """The window that begins at `start`, or null if the lines end too early."""
         lengths, words = [], F.lit(0)
         for length in range(1, self.min_lines):
@@ -40,7 +44,7 @@ class _Windows:
 
     def minima(self, lines: Column) -> Column:
         """The positions that hold the smallest hash of some window; of equal ones, the first."""
-        chosen = F.transform(lines, lambda _, start: F.array_min(self.at(lines, start))["position"])
+        chosen = F.transform(lines, lambda _, i: F.array_min(self._at(lines, i))["position"])
         return F.array_distinct(F.array_compact(chosen))
 
 
@@ -79,13 +83,15 @@ def _fingerprints(lines: Column, windows: _Windows) -> Column:
 
 
 def _later_matches(places: DataFrame, windows: _Windows) -> DataFrame:
-    """Per document `key`, the sorted `spans` of its windows that also stand at an earlier place."""
+    """Per document `key`, the sorted `spans` of its matches that also stand earlier."""
     shared = places.groupBy("hash").count().where("count > 1").select("hash")
+    longest = f"least({windows.min_lines}, size(around) - offset + back)"
     extended = materialize(
         lookup(places, shared, "hash", "left_semi")
         .withColumn("back", F.explode(F.sequence(F.lit(0), "offset")))
-        .withColumn("lines", windows.at(F.col("around"), F.col("offset") - F.col("back")))
-        .where("size(lines) > back")
+        .withColumn("length", F.expr(f"explode(sequence(back + 1, {longest}))"))
+        .withColumn("lines", F.expr("slice(around, offset - back + 1, length)"))
+        .where(windows.is_run(F.col("lines")))
         .selectExpr(
             "hash",
             "xxhash64(back, lines.hash) AS extension",
