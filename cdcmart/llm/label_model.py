@@ -1,9 +1,9 @@
 """A generative label model for weak supervision (after Ratner et al., 2016).
 
-The true label is hidden and generates the votes. Voters are not taken to be independent: each also
-depends on the one that it is most correlated with given the label, in a Chow-Liu tree, so that a
-crowd of similar voters does not count as many. Expectation maximisation estimates the tree and all
-accuracies from how often each combination of votes occurs, with or without known labels.
+The true label is hidden and generates the votes. Voters are not taken to be independent: each may
+depend on the one that it is most correlated with given the label, in a Chow-Liu forest, so that a
+crowd of similar voters does not count as many. Expectation maximisation estimates the forest and
+all accuracies from how often each combination of votes occurs, with or without known labels.
 """
 
 from __future__ import annotations
@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 # The combinations of votes that occur are collected, and these voters allow 2 ** 24 at most.
 MAX_VOTERS = 24
 
-_ITERATIONS = 30
 # Added to every count of two votes and a label.
 _SMOOTHING = 0.05
+# Per iteration, the least share of a vote's uncertainty that another vote must remove for the two
+# to be linked. At first only near copies are, or the links would explain away the label itself.
+_MIN_DEPENDENCES = [0.9] * 30 + [0.1] * 10
 
 
 @dataclass(frozen=True)
 class LabelModel:
     """`joint[y, i, a, j, b]` is the probability of label y, vote a by voter i and b by voter j.
 
-    Each voter has a parent in the tree; the root is its own.
+    Each voter has a parent in the forest; a root is its own.
     """
 
     joint: np.ndarray
@@ -47,11 +49,13 @@ class LabelModel:
         return self._single[1, :, 1] / self._single[1].sum(axis=1)
 
     def _log_odds(self) -> np.ndarray:
-        """Each voter's term by its own and its parent's vote. The root's includes the prior."""
-        pairs = self.joint[:, np.arange(len(self.parents)), :, self.parents, :]
+        """Each voter's term by its own and its parent's vote, with an equal part of the prior."""
+        voters = np.arange(len(self.parents))
+        pairs, is_root = self.joint[:, voters, :, self.parents, :], self.parents == voters
+        pairs[is_root] = self._single.swapaxes(0, 1)[is_root, :, :, None]
         given_parent = pairs / pairs.sum(axis=2, keepdims=True)
-        given_parent[0] = self._single[:, 0, :, None]
-        return np.log(given_parent[:, 1] / given_parent[:, 0])
+        prior = np.log(self.joint[1].sum() / self.joint[0].sum())
+        return np.log(given_parent[:, 1] / given_parent[:, 0]) + prior / len(voters)
 
     def posteriors(self, votes: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of zeros and ones."""
@@ -67,17 +71,17 @@ class LabelModel:
         return (1 + F.tanh(sum(terms) / 2)) / 2
 
 
-def _spanning_tree(weights: np.ndarray) -> np.ndarray:
-    """Each node's parent in the heaviest spanning tree, by Prim's algorithm from node 0."""
-    parents, reached = np.zeros(len(weights), int), np.arange(len(weights)) == 0
+def _spanning_forest(weights: np.ndarray) -> np.ndarray:
+    """Each node's parent in the heaviest forest of positive weights, by Prim's algorithm."""
+    parents, reached = np.arange(len(weights)), np.arange(len(weights)) == 0
     while not reached.all():
         leaving = np.where(np.outer(reached, ~reached), weights, -np.inf)
         parent, child = np.unravel_index(leaving.argmax(), leaving.shape)
-        parents[child], reached[child] = parent, True
+        parents[child], reached[child] = parent if leaving.max() > 0 else child, True
     return parents
 
 
-def _most_likely(votes: np.ndarray, by_label: np.ndarray) -> LabelModel:
+def _most_likely(votes: np.ndarray, by_label: np.ndarray, min_dependence: float) -> LabelModel:
     """The best model for rows of votes that occur `by_label[y]` times with label y."""
     voters = votes.shape[1]
     outcomes = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * voters)
@@ -85,14 +89,20 @@ def _most_likely(votes: np.ndarray, by_label: np.ndarray) -> LabelModel:
     joint = counts.reshape(2, voters, 2, voters, 2) / (by_label.sum() + 8 * _SMOOTHING)
     own, other, label = (joint.sum(axis=axes, keepdims=True) for axes in (4, 2, (2, 4)))
     information = (joint * np.log(joint * label / (own * other))).sum(axis=(0, 2, 4))
-    return LabelModel(joint, _spanning_tree(information))
+    entropy = information.diagonal()
+    is_strong = information > min_dependence * np.minimum.outer(entropy, entropy)
+    return LabelModel(joint, _spanning_forest(information * is_strong))
 
 
-def fit_label_model(ballots: DataFrame, voters: int) -> LabelModel:
-    """Fit to all rows of `votes`, one bit per voter, and a `label` from 0 to 1 that may be null.
+def _first_guess(votes: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Two votes mean label 1, where voters that overlap share one vote between them."""
+    together = (votes.T * times) @ votes + _SMOOTHING
+    overlap = together**2 / np.outer(together.diagonal(), together.diagonal())
+    return (votes @ (1 / overlap.sum(axis=1)) / 2).clip(max=1) ** 2
 
-    The search starts from the guess that two votes mean label 1.
-    """
+
+def fit_label_model(ballots: DataFrame, voters: int) -> LabelModel:
+    """Fit to all rows of `votes`, one bit per voter, and a `label` from 0 to 1 that may be null."""
     if not 0 < voters <= MAX_VOTERS:
         raise ValueError(f"between 1 and {MAX_VOTERS} voters are supported")
     tallies = (
@@ -107,9 +117,9 @@ def fit_label_model(ballots: DataFrame, voters: int) -> LabelModel:
     )
     bits, zeros, ones, unknown = (column.to_numpy() for column in tallies.columns)
     votes = (bits[:, None] >> np.arange(voters) & 1).astype(np.int8)
-    posteriors = (votes.sum(axis=1) / 2).clip(max=1) ** 2
-    for _ in range(_ITERATIONS):
+    posteriors = _first_guess(votes, zeros + ones + unknown)
+    for min_dependence in _MIN_DEPENDENCES:
         expected = np.stack([zeros + unknown * (1 - posteriors), ones + unknown * posteriors])
-        model = _most_likely(votes, expected)
+        model = _most_likely(votes, expected, min_dependence)
         posteriors = model.posteriors(votes)
     return model
