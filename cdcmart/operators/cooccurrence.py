@@ -21,6 +21,8 @@ from cdcmart.operators.sparse import local_numbers, ranges, task_count
 from cdcmart.scratch import materialize, materialize_counted
 
 PAGE_SETS = 10_000
+# A basket with more items is cut into blocks of about this many, which are paired up in tiles.
+TILE_ITEMS = 1024
 _BATCH_ITEMS = 256
 
 
@@ -31,15 +33,40 @@ def _sharded(entries: DataFrame, shards: int) -> GroupedData:
     return placed.repartitionById(tasks, "shard").groupBy("shard")
 
 
+def basket_tiles(entries: DataFrame, shards: int, tile_items: int) -> DataFrame:
+    """The entries per `tile` of their basket's pairs. Each tile of a basket has its own `shard`.
+
+    A tile pairs one block of items with itself, on `side` 1, or two blocks on sides 0 and 2.
+    """
+    blocks = F.expr(f"ceil(count(*) / {tile_items}) AS blocks")
+    long_baskets = entries.groupBy("basket").agg(blocks).where("blocks > 1")
+    low, high = "least(own, other)", "greatest(own, other)"
+    return (
+        lookup(entries, long_baskets, "basket", "left")
+        .fillna(1, ["blocks"])
+        .selectExpr("*", "pmod(hash(item), blocks) own", "explode(sequence(0L, blocks - 1)) other")
+        .selectExpr("*", f"{high} * ({high} + 1) DIV 2 + {low} AS tile")
+        .selectExpr(
+            f"int(pmod(xxhash64(basket), {shards}) + tile) AS shard",
+            "basket",
+            "int(item) AS item",
+            "tinyint(1 + sign(own - other)) AS side",
+        )
+    )
+
+
 def _pair_rows(shard: pa.Table) -> pa.Table:
     """The upper triangle of the shard's item-by-item matrix, one sparse row per item."""
-    baskets, _ = local_numbers(shard["basket"])
-    order = np.lexsort((shard["item"].to_numpy(), baskets))
-    baskets, items = baskets[order], shard["item"].to_numpy()[order]
-    basket_ends = np.cumsum(np.bincount(baskets))[baskets]
+    baskets = local_numbers(shard["basket"])[0].astype(np.int64)
+    items, sides = shard["item"].to_numpy(), shard["side"].to_numpy()
+    keys = (3 * baskets + sides) << 32 | items
+    order = np.argsort(keys)
+    keys, items, facing = keys[order], items[order], (3 * baskets + 2 - sides)[order]
+    starts = np.searchsorted(keys, facing << 32 | items, "right")
+    lengths = np.searchsorted(keys, (facing + 1) << 32) - starts
     present, occurrences = np.unique(items, return_counts=True)
     rows = [
-        np.unique(items[ranges(cells + 1, basket_ends[cells] - cells - 1)], return_counts=True)
+        np.unique(items[ranges(starts[cells], lengths[cells])], return_counts=True)
         for cells in np.split(np.argsort(items), np.cumsum(occurrences)[:-1])
     ]
     partners = [partners for partners, _ in rows]
@@ -67,10 +94,15 @@ def _add_pair_rows(
         yield pa.concat_batches(some)
 
 
-def pair_counts(entries: DataFrame, item_count: int, shards: int, min_baskets: int) -> DataFrame:
+def pair_counts(
+    entries: DataFrame, item_count: int, shards: int, min_baskets: int, tile_items: int = TILE_ITEMS
+) -> DataFrame:
     """The pairs `item_a` < `item_b` that share at least `min_baskets` `baskets`."""
+    most_tiles = math.comb(math.ceil(item_count / tile_items) + 1, 2)
     return (
-        _sharded(entries, shards)
+        basket_tiles(entries, shards, tile_items)
+        .repartitionById(task_count(entries.sparkSession, max(shards, most_tiles)), "shard")
+        .groupBy("shard")
         .applyInArrow(_pair_rows, "item int, partners array<int>, counts array<int>")
         .repartition("item")
         .sortWithinPartitions("item")

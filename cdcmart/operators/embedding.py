@@ -1,72 +1,73 @@
-"""Dense vectors for the columns of a large sparse matrix, by subspace iteration (Halko, 2011)."""
+"""Dense vectors for the columns of a large sparse matrix, by subspace iteration (Halko, 2011).
+
+The vectors of rows and columns are tables, and a product with the matrix is a join and a sum. Only
+a square of inner products, as wide as one vector, is ever collected.
+"""
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.operators.sparse import SparseRows
+from cdcmart.operators.joins import lookup
+from cdcmart.scratch import materialize
+
+
+def _as_matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _times(entries: DataFrame, vectors: DataFrame, over: str, per: str, width: int) -> DataFrame:
+    sums = ", ".join(f"sum(weight * vector[{i}])" for i in range(width))
+    return lookup(entries, vectors, over).groupBy(per).agg(F.expr(f"array({sums}) AS vector"))
+
+
+def _inner_products(rows: DataFrame, vector: Column) -> np.ndarray:
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part = _as_matrix(batch[0])
+            products = (part.T @ part).ravel()
+            yield pa.record_batch({"cell": np.arange(len(products)), "product": products})
 
-_ROWS_AT_ONCE = 2048
+    cells = rows.select(vector).mapInArrow(partial_sums, "cell bigint, product double")
+    sums = [total for _, total in sorted(cells.groupBy("cell").sum("product").collect())]
+    return np.reshape(sums, [round(len(sums) ** 0.5)] * 2)
 
 
-def _sums_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return distinct, np.add.reduceat(values[order], starts)
+def _orthonormal(vectors: DataFrame, ignored: DataFrame) -> DataFrame:
+    """The same span without the `ignored` direction, as unit directions, the strongest first."""
+    rows = materialize(vectors.join(ignored, "feature"))
+    extended = F.expr("array(ignored) || vector")
+    products = _inner_products(rows, extended)
+    if not products.size:
+        return rows.drop("ignored")
+    along = products[0, 1:] / (products[0, 0] or 1)
+    perpendicular = np.vstack([-along, np.eye(len(along))])
+    squares, directions = np.linalg.eigh(perpendicular.T @ products @ perpendicular)
+    is_real = squares > 1e-12 * np.trace(products[1:, 1:])
+    scales = is_real / np.sqrt(np.where(is_real, squares, 1))
+    change = (perpendicular @ directions * scales)[:, ::-1]
 
+    def changed(batch: pa.Array) -> pa.Array:
+        return pa.array(list(_as_matrix(batch) @ change))
 
-def _multiply(basis: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition's share of X'XQ. The basis Q ends in a zero row for all features beyond it."""
-    known, width = basis.value.shape
-    features, sums = np.empty(0, np.int64), np.empty((0, width))
-    for batch in batches:
-        for first in range(0, len(batch), _ROWS_AT_ONCE):
-            rows = SparseRows(batch.slice(first, _ROWS_AT_ONCE))
-            cells, weights = rows.features.to_numpy()[rows.columns], rows.weights[:, None]
-            directions = basis.value[cells.clip(max=known - 1)]
-            projected = np.add.reduceat(directions * weights, rows.starts)
-            shares = np.repeat(projected, rows.lengths, axis=0) * weights
-            features, sums = _sums_by(np.concatenate([features, cells]), np.vstack([sums, shares]))
-    if len(features):
-        yield pa.record_batch({"feature": features, "vector": list(sums)})
+    unit = F.arrow_udf(changed, "array<double>")(extended)
+    return rows.select("feature", unit.alias("vector"))
 
 
 def column_vectors(
-    rows: DataFrame,
-    basis_size: int,
-    dimensions: int,
-    passes: int,
-    ignored: np.ndarray | None = None,
-    seed: int = 0,
+    entries: DataFrame, features: DataFrame, dimensions: int, passes: int, seed: int = 0
 ) -> DataFrame:
     """Per `feature`, a `vector` along the matrix's strongest directions, the strongest first.
 
-    `rows` has `features`, numbered from 0, and `weights`. Each pass is one scan of them. The
-    directions are learnt on the features below `basis_size`, which bounds the model that is
-    broadcast; the last pass places all features along them. They are kept perpendicular to the
-    direction `ignored`, which has a value for each of those features.
+    `entries` has `row`, `feature` and `weight`. `features` lists each `feature` once, with its
+    value in a direction that is `ignored`: the vectors are kept perpendicular to that.
     """
-    sums = F.expr(f"array({', '.join(f'sum(vector[{i}])' for i in range(dimensions))}) AS vector")
-
-    def times(basis: np.ndarray) -> DataFrame:
-        if ignored is not None:
-            basis = basis - np.outer(ignored, ignored @ basis) / (ignored @ ignored or 1)
-        padded = np.pad(basis, [(0, 1), (0, dimensions - basis.shape[1])])
-        multiply = partial(_multiply, rows.sparkSession.sparkContext.broadcast(padded))
-        shares = rows.mapInArrow(multiply, "feature bigint, vector array<double>")
-        return shares.groupBy("feature").agg(sums)
-
-    basis = np.random.default_rng(seed).standard_normal((basis_size, dimensions))
-    for _ in range(passes - 1):
-        known = times(basis).where(F.col("feature") < basis_size).toArrow()
-        product = np.zeros((basis_size, dimensions))
-        vectors = pc.list_flatten(known["vector"]).to_numpy().reshape(-1, dimensions)
-        product[known["feature"].to_numpy()] = vectors
-        basis = np.linalg.svd(product, full_matrices=False).U
-    return times(basis)
+    noise = f"transform(sequence(1, {dimensions}), i -> xxhash64(feature, i, {seed}) / 9e18)"
+    vectors = features.selectExpr("feature", f"{noise} AS vector")
+    for _ in range(passes):
+        per_row = _times(entries, _orthonormal(vectors, features), "feature", "row", dimensions)
+        vectors = _times(entries, per_row, "row", "feature", dimensions)
+    return vectors

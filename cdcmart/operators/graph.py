@@ -1,23 +1,21 @@
 """Undirected graphs, given as `edges` between the nodes `a` and `b`, which are text or numbers."""
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdcmart.operators.joins import lookup, union_all
-from cdcmart.operators.sparse import local_numbers, rehash, stable_hashes
+from cdcmart.operators.keys import numbered
+from cdcmart.operators.sparse import local_numbers, ranges, rehash, stable_hashes
 from cdcmart.scratch import materialize, materialize_counted
 
 # The number of edges that one task works on at a time.
 PACK_EDGES = 500_000
 
-_MAX_UNION = 16
-_REACHED = pa.schema({"node": pa.string(), "label": pa.string(), "distance": pa.int32()})
-
 
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
@@ -72,84 +70,108 @@ def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
-def connected_components(edges: DataFrame, pack_edges: int = PACK_EDGES) -> DataFrame:
-    """Per `node` that is linked to another, its `component`, named after any one of its nodes.
+def _contract(edges: DataFrame, pack_edges: int) -> tuple[list[DataFrame], DataFrame]:
+    """The leaders that each pass found, and the edges of the last pass, which fit into one pack.
 
-    Randomised contraction (Boegeholz et al., 2020): edges are hashed into packs, each node merges
+    Randomised contraction (Boegeholz et al., 2020): edges are dealt into packs, each node merges
     into the best leader that a pack finds for it, and the smaller graph is contracted again. The
     number of passes is logarithmic even for one long chain, and a hub's edges go to all packs.
     """
     merges: list[DataFrame] = []
     while True:
         edges, count = materialize_counted(_simple(edges))
-        leaders = materialize(_leaders(edges, count, pack_edges, seed=len(merges)))
+        merges.append(materialize(_leaders(edges, count, pack_edges, seed=len(merges))))
         if count < pack_edges:
-            break
-        merges.append(leaders)
-        edges = _renamed(_renamed(edges, "a", leaders), "b", leaders)
+            return merges, edges
+        edges = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])
+
+
+def connected_components(edges: DataFrame, pack_edges: int = PACK_EDGES) -> DataFrame:
+    """Per `node` that is linked to another, its `component`, named after any one of its nodes."""
+    (*merges, leaders), _ = _contract(edges, pack_edges)
     for earlier in reversed(merges):
         leaders = materialize(_renamed(earlier, "component", leaders))
     return leaders
 
 
 def _search_pack(pack: pa.Table) -> pa.Table:
-    """Breadth-first search of whole components. A row without `b` is a seed."""
-    neighbours, frontier, reached = defaultdict(list), {}, {}
-    for a, b, label in zip(*pack.select(["a", "b", "label"]).to_pydict().values()):
-        if b is None:
-            frontier[a] = label
-        else:
-            neighbours[a].append(b)
-            neighbours[b].append(a)
-    distance = 0
-    while frontier:
-        reached |= {node: (node, label, distance) for node, label in frontier.items()}
-        offers = [(label, other) for node, label in frontier.items() for other in neighbours[node]]
-        frontier = {node: label for label, node in sorted(offers)[::-1] if node not in reached}
-        distance += 1
-    rows = [dict(zip(_REACHED.names, row)) for row in reached.values()]
-    return pa.Table.from_pylist(rows, _REACHED)
-
-
-def _search_by_joins(graph: DataFrame) -> DataFrame:
-    """Breadth-first search with one join per step, for components too large for a task."""
-    arcs = graph.where("b IS NOT NULL").selectExpr("stack(2, a, b, b, a) AS (node, other)")
-    frontier = graph.where("b IS NULL").selectExpr("a AS node", "label", "0 AS distance")
-    previous, reached = frontier, [frontier]
-    while True:
-        offers = (
-            lookup(arcs, frontier, "node")
-            .groupBy(F.col("other").alias("node"))
-            .agg(F.min("label").alias("label"), F.expr("min(distance) + 1 AS distance"))
-        )
-        # In an undirected graph, a step can only lead back to the last two frontiers.
-        new, count = materialize_counted(offers.join(frontier.union(previous), "node", "left_anti"))
-        if not count:
-            return union_all(reached)
-        if len(reached) >= _MAX_UNION:
-            reached = [materialize(union_all(reached))]
-        previous, frontier = frontier, new
-        reached.append(new)
+    """Spread the best distance and label along the pack's edges. A row without `b` is a start."""
+    starts, edges = pack.filter(pc.is_null(pack["b"])), pack.filter(pc.is_valid(pack["b"]))
+    columns = (edges["a"], edges["b"], starts["a"])
+    numbers, nodes = local_numbers(pa.concat_arrays([c.combine_chunks() for c in columns]))
+    tails, frontier = np.split(numbers, [2 * len(edges)])
+    heads = np.roll(tails, len(edges))[np.argsort(tails)]
+    degrees = np.bincount(tails, minlength=len(nodes))
+    first_arcs = np.cumsum(degrees) - degrees
+    # One number orders offers by distance and then by label.
+    labels, unreached = pc.unique(starts["label"]).sort(), np.iinfo(np.int64).max
+    best, label_no = np.full(len(nodes), unreached), pc.index_in(starts["label"], labels).to_numpy()
+    np.minimum.at(best, frontier, starts["distance"].to_numpy() * len(labels) + label_no)
+    while len(frontier):
+        targets = heads[ranges(first_arcs[frontier], degrees[frontier])]
+        offers = np.repeat(best[frontier] + len(labels), degrees[frontier])
+        frontier = np.unique(targets[offers < best[targets]])
+        np.minimum.at(best, targets, offers)
+    reached = best < unreached
+    distance, label_no = np.divmod(best[reached], len(labels))
+    return pa.table(
+        {"node": nodes.filter(reached), "label": labels.take(label_no), "distance": distance}
+    )
 
 
-def nearest_seeds(edges: DataFrame, seeds: DataFrame, pack_edges: int = PACK_EDGES) -> DataFrame:
-    """Per linked `node` that can reach one of the `seeds` (`node`, `label`): the `distance` to
-    the nearest ones and the smallest `label` among them.
+def _nearest(offers: DataFrame) -> DataFrame:
+    best = offers.groupBy("node").agg(F.expr("min(struct(distance, label)) AS best"))
+    return best.select("node", "best.label", "best.distance")
+
 
-    Components that fit a task are searched there in a single pass, however long their chains.
+def _search(packed: DataFrame, starts: DataFrame) -> DataFrame:
+    """Search the packs that have `starts`, each on its own. The other packs are not touched."""
+    edges = lookup(packed, starts.select("pack").distinct(), "pack", "left_semi")
+    rows = union_all([edges, starts.withColumnRenamed("node", "a")])
+    ddl = "node string, label string, distance bigint"
+    return _nearest(rows.groupBy("pack").applyInArrow(_search_pack, ddl))
+
+
+def _in_neighbourhoods(edges: DataFrame, pack_edges: int) -> DataFrame:
+    """Add a `pack` to the edges such that paths stay within one for long.
+
+    The fully contracted graph is put in breadth-first order, and each node goes behind the leaders
+    that it was merged into.
     """
-    edges = materialize(edges.select("a", "b"))
-    components = connected_components(edges, pack_edges).withColumnRenamed("node", "a")
-    rows = union_all([edges, seeds.withColumnRenamed("node", "a")])
-    graph, count = materialize_counted(lookup(rows, components, "a"))
-    large = graph.groupBy("component").count().where(F.col("count") > pack_edges)
-    reached = (
-        lookup(graph, large, "component", "left_anti")
-        .withColumn("pack", F.expr(f"pmod(xxhash64(component), {count // pack_edges + 1})"))
-        .groupBy("pack")
-        .applyInArrow(_search_pack, "node string, label string, distance int")
+    (*merges, leaders), contracted = _contract(edges, pack_edges)
+    roots = leaders.where("node = component").selectExpr(
+        "node", "node AS label", "0L AS distance", "0 AS pack"
     )
-    if count <= pack_edges:
-        return reached
-    rest, count = materialize_counted(lookup(graph, large, "component", "left_semi"))
-    return reached.union(_search_by_joins(rest)) if count else reached
+    paths = _search(contracted.selectExpr("*", "0 AS pack"), roots).selectExpr(
+        "node", "array(label, lpad(string(distance), 19, '0'), node) AS path"
+    )
+    for earlier in reversed(merges):
+        led = lookup(earlier, paths.toDF("component", "path"), "component", "left")
+        path = "coalesce(path, array(component)) || array(node) AS path"
+        paths = materialize(led.selectExpr("node", path))
+    located = materialize(lookup(edges, paths.toDF("a", "path"), "a"))
+    placed, _ = numbered(located, ["path", "b"], "no")
+    return placed.selectExpr("a", "b", f"no DIV {pack_edges} AS pack")
+
+
+def nearest_seeds(edges: DataFrame, seeds: DataFrame, pack_edges: int = PACK_EDGES) -> DataFrame:
+    """Per linked text `node` that can reach one of the `seeds` (`node`, `label`): the `distance`
+    to the nearest ones and the smallest `label` among them.
+
+    A pass follows paths through whole packs, however many hops they have. Between passes only the
+    nodes that several packs share are kept, and only packs where one has improved are searched.
+    """
+    edges, count = materialize_counted(_simple(edges))
+    fits = count < pack_edges
+    packed = edges.selectExpr("*", "0L AS pack") if fits else _in_neighbourhoods(edges, pack_edges)
+    homes = materialize(packed.selectExpr("explode(array(a, b)) AS node", "pack").distinct())
+    border, improved = materialize_counted(homes.groupBy("node").count().where("count > 1"))
+    known = news = materialize(seeds.selectExpr("node", "label", "0L AS distance"))
+    while improved:
+        offers = _search(packed, lookup(homes, news, "node")).join(border, "node", "left_semi")
+        held = known.selectExpr("node", "struct(distance, label) AS held")
+        news, improved = materialize_counted(
+            lookup(offers, held, "node", "left_anti", "held <= struct(distance, label)")
+        )
+        known = materialize(_nearest(known.union(news)))
+    return _search(packed, lookup(homes, known, "node"))

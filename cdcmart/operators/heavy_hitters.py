@@ -1,50 +1,26 @@
-"""Frequent values in bounded memory, by mergeable Misra-Gries summaries (Agarwal et al., 2012)."""
+"""Frequent values in bounded memory, by Spark's mergeable frequent-items sketch."""
+
+from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
-from itertools import islice
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.operators.joins import lookup
-from cdcmart.scratch import materialize
-
-_BATCHES_AT_ONCE = 32
-
-
-def _summarize(counters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce a partition to at most `counters` items per group. A null item counts all rows."""
-    summary = totals = None
-    while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
-        items = pa.Table.from_batches(chunk).group_by(["grp", "item"], use_threads=False)
-        counted = items.aggregate([([], "count_all")])
-        counts = counted.to_pandas().rename(columns={"count_all": "frequency"})
-        totals = pd.concat([totals, counts]).groupby("grp", as_index=False)["frequency"].sum()
-        merged = pd.concat([summary, counts]).groupby(["grp", "item"], as_index=False).sum()
-        ranked = merged.sort_values("frequency", ascending=False).groupby("grp")
-        first_without_counter = ranked.nth(counters).set_index("grp")["frequency"]
-        merged["frequency"] -= first_without_counter.reindex(merged["grp"], fill_value=0).to_numpy()
-        summary = merged[merged["frequency"] > 0]
-    if summary is not None:
-        schema = pa.schema({"grp": pa.int64(), "item": pa.string(), "frequency": pa.int64()})
-        for rows in (summary, totals.assign(item=None)):
-            yield pa.RecordBatch.from_pandas(rows, schema, preserve_index=False)
-
 
 def heavy_hitters(rows: DataFrame, min_share: float) -> DataFrame:
-    """Per `grp` (bigint), the `item`s (string) estimated to have `min_share` of its `group_rows`.
+    """Per `grp`, the `item`s that surely have `min_share` of its `group_rows`.
 
-    `frequency` is never too high, and too low by less than half of `min_share` of the rows. Each
-    task keeps 2 / `min_share` counters per group, however many different items there are.
+    Every item with 1.5 times that share is found, and its `frequency` is off by less than a quarter
+    of `min_share` of the rows. A task's memory depends on `min_share` alone.
     """
-    summaries = rows.select("grp", "item").mapInArrow(
-        partial(_summarize, math.ceil(2 / min_share)), "grp bigint, item string, frequency bigint"
+    listed, tracked = math.ceil(1 / min_share), math.ceil(12 / min_share)
+    return (
+        rows.groupBy("grp")
+        .agg(
+            F.expr(f"approx_top_k(item, {listed}, {tracked}) AS top"),
+            F.count("*").alias("group_rows"),
+        )
+        .selectExpr("grp", "inline(top) AS (item, frequency)", "group_rows")
+        .where(F.col("frequency") >= 1.25 * min_share * F.col("group_rows"))
     )
-    merged = materialize(summaries.groupBy("grp", "item").agg(F.expr("sum(frequency) frequency")))
-    totals = merged.where("item IS NULL").selectExpr("grp", "frequency AS group_rows")
-    frequent = f"frequency >= {min_share} * group_rows"
-    return lookup(merged.where("item IS NOT NULL"), totals, "grp", condition=frequent)

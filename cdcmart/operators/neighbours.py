@@ -9,8 +9,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -21,10 +19,7 @@ from cdcmart.operators.sparse import SparseRows, rehash, stable_hashes
 from cdcmart.scratch import materialize, materialize_counted
 
 BLOCK_VECTORS = 1024
-
-# The hubs are broadcast. These two limits keep them within about two million entries.
 HUBS = 128
-MAX_HUB_FEATURES = 16_384
 
 _KEY_LENGTH = 4
 _NEIGHBOUR_DDL = "id string, neighbour string, cosine double"
@@ -92,28 +87,20 @@ def _top(candidates: DataFrame, k: int) -> DataFrame:
     return top_per_group(distinct, "id", [F.desc("cosine"), "neighbour"], k, "rank")
 
 
-def exact_neighbours(vectors: DataFrame, k: int, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
-    """Each vector's `k` nearest others. The work is quadratic, so check their number."""
-
-    def best_in_tile(tile):
-        low, high = _sides(tile)
-        if tile["low"][0] == tile["high"][0]:
-            return _best(tile, low, high, k)
-        return pa.concat_tables([_best(tile, low, high, k), _best(tile, high, low, k)])
-
-    return _top(_tiles(vectors, block_vectors).applyInArrow(best_in_tile, _NEIGHBOUR_DDL), k)
-
-
-def _hubs(vectors: DataFrame, hub_count: int) -> pa.Table:
+def _nearest_hubs(vectors: DataFrame, k: int, blocks: int, hub_count: int) -> DataFrame:
+    """Each vector's nearest among those with the most features, which join every block as rows."""
     widths = vectors.selectExpr("id", "size(features) AS width")
-    widest = widths.where(F.col("width") <= MAX_HUB_FEATURES).orderBy(F.desc("width"), "id")
-    chosen = with_keys(vectors, widest.limit(hub_count).select("id"), hub_count)
-    return chosen.toArrow().sort_by("id")
+    widest = widths.orderBy(F.desc("width"), "id").limit(hub_count).select("id")
+    hubs = with_keys(vectors, widest, hub_count).selectExpr(
+        "*", "true AS is_hub", f"explode(sequence(0L, {blocks - 1}L)) AS block"
+    )
+    members = vectors.selectExpr("*", "false", f"pmod(xxhash64(id), {blocks})")
 
+    def best_hubs(block):
+        is_hub = block["is_hub"].to_numpy()
+        return _best(block, np.flatnonzero(~is_hub), np.flatnonzero(is_hub), k)
 
-def _with_hubs(vectors: pa.Table, hubs: pa.Table) -> pa.Table:
-    vectors = vectors.select(hubs.column_names)
-    return pa.concat_tables([vectors, hubs.cast(vectors.schema)])
+    return hubs.union(members).groupBy("block").applyInArrow(best_hubs, _NEIGHBOUR_DDL)
 
 
 def _heavy_feature(rows: SparseRows, seed: int) -> np.ndarray:
@@ -121,22 +108,17 @@ def _heavy_feature(rows: SparseRows, seed: int) -> np.ndarray:
     hashes = rehash(stable_hashes(rows.features), seed) >> np.uint64(1)
     delay = -np.log((hashes + 1.0) / 2.0**63)[rows.columns] / (rows.weights**2 + 1e-300)
     is_first = delay == np.repeat(np.minimum.reduceat(delay, rows.starts), rows.lengths)
-    return np.maximum.reduceat(hashes[rows.columns] * is_first, rows.starts).astype(np.int64)
+    signed = hashes[rows.columns] ^ (rows.weights < 0)
+    return np.maximum.reduceat(signed * is_first, rows.starts).astype(np.int64)
 
 
-def _sort_keys(
-    hubs: Broadcast, orders: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Keys that sort similar vectors together: the nearest hubs, or samples of heavy features."""
+def _feature_keys(orders: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each order but the first, a key of heavy features that sorts similar vectors together."""
     for batch in batches:
-        both = _with_hubs(pa.table(batch), hubs.value)
-        own, hub_rows = np.split(np.arange(len(both)), [len(batch)])
-        key = np.argsort(-SparseRows(both).cosines(own, hub_rows))[:, :_KEY_LENGTH]
         rows = SparseRows(batch)
-        for order in range(orders):
-            if order:
-                seeds = range(order * _KEY_LENGTH, (order + 1) * _KEY_LENGTH)
-                key = np.column_stack([_heavy_feature(rows, seed) for seed in seeds])
+        for order in range(1, orders):
+            seeds = range(order * _KEY_LENGTH, (order + 1) * _KEY_LENGTH)
+            key = np.column_stack([_heavy_feature(rows, seed) for seed in seeds])
             order_no = np.full(len(batch), order)
             yield pa.record_batch({"id": batch["id"], "order_no": order_no, "key": list(key)})
 
@@ -149,22 +131,24 @@ def approximate_neighbours(
     The vectors are sorted in several orders that bring similar ones together, one more for every
     doubling of their number, and each order is cut into blocks. A vector is compared with all of
     its blocks and with the hubs: the vectors with the most features, which are near very many.
+    The first order is that of the nearest hubs. Nothing is collected.
     """
     vectors, count = materialize_counted(vectors.select("id", "features", "weights"))
-    hubs = vectors.sparkSession.sparkContext.broadcast(_hubs(vectors, hub_count))
     blocks_per_order = max(count // block_vectors, 1)
+    hubs = materialize(_nearest_hubs(vectors, max(k, _KEY_LENGTH), blocks_per_order, hub_count))
+    nearest_first = "sort_array(collect_list(struct(-cosine, xxhash64(neighbour) AS hub))).hub"
+    hub_keys = hubs.groupBy("id").agg(F.lit(0), F.expr(nearest_first))
     keys = vectors.mapInArrow(
-        partial(_sort_keys, hubs, blocks_per_order.bit_length()),
+        partial(_feature_keys, blocks_per_order.bit_length()),
         "id string, order_no bigint, key array<bigint>",
     )
-    places, _ = numbered(materialize(keys), ["order_no", "key", "id"], "place")
+    places, _ = numbered(materialize(keys.union(hub_keys)), ["order_no", "key", "id"], "place")
     # The last block of an order takes the remainder, so that no block is too small to choose from.
     block = f"least((place - order_no * {count}) DIV {block_vectors}, {blocks_per_order - 1}) block"
 
     def best_in_block(members):
-        outside = pc.invert(pc.is_in(hubs.value["id"], members["id"]))
-        both = _with_hubs(members, hubs.value.filter(outside))
-        return _best(both, np.arange(len(members)), np.arange(len(both)), k)
+        return _best(members, np.arange(len(members)), np.arange(len(members)), k)
 
     blocks = places.selectExpr("id", "order_no", block).join(vectors, "id")
-    return _top(blocks.groupBy("order_no", "block").applyInArrow(best_in_block, _NEIGHBOUR_DDL), k)
+    found = blocks.groupBy("order_no", "block").applyInArrow(best_in_block, _NEIGHBOUR_DDL)
+    return _top(found.union(hubs), k)

@@ -5,21 +5,17 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.operators.cooccurrence import frequent_sets, pair_counts
 from cdcmart.operators.embedding import column_vectors
 from cdcmart.operators.joins import lookup
-from cdcmart.operators.neighbours import approximate_neighbours, exact_neighbours
+from cdcmart.operators.neighbours import approximate_neighbours
 from cdcmart.plans.history.current import History
 from cdcmart.plans.mining.corpus import Corpus
 from cdcmart.scratch import materialize
 
-# The largest dictionary in which every word is compared with every other.
-MAX_EXACT_WORDS = 20_000
-
 
 def _baskets(corpus: Corpus, min_songs: int) -> DataFrame:
     """The entries of the words that are widespread enough to be part of a result."""
@@ -73,14 +69,10 @@ def word_vectors(corpus: Corpus, dimensions: int = 32, passes: int = 6) -> DataF
     """
     lengths = corpus.facts.groupBy("song_code").agg(F.count("*").alias("words"))
     entries = lookup(corpus.entries, lengths, "song_code").selectExpr(
-        "song_code", "word_no AS feature", "1 / sqrt(double(songs) * words) AS weight"
+        "song_code AS row", "word_no AS feature", "1 / sqrt(double(songs) * words) AS weight"
     )
-    songs = materialize(corpus.song_vectors(entries).drop("song_code"))
-    basis_words = corpus.words.where(F.col("word_no") < corpus.feature_count)
-    usage = basis_words.select("word_no", "songs").toArrow()
-    frequencies = np.zeros(corpus.feature_count)
-    frequencies[usage["word_no"].to_numpy()] = usage["songs"].to_numpy()
-    vectors = column_vectors(songs, corpus.feature_count, dimensions, passes, np.sqrt(frequencies))
+    words = corpus.words.selectExpr("word_no AS feature", "sqrt(songs) AS ignored")
+    vectors = column_vectors(materialize(entries.repartition("row")), words, dimensions, passes)
     named = vectors.withColumnRenamed("feature", "word_no").join(corpus.words, "word_no")
     return named.select("word_code", "vector")
 
@@ -90,9 +82,7 @@ def nearest_words(corpus: Corpus, k: int = 10) -> DataFrame:
     dense = vectors.selectExpr(
         "word_code AS id", "sequence(1, size(vector)) AS features", "vector AS weights"
     )
-    is_small = corpus.vocabulary_size <= MAX_EXACT_WORDS
-    search = exact_neighbours if is_small else approximate_neighbours
-    return search(dense, k).selectExpr(
+    return approximate_neighbours(dense, k).selectExpr(
         "id AS word_code", "neighbour AS related_word_code", "rank AS related_rank", "cosine"
     )
 

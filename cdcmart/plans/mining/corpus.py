@@ -15,9 +15,6 @@ from cdcmart.operators.keys import numbered
 from cdcmart.operators.sparse import shard_count, sparse_vectors, task_count
 from cdcmart.scratch import materialize, materialize_counted
 
-# Bounds the size of every model. In a larger dictionary, the rarer words share features.
-MAX_FEATURES = 1 << 16
-
 
 class Corpus:
     """The facts, stored once for analyses that read them many times.
@@ -42,26 +39,16 @@ class Corpus:
     def song_count(self) -> int:
         return self.facts.select("song_code").distinct().count()
 
-    @property
-    def feature_count(self) -> int:
-        return max(1, min(self.vocabulary_size, MAX_FEATURES))
-
-    def song_vectors(self, cells: DataFrame) -> DataFrame:
-        """`sparse_vectors` per song, spread widely as the work on them outweighs their size."""
-        spread = cells.repartition(task_count(self.spark, self.shards), "song_code")
-        return sparse_vectors(spread, "song_code")
-
     def model_input(self, weighted_entries: DataFrame) -> DataFrame:
         """Per `song_code`, the entries' `weight`s as an MLlib vector called `features`.
 
         The vectors are written in the layout that Spark stores them in and read back as vectors,
         which builds them without a Python function.
         """
-        feature = F.expr(f"int(word_no % {MAX_FEATURES})")
-        cells = weighted_entries.withColumn("feature", feature)
-        if self.vocabulary_size > MAX_FEATURES:
-            cells = cells.groupBy("song_code", "feature").agg(F.sum("weight").alias("weight"))
-        layout = f"struct(0Y type, {self.feature_count} size, features indices, weights values)"
-        vectors = self.song_vectors(cells).selectExpr("song_code", f"{layout} AS features")
+        cells = weighted_entries.withColumn("feature", F.col("word_no").cast("int"))
+        # The work on the vectors outweighs their size, so they are spread widely.
+        spread = cells.repartition(task_count(self.spark, self.shards), "song_code")
+        layout = f"struct(0Y type, {self.vocabulary_size} size, features indices, weights values)"
+        vectors = sparse_vectors(spread, "song_code").selectExpr("song_code", f"{layout} features")
         schema = StructType().add("song_code", "string").add("features", VectorUDT())
         return materialize(vectors, schema)

@@ -35,16 +35,21 @@ def predict_genres(facts: DataFrame) -> DataFrame:
     corpus = Corpus(facts, keep=["genre_code"])
     songs = materialize(corpus.stored.select("song_code", "genre_code").distinct())
     training, asked = songs.where(_IS_TRAINING), songs.where(f"NOT ({_IS_TRAINING})")
-    genres = StringIndexer(inputCol="genre_code", outputCol="label").fit(training)
-    if not genres.labels:
-        return asked.selectExpr("*", "CAST(NULL AS string) AS predicted_genre")
+    sizes = training.groupBy("genre_code").count()
+    commonest = sizes.orderBy(F.desc("count"), "genre_code").first()
+    fallback = F.lit(commonest and commonest.genre_code).cast("string")
+    if corpus.facts.where(_IS_TRAINING).isEmpty():
+        return asked.withColumn("predicted_genre", fallback)
     vectors = corpus.model_input(corpus.entries.withColumn("weight", F.log1p("word_count")))
-    examples = genres.transform(vectors.join(training, "song_code"))
-    model = NaiveBayes(modelType="complement").fit(examples)
-    guesses = model.transform(vectors.join(asked, "song_code", "left_semi"))
-    answered = asked.join(guesses, "song_code", "left").fillna(0.0, ["prediction"])
-    named = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=genres.labels)
-    return named.transform(answered).select(*PREDICTIONS.columns)
+    # The model answers with positions among the genres that it has seen, so only these count.
+    examples = vectors.join(training, "song_code")
+    genres = StringIndexer(inputCol="genre_code", outputCol="label").fit(examples)
+    model = NaiveBayes(modelType="complement").fit(genres.transform(examples))
+    named = IndexToString(inputCol="prediction", outputCol="guess", labels=genres.labels)
+    guesses = named.transform(model.transform(vectors.join(asked, "song_code", "left_semi")))
+    return asked.join(guesses, "song_code", "left").select(
+        "song_code", "genre_code", F.coalesce("guess", fallback).alias("predicted_genre")
+    )
 
 
 def predict_missing_genres(

@@ -35,8 +35,9 @@ def artist_vectors(facts: DataFrame) -> DataFrame:
     return sparse_vectors(entries, "id")
 
 
-def similar_artists(facts: DataFrame, k: int = 5) -> DataFrame:
-    return approximate_neighbours(artist_vectors(facts), k).selectExpr(
+def similar_artists(facts: DataFrame, k: int = 5, **search: int) -> DataFrame:
+    """`search` has the settings of `approximate_neighbours`."""
+    return approximate_neighbours(artist_vectors(facts), k, **search).selectExpr(
         "id AS artist_code", "neighbour AS similar_artist_code", "cosine"
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.operators.joins import lookup
+from cdcmart.operators.ranking import top_per_group
 from cdcmart.plans.history.current import History
 from cdcmart.plans.mining.corpus import Corpus
 from cdcmart.scratch import materialize, materialize_counted
@@ -46,16 +47,31 @@ def _distances_to_means(entries: DataFrame, clusters: DataFrame) -> DataFrame:
     )
 
 
+def _k_means(vectors: DataFrame, k: int) -> DataFrame:
+    """Each song's `cluster_id`, with at most as many centres as there are different vectors."""
+    # Spread-out seeding picks outliers among sparse vectors and leaves them alone in their
+    # clusters. Random seeds do not, and turning copies into weights keeps the seeds distinct.
+    distinct, count = materialize_counted(vectors.groupBy("features").count())
+    if min(k, count) == 1:
+        return vectors.selectExpr("song_code", "0 AS cluster_id")
+    means = KMeans(k=min(k, count), initMode="random", seed=SEED, weightCol="count")
+    return means.fit(distinct).transform(vectors).selectExpr("song_code", "prediction cluster_id")
+
+
+def _without_empty_clusters(clusters: DataFrame, k: int) -> DataFrame:
+    """Give each empty cluster one song of a cluster that can spare it, as far as any can."""
+    leading = top_per_group(clusters, "cluster_id", ["song_code"], k, "place").collect()
+    empty = sorted(set(range(k)) - {song.cluster_id for song in leading})
+    spare = sorted((song.place, song.song_code) for song in leading if song.place > 1)
+    moves = [F.when(F.col("song_code") == code, to) for to, (_, code) in zip(empty, spare)]
+    return clusters.withColumn("cluster_id", F.coalesce(*moves, "cluster_id"))
+
+
 def cluster_songs(corpus: Corpus, k: int = 12) -> DataFrame:
     entries, count = materialize_counted(_unit_entries(corpus))
     if not count:
         return corpus.spark.createDataFrame([], _CLUSTER_DDL)
-    vectors = corpus.model_input(entries)
-    # Spread-out seeding picks outliers among sparse vectors and leaves them alone in their
-    # clusters. Random seeds do not, and turning copies into weights keeps the seeds distinct.
-    means = KMeans(k=k, initMode="random", seed=SEED, weightCol="count", predictionCol="cluster_id")
-    model = means.fit(vectors.groupBy("features").count())
-    clusters = materialize(model.transform(vectors).select("song_code", "cluster_id"))
+    clusters = _without_empty_clusters(materialize(_k_means(corpus.model_input(entries), k)), k)
     return _distances_to_means(entries, clusters)
 
 
@@ -80,7 +96,7 @@ def learn_topics(corpus: Corpus, k: int = 12, words_per_topic: int = 15) -> Data
         return corpus.spark.createDataFrame([], _TOPIC_DDL)
     damped = F.log1p("word_count") * F.log10((corpus.song_count + 1) / F.col("songs"))
     vectors = corpus.model_input(corpus.entries.withColumn("weight", damped))
-    model = LDA(k=k, seed=SEED, maxIter=20, subsamplingRate=0.2, learningOffset=1.0).fit(vectors)
+    model = LDA(k=k, seed=SEED, maxIter=10, subsamplingRate=1.0, learningOffset=0.1).fit(vectors)
     words = _main_words(corpus, model, words_per_topic).selectExpr(
         "topic_id", "'word' AS item_type", "word_code AS item_code", "weight"
     )

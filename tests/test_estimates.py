@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 
 from cdcmart import jobs
+from cdcmart.plans.history.current import History
+from cdcmart.plans.mining.similarity import similar_artists
 from cdcmart.schema import SOURCES
 from tests.compare import as_matrix, rows_of, select
 
@@ -17,7 +19,7 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def test_tracks_per_word_and_a_rerun_reads_no_load_again(spark, data_dir, tmp_path):
+def test_tracks_per_word_and_a_rerun_sketches_no_load_again(spark, data_dir, tmp_path):
     query = "SELECT word, count(DISTINCT track_id) FROM valid_lyrics GROUP BY word"
     true = dict(select(data_dir, query))
     found = dict(rows_of(jobs.approx_tracks_per_word(spark, data_dir, str(tmp_path))))
@@ -76,14 +78,20 @@ def test_cover_songs(spark, data_dir):
     assert len(found) == len(set(found)) >= 0.95 * len(true)
 
 
-def test_similar_artists(spark, data_dir):
+def in_many_blocks(spark, data_dir):
+    facts = History.from_sources(spark, data_dir).facts()
+    return similar_artists(facts, block_vectors=8, hub_count=2)
+
+
+@pytest.mark.parametrize("search", [jobs.approx_similar_artists, in_many_blocks])
+def test_similar_artists(spark, data_dir, search):
     query = "SELECT artist_code, word_code, count(*) FROM positive_facts GROUP BY ALL"
     songs = as_matrix(select(data_dir, query))
     vectors = songs * np.log(len(songs) / (songs > 0).sum())
     vectors = vectors[vectors.any(axis=1)]
     unit = vectors.div(np.linalg.norm(vectors, axis=1), axis=0)
     cosines = unit @ unit.T
-    found = rows_of(jobs.approx_similar_artists(spark, data_dir))
+    found = rows_of(search(spark, data_dir))
     partners = Counter(artist for artist, other in {row[:2] for row in found} if artist != other)
     assert partners == dict.fromkeys(unit.index, min(5, len(unit) - 1))
     assert all(cosine == pytest.approx(cosines.loc[a, b]) for a, b, cosine in found)

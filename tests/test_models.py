@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from cdcmart import jobs
-from cdcmart.plans.mining import associations, corpus
+from cdcmart.plans.history.current import History
+from cdcmart.plans.mining.corpus import Corpus
 from cdcmart.storage.warehouse import Warehouse
 from tests.compare import as_matrix, assert_rows, rows_of, select
 from tests.samples import day, song, write_tables
@@ -39,14 +40,6 @@ def themed_lyrics() -> dict[str, dict[str, int]]:
     }
 
 
-@pytest.fixture(params=["small dictionary", "large dictionary"])
-def any_dictionary(request, monkeypatch):
-    """Runs a test a second time, with limits that the 90 themed words exceed."""
-    if request.param == "large dictionary":
-        monkeypatch.setattr(corpus, "MAX_FEATURES", 80)
-        monkeypatch.setattr(associations, "MAX_EXACT_WORDS", 80)
-
-
 def test_genres_of_held_out_songs_beat_the_commonest_genre(spark, medium_dir, tmp_path):
     songs = select(medium_dir, "SELECT DISTINCT song_code, genre_code FROM genre_facts")
     asked = [(code, genre) for code, genre in songs if genre == "ND" or is_held_out(code)]
@@ -61,7 +54,7 @@ def test_genres_of_held_out_songs_beat_the_commonest_genre(spark, medium_dir, tm
     assert f"Held-out accuracy: {accuracy:.3f} on {len(tested)} songs" in logged
 
 
-def test_held_out_genres_are_never_learnt(spark, tmp_path, themed_lyrics, any_dictionary):
+def test_held_out_genres_are_never_learnt(spark, tmp_path, themed_lyrics):
     genres = {code: "secret" if is_held_out(code) else code[0] for code in themed_lyrics}
     data_dir = write_songs(tmp_path, themed_lyrics | {"silent": {"a1": 0}}, genres)
     found = dict(jobs.predict_missing_genres(spark, data_dir).drop("genre_code").collect())
@@ -69,6 +62,26 @@ def test_held_out_genres_are_never_learnt(spark, tmp_path, themed_lyrics, any_di
     assert found == {code: code[0].upper() for code in themed_lyrics if is_held_out(code)}
 
 
+def test_training_genre_without_a_positive_count_shifts_no_label(spark, tmp_path, themed_lyrics):
+    silent = {f"s{i}": {"a1": 0} for i in range(400)}
+    genres = {code: code[0] for code in themed_lyrics | silent}
+    data_dir = write_songs(tmp_path, themed_lyrics | silent, genres)
+    found = jobs.predict_missing_genres(spark, data_dir)
+    assert_rows(found, [(c, g.upper(), g.upper()) for c, g in genres.items() if is_held_out(c)])
+
+
+def test_rare_words_of_a_large_dictionary_keep_their_own_features(spark, tmp_path):
+    training = [code for code in map(str, range(20)) if not is_held_out(code)][:2]
+    lyrics = {code: {f"{code}-{i}": 1 for i in range(35_000)} for code in training}
+    lyrics |= {f"new{code}": {f"{code}-9999": 1} for code in training}
+    data_dir = write_songs(tmp_path, lyrics, {code: code for code in training})
+    corpus = Corpus(History.from_sources(spark, data_dir).facts())
+    vectors = corpus.model_input(corpus.entries.selectExpr("*", "1 AS weight")).collect()
+    assert len({index for row in vectors for index in row.features.indices}) == 70_000
+    expected = [(f"new{code}", "ND", code) for code in training]
+    assert_rows(jobs.predict_missing_genres(spark, data_dir), expected)
+
+
 def test_nothing_is_predicted_without_a_training_genre(spark, tmp_path):
     data_dir = write_songs(tmp_path, {"a": {"w": 1}}, {})
     assert_rows(jobs.predict_missing_genres(spark, data_dir), [("a", "ND", None)])
@@ -103,6 +116,18 @@ def test_clusters_are_tight_and_their_distances_exact(request, spark, tables):
     assert own.sum() <= 0.98 * ((unit - unit.mean()) ** 2).to_numpy().sum()
 
 
+@pytest.mark.parametrize(
+    "word_sets, songs, clusters",
+    [(["a"], 0, 0), (["a", "ab"], 1, 1), ("abcde", 5, 5), ("abcdefgh" * 75, 600, 12)],
+    ids=["one song", "one vector", "five songs", "eight word sets"],
+)
+def test_clusters_of_few_different_songs(spark, tmp_path, word_sets, songs, clusters):
+    lyrics = {str(i): dict.fromkeys(words, 1) for i, words in enumerate(word_sets)}
+    found = jobs.song_clusters(spark, write_songs(tmp_path, lyrics, {})).collect()
+    assert {row.cluster_id for row in found} == set(range(clusters))
+    assert [row.squared_distance for row in found] == pytest.approx([0] * songs)
+
+
 def test_topics_recover_planted_themes(spark, tmp_path, themed_lyrics):
     found = jobs.lyric_topics(spark, write_songs(tmp_path, themed_lyrics, {})).toPandas()
     songs, words = found[found.item_type == "song"], found[found.item_type == "word"]
@@ -113,7 +138,7 @@ def test_topics_recover_planted_themes(spark, tmp_path, themed_lyrics):
     assert (main_topic.map(theme) == main_topic.index.str[0]).mean() > 0.95
 
 
-def test_related_words_share_a_theme(spark, tmp_path, themed_lyrics, any_dictionary):
+def test_related_words_share_a_theme(spark, tmp_path, themed_lyrics):
     found = rows_of(jobs.related_words(spark, write_songs(tmp_path, themed_lyrics, {})))
     assert Counter(rank for _, _, rank, _ in found) == dict.fromkeys(range(1, 11), 90)
     assert all(word != other and word[0] == other[0] for word, other, _, _ in found)

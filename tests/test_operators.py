@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cdcmart.operators.cooccurrence import frequent_sets, pair_counts
+from cdcmart.operators import graph
+from cdcmart.operators.cooccurrence import basket_tiles, frequent_sets, pair_counts
 from cdcmart.operators.embedding import column_vectors
 from cdcmart.operators.graph import connected_components, nearest_seeds
 from cdcmart.operators.heavy_hitters import heavy_hitters
 from cdcmart.operators.joins import BROADCAST_ROWS, with_keys
 from cdcmart.operators.keys import numbered, with_ids
-from cdcmart.operators.neighbours import all_cosines, approximate_neighbours, exact_neighbours
+from cdcmart.operators.neighbours import all_cosines, approximate_neighbours
 from cdcmart.operators.set_similarity import similar_sets
 from tests.compare import assert_rows, rows_of
 
@@ -67,15 +68,14 @@ def test_key_filter_is_the_same_with_and_without_broadcast(spark, at_most):
     assert_rows(with_keys(spark.range(10).union(spark.range(3)), keys, at_most), [(2,), (2,)])
 
 
-def test_heavy_hitters_stay_within_their_error(spark, rng, settings):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+def test_heavy_hitters_stay_within_their_error(spark, rng):
     rows = [(rng.randrange(2), str(int(rng.paretovariate(0.3)))) for _ in range(20_000)]
     rows += [(2, str(i)) for i in range(500)] + [(3, "")]
     true, sizes = Counter(rows), Counter(group for group, _ in rows)
     found = heavy_hitters(spark.createDataFrame(rows, "grp bigint, item string"), 0.04).collect()
     for group, item, frequency, size in found:
-        assert size == sizes[group] and 0.04 * size <= frequency <= true[group, item]
-        assert true[group, item] - frequency <= 0.02 * size
+        assert size == sizes[group] and 0.04 * size <= true[group, item]
+        assert abs(true[group, item] - frequency) <= 0.01 * size
     certain = {key for key, count in true.items() if count >= 0.06 * sizes[key[0]]}
     assert certain <= {(row.grp, row.item) for row in found}
 
@@ -88,10 +88,17 @@ def baskets(spark, rng):
     return spark.createDataFrame(rows, "basket string, item int"), subsets
 
 
-def test_pair_counts_add_up_over_shards(baskets):
+@pytest.mark.parametrize("tile_items", [2, 12])
+def test_pair_counts_add_up_over_shards_and_tiles(baskets, tile_items):
     entries, subsets = baskets
     expected = [(*items, n) for items, n in subsets.items() if len(items) == 2 and n >= 20]
-    assert_rows(pair_counts(entries, 12, shards=5, min_baskets=20), expected)
+    assert_rows(pair_counts(entries, 12, shards=5, min_baskets=20, tile_items=tile_items), expected)
+
+
+def test_basket_with_every_item_is_spread_over_shards(spark):
+    entries = spark.range(1000).selectExpr("'all' AS basket", "id AS item")
+    sizes = [n for _, n in basket_tiles(entries, 1, 100).groupBy("shard").count().collect()]
+    assert len(sizes) == 55 and max(sizes) < 260
 
 
 def test_frequent_sets_add_up_over_shards_and_pages(baskets):
@@ -119,9 +126,9 @@ def test_tiles_cover_every_pair_once(spark, matrix):
     )
 
 
-def test_exact_neighbours_are_the_nearest(spark, matrix):
+def test_neighbours_within_one_block_are_the_nearest(spark, matrix):
     best = -np.sort(-cosines_of(matrix))[:, 1:4]
-    found = exact_neighbours(as_vectors(spark, matrix), 3, block_vectors=2)
+    found = approximate_neighbours(as_vectors(spark, matrix), 3, hub_count=2)
     assert_rows(
         found.select("id", "rank", "cosine"),
         [(f"{i:04d}", rank + 1, float(value)) for (i, rank), value in np.ndenumerate(best)],
@@ -193,10 +200,22 @@ def test_nearest_seed_wins_and_ties_go_to_the_smallest_label(spark, rng, pack_ed
     assert_rows(found, expected.values())
 
 
+def test_long_chain_takes_far_fewer_passes_than_hops(spark, monkeypatch):
+    passes, search = [], graph._search
+    monkeypatch.setattr(graph, "_search", lambda *frames: passes.append(1) or search(*frames))
+    edges = spark.range(3000).selectExpr("string(id) AS a", "string(id + 1) AS b")
+    found = nearest_seeds(edges, spark.sql("SELECT '0' AS node, 'x' AS label"), pack_edges=700)
+    assert_rows(found, [(str(node), "x", node) for node in range(3001)])
+    assert len(passes) < 30
+
+
 def test_column_vectors_follow_the_singular_vectors(spark):
     generator = np.random.default_rng(6)
     values = (generator.standard_normal((80, 3)) * [27, 9, 3]) @ generator.standard_normal((3, 20))
     _, strengths, directions = np.linalg.svd(values)
-    found = column_vectors(as_vectors(spark, values), basis_size=20, dimensions=3, passes=8)
+    cells = [(row, feature, float(value)) for (row, feature), value in np.ndenumerate(values)]
+    entries = spark.createDataFrame(cells, "row int, feature bigint, weight double")
+    features = spark.range(20).selectExpr("id AS feature", "0d AS ignored")
+    found = column_vectors(entries, features, dimensions=3, passes=8)
     vectors = np.array([row.vector for row in found.orderBy("feature").collect()])
     assert np.abs(vectors / strengths[:3] ** 2) == pytest.approx(np.abs(directions[:3].T), abs=0.01)
