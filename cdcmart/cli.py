@@ -10,12 +10,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cdcmart import jobs
+from cdcmart.functions.times import DAY_MICROS
 from cdcmart.plans.ingest.loading import LOAD
 from cdcmart.plans.mart.stages import open_mart
 from cdcmart.plans.normalize.stage import LATE_KEYS, STANDARD
-from cdcmart.plans.refresh.chain import dashboard_view, land_and_refresh, refresh
+from cdcmart.plans.refresh.chain import (
+    dashboard_view,
+    downloaded_deliveries,
+    forced_deliveries,
+    new_deliveries,
+    refresh,
+)
+from cdcmart.plans.reports.dashboard import SEARCH_WORDS
+from cdcmart.plans.reports.serving import dashboard_panels
+from cdcmart.schema import DIM_WORDS
 from cdcmart.session import get_session
-from cdcmart.sources.folders import read_catalog, read_downloads, read_landing_folder
+from cdcmart.sources.folders import (
+    midnight_micros,
+    read_catalog,
+    read_downloads,
+    read_landing_folder,
+)
+from cdcmart.storage.warehouse import Warehouse
 
 
 def _run_job(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -25,18 +41,30 @@ def _run_job(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _refresh_from_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse = open_mart(spark, args.warehouse)
-    lines = read_landing_folder(spark, args.landing_dir, after=warehouse.position(LOAD))
-    refresh(warehouse, lines, args.steps)
+    if forced := sorted(args.reload):
+        lines = read_landing_folder(spark, args.landing_dir, lambda load: load in forced)
+        refresh(warehouse, forced_deliveries(warehouse, lines, forced), args.steps)
+    since = warehouse.batch_after(LOAD) - args.recheck_days * DAY_MICROS
+    lines = read_landing_folder(spark, args.landing_dir, lambda load: load >= since)
+    refresh(warehouse, new_deliveries(warehouse, lines), args.steps)
     return dashboard_view(warehouse)
 
 
 def _refresh_from_downloads(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse = open_mart(spark, args.warehouse)
     downloads = read_downloads(spark, args.downloads_dir)
-    land_and_refresh(warehouse, downloads, read_catalog(spark, args.catalog), args.steps)
+    deliveries = downloaded_deliveries(warehouse, downloads, read_catalog(spark, args.catalog))
+    refresh(warehouse, deliveries, args.steps)
     return dashboard_view(warehouse)
 
 
+def _serve_dashboards(spark: SparkSession, args: Namespace) -> DataFrame:
+    mart = Warehouse(spark, args.warehouse)
+    if not mart.parts(DIM_WORDS):
+        raise SystemExit(f"{args.warehouse} holds no mart")
+    return dashboard_panels(mart, args.words)
+
+
 def _parser() -> ArgumentParser:
     common = ArgumentParser(add_help=False)
     common.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
@@ -56,11 +84,30 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     command = commands.add_parser("csv", parents=[mart], help="Refresh from daily CSV folders.")
     command.add_argument("landing_dir", help="holds <yyyy-mm-dd>/<source>[-<part>].csv")
+    command.add_argument(
+        "--reload",
+        nargs="+",
+        default=[],
+        type=midnight_micros,
+        metavar="YYYY-MM-DD",
+        help="first load these days again, each as the newest load",
+    )
+    command.add_argument(
+        "--recheck-days",
+        type=int,
+        default=7,
+        metavar="N",
+        help="fail if a file of the last N loaded days is late or changed (default: 7)",
+    )
     command.set_defaults(run=_refresh_from_csv)
     command = commands.add_parser("downloads", parents=[mart], help="Refresh from raw downloads.")
     command.add_argument("downloads_dir", help="holds <source>/<file>, plain or zipped")
     command.add_argument("catalog", help="the JSON file that describes the sources")
     command.set_defaults(run=_refresh_from_downloads)
+    command = commands.add_parser("dashboards", parents=[common], help="Serve a stored mart.")
+    command.add_argument("warehouse", help="the folder of a refreshed mart; it is only read")
+    command.add_argument("--words", nargs="+", type=str.lower, default=SEARCH_WORDS)
+    command.set_defaults(run=_serve_dashboards)
     for name in jobs.__all__:
         job = getattr(jobs, name)
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")

@@ -1,12 +1,22 @@
-"""Small metadata files on any file system that Spark is configured for."""
+"""Folders and small metadata files on any file system that Spark is configured for."""
 
 from __future__ import annotations
 
 from contextlib import closing
+from pathlib import PurePosixPath
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The URLs that `Folder.new_name` has given out in this run. Nothing else is ever deleted.
+_made_in_this_run: set[str] = set()
+
+
+class FileInfo(NamedTuple):
+    name: str
+    size: int
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
@@ -33,6 +43,32 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(self.url(name))
 
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._path(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is still free."""
+        if self.exists(new_name) or not self._fs.rename(self._path(name), self._path(new_name)):
+            raise OSError(f"cannot rename {self.url(name)} to {new_name}")
+
+    def files(self, pattern: str) -> list[FileInfo]:
+        """The files and folders that match a glob pattern, in the order of their names."""
+        matches = self._fs.globStatus(self._path(pattern)) or []
+        return [FileInfo(match.getPath().getName(), match.getLen()) for match in matches]
+
+    def new_name(self, prefix: str) -> str:
+        """An unused name, for a folder that this run fills and may `discard`."""
+        name = prefix + uuid4().hex
+        _made_in_this_run.add(self.url(name))
+        return name
+
+    def discard(self, name: str) -> None:
+        """Delete what lies at or below a `new_name` of this run. Anything else is left alone."""
+        path = PurePosixPath(name)
+        is_own = any(self.url(str(own)) in _made_in_this_run for own in (path, *path.parents))
+        if is_own and ".." not in path.parts:
+            self._fs.delete(self._path(name), True)
+
     def glob(self, pattern: str) -> list[str]:
         matches = self._fs.globStatus(self._path(pattern)) or []
         return [match.getPath().toString() for match in matches]

@@ -77,10 +77,12 @@ from cdcmart.plans.quality.source_checks import (
 )
 from cdcmart.plans.refresh.chain import (
     refresh_all_tables,
+    refresh_event_log,
     refresh_from_downloads,
     refresh_stage_gates,
 )
 from cdcmart.plans.refresh.drill import refresh_restart_after_failure
+from cdcmart.plans.refresh.reload import force_reload_deliveries
 from cdcmart.plans.reports.dashboard import dashboard_avg_word_by_genre, dashboard_top_words
 from cdcmart.plans.reports.rankings import (
     distinctive_words_by_genre,
@@ -89,6 +91,7 @@ from cdcmart.plans.reports.rankings import (
     top_words_per_artist,
     top_words_per_genre,
 )
+from cdcmart.plans.reports.serving import serve_dashboards_from_mart
 from cdcmart.plans.reports.totals import (
     approx_song_length_quantiles,
     word_count_cube,
@@ -105,91 +108,4 @@ from cdcmart.streaming.totals import (
     stream_word_totals,
 )
 
-__all__ = [
-    "append_history_tables",
-    "approx_cover_songs",
-    "approx_frequent_words",
-    "approx_similar_artists",
-    "approx_song_length_quantiles",
-    "approx_source_cardinalities",
-    "approx_tracks_per_word",
-    "artist_alias_groups",
-    "assign_song_ids",
-    "backfill_late_genres",
-    "check_column_constraints",
-    "check_foreign_keys",
-    "check_mart_constraints",
-    "check_primary_keys",
-    "dashboard_avg_word_by_genre",
-    "dashboard_top_words",
-    "distinctive_words_by_genre",
-    "dropped_lyrics",
-    "export_csv_roundtrip",
-    "export_resolved_word_counts",
-    "fact_refresh_counts",
-    "facts_as_of_time",
-    "frequent_word_sets",
-    "genre_similarity",
-    "genre_totals_by_load",
-    "genre_version_intervals",
-    "history_genres",
-    "history_lyrics",
-    "history_lyrics_with_reverts",
-    "history_rejected_rows",
-    "history_songs",
-    "history_words",
-    "land_sources",
-    "landing_file_outcomes",
-    "list_landed_files",
-    "load_rejected_lines",
-    "load_source_tables",
-    "log_call_summary",
-    "log_daily_row_counts",
-    "lyric_topics",
-    "lyrics_version_intervals",
-    "lyrics_view_change_feed",
-    "member_change_feed",
-    "normalize_artists",
-    "normalize_genres",
-    "normalize_lyrics",
-    "normalize_songs",
-    "normalize_tables",
-    "normalize_words",
-    "predict_missing_genres",
-    "rebuild_fact_table",
-    "reconcile_fact_table",
-    "recording_groups",
-    "refresh_all_tables",
-    "refresh_fact_table",
-    "refresh_from_downloads",
-    "refresh_restart_after_failure",
-    "refresh_stage_gates",
-    "refresh_with_late_keys",
-    "related_words",
-    "repair_fact_table",
-    "resolve_song_candidates",
-    "song_change_feed",
-    "song_clusters",
-    "song_keywords",
-    "song_version_intervals",
-    "source_snapshot_diff",
-    "spread_genres_by_match",
-    "stream_landed_lines",
-    "stream_log_failures_hourly",
-    "stream_lyrics_awaiting_songs",
-    "stream_lyrics_history",
-    "stream_refresh_mart",
-    "stream_song_upserts",
-    "stream_word_totals",
-    "top_songs_per_word",
-    "top_words_per_artist",
-    "top_words_per_genre",
-    "unpack_archives",
-    "upsert_dimensions",
-    "validate_landed_loads",
-    "word_count_cube",
-    "word_counts_by_artist",
-    "word_counts_by_genre",
-    "word_counts_by_song",
-    "word_pair_counts",
-]
+__all__ = [name for name in dir() if not name.startswith("_")]

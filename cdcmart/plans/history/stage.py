@@ -13,13 +13,14 @@ from cdcmart.functions.values import by_position, is_complete, is_valid
 from cdcmart.operators.joins import union_all
 from cdcmart.operators.merge import unseen
 from cdcmart.schema import FIELDS, HISTORY_TABLES, LOAD_USER, Source, Table, text_ddl
+from cdcmart.storage.receipts import Deliveries
 from cdcmart.storage.transaction import Transaction
 from cdcmart.storage.warehouse import Consumer, Stage, Warehouse
 
 REJECTED_ROWS = Table(
     "rejected_rows", f"table_name string, load_ts timestamp, reason string, {text_ddl(FIELDS)}"
 )
-HISTORY = Stage("history", HISTORY_TABLES)
+HISTORY = Stage("history", HISTORY_TABLES, reported="inserted")
 
 
 def accepted_rows(source: Source, delivered: DataFrame) -> DataFrame:
@@ -70,31 +71,21 @@ def append_history(
         tx.concurrently([*appends, partial(quarantine, tx, delivered)])
 
 
-def _load_sizes(sources: Mapping[Source, DataFrame]) -> dict[int, dict[Source, int]]:
-    """For each load, the sources that it has rows of and how many."""
-    by_name = {source.name: source for source in sources}
-    loads = union_all(
-        rows.selectExpr("unix_micros(load_ts) AS load", f"'{source.name}' AS source")
-        for source, rows in sources.items()
-    )
-    sizes: dict[int, dict[Source, int]] = {}
-    for load, name, size in loads.groupBy("load", "source").count().collect():
-        sizes.setdefault(load, {})[by_name[name]] = size
-    return sizes
-
-
 def _append_each(warehouse: Warehouse, sources: Mapping[Source, DataFrame]) -> Iterator[int]:
-    sizes = _load_sizes({s: warehouse.unconsumed(HISTORY, rows) for s, rows in sources.items()})
-    for load in sorted(sizes):
-        in_load = F.col("load_ts") == instant(load)
-        delivered = {source: sources[source].where(in_load) for source in sizes[load]}
-        append_history(warehouse, load, delivered, sizes[load])
+    deliveries = Deliveries(warehouse, HISTORY, {s.name: rows for s, rows in sources.items()})
+    for load in deliveries.accept_new():
+        in_load, rows = F.col("load_ts") == instant(load), deliveries.sizes[load]
+        sizes = {source: rows[source.name] for source in sources if source.name in rows}
+        append_history(warehouse, load, {s: sources[s].where(in_load) for s in sizes}, sizes)
         yield load
 
 
 def append_loads(
     warehouse: Warehouse, sources: Mapping[Source, DataFrame], consumers: Sequence[Consumer] = ()
 ) -> None:
-    """Finish what an earlier run left undone, then take each newer load through all stages."""
+    """Finish what an earlier run left undone, then take each newer load through all stages.
+
+    Late or corrected rows of a load that history is already past raise `DeliveryChanged`.
+    """
     warehouse.bind_input(f"loads of {', '.join(sorted(source.name for source in sources))}")
     warehouse.catch_up(consumers, _append_each(warehouse, sources))

@@ -8,34 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.functions.times import instant
-from cdcmart.schema import SONGS, Source, Table
+from cdcmart.schema import SONGS, Source
 from cdcmart.sources.csv_files import read_csv, write_csv
 from cdcmart.sources.tables import load_times, read_table
+from cdcmart.storage.exports import export_folder, replacing_export
 from cdcmart.storage.transaction import Transaction
 from cdcmart.storage.warehouse import Stage, Warehouse
 
 
-def exported_csv(source: Source) -> Table:
-    """A source's exported files. `Warehouse.locations` tells where the current ones are."""
-    return Table(f"export_{source.name}", "value string")
-
-
 def export_source(warehouse: Warehouse, source: Source, delivered: DataFrame) -> None:
-    """Replace the source's export with one folder of CSV files per load."""
-    files = exported_csv(source)
+    """Replace `exports/<source>` with one folder of CSV files per load."""
 
-    def export_load(tx: Transaction, load: int) -> None:
+    def export_load(tx: Transaction, url: str, load: int) -> None:
         rows = delivered.where(F.col("load_ts") == instant(load)).select(*source.columns)
-        tx.append_files(files, f"load={load}", partial(write_csv, rows))
+        tx.log.count(source.name, "exported", write_csv(rows, f"{url}/load={load}"))
 
-    with warehouse.transaction(Stage(files.name, (files,))) as tx:
-        tx.truncate(files)
-        tx.concurrently(partial(export_load, tx, load) for load in load_times(delivered))
+    with warehouse.transaction(Stage(f"export_{source.name}")) as tx:
+        with replacing_export(warehouse.folder, source.name) as url:
+            tx.concurrently(partial(export_load, tx, url, load) for load in load_times(delivered))
 
 
 def read_export(warehouse: Warehouse, source: Source) -> DataFrame:
     """The exported rows as text, with `load_ts` taken from the name of their folder."""
-    rows = read_csv(warehouse.spark, warehouse.locations(exported_csv(source)), source.columns)
+    folders = export_folder(warehouse.folder, source.name).glob("load=*")
+    rows = read_csv(warehouse.spark, folders, source.columns)
     load = F.regexp_extract("file_path", r"/load=(-?[0-9]+)/[^/]+$", 1).cast("bigint")
     return rows.select(*source.columns, F.timestamp_micros(load).alias("load_ts"))
 

@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 from cdcmart.functions.times import instant
 from cdcmart.functions.values import by_position
 from cdcmart.schema import FIELDS, SOURCES, Table
-from cdcmart.sources.archives import CONTENT_DDL, unpack
+from cdcmart.sources.archives import CHUNK_BYTES, unpack
 from cdcmart.sources.csv_files import write_csv
 from cdcmart.sources.delimited import read_delimited, review_catalog
 from cdcmart.sources.folders import read_numbered_lines
 from cdcmart.sources.tables import SOURCE_CATALOG, SOURCE_FILES, read_table
+from cdcmart.storage.exports import export_folder, replacing_export
 from cdcmart.storage.transaction import Transaction
 from cdcmart.storage.warehouse import Stage, Warehouse
 
 FILE_CONTENTS = Table(
-    "file_contents", f"{CONTENT_DDL}, content_bytes bigint, content_sha256 string"
+    "file_contents",
+    "file_id bigint, source_name string, status string, member_name string, content_bytes bigint, "
+    "content_sha256 string, chunk_no bigint, chunk binary",
 )
 REJECTED_ARCHIVES = Table("rejected_archives", "file_id bigint, source_name string, status string")
 UNPACK = Stage("unpack", (FILE_CONTENTS, REJECTED_ARCHIVES))
@@ -30,16 +33,13 @@ LANDED_RECORDS = Table("landed_records", f"{_PLACE_DDL}, fields array<string>")
 OVERFULL_LINES = Table("overfull_lines", f"{_PLACE_DDL}, line_text string")
 FAILED_FILES = Table("failed_files", "file_id bigint, source_name string, status string")
 LAND = Stage("land", (LANDED_RECORDS, OVERFULL_LINES, FAILED_FILES))
-
-
-def landed_csv(source_name: str) -> Table:
-    """A source's CSV files. `Warehouse.locations` tells where the current ones are."""
-    return Table(f"csv_{source_name}", "value string")
+LANDING_EXPORT = "landing"
 
 
 def land(warehouse: Warehouse, downloads: DataFrame, catalog: DataFrame) -> None:
-    """Replace the landed records and CSV files, setting aside failed files and overfull lines.
+    """Replace the landed records and the CSV files in `exports/landing/<source>`.
 
+    Failed files and overfull lines are set aside.
     Catalogue entries that repeat a name or have an unsupported format are logged as warnings.
     """
     entries = review_catalog(catalog).collect()
@@ -51,27 +51,30 @@ def land(warehouse: Warehouse, downloads: DataFrame, catalog: DataFrame) -> None
         "line_text": F.when(F.col("rejected"), F.col("line_text")),
     }
     with warehouse.transaction(LAND) as tx:
-        tx.truncate(*LAND.tables, *[landed_csv(entry.source_name) for entry in entries])
+        tx.truncate(*LAND.tables)
         tx.route(lines.withColumns(routing), LAND.tables)
-        tx.concurrently(partial(_write_source, tx, entry) for entry in entries)
+        with replacing_export(warehouse.folder, LANDING_EXPORT) as url:
+            tx.concurrently(partial(_write_source, tx, url, entry) for entry in entries)
 
 
-def _write_source(tx: Transaction, entry: Row) -> None:
+def _write_source(tx: Transaction, landing_url: str, entry: Row) -> None:
     if entry.entry_status != "usable":
         problem = f"Entry {entry.entry_no} ({entry.source_name}) is ignored: {entry.entry_status}"
         tx.log.add(problem, "WARN")
         return
     records = tx.read(LANDED_RECORDS).where(F.col("source_name") == entry.source_name)
     values = [f"get(fields, {i}) AS value_{i}" for i in range(len(entry.column_names))]
-    write = partial(write_csv, records.selectExpr(*values), names=entry.column_names)
-    safe_name = re.sub(r"\W", "_", entry.source_name, flags=re.ASCII)[:64]
-    tx.append_files(landed_csv(entry.source_name), f"{entry.entry_no}-{safe_name}", write)
+    is_plain = re.fullmatch(r"[a-z][a-z0-9_]{0,63}", entry.source_name)
+    name = entry.source_name if is_plain else f"entry-{entry.entry_no}"
+    written = write_csv(records.selectExpr(*values), f"{landing_url}/{name}", entry.column_names)
+    tx.log.count(name, "exported", written)
 
 
 def landed_csv_lines(warehouse: Warehouse, load: int) -> DataFrame:
     """The CSV files that `land` published for the four sources, as one delivery for the loader."""
-    folders = [url for source in SOURCES for url in warehouse.locations(landed_csv(source.name))]
-    source_name = F.regexp_extract("file_name", "-([a-z]+)/[^/]+$", 1)
+    landing = export_folder(warehouse.folder, LANDING_EXPORT)
+    folders = [landing.url(source.name) for source in SOURCES if landing.exists(source.name)]
+    source_name = F.regexp_extract("file_name", "([^/]+)/[^/]+$", 1)
     lines = read_numbered_lines(warehouse.spark, folders)
     return lines.withColumns({"source_name": source_name, "load_ts": instant(load)})
 
@@ -96,19 +99,21 @@ def landing_file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpack_archives(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Store every download's content, set bad archives aside, and list sizes and checksums."""
+    """Store each download's content in chunks, set bad archives aside, list sizes and checksums."""
     warehouse = Warehouse(spark, warehouse_dir)
-    target = F.when(F.isnull("content"), REJECTED_ARCHIVES.name).otherwise(FILE_CONTENTS.name)
-    files = unpack(read_table(spark, data_dir, SOURCE_FILES)).selectExpr(
-        "*", "bigint(length(content)) AS content_bytes", "sha2(content, 256) AS content_sha256"
-    )
+    target = F.when(F.isnull("chunk"), REJECTED_ARCHIVES.name).otherwise(FILE_CONTENTS.name)
+    files = unpack(read_table(spark, data_dir, SOURCE_FILES), chunk_bytes)
     with warehouse.transaction(UNPACK) as tx:
         tx.truncate(*UNPACK.tables)
         tx.route(files.withColumn("target", target), UNPACK.tables)
     return (
         warehouse.read(FILE_CONTENTS)
+        .where("chunk_no = 0")
         .unionByName(warehouse.read(REJECTED_ARCHIVES), allowMissingColumns=True)
         .select("file_id", "status", "member_name", "content_bytes", "content_sha256")
     )

@@ -12,10 +12,11 @@ from cdcmart.functions.times import instant
 from cdcmart.functions.values import by_position
 from cdcmart.operators.joins import union_all
 from cdcmart.schema import SOURCES, Source, Table
-from cdcmart.sources.csv_files import check_landed_lines, source_rows
+from cdcmart.sources.csv_files import check_landed_lines, with_source_columns
 from cdcmart.sources.tables import LANDED_LINES, load_times, read_table
 from cdcmart.storage.transaction import Transaction
 from cdcmart.storage.warehouse import Stage, Warehouse
+from cdcmart.threads import concurrently
 
 REJECTED_LINES = Table(
     "rejected_lines",
@@ -35,36 +36,62 @@ _ABORTS_LOAD = f"reason IS NOT NULL AND source_name IN ({_STRICT_NAMES})"
 class LoadAborted(Exception):
     """A delivery has a bad line in a source that tolerates none."""
 
+    # The standard state of a data exception.
+    sql_state = "22000"
+
 
 def append_lines(tx: Transaction, checked: DataFrame, strict: bool) -> None:
-    """Append the good lines to their source's table and the bad ones to the reject table."""
-
-    def reject() -> None:
-        place = "file_name || ':' || line_no || ' (' || reason || ')'"
-        found = tx.append(
-            REJECTED_LINES,
-            checked.where("reason IS NOT NULL"),
-            fatal=f"count_if({_ABORTS_LOAD})",
-            example=f"min(IF({_ABORTS_LOAD}, {place}, NULL))",
-        )
-        if strict and found["fatal"]:
-            raise LoadAborted(f"{found['fatal']} bad line(s), such as {found['example']}")
+    """Append the good lines to their source's table and the bad ones to the reject table.
+
+    The lines are read and parsed once. If `strict`, a bad line that its source does not tolerate
+    raises `LoadAborted`.
+    """
+    tables = " ".join(f"WHEN '{source.name}' THEN '{source.loaded.name}'" for source in SOURCES)
+    own_table = F.expr(f"CASE source_name {tables} END")
+    routing = {
+        "target": F.when(F.isnull("reason"), own_table).otherwise(REJECTED_LINES.name),
+        "line_text": F.expr("IF(reason IS NULL, NULL, line_text)"),
+    }
+    place = "file_name || ':' || line_no || ' (' || reason || ')'"
+    found = tx.route(
+        with_source_columns(checked.where("NOT is_header")).withColumns(routing),
+        LOAD.tables,
+        fatal=f"count_if({_ABORTS_LOAD})",
+        example=f"min(IF({_ABORTS_LOAD}, {place}, NULL))",
+    )
+    if strict and found["fatal"]:
+        raise LoadAborted(f"{found['fatal']} bad line(s), such as {found['example']}")
 
-    def load(source: Source) -> None:
-        tx.append(source.loaded, source_rows(checked, source))
 
-    tx.concurrently([reject, *[partial(load, source) for source in SOURCES]])
+def lines_of(lines: DataFrame, load: int) -> DataFrame:
+    return lines.where(F.col("load_ts") == instant(load))
 
 
-def load_delivery(warehouse: Warehouse, lines: DataFrame, load: int, strict: bool = True) -> None:
-    """Replace the source tables with one load's lines, or raise `LoadAborted` and change nothing.
+def load_delivery(
+    warehouse: Warehouse, lines: DataFrame, batch: int, keep_replaced: bool = False
+) -> None:
+    """Replace the source tables with a delivery's lines, or raise `LoadAborted` and change nothing.
 
-    Unless `strict`, the bad lines of every source are only set aside.
+    The files of the replaced load are deleted if this run wrote them. Those of an earlier run are
+    left to `Warehouse.obsolete_folders`.
     """
-    checked = check_landed_lines(lines.where(F.col("load_ts") == instant(load)))
-    with warehouse.transaction(LOAD, load) as tx:
+    replaced = [part.path for table in SOURCE_TABLES for part in warehouse.parts(table)]
+    with warehouse.transaction(LOAD, batch) as tx:
         tx.truncate(*SOURCE_TABLES)
-        append_lines(tx, checked, strict)
+        append_lines(tx, check_landed_lines(lines), strict=True)
+    for path in [] if keep_replaced else replaced:
+        warehouse.folder.discard(path)
+
+
+def stored_source_rows(warehouse: Warehouse) -> dict[Source, int]:
+    """The rows in all files that storage holds for each source table, published or not."""
+
+    def count(source: Source) -> int:
+        folders = warehouse.folder.glob(f"data/*/*/target={source.loaded.name}")
+        reader = warehouse.spark.read.schema(source.loaded.ddl)
+        return reader.parquet(*folders).count() if folders else 0
+
+    return dict(zip(SOURCES, concurrently(warehouse.spark, [partial(count, s) for s in SOURCES])))
 
 
 def _loaded_rows(warehouse: Warehouse) -> DataFrame:
@@ -83,7 +110,7 @@ def _loaded_rows(warehouse: Warehouse) -> DataFrame:
 def load_source_tables(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load each new delivery in turn, and return what the source tables held after each one.
+    """Load every delivery, seen before or not, and return what the tables held after each one.
 
     An aborted delivery is logged and contributes nothing; later ones are still loaded.
     """
@@ -91,9 +118,9 @@ def load_source_tables(
     warehouse.bind_input("landed lines without history")
     lines = read_table(spark, data_dir, LANDED_LINES)
     loaded = []
-    for load in load_times(warehouse.unconsumed(LOAD, lines)):
+    for load in load_times(lines):
         with suppress(LoadAborted):
-            load_delivery(warehouse, lines, load)
+            load_delivery(warehouse, lines_of(lines, load), load, keep_replaced=True)
             loaded.append(_loaded_rows(warehouse))
     return union_all(loaded) if loaded else _loaded_rows(warehouse).limit(0)
 

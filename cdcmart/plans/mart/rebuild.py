@@ -28,6 +28,7 @@ from cdcmart.schema import (
     Table,
 )
 from cdcmart.storage.constraints import enforce_constraints
+from cdcmart.storage.exports import export_folder, replacing_export
 from cdcmart.storage.transaction import Transaction
 from cdcmart.storage.warehouse import Stage, Warehouse
 
@@ -66,7 +67,8 @@ def rebuild_star(warehouse: Warehouse, history: History) -> None:
     with warehouse.transaction(REBUILD) as tx:
         tx.concurrently(partial(_rebuild_dimension, tx, history, d) for d in DIMENSIONS)
         _rebuild_fact(tx, history)
-        enforce_constraints(tx, STAR_TABLES)
+        # Upper-casing can lengthen a valid name, and its code must not cost the whole rebuild.
+        enforce_constraints(tx, STAR_TABLES, tolerated=["max_length"])
 
 
 def rebuild_fact_table(
@@ -106,12 +108,18 @@ def reconcile_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_resolved_word_counts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Publish the dashboard's flat extract: the facts with a known genre, with all four names."""
+    """Publish the dashboard's flat extract: the facts with a known genre, with all four names.
+
+    It is plain Parquet in `exports/dashboard_extract`, and a rerun replaces it.
+    """
     history = History.from_sources(spark, data_dir)
     songs = history.resolved_songs()
     for member in (ARTIST, GENRE):
         songs = lookup(songs, history.names(member), member.code)
     warehouse = Warehouse(spark, warehouse_dir)
-    with warehouse.transaction(Stage("export_extract", (EXTRACT,))) as tx:
-        tx.replace(EXTRACT, history.facts(songs, history.names(WORD)))
-    return warehouse.read(EXTRACT)
+    extract = history.facts(songs, history.names(WORD)).select(*EXTRACT.columns)
+    with warehouse.transaction(Stage("export_extract")):
+        with replacing_export(warehouse.folder, EXTRACT.name) as url:
+            extract.write.parquet(url, mode="append")
+    exported = export_folder(warehouse.folder, EXTRACT.name)
+    return spark.read.schema(EXTRACT.ddl).parquet(exported.url())

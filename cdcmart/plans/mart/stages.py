@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cdcmart.operators.joins import broadcast_if_small, lookup
+from cdcmart.operators.joins import broadcast_if_small, lookup, with_keys
 from cdcmart.plans.history.stage import REJECTED_ROWS, append_loads
 from cdcmart.plans.normalize.stage import STANDARD, add_unknown_members, normalizer
 from cdcmart.schema import (
@@ -25,10 +25,17 @@ from cdcmart.schema import (
     T_SONGS,
     Dimension,
 )
+from cdcmart.scratch import materialize_counted
 from cdcmart.sources.tables import read_sources
+from cdcmart.storage.audit import CHANGED_ROWS
 from cdcmart.storage.snapshot import Snapshot
 from cdcmart.storage.transaction import Transaction
-from cdcmart.storage.warehouse import Consumer, Stage, Step, Warehouse
+from cdcmart.storage.warehouse import Consumer, Stage, Step, Warehouse, Work
+
+# The most moved songs that are named in the scan, which then skips the other songs' pages.
+LISTED_SONGS = 1000
+
+_HAS_MOVED = "artist_id != before.artist_id OR genre_id != before.genre_id"
 
 
 def _upsert_dimensions(tx: Transaction) -> None:
@@ -54,42 +61,54 @@ def _joined_changes(lyrics: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
-def _moved_rows(tables: Snapshot) -> DataFrame:
-    """The view rows that change only because their song got another artist or genre."""
-    songs = tables.feed(T_SONGS)
-    moved = songs.where("artist_id != before.artist_id OR genre_id != before.genre_id")
-    untouched = tables.read_with_before(T_LYRICS).where("NOT changed")
-    return _joined_changes(untouched, broadcast_if_small(moved, tables.fed_updates(T_SONGS)))
+def _moved_rows(tables: Snapshot) -> DataFrame | None:
+    """The view rows that change only because their song got another artist or genre, if any did."""
+    if not (at_most := tables.fed_updates(T_SONGS)):
+        return None
+    moved = tables.feed(T_SONGS).where(_HAS_MOVED)
+    listed = [song_id for (song_id,) in moved.select("song_id").head(LISTED_SONGS + 1)]
+    if not listed:
+        return None
+    if len(listed) <= LISTED_SONGS:
+        narrow = partial(_with_songs, listed)
+    else:
+        narrow = partial(with_keys, keys=moved.select("song_id"), at_most=at_most)
+    untouched = tables.read_with_before(T_LYRICS, narrow).where("NOT changed")
+    return _joined_changes(untouched, broadcast_if_small(moved, at_most))
+
+
+def _with_songs(song_ids: Sequence[int], rows: DataFrame) -> DataFrame:
+    return rows.where(f"song_id IN ({', '.join(f'{song_id}L' for song_id in song_ids)})")
 
 
-def view_changes(tables: Snapshot) -> DataFrame:
+def _view_changes(tables: Snapshot) -> Work:
     """What a batch changed in the view that joins lyrics to their song's artist and genre.
 
     Artists and genres are never deleted and appear only as ids, so they change no row themselves.
     """
-    recounted = _joined_changes(tables.feed(T_LYRICS), tables.read_with_before(T_SONGS))
-    return recounted.union(_moved_rows(tables)) if tables.fed_updates(T_SONGS) else recounted
+    changes = _joined_changes(tables.feed(T_LYRICS), tables.read_with_before(T_SONGS))
+    images = tables.fed_images(T_LYRICS)
+    if (moved := _moved_rows(tables)) is not None:
+        moved, count = materialize_counted(moved)
+        changes, images = changes.union(moved), images + 2 * count
+    return Work(images, [partial(_replace_facts, changes)])
 
 
-def _view_images(tables: Snapshot) -> int:
-    moved = _moved_rows(tables).count() if tables.fed_updates(T_SONGS) else 0
-    return tables.fed_images(T_LYRICS) + 2 * moved
-
-
-def _replace_changed_facts(tx: Transaction) -> None:
-    counts = tx.apply(FACT, view_changes(tx))
-    tx.log.count(FACT.name, "deleted", counts["updated"])
-    tx.log.count(FACT.name, "inserted", counts["updated"] + counts["inserted"])
+def _replace_facts(changes: DataFrame, tx: Transaction) -> None:
+    counts = tx.apply(FACT, changes, moved=f"count_if({_HAS_MOVED})")
+    written = counts["updated"] + counts["inserted"]
+    tx.log.add(CHANGED_ROWS.format(value=written + counts["moved"]))
+    for metric, value in (("deleted", counts["updated"]), ("inserted", written)):
+        tx.log.count(FACT.name, metric, value)
+        tx.log.report(FACT.name, metric, metric)
 
 
 DIMENSION_UPDATER = Consumer(
-    Stage("dimensions", DIMENSION_TABLES),
+    Stage("dimensions", DIMENSION_TABLES, reported="affected"),
     [dimension.normalized for dimension in DIMENSIONS],
     [_upsert_dimensions],
 )
-FACT_UPDATER = Consumer(
-    Stage("fact", (FACT,)), [T_LYRICS, T_SONGS], [_replace_changed_facts], gate=_view_images
-)
+FACT_UPDATER = Consumer(Stage("fact", (FACT,)), [T_LYRICS, T_SONGS], prepare=_view_changes)
 
 
 def mart_consumers(steps: Sequence[Step] = STANDARD) -> list[Consumer]:

@@ -33,6 +33,6 @@ def repair_fact_table(
 def check_mart_constraints(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Refresh, then count nulls, repeated keys and orphans in all fourteen stored tables."""
+    """Refresh, then count nulls, overlong texts, repeated keys and orphans in all tables."""
     warehouse = refreshed_mart(spark, data_dir, warehouse_dir)
     return count_violations(warehouse, (*HISTORY_TABLES, *NORMALIZED_TABLES, *STAR_TABLES))

@@ -11,7 +11,8 @@ from cdcmart.operators.merge import unseen
 from cdcmart.plans.history.stage import accepted_rows
 from cdcmart.plans.normalize.stage import add_unknown_members
 from cdcmart.schema import SONGS, Table
-from cdcmart.sources.tables import load_times, read_table
+from cdcmart.sources.tables import read_table
+from cdcmart.storage.receipts import Deliveries
 from cdcmart.storage.warehouse import Stage, Warehouse
 
 SONG_REGISTER = Table("song_register", "song_code string, song_id bigint, first_load_ts timestamp")
@@ -22,7 +23,7 @@ def register_songs(warehouse: Warehouse, delivered: DataFrame) -> None:
     """Number each new load's new songs in code order, continuing from the stored numbers."""
     add_unknown_members(warehouse, [SONG_REGISTER])
     songs = accepted_rows(SONGS, delivered).withColumnRenamed("msd_track_id", "song_code")
-    for load in load_times(warehouse.unconsumed(REGISTER, delivered)):
+    for load in Deliveries(warehouse, REGISTER, {SONGS.name: delivered}).accept_new():
         with warehouse.transaction(REGISTER, load) as tx:
             codes = songs.where(F.col("insert_dt") == instant(load)).select("song_code")
             new_codes = unseen(codes, tx.read(SONG_REGISTER))

@@ -46,7 +46,7 @@ from cdcmart.storage.snapshot import Snapshot
 from cdcmart.storage.transaction import Transaction
 from cdcmart.storage.warehouse import Consumer, Stage, Step, Warehouse
 
-NORMALIZE = Stage("normalize", NORMALIZED_TABLES)
+NORMALIZE = Stage("normalize", NORMALIZED_TABLES, reported="affected")
 REPAIR = Stage("repair", (T_SONGS, T_LYRICS))
 HELD_LYRICS = Table(
     "held_lyrics", "song_code string, word_code string, word_count bigint, insert_dt timestamp"
@@ -94,26 +94,23 @@ def touched_songs(tables: Snapshot) -> tuple[DataFrame, int]:
     at_most = tables.fed_rows(STG_SONGS) + tables.fed_rows(STG_GENRES)
     tracks = tables.feed(STG_GENRES).select("track_id")
     tracks = tracks.union(tables.feed(STG_SONGS).select("msd_track_id"))
-    versions = with_keys(tables.read(STG_SONGS), tracks.toDF("msd_track_id"), at_most)
-    genres = tables.read_narrowed(STG_GENRES, tracks, at_most)
+    versions = tables.read_matching(STG_SONGS, tracks.toDF("msd_track_id"), at_most)
+    genres = tables.read_matching(STG_GENRES, tracks, at_most)
     return with_genre(newest_songs(versions), genres), at_most
 
 
-def touched_counts(
-    tables: Snapshot, pairs: DataFrame, at_most: int
-) -> tuple[DataFrame, int | None]:
-    """All stored versions of a few pairs of track and word, and the bound on those pairs.
-
-    For many pairs it is cheaper to take all of history, which has no such bound.
-    """
-    if tables.is_few(STG_LYRICS, at_most):
-        return with_keys(tables.read(STG_LYRICS), pairs, at_most), at_most
-    return tables.read(STG_LYRICS), None
+def _touched_versions(tables: Snapshot, member: Dimension) -> DataFrame:
+    """All stored versions of the codes that the batch has a version of."""
+    history, code = member.source.history, F.expr(member.code_sql)
+    codes, at_most = tables.feed(history).select(code.alias("code")), tables.fed_rows(history)
+    return tables.read_where(
+        history, lambda rows: with_keys(rows.withColumn("code", code), codes, at_most)
+    )
 
 
-def _upsert_members(tx: Transaction, versions: Callable[[Table], DataFrame]) -> None:
+def _upsert_members(tx: Transaction, versions: Callable[[Dimension], DataFrame]) -> None:
     def upsert(member: Dimension) -> None:
-        tx.upsert(member.normalized, newest_names(member, versions(member.source.history)))
+        tx.upsert(member.normalized, newest_names(member, versions(member)))
 
     tx.concurrently(partial(upsert, m) for m in MEMBERS if tx.fed_rows(m.source.history))
 
@@ -150,12 +147,12 @@ def refuse_conflicts(tx: Transaction) -> None:
 
 def merge_members(tx: Transaction) -> None:
     """Name each word, artist and genre of the batch by the batch's own versions."""
-    _upsert_members(tx, tx.feed)
+    _upsert_members(tx, lambda member: tx.feed(member.source.history))
 
 
 def remerge_members(tx: Transaction) -> None:
-    """Name the members by all of history, since the batch's versions may not be the newest."""
-    _upsert_members(tx, tx.read)
+    """Name the batch's members by all of their versions, since its own may not be the newest."""
+    _upsert_members(tx, partial(_touched_versions, tx))
 
 
 def merge_songs(tx: Transaction) -> None:
@@ -191,8 +188,8 @@ def remerge_or_hold_lyrics(tx: Transaction) -> None:
     if candidates := tx.fed_rows(STG_LYRICS) + tx.row_count(HELD_LYRICS):
         held = tx.read(HELD_LYRICS).select("song_code", "word_code")
         pairs = tx.feed(STG_LYRICS).select("track_id", "word").union(held)
-        versions, at_most = touched_counts(tx, pairs, candidates)
-        _upsert_or_hold_lyrics(tx, song_words(versions), at_most)
+        versions = tx.read_matching(STG_LYRICS, pairs, candidates)
+        _upsert_or_hold_lyrics(tx, song_words(versions), candidates)
 
 
 def remerge_all(tx: Transaction) -> None:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdcmart.functions.times import instant
 from cdcmart.operators.heavy_hitters import heavy_hitters
 from cdcmart.plans.history.current import History
 from cdcmart.plans.history.stage import accepted_rows
 from cdcmart.plans.quality.source_checks import profile_columns
 from cdcmart.schema import LYRICS, Source, Table
-from cdcmart.sources.tables import load_times, read_table
+from cdcmart.sources.tables import read_table
+from cdcmart.storage.receipts import Deliveries
 from cdcmart.storage.warehouse import Stage, Warehouse
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
@@ -28,10 +30,9 @@ def _distinct_sketch(column: str) -> Column:
 
 def sketch_new_loads(warehouse: Warehouse, lyrics: DataFrame) -> None:
     """Store a sketch of each word's tracks for every load that has none yet."""
-    lyrics = warehouse.unconsumed(SKETCH, lyrics)
-    if new_loads := load_times(lyrics):
+    if new_loads := Deliveries(warehouse, SKETCH, {LYRICS.name: lyrics}).accept_new():
         sketches = (
-            accepted_rows(LYRICS, lyrics)
+            accepted_rows(LYRICS, lyrics.where(F.col("load_ts") >= instant(new_loads[0])))
             .groupBy(F.col("insert_dt").alias("load_ts"), "word")
             .agg(_distinct_sketch("track_id").alias("tracks"))
         )
@@ -42,7 +43,7 @@ def sketch_new_loads(warehouse: Warehouse, lyrics: DataFrame) -> None:
 def approx_tracks_per_word(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Estimate how many tracks have ever used each word, reading only the loads that are new."""
+    """Estimate how many tracks have ever used each word, sketching only the new loads."""
     warehouse = Warehouse(spark, warehouse_dir)
     sketch_new_loads(warehouse, read_table(spark, data_dir, LYRICS.delivered))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("tracks"))

@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import suppress
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdcmart.functions.times import DAY_MICROS, instant, utc_date
+from cdcmart.operators.joins import with_keys
 from cdcmart.plans.history.stage import HISTORY, append_history
 from cdcmart.plans.ingest.landing import land, landed_csv_lines
-from cdcmart.plans.ingest.loading import LOAD, REJECTED_LINES, LoadAborted, load_delivery
+from cdcmart.plans.ingest.loading import LOAD, REJECTED_LINES, LoadAborted, lines_of, load_delivery
 from cdcmart.plans.mart.stages import compact_mart, mart_consumers, open_mart, refreshed_mart
 from cdcmart.plans.mart.views import resolved_facts, with_dimensions
-from cdcmart.plans.normalize.stage import STANDARD
+from cdcmart.plans.normalize.stage import REPAIR, STANDARD
 from cdcmart.schema import DIMENSIONS, SOURCES
-from cdcmart.sources.tables import (
-    LANDED_LINES,
-    SOURCE_CATALOG,
-    SOURCE_FILES,
-    load_times,
-    read_table,
-)
-from cdcmart.storage.audit import stage_outcomes
+from cdcmart.sources.tables import DAILY_DOWNLOADS, LANDED_LINES, SOURCE_CATALOG, read_table
+from cdcmart.storage.audit import event_log, stage_outcomes
+from cdcmart.storage.receipts import Deliveries
 from cdcmart.storage.warehouse import Step, Warehouse
 
 
+class Delivery(NamedTuple):
+    """The landed lines of one full reload, and the batch that they are to become."""
+
+    lines: DataFrame
+    batch: int
+
+
 def _append_loaded(warehouse: Warehouse) -> Iterator[int]:
     """Append the load in the source tables to history, and yield it, unless that is done."""
     load = warehouse.position(LOAD)
@@ -36,46 +41,74 @@ def _append_loaded(warehouse: Warehouse) -> Iterator[int]:
         yield load
 
 
-def _load_and_append(warehouse: Warehouse, lines: DataFrame, strict: bool) -> Iterator[int]:
-    yield from _append_loaded(warehouse)
-    for load in load_times(warehouse.unconsumed(LOAD, lines)):
-        with suppress(LoadAborted):
-            load_delivery(warehouse, lines, load, strict)
-        yield from _append_loaded(warehouse)
-
-
 def resume(warehouse: Warehouse, steps: Sequence[Step] = STANDARD) -> None:
     """Take whatever is loaded or waiting in a feed through to the fact. Needs no input."""
     warehouse.catch_up(mart_consumers(steps), _append_loaded(warehouse))
 
 
-def refresh(
-    warehouse: Warehouse, lines: DataFrame, steps: Sequence[Step] = STANDARD, strict: bool = True
+def run_stages(
+    warehouse: Warehouse, deliveries: Iterable[Delivery], steps: Sequence[Step] = STANDARD
 ) -> None:
-    """Finish what an earlier run left undone, then run all stages for each newer delivery.
+    """Finish what an earlier run left undone, then run all stages for each delivery.
 
     A delivery that the loader aborts is logged and passed over, because the next full reload makes
     up for it. Any other failure is raised, and the next run starts at the stage that failed.
     """
+
+    def batches() -> Iterator[int]:
+        yield from _append_loaded(warehouse)
+        for lines, batch in deliveries:
+            with suppress(LoadAborted):
+                load_delivery(warehouse, lines, batch)
+            yield from _append_loaded(warehouse)
+
     warehouse.bind_input("refreshes from landed lines")
-    warehouse.catch_up(mart_consumers(steps), _load_and_append(warehouse, lines, strict))
-    compact_mart(warehouse)
-    warehouse.compact([REJECTED_LINES])
+    warehouse.catch_up(mart_consumers(steps), batches())
 
 
-def land_and_refresh(
-    warehouse: Warehouse, downloads: DataFrame, catalog: DataFrame, steps: Sequence[Step] = STANDARD
-) -> None:
-    """Land the downloads as one delivery, dated by the newest of them, and refresh from its files.
+def new_deliveries(warehouse: Warehouse, lines: DataFrame) -> Iterator[Delivery]:
+    """The deliveries that are not loaded yet. A change to another one raises `DeliveryChanged`."""
+    for load in Deliveries(warehouse, LOAD, {LANDED_LINES.name: lines}).accept_new():
+        yield Delivery(lines_of(lines, load), load)
+
+
+def forced_deliveries(
+    warehouse: Warehouse, lines: DataFrame, loads: Iterable[int]
+) -> Iterator[Delivery]:
+    """The given deliveries, changed or not, each as a load that is newer than all before it."""
+    for load in loads:
+        own = lines_of(lines, load)
+        receipt = Deliveries(warehouse, LOAD, {LANDED_LINES.name: own})
+        yield Delivery(own, max(load, warehouse.batch_after(LOAD, REPAIR)))
+        receipt.accept([load])
+
 
-    The landing writes well-formed CSV, so the only bad lines are overlong ones. They are set aside.
+def downloaded_deliveries(
+    warehouse: Warehouse, downloads: DataFrame, catalog: DataFrame
+) -> Iterator[Delivery]:
+    """Land the downloads of each UTC day that has new ones, as a delivery dated by its last fetch.
+
+    Of a file that was fetched several times that day, the last copy counts; ties go to the highest
+    `file_id`. The payloads of days that are already loaded are not read.
     """
-    (load,) = downloads.agg(F.unix_micros(F.max("fetched_ts"))).first()
-    if load is None or warehouse.has_consumed(LOAD, load):
-        resume(warehouse, steps)
-    else:
-        land(warehouse, downloads, catalog)
-        refresh(warehouse, landed_csv_lines(warehouse, load), steps, strict=False)
+    fetched = F.col("fetched_ts")
+    days = downloads.groupBy(utc_date("fetched_ts"))
+    for _, load, files in sorted(days.agg(F.max(F.unix_micros(fetched)), F.count("*")).collect()):
+        if not warehouse.has_consumed(LOAD, load):
+            day = downloads.where(fetched.between(instant(load - load % DAY_MICROS), instant(load)))
+            last = F.expr("max(struct(fetched_ts, file_id)).file_id AS file_id")
+            copies = day.groupBy("source_name", "file_name").agg(last).select("file_id")
+            land(warehouse, with_keys(day, copies, files), catalog)
+            yield Delivery(landed_csv_lines(warehouse, load), load)
+
+
+def refresh(
+    warehouse: Warehouse, deliveries: Iterable[Delivery], steps: Sequence[Step] = STANDARD
+) -> None:
+    """`run_stages`, and then compact the tables that have become fragmented."""
+    run_stages(warehouse, deliveries, steps)
+    compact_mart(warehouse)
+    warehouse.compact([REJECTED_LINES])
 
 
 def dashboard_view(warehouse: Warehouse) -> DataFrame:
@@ -87,22 +120,35 @@ def dashboard_view(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _refreshed_from_lines(spark: SparkSession, data_dir: str, path: str | None) -> Warehouse:
+    warehouse = open_mart(spark, path)
+    refresh(warehouse, new_deliveries(warehouse, read_table(spark, data_dir, LANDED_LINES)))
+    return warehouse
+
+
 def refresh_all_tables(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Run all five stages for every new delivery of landed lines; return the dashboard view."""
-    warehouse = open_mart(spark, warehouse_dir)
-    refresh(warehouse, read_table(spark, data_dir, LANDED_LINES))
-    return dashboard_view(warehouse)
+    return dashboard_view(_refreshed_from_lines(spark, data_dir, warehouse_dir))
+
+
+def refresh_event_log(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Refresh from the landed lines, and read back each stage's start, row counts, end or error."""
+    stages = [LOAD, HISTORY, *[consumer.stage for consumer in mart_consumers()]]
+    audit = _refreshed_from_lines(spark, data_dir, warehouse_dir).audit()
+    return event_log(audit, [stage.name for stage in stages])
 
 
 def refresh_from_downloads(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The whole flow in one run: from downloads over CSV files and five stages to the dashboard."""
+    """The whole flow, day by day: from downloads over CSV and five stages to the dashboard."""
     warehouse = open_mart(spark, warehouse_dir)
-    downloads = read_table(spark, data_dir, SOURCE_FILES)
-    land_and_refresh(warehouse, downloads, read_table(spark, data_dir, SOURCE_CATALOG))
+    downloads, catalog = (read_table(spark, data_dir, t) for t in (DAILY_DOWNLOADS, SOURCE_CATALOG))
+    refresh(warehouse, downloaded_deliveries(warehouse, downloads, catalog))
     return dashboard_view(warehouse)
 
 

@@ -17,9 +17,14 @@ from cdcmart.schema import LYRICS, WORD
 SEARCH_WORDS = ("friend", "enemy")
 
 
-def average_occurrences(facts: DataFrame, search_words: Sequence[str] = SEARCH_WORDS) -> DataFrame:
+def average_occurrences(
+    facts: DataFrame,
+    search_words: Sequence[str] = SEARCH_WORDS,
+    genre: str = "genre_code",
+    song: str = "song_code",
+) -> DataFrame:
     """Per genre and lower-case search word, its occurrences per song that has it and per song."""
-    per_song = facts.groupBy("genre_code", "song_code").agg(
+    per_song = facts.groupBy(genre, song).agg(
         *[
             F.sum(F.when(F.lower("word_name") == word, F.col("word_count"))).alias(f"count_{i}")
             for i, word in enumerate(search_words)
@@ -34,9 +39,9 @@ def average_occurrences(facts: DataFrame, search_words: Sequence[str] = SEARCH_W
         for i, word in enumerate(search_words)
     ]
     return (
-        per_song.groupBy("genre_code")
+        per_song.groupBy(genre)
         .agg(F.array(*per_word).alias("words"), F.count("*").alias("genre_songs"))
-        .selectExpr("genre_code", "inline(words)", "genre_songs")
+        .selectExpr(genre, "inline(words)", "genre_songs")
         .withColumn("avg_per_song_with_word", share("occurrences", "songs_with_word"))
         .withColumn("avg_per_genre_song", share("occurrences", "genre_songs"))
     )

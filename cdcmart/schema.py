@@ -24,7 +24,8 @@ class Table:
     """A table's name, columns and constraints.
 
     `key` identifies a row in upserts. `id_column` is filled by the warehouse when a key is first
-    inserted. `parents` pairs each foreign key column with the table that it points to.
+    inserted. `parents` pairs each foreign key column with the table that it points to. Within each
+    file, rows are `sorted_by` a column, so that a filter on it skips most of the file.
     """
 
     name: str
@@ -32,6 +33,7 @@ class Table:
     key: tuple[str, ...] = ()
     id_column: str | None = None
     parents: tuple[tuple[str, Table], ...] = ()
+    sorted_by: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -124,6 +126,7 @@ T_LYRICS = Table(
     "song_id bigint, word_id bigint, word_count bigint, first_batch bigint",
     ("song_id", "word_id"),
     parents=(("song_id", T_SONGS), ("word_id", T_WORDS)),
+    sorted_by="song_id",
 )
 
 DIM_SONGS = Table("dim_songs", "song_id bigint, song_code string, song_title string", ("song_id",))
@@ -143,11 +146,12 @@ FACT = Table(
         ("artist_id", DIM_ARTISTS),
         ("genre_id", DIM_GENRES),
     ),
+    sorted_by="song_id",
 )
 
 HISTORY_TABLES = (STG_SONGS, STG_LYRICS, STG_WORDS, STG_GENRES)
 NORMALIZED_TABLES = (T_WORDS, T_ARTISTS, T_GENRES, T_SONGS, T_LYRICS)
-DIMENSION_TABLES = (DIM_SONGS, DIM_WORDS, DIM_ARTISTS, DIM_GENRES)
+DIMENSION_TABLES = (DIM_SONGS, DIM_GENRES, DIM_ARTISTS, DIM_WORDS)
 STAR_TABLES = (*DIMENSION_TABLES, FACT)
 
 

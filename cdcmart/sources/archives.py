@@ -1,35 +1,40 @@
-"""Unpacking downloaded zip archives on the executors."""
+"""Unpacking downloads on the executors, as streams of chunks, so that no size is too large."""
 
 from __future__ import annotations
 
+import codecs
+import hashlib
 import io
 import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 ZIP_CONTENT_TYPE = "application/zip"
+CHUNK_BYTES = 1 << 20
 
-CONTENT_DDL = (
-    "file_id bigint, source_name string, status string, member_name string, content binary"
+_CHUNK_SCHEMA = pa.schema(
+    {
+        "file_id": pa.int64(),
+        "source_name": pa.string(),
+        "status": pa.string(),
+        "member_name": pa.string(),
+        "content_bytes": pa.int64(),
+        "content_sha256": pa.string(),
+        "is_utf8": pa.bool_(),
+        "chunk_no": pa.int64(),
+        "lines_before": pa.int64(),
+        "last_filled_line": pa.int64(),
+        "chunk": pa.binary(),
+    }
 )
-_CONTENT_SCHEMA = pa.schema(
-    [
-        ("file_id", pa.int64()),
-        ("source_name", pa.string()),
-        ("status", pa.string()),
-        ("member_name", pa.string()),
-        ("content", pa.binary()),
-    ]
-)
-
-# A content is one Spark value and has to stay below 2 GiB. A larger member cannot be extracted.
-MAX_CONTENT_BYTES = 2_000_000_000
 
 # A task hands its results over whenever it has inflated this many bytes.
 _BATCH_BYTES = 32 << 20
@@ -48,43 +53,82 @@ _DAMAGE = (
 )
 
 
-def _only_member(payload: bytes) -> dict:
+def _describe(content: IO[bytes], chunk_bytes: int) -> dict:
+    digest, size, decoder = hashlib.sha256(), 0, codecs.getincrementaldecoder("utf-8")()
+    is_utf8, chunk = True, None
+    while chunk != b"":
+        chunk = content.read(chunk_bytes)
+        digest.update(chunk)
+        size += len(chunk)
+        try:
+            decoder.decode(chunk, final=not chunk)
+        except UnicodeDecodeError:
+            is_utf8 = False
+    return {"content_bytes": size, "content_sha256": digest.hexdigest(), "is_utf8": is_utf8}
+
+
+def _inspect(download: dict, chunk_bytes: int) -> tuple[dict, Callable[[], IO[bytes]] | None]:
+    """What is known of a file after reading all of it, and how to open its content again."""
+    payload = download["payload"]
+    if download["content_type"] != ZIP_CONTENT_TYPE:
+        reopen = partial(io.BytesIO, payload)
+        return {"status": "plain", **_describe(reopen(), chunk_bytes)}, reopen
     try:
-        with zipfile.ZipFile(io.BytesIO(payload)) as archive:
-            members = archive.infolist()
-            if len(members) != 1:
-                return {"status": "wrong_member_count"}
-            if members[0].file_size > MAX_CONTENT_BYTES:
-                return {"status": "unreadable"}
-            content = archive.read(members[0])
+        archive = zipfile.ZipFile(io.BytesIO(payload))
+        if len(archive.infolist()) != 1:
+            return {"status": "wrong_member_count"}, None
+        (member,) = archive.infolist()
+        reopen = partial(archive.open, member)
+        facts = _describe(reopen(), chunk_bytes)
     except _DAMAGE:
-        return {"status": "unreadable"}
-    return {"status": "unpacked", "member_name": members[0].filename, "content": content}
+        return {"status": "unreadable"}, None
+    return {"status": "unpacked", "member_name": member.filename, **facts}, reopen
+
 
+def _chunks(content: IO[bytes], chunk_bytes: int, whole_lines: bool) -> Iterator[dict]:
+    number = lines = last_filled = 0
+    while (chunk := content.read(chunk_bytes)) or not number:
+        if whole_lines:
+            chunk += content.readline()
+        yield dict(chunk_no=number, lines_before=lines, last_filled_line=last_filled, chunk=chunk)
+        if filled := chunk.replace(b"\r\n", b"\n").rstrip(b"\n"):
+            last_filled = lines + filled.count(b"\n") + 1
+        number, lines = number + 1, lines + chunk.count(b"\n")
 
-def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    results, held = [], 0
-    for batch in batches:
-        for download in batch.to_pylist():
-            member = _only_member(download.pop("payload"))
-            results.append(download | member)
-            held += len(member.get("content", b""))
-            if held >= _BATCH_BYTES or len(results) >= batch.num_rows:
-                yield pa.RecordBatch.from_pylist(results, _CONTENT_SCHEMA)
-                results, held = [], 0
-    if results:
-        yield pa.RecordBatch.from_pylist(results, _CONTENT_SCHEMA)
 
+def _file_rows(download: dict, chunk_bytes: int, as_text: bool) -> Iterator[dict]:
+    facts, reopen = _inspect(download, chunk_bytes)
+    facts |= {"file_id": download["file_id"], "source_name": download["source_name"]}
+    if reopen and (facts["is_utf8"] or not as_text):
+        yield from (facts | chunk for chunk in _chunks(reopen(), chunk_bytes, as_text))
+    else:
+        yield facts | {"chunk_no": 0}
 
-def unpack(downloads: DataFrame) -> DataFrame:
-    """One row per download with its `content`, or with a null content and the reason in `status`.
 
-    The status is `plain`, `unpacked`, `wrong_member_count` or `unreadable`. Only archives pass
-    through Python.
+def unpack(
+    downloads: DataFrame, chunk_bytes: int = CHUNK_BYTES, as_text: bool = False
+) -> DataFrame:
+    """One row per `chunk` of each download's content, numbered from 0, with facts about the whole.
+
+    The `status` is `plain`, `unpacked`, `wrong_member_count` or `unreadable`. A content is read
+    through once before its first chunk is given out, so damage at its end lets no row through. A
+    file without content has one row with a null chunk.
+
+    With `as_text`, only valid UTF-8 counts as content and chunks end at line ends. Each then knows
+    the number of `lines_before` it, and the `last_filled_line` among those, or 0.
     """
-    is_archive = F.col("content_type").eqNullSafe(ZIP_CONTENT_TYPE)
-    archives = downloads.where(is_archive).select("file_id", "source_name", "payload")
-    plain = downloads.where(~is_archive).selectExpr(
-        "file_id", "source_name", "'plain'", "CAST(NULL AS string)", "payload"
-    )
-    return archives.mapInArrow(_unzip, CONTENT_DDL).union(plain)
+
+    def unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, held = [], 0
+            for download in batch.to_pylist():
+                for row in _file_rows(download, chunk_bytes, as_text):
+                    if held >= _BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, _CHUNK_SCHEMA)
+                        rows, held = [], 0
+                    rows.append(row)
+                    held += len(row.get("chunk", b""))
+            yield pa.RecordBatch.from_pylist(rows, _CHUNK_SCHEMA)
+
+    files = downloads.select("file_id", "source_name", "content_type", "payload")
+    return files.mapInArrow(unpack_all, from_arrow_schema(_CHUNK_SCHEMA))

@@ -5,16 +5,19 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cdcmart.folder import Folder
 from cdcmart.functions.csv_dialect import decode_field, encode_field, split_line
 from cdcmart.operators.keys import row_in_task
-from cdcmart.schema import MAX_TEXT_LENGTH, SOURCES, Source
+from cdcmart.schema import MAX_TEXT_LENGTH, SOURCES
 
 # No encoded value holds this sequence, so files stay splittable even with line breaks in values.
 RECORD_END = "\r\n"
 
+_FILE_NAME = "part-{:05d}.csv"
+
 
 def _header(names: Sequence[str]) -> str:
     def encoded(name: str) -> str:
@@ -25,19 +28,27 @@ def _header(names: Sequence[str]) -> str:
 
 
 def write_csv(rows: DataFrame, path: str, names: Sequence[str] | None = None) -> int:
-    """Write text columns to a new folder and count the rows. Each file starts with a header.
+    """Write text columns to a new folder as `part-<number>.csv`, and count the rows.
 
     Every task writes one file and puts the header before its first row, so nothing is shuffled.
+    Without any row, there is one file with just the header.
     """
     record = F.concat_ws(",", *[encode_field(rows[column]) for column in rows.columns])
-    header = F.when(row_in_task() == 0, _header(names or rows.columns))
-    written = Observation()
+    header, written = _header(names or rows.columns), Observation()
+    folder = Folder(rows.sparkSession, path)
+    draft = folder.new_name("_draft-")
     (
-        rows.select(F.concat_ws(RECORD_END, header, record))
+        rows.select(F.concat_ws(RECORD_END, F.when(row_in_task() == 0, header), record))
         .observe(written, F.expr("count(*) AS rows"))
         .write.option("maxRecordsPerFile", 0)
-        .text(path, lineSep=RECORD_END)
+        .text(folder.url(draft), lineSep=RECORD_END)
     )
+    filled = [file for file in folder.files(f"{draft}/part-*") if file.size]
+    for number, file in enumerate(filled):
+        folder.rename(f"{draft}/{file.name}", _FILE_NAME.format(number))
+    if not filled:
+        folder.create(_FILE_NAME.format(0), header + RECORD_END)
+    folder.discard(draft)
     return written.get["rows"]
 
 
@@ -82,8 +93,12 @@ def check_landed_lines(lines: DataFrame) -> DataFrame:
     return _with_raw_fields(known, "line_text").withColumns(checks)
 
 
-def source_rows(checked: DataFrame, source: Source) -> DataFrame:
-    """The good data lines of one source, with their values decoded into its columns."""
-    good = checked.where(f"source_name = '{source.name}' AND NOT is_header AND reason IS NULL")
-    fields = F.col("raw_fields")
-    return good.withColumns({c: decode_field(fields[i]) for i, c in enumerate(source.columns)})
+def with_source_columns(checked: DataFrame) -> DataFrame:
+    """Add the columns of all sources. A good line has its decoded values in those of its own."""
+    values: dict[str, list[Column]] = {}
+    for source in SOURCES:
+        is_own = F.expr(f"source_name = '{source.name}' AND reason IS NULL")
+        for i, column in enumerate(source.columns):
+            value = F.when(is_own, decode_field(F.get("raw_fields", i)))
+            values.setdefault(column, []).append(value)
+    return checked.withColumns({column: F.coalesce(*cases) for column, cases in values.items()})

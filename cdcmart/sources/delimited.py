@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdcmart.operators.joins import lookup
-from cdcmart.sources.archives import unpack
+from cdcmart.sources.archives import CHUNK_BYTES, unpack
 
 
 def review_catalog(catalog: DataFrame) -> DataFrame:
@@ -20,35 +20,43 @@ def review_catalog(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _file_texts(downloads: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per download: its catalogue entry, its `status` and, if it lands, its `text`."""
+def _text_chunks(downloads: DataFrame, catalog: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Each chunk with its catalogue entry, its file's `status` and, if that lands, its `text`.
+
+    The chunks of a file are dealt out, so that only inflating it is left to a single task.
+    """
     entries = review_catalog(catalog).where("entry_status != 'repeated_name'")
     status = """CASE WHEN entry_status IS NULL THEN 'unknown_source'
                      WHEN entry_status != 'usable' THEN entry_status
-                     WHEN content IS NULL THEN 'bad_archive'
-                     WHEN NOT is_valid_utf8(string(content)) THEN 'bad_encoding'
+                     WHEN content_bytes IS NULL THEN 'bad_archive'
+                     WHEN NOT is_utf8 THEN 'bad_encoding'
                      ELSE 'landed' END"""
     return (
-        lookup(unpack(downloads), entries, "source_name", "left")
+        lookup(unpack(downloads, chunk_bytes, as_text=True), entries, "source_name", "left")
         .withColumn("status", F.expr(status))
-        .withColumn("text", F.expr("IF(status = 'landed', string(content), NULL)"))
+        .where("status = 'landed' OR chunk_no = 0")
+        .withColumn("text", F.expr("IF(status = 'landed', string(chunk), NULL)"))
+        .repartition("file_id", "chunk_no")
     )
 
 
-def read_delimited(downloads: DataFrame, catalog: DataFrame) -> DataFrame:
+def read_delimited(
+    downloads: DataFrame, catalog: DataFrame, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """The data lines of all downloads, split into `fields` in which empty text is null.
 
     The preamble, empty lines and a header line are dropped; `line_no` still counts them. The
     separator is literal and nothing is quoted, trimmed or converted. A line with more fields than
-    the entry has columns is `rejected`. A file without data lines, because it failed or is empty,
-    gives one row with a null `line_no`, so that every file's `status` is reported.
+    the entry has columns is `rejected`. A failed file, or a chunk without data lines, gives one row
+    with a null `line_no`, so that every file's `status` is reported.
     """
-    numbered = "transform(lines, (line_text, i) -> struct(i + 1L AS line_no, line_text))"
-    filled = f"filter({numbered}, line -> line.line_no > skiprows AND line.line_text != '')"
-    after_header = "slice(lines, IF(header_row <=> '0', 2, 1), size(lines))"
+    numbered = "transform(lines, (text, i) -> struct(lines_before + i + 1 AS number, text))"
+    filled = f"filter({numbered}, line -> line.number > skiprows AND line.text != '')"
+    holds_header = "header_row <=> '0' AND last_filled_line <= greatest(skiprows, 0)"
+    after_header = f"slice(lines, IF({holds_header}, 2, 1), size(lines))"
     separator = F.regexp_replace("sep", r"([\\^$.|?*+()\[\]{}])", r"\\$1")
     return (
-        _file_texts(downloads, catalog)
+        _text_chunks(downloads, catalog, chunk_bytes)
         .withColumn("lines", F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n"))
         .withColumns(
             {"lines": F.expr(filled), "separator": separator, "width": F.size("column_names")}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +13,7 @@ from cdcmart.functions.times import DAY_MICROS
 from cdcmart.operators.joins import lookup
 from cdcmart.scratch import materialize
 from cdcmart.sources.archives import ZIP_CONTENT_TYPE
-from cdcmart.sources.tables import LANDED_LINES, SOURCE_CATALOG, SOURCE_FILES
+from cdcmart.sources.tables import DAILY_DOWNLOADS, LANDED_LINES, SOURCE_CATALOG
 
 # The layout of a source catalogue in JSON.
 CATALOG_JSON_DDL = (
@@ -32,7 +32,7 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_downloads(spark: SparkSession, path: str) -> DataFrame:
-    """The files `<path>/<source name>/<any name>`, as `source_files` rows."""
+    """The files `<path>/<source name>/<any name>`, as `daily_downloads` rows."""
     is_archive = F.substring("content", 1, 4).isin(*ZIP_SIGNATURES)
     files = spark.read.format("binaryFile").load(f"{path}/*")
     return files.select(
@@ -41,7 +41,8 @@ def read_downloads(spark: SparkSession, path: str) -> DataFrame:
         "modificationTime",
         F.when(is_archive, ZIP_CONTENT_TYPE),
         "content",
-    ).toDF(*SOURCE_FILES.columns)
+        "path",
+    ).toDF(*DAILY_DOWNLOADS.columns)
 
 
 def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -65,20 +66,24 @@ def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def _midnight_micros(day_folder: str) -> int:
-    return (date.fromisoformat(day_folder[-10:]) - date(1970, 1, 1)).days * DAY_MICROS
+def midnight_micros(day: str) -> int:
+    """The load of a delivery whose folder is called `day`."""
+    return (date.fromisoformat(day) - date(1970, 1, 1)).days * DAY_MICROS
 
 
-def read_landing_folder(spark: SparkSession, path: str, after: int | None = None) -> DataFrame:
+def read_landing_folder(
+    spark: SparkSession, path: str, wanted: Callable[[int], bool] = lambda load: True
+) -> DataFrame:
     """The CSV files `<path>/<yyyy-mm-dd>/<source name>[-<part>].csv`, as `landed_lines` rows.
 
-    Each day is one delivery, dated midnight UTC. Those up to the load `after` are not read.
+    Each day is one delivery, dated midnight UTC. Only those whose load is `wanted` are read.
     """
-    days = Folder(spark, path).glob("????-??-??")
-    new_days = [url for url in days if after is None or _midnight_micros(url) > after]
+    folder = Folder(spark, path)
+    names = [day.name for day in folder.files("????-??-??")]
+    days = [folder.url(name) for name in names if wanted(midnight_micros(name))]
     day = F.regexp_extract("file_name", "([^/]+)/[^/]+$", 1)
     placed = {
         "source_name": F.regexp_extract("file_name", "/([^/.-]+)[^/]*$", 1),
         "load_ts": F.concat(day, F.lit("T00:00:00Z")).cast("timestamp"),
     }
-    return read_numbered_lines(spark, new_days).withColumns(placed).select(*LANDED_LINES.columns)
+    return read_numbered_lines(spark, days).withColumns(placed).select(*LANDED_LINES.columns)

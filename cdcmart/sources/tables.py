@@ -17,6 +17,7 @@ SOURCE_FILES = Table(
     "source_files",
     "file_id bigint, source_name string, fetched_ts timestamp, content_type string, payload binary",
 )
+DAILY_DOWNLOADS = Table("daily_downloads", f"{SOURCE_FILES.ddl}, file_name string")
 LANDED_LINES = Table(
     "landed_lines",
     "file_name string, line_no bigint, line_text string, source_name string, load_ts timestamp",

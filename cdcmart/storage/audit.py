@@ -1,18 +1,22 @@
 """The audit log: what every stage started, wrote, skipped or failed on.
 
-Lines have the columns of the procedure log, so the monitoring reports read either, and carry their
-figures in columns of their own. They are written outside the stage's transaction, so that a
-failure is recorded too.
+Lines have the columns of the procedure log, so the monitoring reports read either. Those of
+severity `DEBUG` carry detailed figures in columns of their own; the others are the event log. All
+are written outside the stage's transaction, so that a failure is recorded too.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
+import zlib
+from collections import Counter
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdcmart.folder import Folder
@@ -21,7 +25,8 @@ from cdcmart.schema import Table
 AUDIT = Table(
     "audit",
     "call_id bigint, event_ts timestamp, deployment string, procedure_name string, "
-    "severity string, message string, batch bigint, table_name string, metric string, value bigint",
+    "severity string, message string, batch bigint, sequence_no bigint, table_name string, "
+    "metric string, value bigint",
 )
 
 # The wording of procedure log messages.
@@ -29,7 +34,8 @@ STARTED = "Started"
 COMPLETED = "Procedure completed successfully"
 SKIPPED = "Skipped, no changes are waiting"
 ROW_COUNT = "Rows {metric} for {table}: {value}"
-FAILED = "SQLERRM {error}, SQLSTATE {state}"
+CHANGED_ROWS = "Changed rows calculated: {value}"
+FAILED = "SQLCODE {code}, SQLERRM {error}, SQLSTATE {state}"
 GENERAL_ERROR_STATE = "P0000"
 
 
@@ -39,6 +45,8 @@ class StageLog:
     def __init__(self, folder: Folder, stage: str, batch: int):
         self._folder = folder
         self._lines: list[dict] = []
+        self._sequence = itertools.count()
+        self._figures: Counter[tuple[str, str]] = Counter()
         self._call = {
             "call_id": uuid4().int >> 65,
             "deployment": folder.url(),
@@ -47,19 +55,27 @@ class StageLog:
         }
 
     def add(self, message: str, severity: str = "INFO", **figures) -> None:
-        now = datetime.now(UTC).isoformat()
-        self._lines.append(
-            {**self._call, "event_ts": now, "severity": severity, "message": message, **figures}
-        )
+        stamp = {"event_ts": datetime.now(UTC).isoformat(), "sequence_no": next(self._sequence)}
+        self._lines.append(dict(self._call, **stamp, **figures, severity=severity, message=message))
 
     def count(self, table: str, metric: str, value: int) -> None:
-        message = ROW_COUNT.format(metric=metric, table=table, value=value)
-        self.add(message, table_name=table, metric=metric, value=value)
+        """Record a detailed figure."""
+        self._figures[table, metric] += value
+        message = f"{table}: {value} {metric}"
+        self.add(message, "DEBUG", table_name=table, metric=metric, value=value)
+
+    def report(self, table: str, wording: str, metric: str) -> None:
+        """Put a figure into the event log. One that was never counted is 0."""
+        self.add(ROW_COUNT.format(metric=wording, table=table, value=self._figures[table, metric]))
 
     def fail(self, error: Exception) -> None:
-        state = error.getSqlState() if isinstance(error, PySparkException) else None
-        summary = f"{type(error).__name__}: {error}".splitlines()[0]
-        self.add(FAILED.format(error=summary, state=state or GENERAL_ERROR_STATE), "ERROR")
+        """Log an error. Its code is a checksum of its kind, so that equal errors can be counted."""
+        kind, state = type(error).__name__, getattr(error, "sql_state", None)
+        summary = f"{kind}: {error}".splitlines()[0]
+        if isinstance(error, PySparkException):
+            kind, state = error.getCondition() or kind, error.getSqlState()
+        code, state = zlib.crc32(kind.encode()) % 1_000_000, state or GENERAL_ERROR_STATE
+        self.add(FAILED.format(code=code, error=summary, state=state), "ERROR")
 
     def flush(self) -> None:
         lines, self._lines = self._lines, []
@@ -70,6 +86,20 @@ def read_audit(folder: Folder) -> DataFrame:
     return folder.spark.read.schema(AUDIT.ddl).json(folder.ensure_child(AUDIT.name))
 
 
+def event_log(audit: DataFrame, stages: Sequence[str]) -> DataFrame:
+    """What the stages logged for each load, without the details, numbered in its order."""
+    in_order = Window.partitionBy("batch", "procedure_name").orderBy("event_ts", "sequence_no")
+    events = audit.where(F.col("procedure_name").isin(*stages) & (F.col("severity") != "DEBUG"))
+    return events.select(
+        F.timestamp_micros("batch").alias("load_ts"),
+        F.col("procedure_name").alias("stage"),
+        F.row_number().over(in_order).alias("line_no"),
+        "severity",
+        F.expr("IF(severity = 'ERROR', NULL, message) AS message"),
+        F.expr("IF(severity = 'ERROR', message, NULL) AS error_text"),
+    )
+
+
 def table_figures(audit: DataFrame, stage: str, **metrics: str) -> DataFrame:
     """One row per load and table of a stage, with a column for each of the named `metrics`.
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
 from cdcmart.operators.joins import union_all
-from cdcmart.schema import Table
+from cdcmart.schema import MAX_TEXT_LENGTH, Table
 from cdcmart.storage.snapshot import Snapshot
 
 
@@ -15,8 +15,12 @@ class ConstraintViolation(Exception):
     """Tables about to be published break their constraints."""
 
 
-def _required_values(rows: DataFrame) -> DataFrame:
-    results = [f"struct('not_null', '{c}', count_if({c} IS NULL))" for c in rows.columns]
+def _column_rules(rows: DataFrame) -> DataFrame:
+    results = [f"struct('not_null', '{c}', count_if({c} IS NULL))" for c in rows.columns] + [
+        f"struct('max_length', '{c}', count_if(length({c}) > {MAX_TEXT_LENGTH}))"
+        for c, kind in rows.dtypes
+        if kind == "string"
+    ]
     return rows.selectExpr(f"array({', '.join(results)}) AS results").selectExpr("inline(results)")
 
 
@@ -32,7 +36,7 @@ def _foreign_key(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
 
 def _checks(tables: Snapshot, table: Table) -> Iterator[DataFrame]:
     rows = tables.read(table)
-    yield _required_values(rows)
+    yield _column_rules(rows)
     yield _uniqueness(rows, table.key)
     if table.id_column:
         yield _uniqueness(rows, [table.id_column])
@@ -49,8 +53,12 @@ def count_violations(tables: Snapshot, checked: Iterable[Table]) -> DataFrame:
     )
 
 
-def enforce_constraints(tables: Snapshot, checked: Iterable[Table]) -> None:
-    broken = count_violations(tables, checked).where("violations > 0").collect()
+def enforce_constraints(
+    tables: Snapshot, checked: Iterable[Table], tolerated: Container[str] = ()
+) -> None:
+    """Raise if any rule is broken that is not `tolerated`."""
+    found = count_violations(tables, checked).where("violations > 0").collect()
+    broken = [row for row in found if row.rule not in tolerated]
     if broken:
-        found = [f"{r.table_name} {r.rule} ({r.subject}): {r.violations} row(s)" for r in broken]
-        raise ConstraintViolation("; ".join(found))
+        lines = [f"{r.table_name} {r.rule} ({r.subject}): {r.violations} row(s)" for r in broken]
+        raise ConstraintViolation("; ".join(lines))

@@ -7,7 +7,7 @@ writes only the rows that it changes, and the same folder is the feed for the ne
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -18,9 +18,16 @@ from cdcmart.folder import Folder
 from cdcmart.operators.joins import BROADCAST_ROWS, broadcast_if_small, with_keys
 from cdcmart.schema import Table
 
-# The batch of rows that belong to no feed: initial rows, compacted tables and exports.
+# The batch of rows that belong to no feed: initial rows and compacted tables.
 BASE_BATCH = -(2**62)
 
+# Keeps or drops rows by their key columns alone, and thus all versions of a key alike.
+KeyFilter = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class Part(NamedTuple):
     path: str
@@ -43,7 +50,7 @@ class Snapshot:
         self.parts_by_table = parts
         self.batch = batch
 
-    def as_of(self, batch: int) -> Snapshot:
+    def as_of(self, batch: int | None) -> Snapshot:
         return Snapshot(self.folder, self.parts_by_table, batch)
 
     def parts(self, table: Table) -> tuple[Part, ...]:
@@ -59,18 +66,22 @@ class Snapshot:
     def read(self, table: Table) -> DataFrame:
         return _live_rows(self.folder, table, self.parts(table)).selectExpr(*table.columns)
 
-    def is_few(self, table: Table, keys: int | None) -> bool:
-        """Whether so many keys can be broadcast, and would leave little of the table."""
-        return keys is not None and keys <= min(BROADCAST_ROWS, self.row_count(table) // 10)
+    def read_where(self, table: Table, narrow: KeyFilter) -> DataFrame:
+        """The rows that pass a filter on key columns. It runs before versions are compared."""
+        return _newest(self.folder, table, self.parts(table), narrow).selectExpr(*table.columns)
+
+    def read_matching(self, table: Table, keys: DataFrame, at_most: int) -> DataFrame:
+        """The rows that match one of at most `at_most` values of some key columns."""
+        return self.read_where(table, lambda rows: with_keys(rows, keys, at_most))
 
     def read_narrowed(self, table: Table, keys: DataFrame, at_most: int | None) -> DataFrame:
-        """The rows that match `keys` if there are known to be few of those, else all rows."""
-        rows = self.read(table)
-        return with_keys(rows, keys, at_most) if self.is_few(table, at_most) else rows
+        """At least the rows that match `keys`, for a join with them. Few keys filter the scan."""
+        is_few = at_most is not None and at_most <= min(BROADCAST_ROWS, self.row_count(table) // 10)
+        return self.read_matching(table, keys, at_most) if is_few else self.read(table)
 
-    def read_with_before(self, table: Table) -> DataFrame:
-        """All rows, with their values `before` the batch and whether it `changed` them."""
-        return _live_rows(self.folder, table, self.parts(table)).selectExpr(
+    def read_with_before(self, table: Table, narrow: KeyFilter = _all_rows) -> DataFrame:
+        """The rows with their values `before` the batch, and whether it `changed` them."""
+        return _newest(self.folder, table, self.parts(table), narrow).selectExpr(
             *table.columns,
             f"batch = {self.batch} AS changed",
             f"IF(batch = {self.batch}, before, struct({', '.join(table.values)})) AS before",
@@ -110,12 +121,16 @@ def _scan(folder: Folder, table: Table, parts: tuple[Part, ...]) -> DataFrame:
 
 @lru_cache(maxsize=64)
 def _live_rows(folder: Folder, table: Table, parts: tuple[Part, ...]) -> DataFrame:
+    return _newest(folder, table, parts, _all_rows)
+
+
+def _newest(folder: Folder, table: Table, parts: tuple[Part, ...], narrow: KeyFilter) -> DataFrame:
     """Stored rows that no later batch has replaced. Few updates cost the table no shuffle."""
-    rows = _scan(folder, table, parts)
+    rows = narrow(_scan(folder, table, parts))
     updating = tuple(part for part in parts if part.updates)
     if not updating:
         return rows
-    replaced = _scan(folder, table, updating).where("before IS NOT NULL")
+    replaced = narrow(_scan(folder, table, updating).where("before IS NOT NULL"))
     replaced = replaced.selectExpr(*[f"{c} AS newer_{c}" for c in (*table.key, "batch")])
     same_key = " AND ".join(f"{column} = newer_{column}" for column in table.key)
     return rows.join(

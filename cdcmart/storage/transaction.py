@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from uuid import uuid4
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -29,24 +29,27 @@ class Transaction(Snapshot):
         self.written: dict[str, list[Part]] = {}
         super().__init__(published.folder, ChainMap(self.written, published.parts_by_table), batch)
         self.log = log
-        self._files_path = f"data/files/{uuid4().hex}"
+        self._new_folders: list[str] = []
+
+    @contextmanager
+    def rolled_back_on_error(self) -> Iterator[None]:
+        """Delete what this transaction has written if the block fails."""
+        try:
+            yield
+        except Exception:
+            for path in self._new_folders:
+                self.folder.discard(path)
+            raise
 
     def append(self, table: Table, rows: DataFrame, **metrics: str) -> dict[str, int]:
         """Add rows. Returns their count and any further `metrics`, given as SQL aggregates."""
         rows, observed = _observe(rows, rows_written="count(*)", **_id_metric(table), **metrics)
-        path = self._write(table.name, rows, table.columns)
+        path = self._write(table.name, _laid_out(table, rows), table.columns)
         seen = observed.get
         self._add_part(table, Part(path, self.batch, seen["rows_written"], 0, seen["last_id"]))
         self.log.count(table.name, "inserted", seen["rows_written"])
         return seen
 
-    def append_files(self, files: Table, subfolder: str, write: Callable[[str], int]) -> None:
-        """Add files that are not Parquet. `write` fills the given folder and counts the rows."""
-        path = f"{self._files_path}/{subfolder}"
-        rows = write(self.folder.url(path))
-        self._add_part(files, Part(path, self.batch, rows))
-        self.log.count(files.name, "inserted", rows)
-
     def truncate(self, *tables: Table) -> None:
         self.written.update({table.name: [] for table in tables})
 
@@ -54,16 +57,17 @@ class Transaction(Snapshot):
         self.truncate(table)
         self.append(table, rows)
 
-    def route(self, rows: DataFrame, tables: Sequence[Table]) -> None:
+    def route(self, rows: DataFrame, tables: Sequence[Table], **metrics: str) -> dict[str, int]:
         """Append each row to the table named in its `target` column, in one pass over the rows."""
         counts = {table.name: f"count_if(target = '{table.name}')" for table in tables}
-        rows, observed = _observe(rows, **counts)
+        rows, observed = _observe(rows, **counts, **metrics)
         columns = list(dict.fromkeys(column for table in tables for column in table.columns))
         path = self._write("routed", rows, [*columns, "target"], partition_by="target")
         seen = observed.get
         for table in tables:
             self._add_part(table, Part(f"{path}/target={table.name}", self.batch, seen[table.name]))
             self.log.count(table.name, "inserted", seen[table.name])
+        return seen
 
     def match(
         self,
@@ -100,7 +104,7 @@ class Transaction(Snapshot):
         for metric in ("affected", "inserted", "matched", "updated"):
             self.log.count(table.name, metric, counts[metric])
 
-    def apply(self, table: Table, changes: DataFrame) -> dict[str, int]:
+    def apply(self, table: Table, changes: DataFrame, **metrics: str) -> dict[str, int]:
         """Store changes that already have their `before`. Rows equal to it are not written."""
         changes, observed = _observe(
             changes.withColumn("_changed", is_change(table.values)),
@@ -109,10 +113,12 @@ class Transaction(Snapshot):
             matched="count(before)",
             updated="count_if(before IS NOT NULL AND _changed)",
             **_id_metric(table),
+            **metrics,
         )
         old_values = ", ".join(f"before.{column}" for column in table.values)
         before = f"IF(before IS NULL, NULL, struct({old_values})) AS before"
-        path = self._write(table.name, changes.where("_changed"), [*table.columns, before])
+        changed = _laid_out(table, changes.where("_changed"))
+        path = self._write(table.name, changed, [*table.columns, before])
         seen = observed.get
         written = seen["inserted"] + seen["updated"]
         self._add_part(table, Part(path, self.batch, written, seen["updated"], seen["last_id"]))
@@ -130,12 +136,17 @@ class Transaction(Snapshot):
     def _write(
         self, name: str, rows: DataFrame, columns: Sequence[str], partition_by: str | None = None
     ) -> str:
-        path = f"data/{name}/{uuid4().hex}"
+        path = self.folder.new_name(f"data/{name}/")
+        self._new_folders.append(path)
         rows = rows.selectExpr(*columns, f"{self.batch}L AS batch")
         rows.write.parquet(self.folder.url(path), partitionBy=partition_by)
         return path
 
 
+def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions(table.sorted_by) if table.sorted_by else rows
+
+
 def _id_metric(table: Table) -> dict[str, str]:
     return {"last_id": f"greatest(max({table.id_column or 0}), 0)"}
 

@@ -2,7 +2,7 @@
 
 Plain Parquet has no transactions. A small JSON manifest therefore names the parts of each table
 and the last batch that each stage has consumed. Publishing is the creation of the next manifest,
-which switches tables and feed positions together. Nothing is ever overwritten or deleted.
+which switches tables and feed positions together. Nothing is ever overwritten.
 """
 
 from __future__ import annotations
@@ -17,10 +17,8 @@ from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cdcmart.folder import Folder
-from cdcmart.functions.times import instant
 from cdcmart.schema import Table
 from cdcmart.scratch import scratch_folder
 from cdcmart.storage import audit
@@ -34,25 +32,38 @@ Step = Callable[[Transaction], None]
 
 
 class Stage(NamedTuple):
-    """Work that consumes batches in order, and the tables that it maintains."""
+    """Work that consumes batches in order, and the tables that it maintains.
+
+    If a metric is `reported`, the event log gives it as the rows affected in each of the tables.
+    """
 
     name: str
     tables: tuple[Table, ...] = ()
+    reported: str | None = None
+
+
+class Work(NamedTuple):
+    """The rows that wait for a stage, and the steps that take them in."""
+
+    waiting_rows: int
+    steps: Sequence[Step]
 
 
 class Consumer(NamedTuple):
     """A stage whose `steps` run on a batch only if the `feeds` hold rows for it.
 
-    `gate` counts the waiting rows where these are not simply all rows of the feeds.
+    Where the waiting rows have to be computed, `prepare` does so and supplies the steps as well.
     """
 
     stage: Stage
     feeds: Sequence[Table]
-    steps: Sequence[Step]
-    gate: Callable[[Snapshot], int] | None = None
+    steps: Sequence[Step] = ()
+    prepare: Callable[[Snapshot], Work] | None = None
 
-    def waiting_rows(self, tables: Snapshot) -> int:
-        return self.gate(tables) if self.gate else sum(map(tables.fed_images, self.feeds))
+    def work(self, tables: Snapshot) -> Work:
+        if self.prepare:
+            return self.prepare(tables)
+        return Work(sum(map(tables.fed_images, self.feeds)), self.steps)
 
 
 class Warehouse(Snapshot):
@@ -84,13 +95,6 @@ class Warehouse(Snapshot):
     def has_consumed(self, stage: Stage, batch: int) -> bool:
         return stage.name in self._positions and batch <= self._positions[stage.name]
 
-    def unconsumed(self, stage: Stage, delivered: DataFrame) -> DataFrame:
-        """The rows of the loads after the stage's position. A full reload voids all older ones."""
-        position = self.position(stage)
-        if position is None:
-            return delivered
-        return delivered.where(F.col("load_ts") > instant(position))
-
     def batch_after(self, *stages: Stage) -> int:
         """The first batch number that none of the stages has used."""
         return max(self._positions.get(stage.name, BASE_BATCH) for stage in stages) + 1
@@ -106,10 +110,13 @@ class Warehouse(Snapshot):
         log = audit.StageLog(self.folder, stage.name, batch)
         log.add(audit.STARTED, metric="pending", value=pending_rows)
         log.flush()
+        transaction = Transaction(self, batch, log)
         try:
-            transaction = Transaction(self, batch, log)
-            yield transaction
+            with transaction.rolled_back_on_error():
+                yield transaction
             self._publish(stage, batch, transaction.written, log)
+            for table in stage.tables if stage.reported else ():
+                log.report(table.name, "affected", stage.reported)
             log.add(audit.COMPLETED)
         except Exception as error:
             log.fail(error)
@@ -169,13 +176,14 @@ class Warehouse(Snapshot):
             run.result()
         if self.has_consumed(consumer.stage, batch):
             return
-        if pending := consumer.waiting_rows(self.as_of(batch)):
+        pending, steps = consumer.work(self.as_of(batch))
+        if pending:
             with self.transaction(consumer.stage, batch, pending) as tx:
-                for step in consumer.steps:
+                for step in steps:
                     step(tx)
         else:
             log = audit.StageLog(self.folder, consumer.stage.name, batch)
-            log.add(audit.SKIPPED, metric="pending", value=0)
+            log.add(audit.SKIPPED, "DEBUG", metric="pending", value=0)
             self._publish(consumer.stage, batch, {}, log)
             log.flush()
 

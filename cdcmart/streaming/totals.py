@@ -14,7 +14,6 @@ from cdcmart.plans.history.current import newest_counts
 from cdcmart.plans.history.stage import REJECTED_ROWS
 from cdcmart.plans.ingest.loading import LOAD, append_lines
 from cdcmart.plans.monitoring.procedure_log import hourly_outcomes
-from cdcmart.plans.normalize.stage import touched_counts
 from cdcmart.schema import LYRICS, STG_LYRICS, Table
 from cdcmart.sources.csv_files import check_landed_lines
 from cdcmart.sources.tables import LANDED_LINES, LOG_EVENTS, stream_table
@@ -48,8 +47,8 @@ def _total_words(tx: Transaction, rows: DataFrame) -> None:
     """Move each word's totals by the difference between its new and its replaced counts."""
     merge_history(tx, {LYRICS: rows})
     if fed := tx.fed_rows(STG_LYRICS):
-        versions, at_most = touched_counts(tx, tx.feed(STG_LYRICS).select(*LYRICS.key), fed)
-        tx.upsert(CURRENT_COUNTS, newest_counts(versions, LYRICS.key), at_most=at_most)
+        versions = tx.read_matching(STG_LYRICS, tx.feed(STG_LYRICS).select(*LYRICS.key), fed)
+        tx.upsert(CURRENT_COUNTS, newest_counts(versions, LYRICS.key), at_most=fed)
         increments = [
             F.expr("count_if(before IS NULL) AS tracks"),
             F.expr("sum(word_count - coalesce(before.word_count, 0)) AS total_count"),

@@ -69,10 +69,10 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> None:
-    """Same columns, types and rows. An id column that the SQL leaves open is not compared."""
+    """Same columns, types and rows. Ids and error texts that the SQL leaves open are left out."""
     expected = run_sql(data_dir, sql)
-    open_ids = [c for c in result.columns if c.endswith("_id") and c not in expected.column_names]
-    got = result.drop(*open_ids).toArrow()
+    may_be_open = {c for c in result.columns if c.endswith("_id") or c == "error_text"}
+    got = result.drop(*may_be_open.difference(expected.column_names)).toArrow()
     assert got.column_names == expected.column_names
     assert [kind.id for kind in got.schema.types] == [kind.id for kind in expected.schema.types]
     assert_rows(got, rows_of(expected))

@@ -14,9 +14,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from cdcmart.schema import SOURCES
-from cdcmart.sources.tables import LANDED_LINES, LOG_EVENTS, SOURCE_CATALOG, SOURCE_FILES
-
-TABLES = (*[s.delivered for s in SOURCES], LANDED_LINES, SOURCE_FILES, SOURCE_CATALOG, LOG_EVENTS)
+from cdcmart.sources import tables
+
+TABLES = (
+    *[source.delivered for source in SOURCES],
+    tables.LANDED_LINES,
+    tables.SOURCE_FILES,
+    tables.DAILY_DOWNLOADS,
+    tables.SOURCE_CATALOG,
+    tables.LOG_EVENTS,
+)
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),

@@ -1,11 +1,13 @@
 """The command line, from real files to a result."""
 
 import json
+from uuid import uuid4
 
 import pytest
 
 from cdcmart import cli, jobs
 from cdcmart.sql_statements import statement
+from cdcmart.storage.receipts import DeliveryChanged
 from tests.compare import assert_matches_sql, assert_rows
 from tests.samples import zipped
 
@@ -18,8 +20,9 @@ def run(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "get_session", lambda local_cores: spark)
 
     def run_command(*arguments):
-        cli.main([*map(str, arguments), "--output", str(tmp_path / "result")])
-        return spark.read.parquet(str(tmp_path / "result"))
+        output = str(tmp_path / uuid4().hex)
+        cli.main([*map(str, arguments), "--output", output])
+        return spark.read.parquet(output)
 
     return run_command
 
@@ -53,6 +56,33 @@ def test_daily_csv_folders_with_a_late_song(run, tmp_path):
     assert_rows(run("csv", landing, "--warehouse", tmp_path / "mart", "--late-keys"), [VIEW_ROW])
 
 
+def test_corrected_day_is_refused_until_it_is_reloaded_and_then_served(run, tmp_path):
+    files = {
+        "2025-03-03/lyrics.csv": b"header\nT1,friend,9\n",
+        "2025-03-03/words.csv": b"header\nfriend,friends\n",
+        "2025-03-03/songs.csv": b'header\nT1,Ann,"One, two",9,Ann,One\n',
+        "2025-03-03/genres.csv": b"header\nT1,Folk\n",
+    }
+    landing, mart = write_files(tmp_path / "landing", files), tmp_path / "mart"
+    with pytest.raises(SystemExit, match="holds no mart"):
+        run("dashboards", mart)
+    run("csv", landing, "--warehouse", mart)
+    write_files(landing, {"2025-03-03/lyrics.csv": b"header\nT1,friend,3\n"})
+    with pytest.raises(DeliveryChanged, match="2025-03-03"):
+        run("csv", landing, "--warehouse", mart)
+    assert_rows(run("csv", landing, "--warehouse", mart, "--reload", "2025-03-03"), [VIEW_ROW])
+
+    stored = sorted(mart.rglob("*"))
+    assert_rows(
+        run("dashboards", mart, "--words", "Friends"),
+        [
+            ("avg_word", "FOLK", "friends", None, None, 3, 1, 1, 3.0, 3.0),
+            ("top_words", None, "friend", "friends", 1, 3, 1, None, None, None),
+        ],
+    )
+    assert sorted(mart.rglob("*")) == stored
+
+
 def test_downloads_described_by_a_json_catalogue(run, tmp_path):
     fields = ("name", "format", "sep", "skiprows", "header", "column_names")
     entries = [

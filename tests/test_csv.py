@@ -1,20 +1,18 @@
 """The CSV dialect, against a character-by-character parser and by reading back what is written."""
 
 from itertools import product
-from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cdcmart.functions.csv_dialect import decode_field, split_line
-from cdcmart.jobs import export_csv_roundtrip
-from cdcmart.plans.ingest.export import exported_csv
+from cdcmart.jobs import export_csv_roundtrip, export_resolved_word_counts
 from cdcmart.schema import SONGS
 from cdcmart.sources.csv_files import check_landed_lines, read_csv, write_csv
 from cdcmart.sources.tables import LANDED_LINES
-from cdcmart.storage.warehouse import Warehouse
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.samples import day, song, write_tables
 
 
@@ -89,6 +87,21 @@ def test_export_has_a_folder_per_load_and_is_replaced_by_a_rerun(spark, small_di
     songs = [song("T1", "Ann", "One", day(1)), song("T2", "Bo", "Two", day(2))]
     data_dir = write_tables(tmp_path / "data", src_songs=songs)
     assert_rows(export_csv_roundtrip(spark, data_dir, target), songs)
-    folders = Warehouse(spark, target).locations(exported_csv(SONGS))
-    headers = [f.read_text().splitlines()[0] for d in folders for f in Path(d).glob("part-*")]
-    assert headers == [",".join(SONGS.columns)] * 2
+    files = (tmp_path / "warehouse/exports/songs").glob("*/[!.]*")
+    headers = [(file.suffix, file.read_text().splitlines()[0]) for file in files]
+    assert headers == [(".csv", ",".join(SONGS.columns))] * 2
+
+
+@pytest.mark.parametrize(
+    "condition, texts", [("id = 5", [b'n\r\n"5"\r\n']), ("id < 0", [b"n\r\n"])]
+)
+def test_tasks_without_rows_leave_no_file_without_a_header(spark, tmp_path, condition, texts):
+    rows = spark.range(8, numPartitions=4).where(condition).selectExpr("string(id) AS n")
+    write_csv(rows, str(tmp_path / "out"))
+    assert [file.read_bytes() for file in tmp_path.glob("out/[!.]*")] == texts
+
+
+def test_plain_read_of_the_extract_sees_one_copy_after_two_runs(spark, small_dir, tmp_path):
+    expected = rows_of(export_resolved_word_counts(spark, small_dir, str(tmp_path)))
+    export_resolved_word_counts(spark, small_dir, str(tmp_path))
+    assert_rows(pq.read_table(tmp_path / "exports/dashboard_extract"), expected)

@@ -5,21 +5,20 @@ import io
 import re
 import zipfile
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cdcmart import jobs
-from cdcmart.plans.ingest.landing import (
-    FAILED_FILES,
-    FILE_CONTENTS,
-    OVERFULL_LINES,
-    landed_csv,
-)
+from cdcmart.plans.ingest.landing import FAILED_FILES, FILE_CONTENTS, OVERFULL_LINES
 from cdcmart.plans.ingest.listing import describe_files
 from cdcmart.schema import LYRICS, SOURCES
+from cdcmart.sources.archives import unpack
 from cdcmart.sources.csv_files import read_csv
+from cdcmart.sources.delimited import read_delimited
 from cdcmart.sources.folders import read_landing_folder
+from cdcmart.sources.tables import SOURCE_CATALOG, SOURCE_FILES, read_table
 from cdcmart.sql_statements import statement
 from cdcmart.storage.warehouse import Warehouse
 from tests.compare import assert_rows, rows_of, run_sql, select
@@ -72,16 +71,42 @@ def land_by_hand(data_dir: str) -> tuple[list[tuple], list[tuple]]:
     return outcomes, records
 
 
-def test_archives_are_unpacked_and_stored(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("chunk_bytes", [13, 1 << 20])
+def test_archives_are_unpacked_and_stored(spark, data_dir, tmp_path, chunk_bytes):
     files = {f[0]: unpack_by_hand(*f[3:]) for f in select(data_dir, "FROM source_files")}
     contents = {key: content for key, (_, _, content) in files.items() if content is not None}
     digests = {key: (len(c), hashlib.sha256(c).hexdigest()) for key, c in contents.items()}
     assert_rows(
-        jobs.unpack_archives(spark, data_dir, str(tmp_path)),
+        jobs.unpack_archives(spark, data_dir, str(tmp_path), chunk_bytes),
         [(key, *files[key][:2], *digests.get(key, (None, None))) for key in files],
     )
-    stored = Warehouse(spark, str(tmp_path)).read(FILE_CONTENTS)
-    assert_rows(stored.select("file_id", "content"), contents.items())
+    stored = defaultdict(bytes)
+    for row in Warehouse(spark, str(tmp_path)).read(FILE_CONTENTS).orderBy("chunk_no").collect():
+        stored[row.file_id] += row.chunk
+        assert len(row.chunk) <= chunk_bytes
+    assert stored == contents
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 2, 3, 11])
+def test_lines_and_their_numbers_do_not_depend_on_the_chunks(spark, odd_dir, chunk_bytes):
+    tables = [read_table(spark, odd_dir, table) for table in (SOURCE_FILES, SOURCE_CATALOG)]
+    whole, chunked = read_delimited(*tables), read_delimited(*tables, chunk_bytes)
+    assert_rows(chunked.dropna(subset="line_no"), rows_of(whole.dropna(subset="line_no")))
+    assert {(r.file_id, r.status) for r in chunked.collect()} == {
+        (r.file_id, r.status) for r in whole.collect()
+    }
+
+
+def test_member_beyond_two_gigabytes_is_unpacked(spark):
+    buffer, block = io.BytesIO(), bytes(1 << 24)
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        with archive.open("large", "w", force_zip64=True) as member:
+            for _ in range(129):
+                member.write(block)
+    download = (1, "lyrics", day(1), "application/zip", buffer.getvalue())
+    chunks = unpack(spark.createDataFrame([download], SOURCE_FILES.ddl))
+    totals = chunks.groupBy("status", "content_bytes").agg(F.sum(F.length("chunk")))
+    assert_rows(totals, [("unpacked", 129 << 24, 129 << 24)])
 
 
 def test_every_file_gets_its_outcome(spark, data_dir):
@@ -94,7 +119,11 @@ def test_landing_writes_csv_sets_failures_aside_and_replaces_itself(spark, data_
     assert_rows(jobs.land_sources(spark, data_dir, str(tmp_path)), records)
 
     warehouse = Warehouse(spark, str(tmp_path))
-    written = read_csv(spark, warehouse.locations(landed_csv("lyrics")), LYRICS.columns)
+    files = list(tmp_path.glob("exports/landing/*/[!.]*"))
+    headers = {",".join(entry[-1]) for entry in select(data_dir, "FROM source_catalog")}
+    assert len({file.parent for file in files}) == 5
+    assert all(f.suffix == ".csv" and f.read_text().splitlines()[0] in headers for f in files)
+    written = read_csv(spark, [str(tmp_path / "exports/landing/lyrics")], LYRICS.columns)
     assert_rows(written.drop("file_path"), [r[3:6] for r in records if r[2] == "lyrics"])
     assert_rows(warehouse.read(FAILED_FILES), [o[:3] for o in outcomes if o[2] != "landed"])
     assert warehouse.read(OVERFULL_LINES).dropna().count() == sum(o[4] for o in outcomes)
@@ -103,17 +132,45 @@ def test_landing_writes_csv_sets_failures_aside_and_replaces_itself(spark, data_
     assert set(problems) == {"repeated_name", "unsupported_format"}
 
 
-def test_downloads_reach_the_dashboard_like_a_delivered_load(spark, data_dir, tmp_path):
+def test_downloads_reach_the_dashboard_like_delivered_loads(spark, small_dir, tmp_path):
     widths = {source.name: len(source.columns) for source in SOURCES}
+    catalog = {e[1]: e for e in sorted(select(small_dir, "FROM source_catalog"), reverse=True)}
+    last_copies = """SELECT source_name, file_id, date_trunc('day', fetched_ts) AS fetched,
+        content_type, payload FROM daily_downloads QUALIFY 1 = row_number() OVER (
+        PARTITION BY source_name, file_name, fetched ORDER BY fetched_ts DESC, file_id DESC)"""
     lines = [
-        (source, number, csv_line(fields[: widths[source]]), source, day(1))
-        for number, (_, _, source, *fields) in enumerate(land_by_hand(data_dir)[1], 2)
-        if all(len(field or "") <= 255 for field in fields)
+        (str(file_id), n + 1, csv_line((fields + [None] * 6)[: widths[source]]), source, fetched)
+        for source, file_id, fetched, *download in select(small_dir, last_copies)
+        for n, fields in land_file_by_hand(catalog.get(source), unpack_by_hand(*download)[2])[1]
     ]
     delivered = write_tables(tmp_path, landed_lines=lines)
     expected = rows_of(run_sql(delivered, statement("refresh_all_tables")))
     assert expected
+    assert_rows(jobs.refresh_from_downloads(spark, small_dir), expected)
+
+
+def test_one_run_over_several_days_of_downloads_equals_daily_runs(spark, tmp_path):
+    catalog = [(i, s.name, "", "csv", ";", 0, None, list(s.columns)) for i, s in enumerate(SOURCES)]
+    texts = {"songs": "T;Ann;One;1;Ann;One", "words": "w;we", "genres": "T;Pop"}
+    days = [
+        texts | {"lyrics": "T;w;9"},
+        texts | {"lyrics": "T;w;3"},
+        texts | {"lyrics": "T;w;5", "genres": "T;" + "x" * 256},
+    ]
+    data_dir = write_tables(tmp_path / "data", source_catalog=catalog)
+    daily = str(tmp_path / "mart")
+    for number, files in enumerate(days):
+        downloads = [
+            (9 * number + i, name, day(number), None, text.encode(), name)
+            for i, (name, text) in enumerate(files.items())
+        ]
+        write_tables(tmp_path / "data", daily_downloads=downloads)
+        result = jobs.refresh_from_downloads(spark, data_dir, daily)
+    expected = [("T", "w", "ANN", "POP", "One", "we", "Ann", "Pop", 3)]
+    assert_rows(result, expected)
     assert_rows(jobs.refresh_from_downloads(spark, data_dir), expected)
+    landed = Warehouse(spark, daily).audit().where("table_name = 'landed_records'")
+    assert_rows(landed.where("metric = 'inserted'").select("value"), [(4,)] * 3)
 
 
 def test_listing_of_split_files_has_their_true_checksums(spark, tmp_path, settings):

@@ -1,6 +1,8 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import inspect
+import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,6 +10,9 @@ from pyspark.sql import functions as F
 
 from cdcmart import jobs
 from cdcmart.operators.joins import BROADCAST_ROWS, broadcast_if_small, lookup
+from cdcmart.plans.mart import stages
+from cdcmart.schema import T_LYRICS, T_SONGS
+from cdcmart.storage.warehouse import Stage, Warehouse
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 REPORTS = [
@@ -75,3 +80,32 @@ def test_plan_that_uses_the_lyrics_twice_shuffles_them_once(spark, small_dir, na
     result.collect()
     final = plan_of(result).split("== Initial Plan ==")[0].splitlines()
     assert len([line for line in final if "FileScan" in line and "word_count" in line]) == 1
+
+
+def test_one_key_or_moved_song_costs_a_much_updated_table_no_shuffle(spark, settings, monkeypatch):
+    settings(NO_BROADCAST | {"spark.sql.maxMetadataStringLength": "2000"})
+    mart, stage = Warehouse(spark), Stage("test")
+    lyrics = spark.range(BROADCAST_ROWS + 1).selectExpr("id DIV 10 song_id", "id % 10 word_id")
+    for batch in (1, 2, 3):
+        with mart.transaction(stage, batch) as tx:
+            counts = lyrics.selectExpr("*", f"least({batch}L, 2) word_count", "1L first_batch")
+            tx.upsert(T_LYRICS, counts)
+            details = f"'T' song_code, 't' song_title, 1L artist_id, {batch}L genre_id"
+            tx.upsert(T_SONGS, spark.sql(f"SELECT {details}"))
+
+    matching = mart.read_narrowed(T_LYRICS, lyrics.where("song_id * 10 + word_id = 73"), 1)
+    nodes = re.findall(r"(?:\w*Join|Exchange|FileScan).*", plan_of(matching))
+    above = [parent for parent, node in pairwise(nodes) if node.startswith("FileScan")]
+    assert len(above) == 2 and all(re.match("BroadcastHashJoin.*LeftSemi", node) for node in above)
+    assert [row.word_count for row in matching.collect()] == [2]
+
+    def counted(rows: DataFrame) -> tuple[DataFrame, int]:
+        plans.append(plan_of(rows))
+        return rows, rows.count()
+
+    plans = []
+    monkeypatch.setattr(stages, "materialize_counted", counted)
+    assert stages.FACT_UPDATER.work(mart.as_of(3)).waiting_rows == 20
+    (plan,) = plans
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "t_lyrics" in line]
+    assert len(scans) == 2 and all("EqualTo(song_id," in scan for scan in scans)

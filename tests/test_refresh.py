@@ -6,7 +6,7 @@ from cdcmart import jobs
 from cdcmart.operators.merge import change_feed
 from cdcmart.plans.history.current import History
 from cdcmart.plans.history.stage import REJECTED_ROWS
-from cdcmart.plans.ingest.loading import REJECTED_LINES, LoadAborted, load_delivery
+from cdcmart.plans.ingest.loading import REJECTED_LINES, LoadAborted, lines_of, load_delivery
 from cdcmart.plans.mart.rebuild import rebuild_star
 from cdcmart.plans.mart.stages import open_mart, refreshed_mart
 from cdcmart.plans.mart.views import CODED_FACT, lyrics_view, register_views, with_dimensions
@@ -53,9 +53,9 @@ def test_aborted_load_keeps_the_tables_and_a_loaded_one_resumes_without_input(sp
     lines = [(source, 2, text, source, day(1)) for source, text in texts.items()]
     lines += [("later", 2, "x,y", "words", day(2)), ("later", 3, "x", "words", day(2))]
     warehouse, lines = open_mart(spark), spark.createDataFrame(lines, LANDED_LINES.ddl)
-    load_delivery(warehouse, lines, micros(day(1)))
+    load_delivery(warehouse, lines_of(lines, micros(day(1))), micros(day(1)))
     with pytest.raises(LoadAborted, match=r"later:3 \(field_count\)"):
-        load_delivery(warehouse, lines, micros(day(2)))
+        load_delivery(warehouse, lines_of(lines, micros(day(2))), micros(day(2)))
     assert_rows(warehouse.read(WORDS.delivered), [("w", "we", day(1))])
 
     restarted = Warehouse(spark, warehouse.folder.url())

@@ -11,7 +11,7 @@ from cdcmart.schema import DIM_SONGS
 from cdcmart.sql_statements import statement
 from cdcmart.storage.warehouse import Warehouse
 from tests.compare import assert_matches_sql, rows_of
-from tests.samples import day, odd_tables, write_tables
+from tests.samples import day, odd_tables, song, write_tables
 
 STREAMS = [name for name in jobs.__all__ if name.startswith("stream_")]
 
@@ -52,3 +52,24 @@ def test_stream_survives_disorder_restart_and_replay(spark, tmp_path, name):
     starts = warehouse.audit().where("procedure_name LIKE 'stream%' AND message = 'Started'")
     assert rows_of(starts.select("batch")) == [(0,), (1,), (2,)]
     assert set(early_ids) <= set(rows_of(warehouse.read(DIM_SONGS).drop("song_title")))
+
+
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("stream_word_totals", {"current_counts": 5}),
+        ("stream_refresh_mart", {"t_lyrics": 5, "t_words": 1}),
+    ],
+)
+def test_micro_batch_merges_only_the_keys_that_it_touches(spark, tmp_path, name, expected):
+    data, target = tmp_path / "data", str(tmp_path / "warehouse")
+    for number, words in ((1, "abcdefgh"), (2, "abcde")):
+        write_tables(
+            data,
+            src_songs=[song("T", "Ann", "One", day(number))],
+            src_words=[(w, str(number), day(number)) for w in (words if number == 1 else "a")],
+            src_lyrics=[("T", word, str(number), day(number)) for word in words],
+        )
+        getattr(jobs, name)(spark, str(data), target)
+    affected = Warehouse(spark, target).audit().where("batch = 1 AND metric = 'affected'")
+    assert expected.items() <= dict(affected.select("table_name", "value").collect()).items()

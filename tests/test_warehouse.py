@@ -10,7 +10,7 @@ from cdcmart.plans.monitoring.procedure_log import summarize_calls
 from cdcmart.schema import Table
 from cdcmart.scratch import scratch_folder
 from cdcmart.storage.constraints import ConstraintViolation, count_violations, enforce_constraints
-from cdcmart.storage.warehouse import Consumer, Stage, Warehouse
+from cdcmart.storage.warehouse import Consumer, Stage, Warehouse, Work
 from tests.compare import assert_rows
 
 STOCK = Table("stock", "item string, amount bigint", ("item",))
@@ -93,7 +93,7 @@ def test_consumers_get_each_batch_once_and_stop_at_a_failure(warehouse):
                 raise RuntimeError("made-up failure")
             seen[name].append(tx.batch)
 
-        return Consumer(Stage(name), [STOCK], [step], gate=lambda tables: int(tables.batch != 2))
+        return Consumer(Stage(name), [STOCK], prepare=lambda at: Work(int(at.batch != 2), [step]))
 
     consumers = [consumer("first"), consumer("second")]
     with pytest.raises(RuntimeError, match="made-up failure"):
@@ -134,6 +134,15 @@ def test_constraint_violations_are_counted_and_stop_publishing(spark, warehouse)
     assert reopened(warehouse).row_count(ORDERS) == 0
 
 
+def test_only_folders_of_this_run_can_be_discarded(warehouse, tmp_path):
+    own = warehouse.folder.new_name("data/")
+    for name in (f"{own}/part", "data/earlier"):
+        (tmp_path / name).mkdir(parents=True)
+    for name in ("", "data", "data/earlier", f"{own}/../earlier", f"{own}/part"):
+        warehouse.folder.discard(name)
+    assert set(tmp_path.rglob("*")) == {tmp_path / n for n in ("data", "data/earlier", own)}
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir", "")
     first, second = scratch_folder(spark), scratch_folder(spark)
