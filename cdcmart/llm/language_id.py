@@ -9,7 +9,7 @@ n-grams are least out of place.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdcmart.llm.columns import collect_at_most, with_fields
-from cdcmart.llm.text import characters, count_items, offsets_of, per_text
+from cdcmart.llm.text import Characters, count_items, offsets_of, per_text
 from cdcmart.operators.ranking import top_per_group
 from cdcmart.operators.sparse import ranges
 
@@ -43,30 +43,43 @@ def _numbered(grams: Sequence[str]) -> np.ndarray:
     return np.array(grams, "U3").view(np.uint32).reshape(-1, 3) @ np.array([_BASE**2, _BASE, 1])
 
 
+def _summed(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of some arrays of keys and counts, ascending, with their total counts."""
+    keys, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+
+
 class _Grams:
-    """Every n-gram of some texts, as `keys` that sort by text and then by n-gram.
+    """The `counts` of each text's n-grams, by `keys` that sort by text and then by n-gram.
 
     The digits of a key are ranks in the texts' own alphabet, which leaves room for the text.
     """
 
     def __init__(self, texts: pa.Array):
-        alphabet, index, text_no = characters(texts)
+        characters = Characters(texts)
+        alphabet = characters.alphabet
         folded = [c.lower()[0] if unicodedata.category(c)[0] in "LM" else " " for c in alphabet]
-        self._points, digit = np.unique([0, ord(" "), *map(ord, folded)], return_inverse=True)
+        self._points, digits = np.unique([0, ord(" "), *map(ord, folded)], return_inverse=True)
         self.span = len(self._points) ** 3
-        is_letter = np.array([c.isalpha() for c in alphabet], bool)
-        self.has_letter = np.bincount(text_no[is_letter[index]], minlength=len(texts)) > 0
-
-        base, space = len(self._points), 1
-        padded = np.full(len(index) + len(texts) + 2, space)
-        padded[np.arange(len(index)) + text_no + 1] = digit[2:][index]
+        self.keys, self.counts = _summed(
+            np.unique(self._keys(*part), return_counts=True)
+            for part in characters.translated(digits[2:])
+        )
+        is_letter = np.array([chr(point).isalpha() for point in self._points])
+        text_no, first = np.divmod(self.keys // len(self._points) ** 2, len(self._points))
+        self.has_letter = np.bincount(text_no[is_letter[first]], minlength=len(texts)) > 0
+
+    def _keys(self, text_no: np.ndarray, digits: np.ndarray) -> np.ndarray:
+        base, space, lengths = len(self._points), 1, np.bincount(text_no) + 1
+        padded = np.full(lengths.sum() + 2, space)
+        padded[np.arange(len(digits)) + text_no + 1] = digits
         first, second, third = padded[:-2], padded[1:-1], padded[2:]
-        lengths = np.bincount(text_no, minlength=len(texts)) + 1
-        ones = np.repeat(np.arange(len(texts)) * self.span, lengths) + first * base**2
+        ones = np.repeat(np.arange(len(lengths)) * self.span, lengths) + first * base**2
         twos = ones + second * base
         opens, continues = first > space, second > space
-        threes = (twos + third)[continues]
-        self.keys = np.concatenate([ones[opens], twos[opens | continues], threes])
+        return np.concatenate([ones[opens], twos[opens | continues], (twos + third)[continues]])
 
     def grams(self, keys: np.ndarray) -> np.ndarray:
         first, second, third = self._points[_digits(keys % self.span, len(self._points))]
@@ -84,7 +97,7 @@ class _Grams:
 
 def _count_grams(texts: pa.Array) -> tuple[list[str], np.ndarray]:
     found = _Grams(texts)
-    keys, counts = np.unique(found.keys % found.span, return_counts=True)
+    keys, counts = _summed([(found.keys % found.span, found.counts)])
     return _spelled(found.grams(keys)), counts
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cdcmart.llm.columns import WHITE_SPACE, collect_at_most, with_fields
 from cdcmart.llm.language_id import MAX_LANGUAGES
-from cdcmart.llm.text import Words, byte_buffer, characters, count_items, per_text
+from cdcmart.llm.text import Characters, Words, byte_buffer, count_items, per_text
 from cdcmart.operators.ranking import top_per_group
 from cdcmart.scratch import materialize
 
@@ -98,9 +98,10 @@ def _histograms(text_no: np.ndarray, bin_no: np.ndarray, texts: int, bins: int)
 
 def class_counts(texts: pa.Array) -> np.ndarray:
     """Per text, its number of characters in each of the `CHARACTER_CLASSES`."""
-    alphabet, index, text_no = characters(texts)
-    classes = np.array([CHARACTER_CLASSES.index(character_class(c)) for c in alphabet], np.uint8)
-    return _histograms(text_no, classes[index], len(texts), len(CHARACTER_CLASSES))
+    characters = Characters(texts)
+    classes = [CHARACTER_CLASSES.index(character_class(c)) for c in characters.alphabet]
+    parts = characters.translated(np.array(classes, np.uint8))
+    return sum(_histograms(*part, len(texts), len(CHARACTER_CLASSES)) for part in parts)
 
 
 def line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -111,13 +112,37 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def characters(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The texts' alphabet and, per character, its index in the alphabet and that of its text."""
+def _code_points(texts: pa.Array) -> np.ndarray:
     data, _ = byte_buffer(texts)
-    points = np.frombuffer(str(data.data, "utf-8").encode("utf-32-le"), np.uint32).astype(np.intp)
-    is_used = np.bincount(points) > 0
-    text_no = np.repeat(np.arange(len(texts)), pc.utf8_length(texts).to_numpy())
-    return list(map(chr, np.flatnonzero(is_used))), (np.cumsum(is_used) - 1)[points], text_no
+    return np.frombuffer(str(data.data, "utf-8").encode("utf-32-le"), np.uint32).astype(np.intp)
+
+
+class Characters:
+    """The characters of some texts. Very long texts are cut at blanks and taken piece by piece."""
+
+    def __init__(self, texts: pa.Array):
+        data, offsets = byte_buffer(texts)
+        cuts = offsets
+        if len(data) > 2 * SLICE_BYTES:
+            blanks = np.flatnonzero(data <= 0x20)
+            opening = blanks[np.diff(blanks // SLICE_BYTES, prepend=0) > 0]
+            cuts = np.sort(np.concatenate([offsets, opening]))
+        self._pieces = binaries(data, cuts).cast(pa.large_string())
+        self._text_no = np.searchsorted(offsets[:-1], cuts[:-1], "right") - 1
+        self._parts = list(slices(self._pieces, 3 * SLICE_BYTES, 4 * SLICE_ROWS))
+        is_used = np.zeros(sys.maxunicode + 1, bool)
+        for part in self._parts:
+            is_used[_code_points(self._pieces[part])] = True
+        self._points = np.flatnonzero(is_used)
+        self.alphabet = list(map(chr, self._points))
+
+    def translated(self, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Part by part, each character's text and its entry in `values`, one per letter."""
+        table = np.zeros(self._points.max(initial=0) + 1, values.dtype)
+        table[self._points] = values
+        for part in self._parts:
+            lengths = pc.utf8_length(self._pieces[part]).to_numpy()
+            yield np.repeat(self._text_no[part], lengths), table[_code_points(self._pieces[part])]
 
 
 @dataclass(frozen=True)

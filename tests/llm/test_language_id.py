@@ -63,6 +63,13 @@ def test_the_whole_text_decides_and_an_unknown_script_is_rejected(spark, rows):
     assert_rows(found.select("lang_pred", "accepted"), [("bb", True), ("aa", False)])
 
 
+def test_very_long_text_is_counted_exactly_piece_by_piece(spark, monkeypatch):
+    monkeypatch.setattr("cdcmart.llm.text.SLICE_BYTES", 64)
+    texts = ["", prose(random.Random(3), 2000, "cc"), "", "x" * 500 + " y", ""]
+    profiles = learn_profiles(table(spark, [(i, text, "cc") for i, text in enumerate(texts)]))
+    assert profiles == {"cc": profile_by_hand(texts, 1000)}
+
+
 def test_without_profiles_nothing_with_a_letter_is_rejected(spark):
     found = identify_languages(documents(spark, ["words", "123"]), {})
     assert_rows(found.select("lang_pred", "accepted"), [("und", True), ("und", False)])
