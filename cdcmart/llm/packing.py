@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.llm.text import binaries, byte_buffer, offsets_of, slices
+from cdcmart.llm.text import binaries, byte_buffer, offsets_of, release_memory, slices
 from cdcmart.llm.tokenizing import ENCODE_BYTES, ENCODE_ROWS, shared_encoder
 from cdcmart.operators.sparse import ranges
 
@@ -105,16 +105,15 @@ def pack_documents(
     Rows are packed in a scrambled order that depends only on which rows a partition holds, so
     sources mingle, copies part and a retried task gives the same result.
     """
-    new_encoder = shared_encoder(docs.sparkSession, vocabulary, ID_BYTES, special_as_text)
+    encoder = shared_encoder(docs.sparkSession, vocabulary, ID_BYTES, special_as_text)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = SumOfSquares(capacity, first_id=TaskContext.get().partitionId() << 33)
-        encoder = None
         for batch in batches:
-            encoder = encoder or new_encoder()
             for part in slices(batch["text"], ENCODE_BYTES, ENCODE_ROWS):
-                ids = encoder.encode(batch["text"][part], end_id)
+                ids = encoder().encode(batch["text"][part], end_id)
                 yield _placed_pieces(batch[part], ids, packer)
+            release_memory()
 
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     return (

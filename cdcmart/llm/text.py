@@ -33,6 +33,12 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES, rows: int = SLICE_ROWS) ->
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def release_memory() -> None:
+    """Give freed memory back. A reused worker would otherwise stay at its largest size for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def per_text(compute: Callable[..., dict], ddl: str) -> Callable[..., Column]:
     """A column function of a text and further columns, which returns the struct `ddl`.
 
@@ -44,7 +50,9 @@ def per_text(compute: Callable[..., dict], ddl: str) -> Callable[..., Column]:
             compute(texts[rows].fill_null(""), *[other[rows] for other in others])
             for rows in slices(texts)
         )
-        return pa.concat_arrays([pa.record_batch(fields).to_struct_array() for fields in results])
+        parts = [pa.record_batch(fields).to_struct_array() for fields in results]
+        release_memory()
+        return pa.concat_arrays(parts)
 
     return F.arrow_udf(run, f"struct<{ddl}>")
 

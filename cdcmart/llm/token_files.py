@@ -17,7 +17,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cdcmart.llm.text import slices
+from cdcmart.llm.text import release_memory, slices
 from cdcmart.llm.tokenizing import ENCODE_BYTES, ENCODE_ROWS, shared_encoder
 from cdcmart.operators.joins import lookup
 from cdcmart.operators.sparse import task_count
@@ -43,14 +43,13 @@ def write_token_files(
     Every row is a document, and a null or empty text is the separator alone. The name of a special
     token in a text is encoded like other text, so it cannot pass for a separator.
     """
-    new_encoder = shared_encoder(docs.sparkSession, vocabulary, id_bytes, special_as_text=True)
+    encoder = shared_encoder(docs.sparkSession, vocabulary, id_bytes, special_as_text=True)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
         for texts in batches:
-            encoder = encoder or new_encoder()
             for part in slices(texts, ENCODE_BYTES, ENCODE_ROWS):
-                yield encoder.encode(texts[part]).cast(pa.binary())
+                yield encoder().encode(texts[part]).cast(pa.binary())
+            release_memory()
 
     # The text writer copies bytes as they are, and Latin-1 can spell any separator as a line end.
     ids = F.arrow_udf(encode, "binary")(text_column).cast("string")

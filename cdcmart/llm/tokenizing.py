@@ -19,7 +19,7 @@ from cdcmart.llm.text import binaries, byte_buffer, offsets_of
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # How much text to encode at a time. The more it is, the more of its words are repeats.
-ENCODE_BYTES = 12 << 20
+ENCODE_BYTES = 8 << 20
 ENCODE_ROWS = 1 << 16
 _WORDS_PER_CALL = 128
 
@@ -124,7 +124,18 @@ class Encoder:
 def shared_encoder(
     spark: SparkSession, vocabulary: str | None, id_bytes: int, special_as_text: bool
 ) -> Callable[[], Encoder]:
-    """A function that builds the encoder in a task. Executors need no access to the file."""
-    path = Path(vocabulary_path(vocabulary))
-    definition = spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
-    return lambda: Encoder(definition.value, id_bytes, special_as_text)
+    """A function that gives a task the encoder. Executors need no access to the file.
+
+    The encoder is kept in the broadcast, which a worker holds for all tasks of a job. That matters,
+    because every tokenizer that a process loads leaves a few megabytes behind.
+    """
+    definition = Path(vocabulary_path(vocabulary)).read_text(encoding="utf-8")
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> Encoder:
+        held = shared.value
+        if "encoder" not in held:
+            held["encoder"] = Encoder(held["definition"], id_bytes, special_as_text)
+        return held["encoder"]
+
+    return encoder
