@@ -25,8 +25,9 @@ def _starts(items: Column, length: int) -> Column:
     return F.sequence(F.lit(0), F.size(items) - length)
 
 
-def _stretch_hash(items: Column, start: Column, length: int) -> Column:
-    return F.xxhash64(F.slice(items, start + 1, length))
+def _stretch(items: Column, start: Column, length: int) -> list[Column]:
+    """Items by index. Within a loop, Spark's `slice` would copy the whole array each time."""
+    return [items[start + step] for step in range(length)]
 
 
 @dataclass(frozen=True)
@@ -55,8 +56,8 @@ class Syncmers:
         width = self.k - self.s + 1
 
         def is_closed(start: Column) -> Column:
-            edge = F.least(inner[start], inner[start + (width - 1)])
-            return edge == F.array_min(F.slice(inner, start + 1, width))
+            hashes = _stretch(inner, start, width)
+            return F.least(hashes[0], hashes[-1]) == F.least(*hashes)
 
         return F.filter(_starts(inner, width), is_closed)
 
@@ -64,10 +65,11 @@ class Syncmers:
         def anchor(position: Column, value: Column) -> Column:
             return F.struct(position.alias("position"), value.alias("hash"))
 
-        inner = F.transform(_starts(symbols, self.s), lambda i: _stretch_hash(symbols, i, self.s))
-        chosen = F.transform(
-            bind(inner, self._closed), lambda i: anchor(i, _stretch_hash(symbols, i, self.k))
-        )
+        def hashed(start: Column, length: int) -> Column:
+            return F.xxhash64(*_stretch(symbols, start, length))
+
+        inner = F.transform(_starts(symbols, self.s), lambda i: hashed(i, self.s))
+        chosen = F.transform(bind(inner, self._closed), lambda i: anchor(i, hashed(i, self.k)))
         whole = anchor(F.lit(0), F.xxhash64(symbols))
         fallback = F.array_repeat(whole, F.least(F.size(symbols), F.lit(1)))
         return bind(
