@@ -29,7 +29,6 @@ from cdcmart.llm.columns import attach, document_key, unused_name
 from cdcmart.llm.text import Words, binaries, byte_buffer, offsets_of, per_text
 from cdcmart.operators.graph import connected_components
 from cdcmart.operators.joins import broadcast_if_small, lookup
-from cdcmart.operators.ranking import top_per_group
 from cdcmart.scratch import materialize, materialize_counted
 
 # A pair is verified unless its estimate is this many standard errors below the threshold.
@@ -194,8 +193,9 @@ def _with_prospects(prefixes: DataFrame) -> DataFrame:
 def _search_exactly(components: DataFrame, doubtful: DataFrame, verifier: _Verifier) -> DataFrame:
     """Merge the components of all linked `doubtful` nodes.
 
-    Per shingle, the smallest sets are the likeliest partners. They are compared with the other
-    components' sets and then leave; what they have connected is never compared again.
+    A shingle's sets are salted into lots, and the smallest set of each lot, as the likeliest
+    partner, is its pivot. Pivots are compared with the other components' sets and then leave; what
+    they have connected is never compared again.
     """
     sets = verifier.sets.join(doubtful, "node")
     prefixes = materialize(_prefixes(sets, verifier.similarity.percent))
@@ -204,10 +204,9 @@ def _search_exactly(components: DataFrame, doubtful: DataFrame, verifier: _Verif
         prefixes, count = materialize_counted(_with_prospects(prefixes))
         if not count:
             return components
-        likeliest = ["size", F.desc("reach"), "node"]
-        pivots = top_per_group(prefixes, "shingle", likeliest, pivot_count, "rank").selectExpr(
-            "shingle", "struct(node, component, size, reach) AS pivot"
-        )
+        likeliest = F.expr("min(struct(size, -reach, node, component, reach)) AS pivot")
+        salt = F.pmod(F.xxhash64("node"), F.lit(pivot_count)).alias("salt")
+        pivots = prefixes.groupBy("shingle", salt).agg(likeliest)
         may_link = "component != pivot.component AND size <= pivot.reach AND pivot.size <= reach"
         pairs = lookup(prefixes, pivots, "shingle", condition=may_link).selectExpr(
             "node", "pivot.node AS pivot", "component AS a", "pivot.component AS b"
