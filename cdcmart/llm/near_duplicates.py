@@ -14,7 +14,7 @@ filter without a single comparison.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -28,7 +28,7 @@ from cdcmart.llm import hyperminhash
 from cdcmart.llm.columns import attach, document_key, unused_name
 from cdcmart.llm.text import Words, binaries, byte_buffer, offsets_of, per_text
 from cdcmart.operators.graph import connected_components
-from cdcmart.operators.joins import broadcast_if_small, lookup
+from cdcmart.operators.joins import broadcast_if_small, lookup, with_keys
 from cdcmart.scratch import materialize, materialize_counted
 
 # A pair is verified unless its estimate is this many standard errors below the threshold.
@@ -197,13 +197,14 @@ def _search_exactly(components: DataFrame, doubtful: DataFrame, verifier: _Verif
     partner, is its pivot. Pivots are compared with the other components' sets and then leave; what
     they have connected is never compared again.
     """
-    sets = verifier.sets.join(doubtful, "node")
+    sets = verifier.sets.join(broadcast_if_small(*materialize_counted(doubtful)), "node")
     prefixes = materialize(_prefixes(sets, verifier.similarity.percent))
     pivot_count = 1
     while True:
         prefixes, count = materialize_counted(_with_prospects(prefixes))
         if not count:
             return components
+        remaining = replace(verifier, sets=with_keys(verifier.sets, prefixes.select("node"), count))
         likeliest = F.expr("min(struct(size, -reach, node, component, reach)) AS pivot")
         salt = F.pmod(F.xxhash64("node"), F.lit(pivot_count)).alias("salt")
         pivots = prefixes.groupBy("shingle", salt).agg(likeliest)
@@ -211,7 +212,7 @@ def _search_exactly(components: DataFrame, doubtful: DataFrame, verifier: _Verif
         pairs = lookup(prefixes, pivots, "shingle", condition=may_link).selectExpr(
             "node", "pivot.node AS pivot", "component AS a", "pivot.component AS b"
         )
-        merged = connected_components(verifier.links(pairs))
+        merged = connected_components(remaining.links(pairs))
         components = materialize(_relabelled(components, "component", merged))
         waiting = lookup(prefixes, pivots, "shingle", "left_anti", "node = pivot.node")
         prefixes = _relabelled(waiting, "component", merged)
