@@ -28,6 +28,11 @@ def document_key(id_column: str, text_column: str) -> Column:
     )
 
 
+def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Each row's `key` and `text`. A later generator then does not hash the text per element."""
+    return docs.select(document_key(id_column, text_column), text_column).toDF("key", "text")
+
+
 def uniform(*values: Column) -> Column:
     """A number in [0, 1) that looks random but depends only on the values, so retries agree."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdcmart.llm.columns import WORD, bind, document_key, with_fields
+from cdcmart.llm.columns import WORD, bind, keyed_texts, with_fields
 from cdcmart.operators.joins import lookup
 from cdcmart.scratch import materialize
 
@@ -104,8 +104,8 @@ def matched_passages(
     overlap or touch form a passage: `doc_id`, `start` and `length` in symbols, and `origin_id` and
     `origin_start`. Rows with the same id and text are one document, and null ids come last.
     """
-    key = document_key(id_column, text_column).alias("key")
-    places = materialize(docs.select(key, F.inline(syncmers.anchors(F.col(text_column)))))
+    texts = keyed_texts(docs, id_column, text_column)
+    places = materialize(texts.select("key", F.inline(syncmers.anchors(F.col("text")))))
     origins = places.groupBy("hash").agg(F.expr("min(struct(key, position)) AS origin"))
     matches = lookup(places, origins, "hash", condition="key > origin.key").selectExpr(
         "key", "position", "origin.key AS origin_key", "origin.position - position AS shift"

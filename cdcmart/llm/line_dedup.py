@@ -17,13 +17,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.llm.columns import WHITE_SPACE, attach, bind, document_key, word_count
+from cdcmart.llm.columns import WHITE_SPACE, attach, bind, document_key, keyed_texts, word_count
 from cdcmart.operators.joins import lookup
 from cdcmart.scratch import materialize
 
 _NO_SPANS = "CAST(array() AS array<struct<first_line: int, last_line: int>>)"
 
 
+def _between(items: Column, start: Column, stop: Column) -> Column:
+    """A range of items, or null if it is empty. In a loop, `slice` would copy the whole array."""
+    return F.when(start < stop, F.transform(F.sequence(start, stop - 1), lambda i: items[i]))
+
+
 @dataclass(frozen=True)
 class _Windows:
     min_lines: int
@@ -40,7 +45,7 @@ class _Windows:
             words = words + F.get(lines, start + (length - 1))["words"]
             lengths.append(F.when(words >= self.min_words, length))
         lengths.append(F.when(start + self.min_lines <= F.size(lines), self.min_lines))
-        return F.slice(lines, start + 1, F.coalesce(*lengths))
+        return _between(lines, start, start + F.coalesce(*lengths))
 
     def minima(self, lines: Column) -> Column:
         """The positions that hold the smallest hash of some window; of equal ones, the first."""
@@ -75,7 +80,8 @@ def _fingerprints(lines: Column, windows: _Windows) -> Column:
 
     def fingerprint(position: Column) -> Column:
         offset = F.least(position, F.lit(windows.min_lines - 1))
-        around = F.slice(lines, position - offset + 1, offset + windows.min_lines)
+        stop = F.least(position + windows.min_lines, F.size(lines))
+        around = _between(lines, position - offset, stop)
         line_hash = lines[position]["hash"]
         return F.struct(line_hash.alias("hash"), offset.alias("offset"), around.alias("around"))
 
@@ -125,9 +131,9 @@ def _outside(lines: Column, runs: Column) -> Column:
     def before_run(i: Column) -> Column:
         start = F.coalesce(F.get(runs, i - 1)["last_line"] + 1, F.lit(0))
         stop = F.coalesce(F.get(runs, i)["first_line"], F.size(lines))
-        return F.slice(lines, start + 1, stop - start)
+        return _between(lines, start, stop)
 
-    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(runs)), before_run))
+    return F.flatten(F.array_compact(F.transform(F.sequence(F.lit(0), F.size(runs)), before_run)))
 
 
 def remove_repeated_runs(
@@ -154,8 +160,9 @@ def remove_repeated_runs(
         raise ValueError("min_lines must be at least 1")
     windows = _Windows(min_lines, min_words)
     key, text = document_key(id_column, text_column), F.col(text_column)
-    fingerprints = bind(_hashed_lines(text), lambda lines: _fingerprints(lines, windows))
-    places = materialize(docs.select(key.alias("key"), F.inline(fingerprints)))
+    fingerprints = bind(_hashed_lines(F.col("text")), lambda lines: _fingerprints(lines, windows))
+    texts = keyed_texts(docs, id_column, text_column)
+    places = materialize(texts.select("key", F.inline(fingerprints)))
 
     def cleaned(runs: Column) -> Column:
         rest = F.array_join(bind(F.split(text, "\n"), lambda lines: _outside(lines, runs)), "\n")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from cdcmart.llm import hyperminhash
-from cdcmart.llm.columns import attach, document_key, unused_name
+from cdcmart.llm.columns import attach, document_key, keyed_texts, unused_name
 from cdcmart.llm.text import Words, binaries, byte_buffer, offsets_of, per_text
 from cdcmart.operators.graph import connected_components
 from cdcmart.operators.joins import broadcast_if_small, lookup, with_keys
@@ -269,7 +269,7 @@ def group_near_duplicates(
     same result.
     """
     key = document_key(id_column, text_column)
-    groups = _groups(docs.select(key.alias("key"), F.col(text_column).alias("text")), similarity)
+    groups = _groups(keyed_texts(docs, id_column, text_column), similarity)
     results = groups.selectExpr(
         "key", "size AS n_shingles", "first.id AS component_id", "key = first AS kept"
     )
@@ -284,7 +284,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of `group_near_duplicates`, with its columns as they were."""
     key, name = document_key(id_column, text_column), unused_name(docs)
-    groups = _groups(docs.select(key.alias("key"), F.col(text_column).alias("text")), similarity)
+    groups = _groups(keyed_texts(docs, id_column, text_column), similarity)
     kept = groups.where("key = first").select(F.col("key").alias(name))
     repeat_no = F.row_number().over(Window.partitionBy(name).orderBy(f"{name}_order"))
     others = F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != text_column]).cast("string")

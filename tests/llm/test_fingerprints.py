@@ -53,11 +53,11 @@ def test_anchors_equal_a_plain_implementation(spark):
 
 def test_anchors_need_no_context_and_leave_no_long_gap(spark):
     rng = random.Random(2)
-    passage = prose(rng, 5000)
+    passage = prose(rng, 300_000)
     alone, embedded = anchors_of(spark, [passage, f"{prose(rng, 37)} {passage} {prose(rng, 9)}"])
     assert {(position + 37, value) for position, value in alone} <= set(embedded)
     assert max(b[0] - a[0] for a, b in pairwise(alone)) <= 8 - 2
-    assert len(alone) / 5000 == pytest.approx(2 / 7, abs=0.02)
+    assert len(alone) / 300_000 == pytest.approx(2 / 7, abs=0.02)
 
 
 def test_likeness_follows_the_shared_part(spark):

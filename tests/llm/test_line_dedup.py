@@ -59,6 +59,6 @@ def test_matches_merge_into_whole_runs_and_short_lines_stay(spark):
 
 
 def test_a_very_long_text_with_very_many_runs(spark):
-    text = "\n".join(f"own {i}\nx\ny\nz" for i in range(30_000))
+    text = "\n".join(f"own {i}\nx\ny\nz" for i in range(100_000))
     (found,) = remove_repeated_runs(documents(spark, [text])).collect()
-    assert found.text == "own 0\nx\ny\nz\n" + "\n".join(f"own {i}" for i in range(1, 30_000))
+    assert found.text == "own 0\nx\ny\nz\n" + "\n".join(f"own {i}" for i in range(1, 100_000))
