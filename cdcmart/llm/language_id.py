@@ -87,7 +87,7 @@ class _Grams:
 
     def profiles(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, rank and n-gram of the `size` most frequent n-grams of each text."""
-        keys, counts = np.unique(self.keys, return_counts=True)
+        keys, counts = self.keys, self.counts
         text_no = keys // self.span
         by_rank = np.argsort((text_no << 32) - counts, kind="stable")
         rank = np.arange(len(keys)) - offsets_of(np.bincount(text_no))[text_no]
