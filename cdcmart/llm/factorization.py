@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cdcmart.llm.columns import unused_name
 from cdcmart.llm.text import Words, offsets_of, string_hashes
 from cdcmart.operators.joins import broadcast_if_small, lookup
-from cdcmart.operators.sparse import ranges
+from cdcmart.operators.sparse import ranges, task_count
 from cdcmart.scratch import materialize, materialize_counted
 
 # Words and other names are hashed into this many features, which fixes the size of a model.
@@ -143,7 +143,7 @@ class Training:
     seed: int = 0
 
 
-def _descend(machine: Machine, shard: pa.Table, training: Training, seed: int) -> pa.Table:
+def _descend(machine: Machine, shard: pa.Table, training: Training) -> pa.Table:
     """AdaGrad on the log loss of one shard. Returns how it changed each feature that it met."""
     shard = shard.sort_by("order")
     targets = shard["target"].to_numpy()
@@ -153,7 +153,7 @@ def _descend(machine: Machine, shard: pa.Table, training: Training, seed: int) -
     table, squares = machine.table.copy(), np.ones_like(machine.table)
     rates = np.array([training.weight_rate] + [training.factor_rate] * training.rank)[:, None]
     passes = -(-training.min_steps * training.batch_rows // len(shard))
-    turns = np.random.default_rng(seed).permutation(passes * len(shard)) % len(shard)
+    turns = np.random.default_rng(training.seed).permutation(passes * len(shard)) % len(shard)
     for batch in np.array_split(turns, len(turns) // training.batch_rows):
         cells = by_row[ranges(starts[batch], lengths[batch])]
         member = np.repeat(np.arange(len(batch)), lengths[batch])
@@ -180,14 +180,30 @@ def _untrained(examples: DataFrame, dense_width: int, training: Training) -> Mac
     return Machine(table, np.array(centre, np.float32), np.array(spread, np.float32))
 
 
+def _mixed(machine: Machine, sharded: DataFrame, shards: int, training: Training) -> Machine:
+    lines = [f"line_{i}" for i in range(len(machine.table))]
+    schema = ", ".join(["feature bigint", *[f"{line} float" for line in lines]])
+    changes = (
+        sharded.groupBy("shard")
+        .applyInArrow(lambda shard: _descend(machine, shard, training), schema)
+        .groupBy("feature")
+        .agg(*[(F.sum(line) / shards).cast("float").alias(line) for line in lines])
+        .toArrow()
+    )
+    table = machine.table.copy()
+    table[:, changes["feature"].to_numpy()] += [changes[line].to_numpy() for line in lines]
+    return replace(machine, table=table)
+
+
 def fit(examples: DataFrame, dense_width: int, training: Training = Training()) -> Machine:
-    """Train on rows of features and a `target` from 0 to 1. Without any, all scores are one half.
+    """Train on distinct rows of `id`, features and a `target` from 0 to 1.
 
     Iterative parameter mixing (McDonald et al., 2010): shards of bounded size descend from the same
     model in parallel, and their changes are averaged. Only the model, whose size is fixed, is
-    broadcast and collected. The order of the rows does not matter.
+    broadcast and collected. The order of the rows does not matter. Without any, scores are 0.5.
     """
-    examples = materialize(examples.withColumn("order", F.xxhash64("dense", "hashed", "target")))
+    order = F.xxhash64("id", "dense", "hashed", "target")
+    examples = materialize(examples.withColumn("order", order).dropDuplicates(["order"]))
     machine = _untrained(examples, dense_width, training)
     (values,) = examples.agg(F.sum(F.size("hashed") + dense_width + 1)).first()
     if not values:
@@ -195,20 +211,13 @@ def fit(examples: DataFrame, dense_width: int, training: Training = Training())
     random = np.random.default_rng(training.seed)
     machine.table[1:] = random.normal(0, 0.01, machine.table[1:].shape)
     shards = values // _SHARD_VALUES + 1
-    sharded = examples.withColumn("shard", F.pmod(F.xxhash64("id", "order"), F.lit(shards)))
-    lines = [f"line_{i}" for i in range(len(machine.table))]
-    schema = ", ".join(["feature bigint", *[f"{line} float" for line in lines]])
-    for seed in random.integers(1 << 31, size=training.mixings).tolist():
-        changes = (
-            sharded.groupBy("shard")
-            .applyInArrow(lambda shard: _descend(machine, shard, training, seed), schema)
-            .groupBy("feature")
-            .agg(*[(F.sum(line) / shards).cast("float").alias(line) for line in lines])
-            .toArrow()
-        )
-        table = machine.table.copy()
-        table[:, changes["feature"].to_numpy()] += [changes[line].to_numpy() for line in lines]
-        machine = replace(machine, table=table)
+    sharded = examples.withColumn("shard", F.pmod("order", F.lit(shards)).cast("int"))
+    sharded = sharded.repartitionById(task_count(examples.sparkSession, shards), "shard").persist()
+    try:
+        for seed in random.integers(1 << 31, size=training.mixings).tolist():
+            machine = _mixed(machine, sharded, shards, replace(training, seed=seed))
+    finally:
+        sharded.unpersist()
     return machine
 
 

@@ -75,7 +75,7 @@ class QualityClassifier:
         """Learn from the documents of up to `max_labels` of the `labels` (`doc_id`, `label`).
 
         Null labels and ids teach nothing, several labels for one id are averaged, and a repeated
-        document is an example each time. Without examples, every score is one half.
+        row counts once. Without examples, every score is one half.
         """
         metadata = metadata or {}
         labelled, label = with_labels(docs, labels, max_labels, id_column)
