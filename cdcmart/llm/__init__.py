@@ -2,5 +2,6 @@
 
 Nothing else in the library depends on this package. Unless an operator says otherwise, it returns
 every input row with all of its columns and adds its results. An input column that has the name of
-a result is replaced; no other name is reserved. An empty table gives an empty result.
+a result is replaced; no other name is reserved. An empty table gives an empty result, and bytes
+that are no valid UTF-8 are read as U+FFFD.
 """

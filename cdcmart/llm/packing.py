@@ -115,7 +115,7 @@ def pack_documents(
                 yield _placed_pieces(batch[part], ids, packer)
             release_memory()
 
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    rows = docs.select(id_column, F.make_valid_utf8(text_column)).toDF("doc_id", "text")
     return (
         rows.sortWithinPartitions("doc_id", "text")
         .withColumn("row_id", F.monotonically_increasing_id())

@@ -54,7 +54,8 @@ def per_text(compute: Callable[..., dict], ddl: str) -> Callable[..., Column]:
         release_memory()
         return pa.concat_arrays(parts)
 
-    return F.arrow_udf(run, f"struct<{ddl}>")
+    function = F.arrow_udf(run, f"struct<{ddl}>")
+    return lambda text, *others: function(F.make_valid_utf8(text), *others)
 
 
 def count_items(
@@ -87,7 +88,7 @@ def count_items(
             yield from summed(parts)
 
     return (
-        docs.select(text.alias("text"), group.cast("string").alias("group"))
+        docs.select(F.make_valid_utf8(text).alias("text"), group.cast("string").alias("group"))
         .dropna()
         .mapInArrow(run, "group string, item string, n bigint")
         .groupBy("group", "item")

@@ -21,11 +21,14 @@ from cdcmart.llm.text import release_memory, slices
 from cdcmart.llm.tokenizing import ENCODE_BYTES, ENCODE_ROWS, shared_encoder
 from cdcmart.operators.joins import lookup
 from cdcmart.operators.sparse import task_count
+from cdcmart.schema import Table
 from cdcmart.scratch import materialize, materialize_counted
 
 # The id of <|endoftext|> in the default vocabulary.
 END_OF_TEXT = 50256
 
+_BLOCKS = Table("blocks", "file string, tokens bigint, first bigint, beyond bigint")
+
 
 def write_token_files(
     docs: DataFrame,
@@ -52,7 +55,7 @@ def write_token_files(
             release_memory()
 
     # The text writer copies bytes as they are, and Latin-1 can spell any separator as a line end.
-    ids = F.arrow_udf(encode, "binary")(text_column).cast("string")
+    ids = F.arrow_udf(encode, "binary")(F.make_valid_utf8(text_column)).cast("string")
     (
         docs.sortWithinPartitions(*folder_columns, *order)
         .select(*folder_columns, ids)
@@ -63,24 +66,41 @@ def write_token_files(
 
 
 def _blocks(spark: SparkSession, path: str, id_bytes: int, block_tokens: int) -> DataFrame:
-    """Per block of every file that is not empty: its `first` token and the one `beyond` it."""
+    """Per block of every file: its `first` token, the one `beyond` it and, lazily, its `data`."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     torn = "raise_error(path || ' ends in the middle of an id')"
+    data = f"substring(content, int(first * {id_bytes} + 1), {block_tokens * id_bytes}) AS data"
     return (
-        files.selectExpr(
-            "path AS file", f"IF(length % {id_bytes} = 0, length DIV {id_bytes}, {torn}) AS tokens"
-        )
+        files.selectExpr("*", f"IF(length % {id_bytes} = 0, length DIV {id_bytes}, {torn}) tokens")
         .where("tokens > 0")
         .selectExpr("*", f"explode(sequence(0L, tokens - 1, {block_tokens}L)) AS first")
-        .selectExpr("*", f"least(first + {block_tokens}, tokens) AS beyond")
+        .withColumn("beyond", F.least(F.col("first") + block_tokens, "tokens"))
+        .selectExpr("path AS file", "tokens", "first", "beyond", data)
     )
 
 
-def _read_ids(file: str, first: int, beyond: int, id_bytes: int) -> np.ndarray:
+def _open(file: str) -> pa.NativeFile:
     system, location = FileSystem.from_uri(quote(file.replace("s3a://", "s3://", 1), safe="/:@"))
-    with system.open_input_file(location) as source:
-        data = source.read_at((beyond - first) * id_bytes, first * id_bytes)
-    return np.frombuffer(data, f"<u{id_bytes}", beyond - first)
+    return system.open_input_file(location)
+
+
+def _readable_blocks(blocks: DataFrame) -> DataFrame:
+    """The blocks dealt out without their data, or with it if only Spark can open the files."""
+    listed, count = materialize_counted(blocks.drop("data"))
+    try:
+        for block in listed.head(1):
+            _open(block.file).close()
+    except (OSError, pa.ArrowException):
+        return blocks
+    return listed.repartition(task_count(blocks.sparkSession, count + 1), "file", "first")
+
+
+def _block_ids(block: dict, id_bytes: int) -> np.ndarray:
+    count, data = block["beyond"] - block["first"], block.get("data")
+    if data is None:
+        with _open(block["file"]) as source:
+            data = source.read_at(count * id_bytes, block["first"] * id_bytes)
+    return np.frombuffer(data, f"<u{id_bytes}", count)
 
 
 def scan_token_counts(
@@ -97,25 +117,21 @@ def scan_token_counts(
     of no tokens. Ids after a file's last separator are a document that is not `terminated`. Empty
     files have no documents, and a file that ends within an id is an error.
 
-    A task holds one block, whatever the size of a file or document. Spark lists the files and
-    Arrow reads the byte ranges, so both must know the file system, as for HDFS, S3 and GCS.
+    A task reads just the byte range of a block, whatever the size of a file or document. From a
+    store that Arrow cannot open, Spark reads each file whole instead, and refuses one over 2 GB.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, block in enumerate(batch.to_pylist()):
-                ids = _read_ids(block["file"], block["first"], block["beyond"], id_bytes)
+                ids = _block_ids(block, id_bytes)
                 ends = np.flatnonzero(ids == separator) + block["first"]
                 if block["beyond"] == block["tokens"] and ids[-1] != separator:
                     ends = np.append(ends, block["tokens"])
-                yield batch[row : row + 1].append_column("ends", pa.array([ends]))
+                yield batch.select(_BLOCKS.columns)[row : row + 1].append_column("ends", [ends])
 
-    blocks, count = materialize_counted(_blocks(spark, path, id_bytes, block_tokens))
-    searched = materialize(
-        blocks.repartition(task_count(spark, count + 1), "file", "first").mapInArrow(
-            search, f"{blocks.schema.toNullable().toDDL()}, ends array<bigint>"
-        )
-    )
+    blocks = _readable_blocks(_blocks(spark, path, id_bytes, block_tokens))
+    searched = materialize(blocks.mapInArrow(search, f"{_BLOCKS.ddl}, ends array<bigint>"))
     before = Window.partitionBy("file").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     carried = searched.select(
         "file",

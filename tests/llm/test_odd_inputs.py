@@ -82,3 +82,10 @@ def test_empty_table_gives_an_empty_result(spark, operator):
 @pytest.mark.parametrize("operator", OPERATORS)
 def test_table_of_nothing_but_nulls(spark, operator):
     assert len(operator(table(spark, [(None, None)] * 2)).collect()) == 2
+
+
+@pytest.mark.parametrize("operator", OPERATORS)
+def test_made_up_texts_that_are_no_valid_utf8(spark, operator):
+    broken = F.lit(b"a \xff b \xed\xa0\x80\n" * 9 + b"\xe4").cast("string")
+    docs = table(spark, [(0, "", "aa"), (1, "", "aa")]).withColumn("text", broken)
+    assert len(operator(docs).drop("text").collect()) == 2

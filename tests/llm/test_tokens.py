@@ -150,6 +150,14 @@ def test_documents_are_stitched_across_any_blocks(spark, tmp_path, block_tokens)
     assert sorted((Path(file).name, *rest) for file, *rest in found.collect()) == sorted(expected)
 
 
+def test_files_in_a_store_that_only_spark_reads(spark, tmp_path):
+    mounted = spark.newSession()
+    mounted.conf.set("fs.viewfs.mounttable.tokens.link./data", tmp_path.as_uri())
+    write_token_files(documents(mounted, ["a b c", None, "a b c d e"]), "viewfs://tokens/data/out")
+    found = scan_token_counts(mounted, "viewfs://tokens/data/out", block_tokens=2)
+    assert_rows(found.select("n_tokens"), [(3,), (0,), (5,)])
+
+
 def test_empty_table_has_no_documents_and_a_torn_file_is_refused(spark, tmp_path):
     write_token_files(table(spark, []), str(tmp_path / "tokens"))
     assert scan_token_counts(spark, str(tmp_path / "tokens")).collect() == []
