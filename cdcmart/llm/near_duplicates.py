@@ -33,9 +33,10 @@ from cdcmart.scratch import materialize, materialize_counted
 
 # A pair is verified unless its estimate is this many standard errors below the threshold.
 _ESTIMATE_MARGIN = 6
-# Each pass of the exact search takes this many times more pivots per shingle than the one before.
-_PIVOT_GROWTH = 32
+# Each pass of the exact search takes this many times more pivots per passage than the one before.
+_PIVOT_GROWTH = 16
 
+_IN_REACH = "size <= other.reach AND other.size <= reach"
 _SKETCH_DDL = "size bigint, digest binary, registers binary, bands array<bigint>"
 
 
@@ -122,17 +123,24 @@ class _Verifier:
         return joined.where(holds(F.col("of_node"), F.col("of_pivot"))).select(*pairs.columns)
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        """The distinct rows of `pairs` whose `node` and `pivot` are similar enough."""
+        """The rows of `pairs` whose `node` and `pivot` are similar enough."""
         sketch = F.struct("size", "registers")
-        plausible = self._where(pairs.distinct(), sketch, self.similarity.is_plausible)
+        plausible = self._where(pairs, sketch, self.similarity.is_plausible)
         return self._where(plausible, F.col("shingles"), self.similarity.is_link)
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """Per `band` that several sets share: each such `node`, and the first one as the `pivot`."""
+    """Per `node` that shares a bucket: the `bands` where another is first, and those `pivots`."""
     places = sketches.select("node", F.explode("bands").alias("band"))
     buckets = places.groupBy("band").agg(F.min("node").alias("pivot"), F.count("*").alias("sets"))
-    return lookup(places, buckets.where("sets > 1").drop("sets"), "band")
+    return (
+        lookup(places, buckets.where("sets > 1"), "band")
+        .groupBy("node")
+        .agg(
+            F.expr("collect_list(band) FILTER (WHERE pivot != node) AS bands"),
+            F.expr("collect_set(pivot) FILTER (WHERE pivot != node) AS pivots"),
+        )
+    )
 
 
 def _full_sets(
@@ -140,7 +148,7 @@ def _full_sets(
 ) -> DataFrame:
     """Read the texts of just the given nodes again, for their shingles."""
     wanted, count = materialize_counted(
-        sketches.join(nodes.distinct(), "node").select("key", "node", "size", "registers")
+        sketches.join(nodes, "node").select("key", "node", "size", "registers")
     )
     found = lookup(texts, broadcast_if_small(wanted.select("key", "node"), count), "key")
     return (
@@ -158,77 +166,80 @@ def _relabelled(rows: DataFrame, by: str, components: DataFrame) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """The shingles that could be the rarest one which a set shares with another component's.
+    """The passages that could be the rarest one which a set shares with another component's.
 
-    If it is that shingle, the two can share no more than it and the commoner ones. `reach` is the
-    size of the largest set that so few would still link to.
+    A `passage` is all shingles that occur in the same sets. If it is the rarest shared one, two
+    sets share no more than it and the commoner ones. `reach` is the size of the largest set that so
+    few shingles would still link to.
     """
     places = sets.select("node", "component", "size", F.explode("shingles").alias("shingle"))
     crossing = (
         places.groupBy("shingle")
-        .agg(F.count("*").alias("sets"), F.expr("min(component) < max(component) AS crosses"))
+        .agg(
+            F.expr("count(*) AS sets"),
+            F.expr("bit_xor(xxhash64(node)) AS passage"),
+            F.expr("min(component) < max(component) AS crosses"),
+        )
         .where("crosses")
     )
-    commoner = Window.partitionBy("node").orderBy(F.desc("sets"), "shingle")
+    commoner = Window.partitionBy("node").orderBy(F.desc("sets"), "passage")
     return (
         lookup(places, crossing, "shingle")
-        .withColumn("rest", F.row_number().over(commoner).cast("bigint"))
+        .groupBy("node", "component", "size", "sets", "passage")
+        .agg(F.sum(F.count("*")).over(commoner).alias("rest"))
         .where(f"100 * rest >= {percent} * size")
         .withColumn("reach", F.expr(f"{100 + percent} * rest DIV {percent} - size"))
-        .select("shingle", "node", "component", "size", "reach")
+        .select("passage", "node", "component", "size", "reach")
     )
 
 
 def _with_prospects(prefixes: DataFrame) -> DataFrame:
-    """Drop the shingles of a single component, and the sets that no other one there is near to."""
-    groups = prefixes.groupBy("shingle").agg(
-        F.expr("min(component) < max(component) AS crosses"),
-        F.min("size").alias("least_size"),
-        F.max("reach").alias("most_reach"),
+    """The entries within mutual reach of another component's. Sets alike in size answer as one."""
+    shape = F.struct("size", "reach").alias("other")
+    shapes = prefixes.groupBy("passage", shape).agg(
+        F.min("component").alias("low"), F.max("component").alias("high")
     )
-    is_near = "reach >= least_size AND size <= most_reach"
-    return lookup(prefixes, groups.where("crosses"), "shingle", "left_semi", is_near)
+    is_foreign = "(component != low OR component != high)"
+    return lookup(prefixes, shapes, "passage", "left_semi", f"{_IN_REACH} AND {is_foreign}")
 
 
 def _search_exactly(components: DataFrame, doubtful: DataFrame, verifier: _Verifier) -> DataFrame:
     """Merge the components of all linked `doubtful` nodes.
 
-    A shingle's sets are salted into lots, and the smallest set of each lot, as the likeliest
-    partner, is its pivot. Pivots are compared with the other components' sets and then leave; what
-    they have connected is never compared again.
+    A passage's sets are salted into lots. In each, the set with the most reach to spare is the
+    likeliest partner and becomes a pivot. Pivots are compared with the other components' sets and
+    then leave; what they have connected is never compared again.
     """
     sets = verifier.sets.join(broadcast_if_small(*materialize_counted(doubtful)), "node")
     prefixes = materialize(_prefixes(sets, verifier.similarity.percent))
-    pivot_count = 1
+    lots = 1
     while True:
         prefixes, count = materialize_counted(_with_prospects(prefixes))
         if not count:
             return components
-        remaining = replace(verifier, sets=with_keys(verifier.sets, prefixes.select("node"), count))
-        likeliest = F.expr("min(struct(size, -reach, node, component, reach)) AS pivot")
-        salt = F.pmod(F.xxhash64("node"), F.lit(pivot_count)).alias("salt")
-        pivots = prefixes.groupBy("shingle", salt).agg(likeliest)
-        may_link = "component != pivot.component AND size <= pivot.reach AND pivot.size <= reach"
-        pairs = lookup(prefixes, pivots, "shingle", condition=may_link).selectExpr(
-            "node", "pivot.node AS pivot", "component AS a", "pivot.component AS b"
+        likeliest = F.expr("max(struct(reach - size, node, component, size, reach)) AS other")
+        pivots = prefixes.groupBy("passage", F.pmod(F.xxhash64("node"), F.lit(lots))).agg(likeliest)
+        may_link = f"{_IN_REACH} AND component != other.component"
+        pairs = lookup(prefixes, pivots, "passage", condition=may_link).selectExpr(
+            "node", "other.node AS pivot", "component AS a", "other.component AS b"
         )
-        merged = connected_components(remaining.links(pairs))
+        remaining = replace(verifier, sets=with_keys(verifier.sets, prefixes.select("node"), count))
+        merged = connected_components(remaining.links(pairs.distinct()))
         components = materialize(_relabelled(components, "component", merged))
-        waiting = lookup(prefixes, pivots, "shingle", "left_anti", "node = pivot.node")
+        waiting = lookup(prefixes, pivots, "passage", "left_anti", "node = other.node")
         prefixes = _relabelled(waiting, "component", merged)
-        pivot_count *= _PIVOT_GROWTH
+        lots *= _PIVOT_GROWTH
 
 
 def _components(members: DataFrame, verifier: _Verifier) -> DataFrame:
     """The `component` of every `node` that shares a bucket."""
-    followers = members.where("node != pivot")
-    links = verifier.links(followers.select("node", "pivot")).toDF("a", "b")
-    nodes = verifier.sets.select("node")
-    components = materialize(_relabelled(nodes, "node", connected_components(links)))
-    placed = lookup(followers, components, "node")
-    split = placed.groupBy("band").agg(F.expr("min(component) < max(component) AS is_split"))
-    doubtful = lookup(placed, split.where("is_split"), "band").select("node", "component")
-    return _search_exactly(components, doubtful.distinct(), verifier)
+    links = verifier.links(members.select("node", F.explode("pivots").alias("pivot")))
+    merged = connected_components(links.toDF("a", "b"))
+    components = materialize(_relabelled(members, "node", merged))
+    places = components.select("node", "component", F.explode("bands").alias("band"))
+    split = places.groupBy("band").agg(F.expr("min(component) < max(component) AS is_split"))
+    doubtful = lookup(places, split.where("is_split"), "band").select("node", "component")
+    return _search_exactly(components.select("node", "component"), doubtful.distinct(), verifier)
 
 
 def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
