@@ -3,8 +3,8 @@
 A *window* is the shortest stretch from a line on that is long enough to count as a run. Winnowing
 (Schleimer et al., 2003) keeps only the smallest line hash of each window as a fingerprint, so two
 equal runs are sure to share one. Places with the same fingerprint are joined and their match is
-extended both ways. It need not be followed beyond one window, because the next fingerprint takes
-over there; overlapping matches then merge into whole runs.
+extended both ways. It need not be followed beyond the longest window, because the next fingerprint
+takes over there; overlapping matches then merge into whole runs.
 
 A place is compared only with the earliest one that extends in the same way. A line that occurs in
 a third of all documents thus costs one row per place, and hides no run.

@@ -125,7 +125,7 @@ def mine_voters(examples: DataFrame, lexicon_size: int = 20_000) -> list[Voter]:
 
     A term or stem is listed if, with confidence, the share of toxic texts among those that have it
     is a third of the way from the overall share to certainty. Copies of a text count once, or all
-    words of a much-copied text would look like cues.
+    words of a much-copied text would look like cues. The model keeps the `lexicon_size` surest.
     """
     family = per_text(_family, "family bigint")("text")["family"]
     distinct = materialize(
