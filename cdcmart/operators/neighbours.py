@@ -124,13 +124,17 @@ def _feature_keys(orders: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def approximate_neighbours(
-    vectors: DataFrame, k: int, block_vectors: int = BLOCK_VECTORS, hub_count: int = HUBS
+    vectors: DataFrame,
+    k: int,
+    block_vectors: int = BLOCK_VECTORS,
+    hub_count: int = HUBS,
+    effort: int = 1,
 ) -> DataFrame:
     """`k` near others for each vector, with exact cosines, in n log n time.
 
-    The vectors are sorted in several orders that bring similar ones together, one more for every
-    doubling of their number, and each order is cut into blocks. A vector is compared with all of
-    its blocks and with the hubs: the vectors with the most features, which are near very many.
+    The vectors are sorted in several orders that bring similar ones together, `effort` more for
+    every doubling of their number, and each order is cut into blocks. A vector is compared with all
+    of its blocks and with the hubs: the vectors with the most features, which are near very many.
     The first order is that of the nearest hubs. Nothing is collected.
     """
     vectors, count = materialize_counted(vectors.select("id", "features", "weights"))
@@ -139,7 +143,7 @@ def approximate_neighbours(
     nearest_first = "sort_array(collect_list(struct(-cosine, xxhash64(neighbour) AS hub))).hub"
     hub_keys = hubs.groupBy("id").agg(F.lit(0), F.expr(nearest_first))
     keys = vectors.mapInArrow(
-        partial(_feature_keys, blocks_per_order.bit_length()),
+        partial(_feature_keys, effort * blocks_per_order.bit_length()),
         "id string, order_no bigint, key array<bigint>",
     )
     places, _ = numbered(materialize(keys.union(hub_keys)), ["order_no", "key", "id"], "place")

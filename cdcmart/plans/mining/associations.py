@@ -82,7 +82,8 @@ def nearest_words(corpus: Corpus, k: int = 10) -> DataFrame:
     dense = vectors.selectExpr(
         "word_code AS id", "sequence(1, size(vector)) AS features", "vector AS weights"
     )
-    return approximate_neighbours(dense, k).selectExpr(
+    # Short vectors are cheap to compare, and none of them is a natural hub.
+    return approximate_neighbours(dense, k, effort=3).selectExpr(
         "id AS word_code", "neighbour AS related_word_code", "rank AS related_rank", "cosine"
     )
 

@@ -9,6 +9,7 @@ import pytest
 
 from cdcmart import jobs
 from cdcmart.plans.history.current import History
+from cdcmart.plans.mining.associations import nearest_words, word_vectors
 from cdcmart.plans.mining.corpus import Corpus
 from cdcmart.storage.warehouse import Warehouse
 from tests.compare import as_matrix, assert_rows, rows_of, select
@@ -142,3 +143,12 @@ def test_related_words_share_a_theme(spark, tmp_path, themed_lyrics):
     found = rows_of(jobs.related_words(spark, write_songs(tmp_path, themed_lyrics, {})))
     assert Counter(rank for _, _, rank, _ in found) == dict.fromkeys(range(1, 11), 90)
     assert all(word != other and word[0] == other[0] for word, other, _, _ in found)
+
+
+def test_related_words_are_nearly_all_among_the_true_nearest(spark, medium_dir):
+    corpus = Corpus(History.from_sources(spark, medium_dir).facts())
+    words, vectors = zip(*word_vectors(corpus).collect())
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    tenth = dict(zip(words, np.sort(unit @ unit.T)[:, -11]))
+    found = nearest_words(corpus).collect()
+    assert sum(row.cosine > tenth[row.word_code] - 1e-6 for row in found) > 0.97 * 10 * len(words)
