@@ -33,7 +33,7 @@ def vocabulary_path(vocabulary: str | None = None) -> str:
 
 
 def _token_lengths(tokenizer: Tokenizer) -> np.ndarray | None:
-    """The bytes of text per id, if tokens tile a text and none spans the space before a word."""
+    """The bytes of text per id, if tokens tile a text and none spans the edge of a word."""
     splitter, ids = tokenizer.pre_tokenizer, tokenizer.get_vocab()
     added = tokenizer.get_added_tokens_decoder().values()
     if (
@@ -43,7 +43,8 @@ def _token_lengths(tokenizer: Tokenizer) -> np.ndarray | None:
         or getattr(tokenizer.model, "continuing_subword_prefix", None)
         or getattr(tokenizer.model, "end_of_word_suffix", None)
         or not ids.keys() >= set(ByteLevel.alphabet())
-        or any(" " in t.content or not t.content.isascii() or t.lstrip or t.rstrip for t in added)
+        or any(not token.content.isascii() or token.lstrip or token.rstrip for token in added)
+        or any(mark in token.content for mark in " .," for token in added)
     ):
         return None
     lengths = np.zeros(max(ids.values()) + 1, np.int32)
@@ -59,6 +60,12 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return is_start
 
 
+def _stops(data: np.ndarray) -> np.ndarray:
+    """Where a full stop or comma follows a letter a to z. Cutting there makes more words repeat."""
+    before = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    return before[(data[before] >= ord("a")) & (data[before] <= ord("z"))] + 1
+
+
 class Encoder:
     """Encodes texts as little-endian ids of `id_bytes` bytes each, adding no special tokens.
 
@@ -114,7 +121,7 @@ class Encoder:
         data, offsets = byte_buffer(texts)
         is_cut = _word_starts(data)
         is_cut[offsets[offsets > 0] - 1] = False
-        is_cut[offsets] = True
+        is_cut[offsets] = is_cut[_stops(data)] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
         ids, word_offsets = byte_buffer(self._encode_words(words.dictionary).take(words.indices))
