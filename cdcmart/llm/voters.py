@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,10 @@ FOREIGN_ABUSE = (
     "asqueroso cabrón escoria estúpido gilipollas idiota imbécil"
 ).split()
 
-STEM_LETTERS = 5
+# A stem is so many first letters of a longer term, and stands for its inflected forms.
+STEM_LETTERS = (5, 6, 7)
+# A text is evidence for a cue that has this share of its words. A long one has any cue by chance.
+_MIN_CUE_SHARE = 0.001
 
 
 class Evidence:
@@ -42,14 +46,21 @@ class Evidence:
         self.texts = texts
         self.terms = Words.of(texts).terms()
         self.sizes = self.terms.count().clip(1)
-        self.stems = _stems(self.terms.vocabulary)
         self.bag = self.terms.bag()
+        self._stems = cache(partial(_stems, self.terms.vocabulary))
 
+    def listed(self, entries: Sequence[str]) -> np.ndarray:
+        """Per term of the vocabulary, whether it or one of its stems is among the `entries`."""
+        wanted = pa.array(entries, self.terms.vocabulary.type)
+        lengths = {len(entry) - 1 for entry in entries if entry.endswith("-")}
+        spellings = [self.terms.vocabulary, *map(self._stems, lengths)]
+        return np.any([pc.is_in(spelled, wanted) for spelled in spellings], axis=0)
 
-def _stems(terms: pa.Array) -> pa.Array:
+
+def _stems(terms: pa.Array, letters: int) -> pa.Array:
     """The first letters and a hyphen, which no term ends with. Short terms have none."""
-    is_longer = pc.greater(pc.utf8_length(terms), STEM_LETTERS)
-    return pc.if_else(is_longer, pc.utf8_replace_slice(terms, STEM_LETTERS, 1 << 30, "-"), "")
+    is_longer = pc.greater(pc.utf8_length(terms), letters)
+    return pc.if_else(is_longer, pc.utf8_replace_slice(terms, letters, 1 << 30, "-"), "")
 
 
 @dataclass(frozen=True)
@@ -64,9 +75,7 @@ class Lexicon:
     def assess(self, evidence: Evidence) -> tuple[np.ndarray, np.ndarray]:
         """Per text, the number of hits and the vote."""
         terms, (text_no, code, counts) = evidence.terms, evidence.bag
-        entries = pa.array(self.entries, terms.vocabulary.type)
-        listed = pc.or_(pc.is_in(terms.vocabulary, entries), pc.is_in(evidence.stems, entries))
-        found = np.flatnonzero(listed.to_numpy(zero_copy_only=False)[code])
+        found = np.flatnonzero(evidence.listed(self.entries)[code])
         hits = np.bincount(text_no[found], counts[found], terms.text_count)
         distinct = np.bincount(text_no[found], minlength=terms.text_count)
         return hits, (distinct >= self.min_distinct) & (hits >= self.min_share * evidence.sizes)
@@ -113,10 +122,16 @@ def _family(texts: pa.Array) -> dict:
 
 
 def _count_cues(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The terms and stems of the texts, each with the number of texts that have it."""
+    """The terms and stems of the texts, each with the number of texts that have enough of it."""
     terms = Words.of(texts).terms()
-    kinds = [terms, terms.respelled(_stems(terms.vocabulary))]
-    counts = np.concatenate([np.bincount(k.bag()[1], minlength=len(k.vocabulary)) for k in kinds])
+    enough = _MIN_CUE_SHARE * terms.count()
+
+    def texts_with(cues: Words) -> np.ndarray:
+        text_no, code, counts = cues.bag()
+        return np.bincount(code[counts >= enough[text_no]], minlength=len(cues.vocabulary))
+
+    kinds = [terms, *[terms.respelled(_stems(terms.vocabulary, n)) for n in STEM_LETTERS]]
+    counts = np.concatenate([texts_with(kind) for kind in kinds])
     return pa.concat_arrays([k.vocabulary for k in kinds]).filter(counts > 0), counts[counts > 0]
 
 

@@ -5,6 +5,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from cdcmart.llm.label_model import fit_label_model
 from cdcmart.llm.quality_classifier import QualityClassifier
 from cdcmart.llm.queries import DOCUMENTS, LABELS, quality_scores, toxicity_scores
 from cdcmart.llm.toxicity import ToxicityClassifier
-from cdcmart.llm.voters import CONTEMPT, DEHUMANISING, NAME_CALLING, mine_voters
+from cdcmart.llm.voters import CONTEMPT, DEHUMANISING, NAME_CALLING, Evidence, mine_voters
 from cdcmart.sources.tables import read_table
 from tests.compare import rows_of
 from tests.llm.corpus import documents, prose, table, write_folder
@@ -133,3 +134,14 @@ def test_words_of_a_much_copied_toxic_text_are_not_mined(spark):
     rows += [(prose(rng, 20) + " grrr" * (i < 9), i < 9) for i in range(90)]
     mined = mine_voters(spark.createDataFrame(rows, "text string, is_toxic boolean"))
     assert "grrr" in mined[0].entries and "harmless" not in mined[0].entries
+
+
+def test_a_mined_stem_finds_new_forms_and_spares_words_that_begin_alike(spark):
+    rng = random.Random(6)
+    rows = [(f"{prose(rng, 40)} grumbol{ending}", True) for ending in "abcdef"]
+    rows += [(f"{prose(rng, 40)} grumbox", False) for _ in range(40)]
+    rows += [(f"{prose(rng, 3000)} grumbola", False) for _ in range(10)]
+    mined = mine_voters(spark.createDataFrame(rows, "text string, is_toxic boolean"))
+    (voter,) = [voter for voter in mined if voter.name == "mined_cue"]
+    _, votes = voter.assess(Evidence(pa.array(["a Grumbolish!", "a grumbox", ""])))
+    assert list(votes) == [True, False, False]
