@@ -5,25 +5,30 @@ fill level that leaves the smallest sum of squared counts of partly filled seque
 keeps a wide choice of gaps open, so that most sequences end up exactly full.
 
 The rule is online: a placement is final. Each task therefore tokenises and packs its own partition
-as a stream, and no token is shuffled. Padding falls as partitions grow: on prose it is about 3% at
-a thousand documents per partition, 1% at ten thousand and 0.1% at a hundred thousand.
+as a stream, and no token is shuffled.
+
+Gaps that are still open when a stream ends would be padding. So a task looks a bounded way ahead,
+and opens no sequence while the gaps could hold all that it sees. The rule then chooses among the
+open sequences, and a piece that fits none of them is cut to fill the widest gap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdcmart.llm.text import binaries, byte_buffer, offsets_of, release_memory, slices
 from cdcmart.llm.tokenizing import ENCODE_BYTES, ENCODE_ROWS, shared_encoder
-from cdcmart.operators.sparse import ranges
 
 ID_BYTES = 4
+# A gap below this share of a sequence is not worth cutting a document for.
+_MIN_GAP_SHARE = 0.01
 _PIECE_DDL = (
     "row_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
     "offset bigint, ids binary"
@@ -38,38 +43,72 @@ class SumOfSquares:
         self.counts = np.zeros(capacity + 1, np.int64)
         self._at_level: dict[int, list[int]] = {}
         self._next_id = first_id
+        self._room = 0
 
-    def _best_level(self, length: int) -> int:
+    def _best_level(self, length: int, may_open: bool) -> int:
         """The level to add to, 0 being a new sequence. Of equally good ones, the fullest."""
         levels = np.flatnonzero(self.counts[: self.capacity - length + 1])[::-1]
         reached = levels + length
         growth = np.where(reached < self.capacity, 2 * self.counts[reached] + 1, 0)
         growth -= 2 * self.counts[levels] - 1
-        if len(levels) and growth.min() <= 2 * self.counts[length] + 1:
+        if len(levels) and not (may_open and growth.min() > 2 * self.counts[length] + 1):
             return int(levels[growth.argmin()])
         return 0
 
-    def place(self, length: int) -> tuple[int, int]:
-        """Add a piece, and return its sequence and its offset there."""
-        if level := self._best_level(length):
+    def place(self, length: int, may_open: bool = True) -> tuple[int, int]:
+        """Add a piece, and return its sequence and its offset there.
+
+        Without `may_open`, it gets a new sequence only if it fits no other.
+        """
+        if level := self._best_level(length, may_open):
             sequence = self._at_level[level].pop()
             self.counts[level] -= 1
         else:
             sequence, self._next_id = self._next_id, self._next_id + 1
+            self._room += self.capacity
+        self._room -= length
         if level + length < self.capacity:
             self._at_level.setdefault(level + length, []).append(sequence)
             self.counts[level + length] += 1
         return sequence, level
 
-
-def _placed_pieces(rows: pa.RecordBatch, ids: pa.Array, packer: SumOfSquares) -> pa.RecordBatch:
-    data, offsets = byte_buffer(ids)
+    def place_document(self, tokens: int, ahead: int) -> Iterator[tuple[int, int, int, int]]:
+        """Each piece's start, length, sequence and offset, with `ahead` more tokens in sight."""
+        start = 0
+        while start < tokens:
+            length = min(tokens - start, self.capacity)
+            may_open = self._room < tokens - start + ahead
+            if not may_open:
+                widest = self.capacity - int(np.flatnonzero(self.counts)[0])
+                if widest >= _MIN_GAP_SHARE * self.capacity:
+                    length = min(length, widest)
+            yield start, length, *self.place(length, may_open)
+            start += length
+
+
+def _looking_ahead(
+    batches: Iterable[pa.RecordBatch], reach: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The same rows, each with the number of `ids` in the rows after it, counted up to `reach`."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        ends = offsets_of(pc.binary_length(rows["ids"]).to_numpy() // ID_BYTES)
+        ahead = np.minimum(ends[-1] - ends[1:], reach)
+        ready = np.count_nonzero(ahead == reach)
+        if ready:
+            yield rows[:ready], ahead[:ready]
+        held = [rows[ready:]] if ready < len(rows) else []
+    if held:
+        yield held[0], ahead[ready:]
+
+
+def _placed_pieces(rows: pa.RecordBatch, ahead: np.ndarray, packer: SumOfSquares) -> pa.RecordBatch:
+    data, offsets = byte_buffer(rows["ids"])
     doc_tokens = np.diff(offsets) // ID_BYTES
-    piece_counts = -(-doc_tokens // packer.capacity)
-    row = np.repeat(np.arange(len(rows)), piece_counts)
-    start = ranges(np.zeros_like(piece_counts), piece_counts) * packer.capacity
-    length = np.minimum(doc_tokens[row] - start, packer.capacity)
-    sequence, offset = zip(*map(packer.place, length.tolist()))
+    documents = map(packer.place_document, doc_tokens.tolist(), ahead.tolist())
+    pieces = [(row, *piece) for row, document in enumerate(documents) for piece in document]
+    row, start, length, sequence, offset = map(np.array, zip(*pieces))
     return pa.record_batch(
         {
             "doc_id": rows["doc_id"].take(row),
@@ -90,6 +129,7 @@ def pack_documents(
     capacity: int = 2048,
     vocabulary: str | None = None,
     special_as_text: bool = False,
+    lookahead: int = 512,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -100,6 +140,10 @@ def pack_documents(
     sequence `sequence_id`. Sequences have no gaps. With `special_as_text`, the name of a special
     token in a text is encoded like other text.
 
+    A task looks `lookahead` sequences' worth of ids ahead, and leaves about that much room open at
+    most. The further it looks, the fewer documents are cut. Padding is at most 1% of the sequences
+    and one more sequence per partition, whatever the lengths of the documents.
+
     A null or empty text is the end id alone. Every row is a document of its own, even if its
     `doc_id` is null or repeated; `row_id` tells such rows apart. Other columns are not returned.
     Rows are packed in a scrambled order that depends only on which rows a partition holds, so
@@ -107,14 +151,18 @@ def pack_documents(
     """
     encoder = shared_encoder(docs.sparkSession, vocabulary, ID_BYTES, special_as_text)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = SumOfSquares(capacity, first_id=TaskContext.get().partitionId() << 33)
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], ENCODE_BYTES, ENCODE_ROWS):
                 ids = encoder().encode(batch["text"][part], end_id)
-                yield _placed_pieces(batch[part], ids, packer)
+                yield batch[part].drop_columns("text").append_column("ids", ids)
             release_memory()
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = SumOfSquares(capacity, first_id=TaskContext.get().partitionId() << 33)
+        for rows, ahead in _looking_ahead(encoded(batches), lookahead * capacity):
+            yield _placed_pieces(rows, ahead, packer)
+
     rows = docs.select(id_column, F.make_valid_utf8(text_column)).toDF("doc_id", "text")
     return (
         rows.sortWithinPartitions("doc_id", "text")

@@ -82,7 +82,37 @@ def test_job_packs_every_id_once_with_little_padding(spark, medium_dir, tokenize
         assert piece.ids_crc32 == zlib.crc32(own[piece.start : piece.start + piece.length])
         covered[piece.doc_id] += piece.length
     assert covered == {i: len(own) for i, own in ids.items()}
-    assert covered.total() > 0.95 * 2048 * len(assert_gapless(pieces, 2048))
+    assert covered.total() > 0.99 * 2048 * len(assert_gapless(pieces, 2048))
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.integers(1, 1200) | st.integers(490, 500), min_size=1), st.integers(0, 3000))
+def test_padding_is_bounded_for_any_lengths(lengths, reach):
+    packer, fills = SumOfSquares(500), Counter()
+    for no, tokens in enumerate(lengths):
+        covered, ahead = 0, min(sum(lengths[no + 1 :]), reach)
+        for start, length, sequence, offset in packer.place_document(tokens, ahead):
+            assert (start, offset) == (covered, fills[sequence]) and 0 < length <= 500 - offset
+            covered += length
+            fills[sequence] += length
+        assert covered == tokens
+    assert 500 * len(fills) - sum(lengths) <= 5 * len(fills) + 500
+
+
+def test_documents_of_over_half_a_sequence_are_cut_only_to_fill_gaps(spark):
+    docs = documents(spark, [" a" * 54] * 1000).coalesce(1)
+    pieces = pack_documents(docs, 1, capacity=100, lookahead=20).collect()
+    assert len(assert_gapless(pieces, 100)) == 550
+    assert sum(piece.length == piece.doc_tokens for piece in pieces) == 550
+
+
+def test_most_documents_stay_whole_however_the_rows_are_batched(spark, settings):
+    rng = random.Random(4)
+    docs = documents(spark, [" a" * rng.randrange(70) for _ in range(2000)])
+    pieces = pack_documents(docs, 1, capacity=100, lookahead=30).collect()
+    assert sum(piece.length == piece.doc_tokens for piece in pieces) > 0.97 * 2000
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    assert pack_documents(docs, 1, capacity=100, lookahead=30).collect() == pieces
 
 
 def test_odd_rows_come_back_out_of_the_padded_sequences(spark, tokenizer):
