@@ -102,25 +102,28 @@ def matched_passages(
 
     Every anchor is matched to its first place in the corpus. Matches with the same shift that
     overlap or touch form a passage: `doc_id`, `start` and `length` in symbols, and `origin_id` and
-    `origin_start`. Rows with the same id and text are one document, and null ids come last.
+    `origin_start`. A text that is too short for a syncmer matches only its copies, and a null or
+    empty one nothing. Rows with the same id and text are one document, and null ids come last.
     """
     texts = keyed_texts(docs, id_column, text_column)
-    places = materialize(texts.select("key", F.inline(syncmers.anchors(F.col("text")))))
+    width = F.least(F.regexp_count("text", F.lit(syncmers.symbol)), F.lit(syncmers.k))
+    measured = texts.withColumn("width", width)
+    places = materialize(measured.select("key", "width", F.inline(syncmers.anchors(F.col("text")))))
     origins = places.groupBy("hash").agg(F.expr("min(struct(key, position)) AS origin"))
     matches = lookup(places, origins, "hash", condition="key > origin.key").selectExpr(
-        "key", "position", "origin.key AS origin_key", "origin.position - position AS shift"
+        "*", "origin.key AS origin_key", "origin.position - position AS shift"
     )
     along = Window.partitionBy("key", "origin_key", "shift").orderBy("position")
     opens = F.col("position") - F.lag("position").over(along) > syncmers.k
     return (
         matches.withColumn("opens", opens)
         .withColumn("passage", F.count_if("opens").over(along))
-        .groupBy("key", "origin_key", "shift", "passage")
+        .groupBy("key", "origin_key", "shift", "passage", "width")
         .agg(F.min("position").alias("start"), F.max("position").alias("last"))
         .selectExpr(
             "key.id AS doc_id",
             "start",
-            f"last - start + {syncmers.k} AS length",
+            "last - start + width AS length",
             "origin_key.id AS origin_id",
             "start + shift AS origin_start",
         )

@@ -81,3 +81,16 @@ def test_positional_matching_locates_a_moved_passage(spark):
         [(None, 1, 70, True)],
     )
     assert matched_passages(table(spark, [])).collect() == []
+
+
+def test_passage_of_a_short_copy_ends_with_its_text(spark):
+    docs = documents(spark, ["one two three", None, "one  two three", "", "word", "word", ""])
+    found = sorted(map(tuple, matched_passages(docs).collect()))
+    assert found == [(2, 0, 3, 0, 0), (5, 0, 1, 4, 0)]
+
+
+def test_copy_of_a_very_long_text_is_one_passage(spark):
+    text = " ".join(f"w{i}" for i in range(100_000))
+    (passage,) = matched_passages(documents(spark, [text, text])).collect()
+    assert (passage.doc_id, passage.origin_id, passage.origin_start) == (1, 0, passage.start)
+    assert 99_980 < passage.length <= 100_000 - passage.start
