@@ -41,6 +41,7 @@ from cdcmart.schema import (
     Dimension,
     Table,
 )
+from cdcmart.scratch import materialize
 from cdcmart.storage.constraints import ConstraintViolation
 from cdcmart.storage.snapshot import Snapshot
 from cdcmart.storage.transaction import Transaction
@@ -127,8 +128,11 @@ def _upsert_lyrics(tx: Transaction, resolved: DataFrame, at_most: int | None) ->
 
 
 def _upsert_or_hold_lyrics(tx: Transaction, versions: DataFrame, at_most: int | None) -> None:
-    resolved = _resolve_lyrics(tx, versions)
-    waiting = resolved.where(F.isnull(SONG.id) | F.isnull(WORD.id))
+    """Look the ids up once for both writes. Only the rows that have to wait keep their codes."""
+    waits = F.isnull(SONG.id) | F.isnull(WORD.id)
+    codes = {code: F.when(waits, F.col(code)) for code in (SONG.code, WORD.code)}
+    resolved = materialize(_resolve_lyrics(tx, versions).withColumns(codes))
+    waiting = resolved.where(waits)
     tx.concurrently(
         [partial(_upsert_lyrics, tx, resolved, at_most), partial(tx.replace, HELD_LYRICS, waiting)]
     )
@@ -186,9 +190,13 @@ def merge_or_hold_lyrics(tx: Transaction) -> None:
 def remerge_or_hold_lyrics(tx: Transaction) -> None:
     """Like `merge_or_hold_lyrics`, but let all stored versions of a song and word compete."""
     if candidates := tx.fed_rows(STG_LYRICS) + tx.row_count(HELD_LYRICS):
-        held = tx.read(HELD_LYRICS).select("song_code", "word_code")
-        pairs = tx.feed(STG_LYRICS).select("track_id", "word").union(held)
-        versions = tx.read_matching(STG_LYRICS, pairs, candidates)
+        versions = tx.feed(STG_LYRICS).select(*STG_LYRICS.columns)
+        if tx.row_count(STG_LYRICS) > tx.fed_rows(STG_LYRICS):
+            held = tx.read(HELD_LYRICS).select("song_code", "word_code")
+            pairs = versions.select("track_id", "word").union(held)
+            narrow = partial(with_keys, keys=pairs, at_most=candidates)
+            rivals = tx.read_with_before(STG_LYRICS, narrow).where("NOT changed")
+            versions = versions.union(rivals.select(*STG_LYRICS.columns))
         _upsert_or_hold_lyrics(tx, song_words(versions), candidates)
 
 

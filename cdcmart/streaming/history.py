@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.operators.joins import union_all
+from cdcmart.operators.layout import SLICE, clustered, grouping
 from cdcmart.operators.versions import first_seen
 from cdcmart.plans.history.stage import REJECTED_ROWS, accepted_rows, quarantine
 from cdcmart.schema import LOAD_USER, LYRICS, SOURCES, STG_LYRICS, Source
@@ -31,7 +32,10 @@ def stream_sources(
 
 
 def _merge_versions(tx: Transaction, source: Source, delivered: DataFrame) -> None:
-    versions = first_seen(accepted_rows(source, delivered), source.history.key)
+    rows = accepted_rows(source, delivered)
+    if source is LYRICS:
+        rows = clustered(rows, source.key)
+    versions = first_seen(rows, grouping(rows, source.history.key)).drop(SLICE)
     stamped = versions.withColumn("insert_by", F.lit(LOAD_USER))
     at_most = size_if_small(tx, source.history, delivered)
     tx.upsert(source.history, stamped, {"insert_dt": F.least}, at_most)
