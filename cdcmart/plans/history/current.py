@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.operators.joins import lookup
+from cdcmart.operators.layout import SLICE, clustered, grouping
 from cdcmart.operators.versions import first_seen, newest
 from cdcmart.plans.history.stage import accepted_rows
 from cdcmart.schema import GENRES, LYRICS, SONGS, UNKNOWN_CODE, WORD, Dimension, Source
@@ -43,9 +44,8 @@ def song_genres(genre_versions: DataFrame) -> DataFrame:
 
 
 def song_words(lyrics_versions: DataFrame) -> DataFrame:
-    return lyrics_versions.selectExpr(
-        "track_id AS song_code", "word AS word_code", "word_count", "insert_dt"
-    )
+    columns = ["track_id AS song_code", "word AS word_code", "word_count", "insert_dt"]
+    return lyrics_versions.selectExpr(*grouping(lyrics_versions, columns))
 
 
 def newest_names(member: Dimension, versions: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def newest_counts(
 ) -> DataFrame:
     """Per song and word, its count and the `count_dt` that it dates from."""
     return (
-        versions.groupBy(*key)
+        versions.groupBy(*grouping(versions, key))
         .agg(F.expr("max(struct(insert_dt, word_count)) AS best"))
         .selectExpr(*key, "best.word_count", "best.insert_dt AS count_dt")
     )
@@ -112,9 +112,17 @@ class History:
         return cls(lambda source: warehouse.read(source.history), repeats=False)
 
     def versions(self, source: Source) -> DataFrame:
+        if source is LYRICS and self._repeats:
+            return self.clustered_lyrics().drop(SLICE)
         rows = self.rows(source).select(*source.history.key, "insert_dt")
         return first_seen(rows, source.history.key) if self._repeats else rows
 
+    def clustered_lyrics(self) -> DataFrame:
+        """The lyrics versions, `clustered` by track and word."""
+        columns = LYRICS.history.key
+        rows = clustered(self.rows(LYRICS).select(*columns, "insert_dt"), LYRICS.key)
+        return first_seen(rows, grouping(rows, columns)) if self._repeats else rows
+
     def known_since(self, dimension: Dimension) -> DataFrame:
         """Per code, the date of its first version, as `song_since`, `word_since` and so on."""
         code = F.expr(dimension.code_sql).alias(dimension.code)
@@ -141,5 +149,5 @@ class History:
         """
         songs = self.songs() if songs is None else songs
         words = self.known_since(WORD) if words is None else words
-        counts = newest_counts(song_words(self.versions(LYRICS)))
+        counts = newest_counts(song_words(self.clustered_lyrics()))
         return lookup(lookup(counts, words, "word_code"), songs, "song_code")
