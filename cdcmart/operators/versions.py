@@ -1,18 +1,18 @@
 """Versions of rows in a series of full reloads.
 
-Windows and collected arrays here run over the *dates* of one key, never over its rows. Their size
-is bounded by the number of loads, however many rows share the key.
+Windows and collected arrays here run over the *dates* or the distinct values of one key, never over
+its delivered rows, so repeats of a row do not make them larger.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdcmart.operators.joins import lookup
-from cdcmart.scratch import materialize
+from cdcmart.operators.layout import clustered, grouping
 
 
 def first_seen(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -77,8 +77,8 @@ def _presence(rows: DataFrame, columns: Sequence[str], loads: Sequence[int]) ->
     )
 
 
-def _is_present(load_no: str) -> str:
-    return f"(getbit(bits[int(({load_no}) / 64)], pmod({load_no}, 64)) = 1)"
+def _is_present(load_no: str, bits: str = "bits") -> str:
+    return f"(getbit({bits}[int(({load_no}) / 64)], pmod({load_no}, 64)) = 1)"
 
 
 def reload_differences(rows: DataFrame, columns: Sequence[str], loads: Sequence[int]) -> DataFrame:
@@ -105,33 +105,31 @@ def value_set_changes(
 ) -> DataFrame:
     """A key's values in each of the `loads` where they differ, as a set, from its last appearance.
 
-    Sets are compared without being collected: two are equal if they are equally large and every
-    value of the later one last appeared on the date of the earlier one.
+    Sets are compared without being collected, and in one shuffle: a set changes in the loads where
+    one of its values comes or goes. A value that is there whenever its key is changes nothing.
     """
-    versions = materialize(_presence(rows, [*key, value], loads))
-    varying = materialize(versions.groupBy(*key).count().where("count > 1").select(*key))
-    steady = lookup(versions, varying, key, "left_anti")
-    sightings = (
-        lookup(versions, varying, key, "left_semi")
-        .selectExpr("*", f"filter({_timestamps(loads)}, (ts, i) -> {_is_present('i')}) AS dates")
-        .selectExpr("*", "posexplode(dates) AS (date_no, insert_dt)")
-    )
-    timeline = Window.partitionBy(*key).orderBy("insert_dt")
-    unchanged = (
-        F.col("all_seen_before")
-        & (F.col("seen_since") == F.lag("insert_dt").over(timeline))
-        & (F.col("set_size") == F.lag("set_size").over(timeline))
-    )
-    recorded = (
-        sightings.groupBy(*key, "insert_dt")
-        .agg(
-            F.expr("count(*) AS set_size"),
-            F.expr("min(date_no) > 0 AS all_seen_before"),
-            F.expr("min(get(dates, date_no - 1)) AS seen_since"),
-        )
-        .withColumn("unchanged", unchanged)
-        .where("NOT unchanged")
-    )
-    return steady.selectExpr(*key, "first_dt AS insert_dt", value).union(
-        lookup(sightings, recorded, [*key, "insert_dt"]).select(*key, "insert_dt", value)
+    rows = clustered(rows, key)
+    same_key, words = Window.partitionBy(*grouping(rows, key)), range(len(loads) // 64 + 1)
+
+    def of_any_value(masks: Sequence[str]) -> Column:
+        return F.array(*[F.bit_or(F.expr(mask)).over(same_key) for mask in masks])
+
+    appearances = f"filter(sequence(0, {len(loads) - 1}), i -> {_is_present('i', 'key_bits')})"
+    differs = f"{_is_present('i')} != {_is_present('get(appearances, n - 1)')}"
+    turn_masks = [
+        f"""coalesce(aggregate(turns, 0L,
+            (mask, i) -> mask | IF(i DIV 64 = {word}, shiftleft(1L, i % 64), 0L)), 0L)"""
+        for word in words
+    ]
+    is_recorded = f"ts = first_dt OR {_is_present('i')} AND {_is_present('i', 'change_bits')}"
+    is_steady = " AND ".join(f"change_bits[{word}] = 0" for word in words)
+    recorded = f"filter({_timestamps(loads)}, (ts, i) -> {is_recorded})"
+    return (
+        _presence(rows, grouping(rows, [*key, value]), loads)
+        .withColumn("key_bits", of_any_value([f"bits[{word}]" for word in words]))
+        .withColumn("appearances", F.expr(f"IF(bits = key_bits, NULL, {appearances})"))
+        .withColumn("turns", F.expr(f"filter(appearances, (i, n) -> {differs})"))
+        .withColumn("change_bits", of_any_value(turn_masks))
+        .withColumn("insert_dt", F.expr(f"explode(IF({is_steady}, array(first_dt), {recorded}))"))
+        .select(*key, "insert_dt", value)
     )
