@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cdcmart.operators.joins import with_keys
+from cdcmart.operators.joins import broadcast_if_small, lookup, with_keys
 from cdcmart.operators.keys import numbered
 from cdcmart.operators.ranking import top_per_group
-from cdcmart.operators.sparse import SparseRows, rehash, stable_hashes
+from cdcmart.operators.sparse import SparseRows, rehash, sparse_vectors, stable_hashes
 from cdcmart.scratch import materialize, materialize_counted
 
 BLOCK_VECTORS = 1024
@@ -123,6 +123,17 @@ def _feature_keys(orders: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             yield pa.record_batch({"id": batch["id"], "order_no": order_no, "key": list(key)})
 
 
+def _with_numbered_features(vectors: DataFrame) -> DataFrame:
+    """The same vectors with numbers for text features, which makes every copy of them smaller."""
+    if dict(vectors.dtypes)["features"] != "array<string>":
+        return vectors
+    cells = vectors.selectExpr("id", "inline(arrays_zip(features, weights)) AS (name, weight)")
+    names, count = numbered(cells.select("name").distinct(), ["name"], "feature")
+    cells = lookup(cells, broadcast_if_small(names, count), "name")
+    entries = cells.selectExpr("id", "int(feature) AS feature", "weight")
+    return sparse_vectors(entries.repartition("id"), "id")
+
+
 def approximate_neighbours(
     vectors: DataFrame,
     k: int,
@@ -153,6 +164,6 @@ def approximate_neighbours(
     def best_in_block(members):
         return _best(members, np.arange(len(members)), np.arange(len(members)), k)
 
-    blocks = places.selectExpr("id", "order_no", block).join(vectors, "id")
+    blocks = places.selectExpr("id", "order_no", block).join(_with_numbered_features(vectors), "id")
     found = blocks.groupBy("order_no", "block").applyInArrow(best_in_block, _NEIGHBOUR_DDL)
     return _top(found.union(hubs), k)

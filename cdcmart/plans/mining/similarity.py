@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcmart.operators.joins import lookup
+from cdcmart.operators.joins import broadcast_if_small, lookup
+from cdcmart.operators.layout import SLICE, clustered, grouping
 from cdcmart.operators.neighbours import all_cosines, approximate_neighbours
 from cdcmart.operators.set_similarity import similar_sets
 from cdcmart.operators.sparse import sparse_vectors
 from cdcmart.plans.history.current import History
-from cdcmart.scratch import materialize
+from cdcmart.scratch import materialize, materialize_counted
 
 
 def cover_songs(facts: DataFrame, min_jaccard: float = 0.8, min_words: int = 10) -> DataFrame:
@@ -25,14 +26,17 @@ def cover_songs(facts: DataFrame, min_jaccard: float = 0.8, min_words: int = 10)
 
 def artist_vectors(facts: DataFrame) -> DataFrame:
     """Per artist and word, its songs with the word, weighted by the word's rarity among artists."""
-    usage = materialize(facts.where("word_count > 0").groupBy("artist_code", "word_code").count())
+    key = ["artist_code", "word_code"]
+    used = clustered(facts.where("word_count > 0").select(*key), key)
+    usage = materialize(used.groupBy(*grouping(used, key)).count().drop(SLICE))
     all_artists = usage.agg(F.count_distinct("artist_code")).scalar()
     words = usage.groupBy("word_code").agg(F.count("*").alias("artists"))
     rarity = words.withColumn("idf", F.log(all_artists / F.col("artists"))).where("idf > 0")
-    entries = lookup(usage, rarity, "word_code").selectExpr(
+    rarity, word_count = materialize_counted(rarity)
+    entries = lookup(usage, broadcast_if_small(rarity, word_count), "word_code").selectExpr(
         "artist_code AS id", "word_code AS feature", "count * idf AS weight"
     )
-    return sparse_vectors(entries, "id")
+    return sparse_vectors(entries.repartition("id"), "id")
 
 
 def similar_artists(facts: DataFrame, k: int = 5, **search: int) -> DataFrame:
