@@ -7,9 +7,13 @@ from collections.abc import Container, Iterable, Iterator, Sequence
 from pyspark.sql import DataFrame
 
 from cdcmart.operators.joins import union_all
-from cdcmart.schema import MAX_TEXT_LENGTH, Table
+from cdcmart.operators.layout import clustered, grouping
+from cdcmart.schema import FACT, MAX_TEXT_LENGTH, STG_LYRICS, T_LYRICS, Table
 from cdcmart.storage.snapshot import Snapshot
 
+# The tables whose key starts with a song and a word.
+_PER_SONG_AND_WORD = (STG_LYRICS, T_LYRICS, FACT)
+
 
 class ConstraintViolation(Exception):
     """Tables about to be published break their constraints."""
@@ -26,7 +30,8 @@ def _column_rules(rows: DataFrame) -> DataFrame:
 
 def _uniqueness(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     surplus = "coalesce(sum(count - 1), 0)"
-    return rows.groupBy(*key).count().selectExpr("'unique'", f"'{', '.join(key)}'", surplus)
+    counts = rows.groupBy(*grouping(rows, key)).count()
+    return counts.selectExpr("'unique'", f"'{', '.join(key)}'", surplus)
 
 
 def _foreign_key(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
@@ -37,7 +42,8 @@ def _foreign_key(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
 def _checks(tables: Snapshot, table: Table) -> Iterator[DataFrame]:
     rows = tables.read(table)
     yield _column_rules(rows)
-    yield _uniqueness(rows, table.key)
+    keyed = clustered(rows, table.key[:2]) if table in _PER_SONG_AND_WORD else rows
+    yield _uniqueness(keyed, table.key)
     if table.id_column:
         yield _uniqueness(rows, [table.id_column])
     for column, parent in table.parents:
