@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from cdcmart.operators.joins import lookup
 from cdcmart.schema import (
+    ARTIST,
     DIMENSIONS,
     FACT,
+    GENRE,
     HISTORY_TABLES,
     NORMALIZED_TABLES,
+    SONG,
     SOURCES,
     STAR_TABLES,
     T_LYRICS,
     T_SONGS,
     UNKNOWN_ID,
+    WORD,
 )
 from cdcmart.storage.snapshot import Snapshot
 
@@ -35,12 +39,17 @@ def resolved_facts(tables: Snapshot) -> DataFrame:
 def with_dimensions(tables: Snapshot, facts: DataFrame | None = None) -> DataFrame:
     """Fact rows, by default all, with the codes and names of their four dimensions.
 
-    The result can be given to any of the report functions.
+    The result can be given to any of the report functions. Artists and genres are looked up per
+    song, so the facts are shuffled once for all three.
     """
     facts = tables.read(FACT) if facts is None else facts
-    for dimension in DIMENSIONS:
-        facts = lookup(facts, tables.read(dimension.table), dimension.id)
-    return facts
+    of_song = (SONG, ARTIST, GENRE)
+    ids = [dimension.id for dimension in of_song]
+    songs = facts.select(*ids).distinct()
+    for dimension in of_song:
+        songs = lookup(songs, tables.read(dimension.table), dimension.id)
+    named = lookup(lookup(facts, songs, ids), tables.read(WORD.table), WORD.id)
+    return named.select(*facts.columns, *[c for d in DIMENSIONS for c in (d.code, d.label)])
 
 
 def register_views(tables: Snapshot) -> None:
