@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcmart.operators.joins import lookup
+from cdcmart.operators.joins import broadcast_if_small, lookup
 from cdcmart.operators.ranking import top_per_group
 from cdcmart.plans.history.current import History
 from cdcmart.plans.mining.corpus import Corpus
@@ -31,14 +31,15 @@ def _unit_entries(corpus: Corpus) -> DataFrame:
 
 def _distances_to_means(entries: DataFrame, clusters: DataFrame) -> DataFrame:
     """Squared distance of each unit vector x to its cluster's mean m, as 1 - 2 x.m + m.m."""
-    entries = lookup(entries, clusters, "song_code")
+    entries = materialize(lookup(entries, clusters, "song_code"))
     sums = entries.groupBy("cluster_id", "word_no").agg(F.sum("weight").alias("total"))
     means = lookup(sums, clusters.groupBy("cluster_id").count(), "cluster_id").selectExpr(
         "cluster_id", "word_no", "total / count AS mean"
     )
+    means, mean_count = materialize_counted(means)
     squares = means.groupBy("cluster_id").agg(F.expr("sum(mean * mean) AS square"))
     products = (
-        lookup(entries, means, ["cluster_id", "word_no"])
+        lookup(entries, broadcast_if_small(means, mean_count), ["cluster_id", "word_no"])
         .groupBy("song_code", "cluster_id")
         .agg(F.expr("sum(weight * mean) AS product"))
     )
