@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdcmart.operators.joins import lookup
+from cdcmart.operators.joins import broadcast_if_small, lookup
+from cdcmart.operators.sparse import shard_count
 from cdcmart.scratch import materialize
 
 
@@ -19,9 +20,9 @@ def _as_matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _times(entries: DataFrame, vectors: DataFrame, over: str, per: str, width: int) -> DataFrame:
+def _weighted_sums(entries: DataFrame, per: str, width: int) -> DataFrame:
     sums = ", ".join(f"sum(weight * vector[{i}])" for i in range(width))
-    return lookup(entries, vectors, over).groupBy(per).agg(F.expr(f"array({sums}) AS vector"))
+    return entries.groupBy(per).agg(F.expr(f"array({sums}) AS vector"))
 
 
 def _inner_products(rows: DataFrame, vector: Column) -> np.ndarray:
@@ -64,10 +65,21 @@ def column_vectors(
 
     `entries` has `row`, `feature` and `weight`. `features` lists each `feature` once, with its
     value in a direction that is `ignored`: the vectors are kept perpendicular to that.
+
+    The matrix is partitioned by row once and cached for all passes.
     """
     noise = f"transform(sequence(1, {dimensions}), i -> xxhash64(feature, i, {seed}) / 9e18)"
     vectors = features.selectExpr("feature", f"{noise} AS vector")
-    for _ in range(passes):
-        per_row = _times(entries, _orthonormal(vectors, features), "feature", "row", dimensions)
-        vectors = _times(entries, per_row, "row", "feature", dimensions)
-    return vectors
+    feature_count, shards = features.count(), shard_count(entries.sparkSession, entries.count())
+    matrix = entries.repartition(shards, "row").sortWithinPartitions("row").persist()
+    try:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        matrix.count()
+        for _ in range(passes):
+            basis = broadcast_if_small(_orthonormal(vectors, features), feature_count)
+            per_row = _weighted_sums(lookup(matrix, basis, "feature"), "row", dimensions)
+            spread = matrix.join(per_row.hint("merge"), "row")
+            vectors = _weighted_sums(spread, "feature", dimensions)
+        return materialize(vectors)
+    finally:
+        matrix.unpersist()

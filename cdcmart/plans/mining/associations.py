@@ -72,7 +72,7 @@ def word_vectors(corpus: Corpus, dimensions: int = 32, passes: int = 6) -> DataF
         "song_code AS row", "word_no AS feature", "1 / sqrt(double(songs) * words) AS weight"
     )
     words = corpus.words.selectExpr("word_no AS feature", "sqrt(songs) AS ignored")
-    vectors = column_vectors(materialize(entries.repartition("row")), words, dimensions, passes)
+    vectors = column_vectors(materialize(entries), words, dimensions, passes)
     named = vectors.withColumnRenamed("feature", "word_no").join(corpus.words, "word_no")
     return named.select("word_code", "vector")
 
