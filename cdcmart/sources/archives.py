@@ -36,8 +36,9 @@ _CHUNK_SCHEMA = pa.schema(
     }
 )
 
-# A task hands its results over whenever it has inflated this many bytes.
+# A task hands its results over whenever it has inflated this many bytes or made this many rows.
 _BATCH_BYTES = 32 << 20
+_BATCH_ROWS = 256
 
 # What the zip reader and its decompressors raise on damaged or encrypted input.
 _DAMAGE = (
@@ -105,6 +106,23 @@ def _file_rows(download: dict, chunk_bytes: int, as_text: bool) -> Iterator[dict
         yield facts | {"chunk_no": 0}
 
 
+def _unpack_batches(
+    chunk_bytes: int, as_text: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Only one download at a time is copied out of its batch."""
+    for batch in batches:
+        rows, held = [], 0
+        for position in range(len(batch)):
+            (download,) = batch.slice(position, 1).to_pylist()
+            for row in _file_rows(download, chunk_bytes, as_text):
+                if held >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
+                    yield pa.RecordBatch.from_pylist(rows, _CHUNK_SCHEMA)
+                    rows, held = [], 0
+                rows.append(row)
+                held += len(row.get("chunk", b""))
+        yield pa.RecordBatch.from_pylist(rows, _CHUNK_SCHEMA)
+
+
 def unpack(
     downloads: DataFrame, chunk_bytes: int = CHUNK_BYTES, as_text: bool = False
 ) -> DataFrame:
@@ -117,18 +135,6 @@ def unpack(
     With `as_text`, only valid UTF-8 counts as content and chunks end at line ends. Each then knows
     the number of `lines_before` it, and the `last_filled_line` among those, or 0.
     """
-
-    def unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, held = [], 0
-            for download in batch.to_pylist():
-                for row in _file_rows(download, chunk_bytes, as_text):
-                    if held >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, _CHUNK_SCHEMA)
-                        rows, held = [], 0
-                    rows.append(row)
-                    held += len(row.get("chunk", b""))
-            yield pa.RecordBatch.from_pylist(rows, _CHUNK_SCHEMA)
-
+    unpack_all = partial(_unpack_batches, chunk_bytes, as_text)
     files = downloads.select("file_id", "source_name", "content_type", "payload")
     return files.mapInArrow(unpack_all, from_arrow_schema(_CHUNK_SCHEMA))
