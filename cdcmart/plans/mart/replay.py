@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdcmart.operators.joins import lookup, union_all
+from cdcmart.operators.layout import grouping
 from cdcmart.operators.merge import change_feed, is_change
 from cdcmart.operators.versions import with_previous
 from cdcmart.plans.history.current import History, song_genres, song_words
 from cdcmart.plans.normalize.feeds import song_states
-from cdcmart.schema import GENRES, LYRICS, SONG, UNKNOWN_CODE, WORD
+from cdcmart.schema import GENRES, SONG, UNKNOWN_CODE, WORD
 from cdcmart.sources.tables import read_sources
 
 _PAIR = ("song_code", "word_code")
@@ -24,10 +25,11 @@ def _loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _count_periods(history: History) -> DataFrame:
     """Each count of a dictionary word with the period it held for and the count before it."""
-    timeline = Window.partitionBy(*_PAIR).orderBy("count_from")
+    counts = song_words(history.clustered_lyrics())
+    pair = grouping(counts, _PAIR)
+    timeline = Window.partitionBy(*pair).orderBy("count_from")
     periods = (
-        song_words(history.versions(LYRICS))
-        .groupBy(*_PAIR, F.col("insert_dt").alias("count_from"))
+        counts.groupBy(*pair, F.col("insert_dt").alias("count_from"))
         .agg(F.max("word_count").alias("word_count"))
         .withColumns(
             {
