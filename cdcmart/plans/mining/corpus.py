@@ -16,6 +16,12 @@ from cdcmart.operators.sparse import shard_count, sparse_vectors, task_count
 from cdcmart.scratch import materialize, materialize_counted
 
 
+def in_song_order(facts: DataFrame) -> DataFrame:
+    """Each song's counts together and sorted by word, so that sums over them always round alike."""
+    counts = facts.select("song_code", "word_code", "word_count")
+    return counts.repartition("song_code").sortWithinPartitions("song_code", "word_code")
+
+
 class Corpus:
     """The facts, stored once for analyses that read them many times.
 

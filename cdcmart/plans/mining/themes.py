@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cdcmart.operators.joins import broadcast_if_small, lookup
 from cdcmart.operators.ranking import top_per_group
 from cdcmart.plans.history.current import History
-from cdcmart.plans.mining.corpus import Corpus
+from cdcmart.plans.mining.corpus import Corpus, in_song_order
 from cdcmart.scratch import materialize, materialize_counted
 
 SEED = 0
@@ -108,7 +108,7 @@ def learn_topics(corpus: Corpus, k: int = 12, words_per_topic: int = 15) -> Data
 
 def song_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the songs into twelve clusters of similar vocabulary by k-means."""
-    return cluster_songs(Corpus(History.from_sources(spark, data_dir).facts()))
+    return cluster_songs(Corpus(in_song_order(History.from_sources(spark, data_dir).facts())))
 
 
 def lyric_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,16 @@
 import pytest
 
+from cdcmart.plans.mining.corpus import Corpus, in_song_order
 from cdcmart.plans.mining.themes import _distances_to_means
 from tests.volume.meter import FACTS, SONGS, WORDS_PER_SONG, passes, shuffles
 
 
+def test_a_corpus_can_store_each_song_in_word_order(spark):
+    facts = spark.range(50).selectExpr("'s' song_code", "string(99 - id) word_code", "1 word_count")
+    stored = Corpus(in_song_order(facts)).stored.collect()
+    assert [row.word_code for row in stored] == [str(word) for word in range(50, 100)]
+
+
 def test_entries_meet_their_means_without_another_shuffle(spark, write_shuffles):
     entries = spark.range(FACTS).selectExpr(
         f"string(id DIV {WORDS_PER_SONG}) AS song_code",
