@@ -13,7 +13,7 @@ from cdcmart.operators.embedding import column_vectors
 from cdcmart.operators.joins import lookup
 from cdcmart.operators.neighbours import approximate_neighbours
 from cdcmart.plans.history.current import History
-from cdcmart.plans.mining.corpus import Corpus
+from cdcmart.plans.mining.corpus import Corpus, in_song_order
 from cdcmart.scratch import materialize
 
 
@@ -100,4 +100,4 @@ def frequent_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn word vectors from which words share songs, and list each word's ten nearest."""
-    return nearest_words(Corpus(History.from_sources(spark, data_dir).facts()))
+    return nearest_words(Corpus(in_song_order(History.from_sources(spark, data_dir).facts())))
