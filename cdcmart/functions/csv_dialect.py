@@ -10,6 +10,9 @@ and repairs broken quoting instead of reporting it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,12 +26,19 @@ _ESCAPE_SEQUENCE = r'(?s)\\(.)|"(")'
 _NEEDS_BACKSLASH = r"(\\|(?<=\r)\n)"
 
 
+def _has_any(text: Column, characters: str) -> Column:
+    return reduce(or_, map(text.contains, characters))
+
+
 def split_line(line: Column) -> Column:
-    """The line's fields, still encoded, or null if its quoting is broken."""
+    """The line's fields, still encoded, or null if its quoting is broken.
+
+    Patterns are slow, so lines without quotes, or with plain text in quotes throughout, avoid them.
+    """
+    between_borders = F.replace(F.concat(F.lit('",'), line, F.lit(',"')), F.lit('","'))
+    is_plain = ~line.contains('"') | ~_has_any(between_borders, '",\\')
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WHOLE_LINE), quoted_fields
-    )
+    return F.when(is_plain, F.split(line, ",")).when(line.rlike(_WHOLE_LINE), quoted_fields)
 
 
 def decode_field(field: Column) -> Column:

@@ -14,7 +14,7 @@ from cdcmart.schema import FIELDS, SOURCES, Table
 from cdcmart.sources.archives import CHUNK_BYTES, unpack
 from cdcmart.sources.csv_files import write_csv
 from cdcmart.sources.delimited import read_delimited, review_catalog
-from cdcmart.sources.folders import read_numbered_lines
+from cdcmart.sources.folders import folder_name, read_numbered_lines
 from cdcmart.sources.tables import SOURCE_CATALOG, SOURCE_FILES, read_table
 from cdcmart.storage.exports import export_folder, replacing_export
 from cdcmart.storage.transaction import Transaction
@@ -74,9 +74,8 @@ def landed_csv_lines(warehouse: Warehouse, load: int) -> DataFrame:
     """The CSV files that `land` published for the four sources, as one delivery for the loader."""
     landing = export_folder(warehouse.folder, LANDING_EXPORT)
     folders = [landing.url(source.name) for source in SOURCES if landing.exists(source.name)]
-    source_name = F.regexp_extract("file_name", "([^/]+)/[^/]+$", 1)
     lines = read_numbered_lines(warehouse.spark, folders)
-    return lines.withColumns({"source_name": source_name, "load_ts": instant(load)})
+    return lines.withColumns({"source_name": folder_name("file_name"), "load_ts": instant(load)})
 
 
 def land_sources(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

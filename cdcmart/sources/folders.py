@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdcmart.folder import Folder
 from cdcmart.functions.times import DAY_MICROS
-from cdcmart.operators.joins import lookup
-from cdcmart.scratch import materialize
+from cdcmart.operators.joins import broadcast_if_small, lookup
+from cdcmart.scratch import materialize, materialize_counted
 from cdcmart.sources.archives import ZIP_CONTENT_TYPE
 from cdcmart.sources.tables import DAILY_DOWNLOADS, LANDED_LINES, SOURCE_CATALOG
 
@@ -24,6 +24,11 @@ CATALOG_JSON_DDL = (
 ZIP_SIGNATURES = (b"PK\x03\x04", b"PK\x05\x06")
 
 
+def folder_name(path_column: str) -> Column:
+    """The name of a file's folder. A pattern would backtrack over the whole path for every row."""
+    return F.substring_index(F.substring_index(path_column, "/", -2), "/", 1)
+
+
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """A JSON file with a list of `sources`, as `source_catalog` rows."""
     listing = spark.read.json(path, CATALOG_JSON_DDL, multiLine=True, mode="FAILFAST")
@@ -37,7 +42,7 @@ def read_downloads(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(f"{path}/*")
     return files.select(
         F.xxhash64("path"),
-        F.regexp_extract("path", "([^/]+)/[^/]+$", 1),
+        folder_name("path"),
         "modificationTime",
         F.when(is_archive, ZIP_CONTENT_TYPE),
         "content",
@@ -49,7 +54,7 @@ def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines of text files, ended by LF or CRLF, with their `file_name` and `line_no` from 1.
 
     A large file is read by many tasks. Each numbers its own split, and the splits are then shifted
-    behind one another.
+    behind one another. The shifts go to the lines, so the lines are not shuffled.
     """
     lines = materialize(
         spark.read.text(list(paths), lineSep="\n").selectExpr(
@@ -61,7 +66,8 @@ def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("split"))
     splits = lines.groupBy("file_name", "split").agg((lines_so_far - F.max("place")).alias("shift"))
-    return lookup(lines, splits, ["file_name", "split"]).selectExpr(
+    shifts = broadcast_if_small(*materialize_counted(splits))
+    return lookup(lines, shifts, ["file_name", "split"]).selectExpr(
         "file_name", "place + shift AS line_no", "line_text"
     )
 
@@ -81,7 +87,7 @@ def read_landing_folder(
     folder = Folder(spark, path)
     names = [day.name for day in folder.files("????-??-??")]
     days = [folder.url(name) for name in names if wanted(midnight_micros(name))]
-    day = F.regexp_extract("file_name", "([^/]+)/[^/]+$", 1)
+    day = folder_name("file_name")
     placed = {
         "source_name": F.regexp_extract("file_name", "/([^/.-]+)[^/]*$", 1),
         "load_ts": F.concat(day, F.lit("T00:00:00Z")).cast("timestamp"),
