@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcmart.operators.joins import lookup, with_keys
+from cdcmart.operators.joins import broadcast_if_small, lookup, with_keys
 from cdcmart.operators.merge import keep_stored
 from cdcmart.plans.history.current import (
     newest_counts,
@@ -35,6 +35,7 @@ from cdcmart.schema import (
     STG_SONGS,
     T_LYRICS,
     T_SONGS,
+    T_WORDS,
     UNKNOWN_CODE,
     UNKNOWN_ID,
     WORD,
@@ -80,14 +81,20 @@ def resolve(tables: Snapshot, rows: DataFrame, *dimensions: Dimension) -> DataFr
     return rows
 
 
+def _delivered_ids(tables: Snapshot, parent: Dimension) -> DataFrame:
+    """Codes and ids. The unknown member counts only once a source has delivered `ND`."""
+    versions = tables.read(parent.source.history)
+    is_delivered = versions.where(f"{parent.code_sql} = '{UNKNOWN_CODE}'").exists()
+    known = tables.read(parent.normalized).where((F.col(parent.id) > 0) | is_delivered)
+    return known.select(parent.code, parent.id)
+
+
 def _resolve_lyrics(tables: Snapshot, rows: DataFrame) -> DataFrame:
-    """Add word and song ids. The unknown member counts only once a source has delivered `ND`."""
-    for parent in (WORD, SONG):
-        versions = tables.read(parent.source.history)
-        is_delivered = versions.where(f"{parent.code_sql} = '{UNKNOWN_CODE}'").exists()
-        known = tables.read(parent.normalized).where((F.col(parent.id) > 0) | is_delivered)
-        rows = lookup(rows, known.select(parent.code, parent.id), parent.code, "left")
-    return rows
+    """Add word and song ids. A word that has an id loses its code before the shuffle by song."""
+    words = broadcast_if_small(_delivered_ids(tables, WORD), tables.row_count(T_WORDS))
+    rows = lookup(rows, words, WORD.code, "left")
+    rows = rows.withColumn(WORD.code, F.when(F.isnull(WORD.id), F.col(WORD.code)))
+    return lookup(rows, _delivered_ids(tables, SONG), SONG.code, "left")
 
 
 def touched_songs(tables: Snapshot) -> tuple[DataFrame, int]:
@@ -123,6 +130,8 @@ def _upsert_songs(tx: Transaction, songs: DataFrame, at_most: int | None) -> Non
 
 def _upsert_lyrics(tx: Transaction, resolved: DataFrame, at_most: int | None) -> None:
     known = resolved.where("song_id IS NOT NULL AND word_id IS NOT NULL")
+    # Few keys repeat, so choosing among versions before the shuffle would only sort and spill.
+    known = known.repartition(*T_LYRICS.key)
     rows = newest_counts(known, T_LYRICS.key).selectExpr("*", f"{tx.batch}L AS first_batch")
     tx.upsert(T_LYRICS, rows, {"first_batch": keep_stored}, at_most)
 
@@ -130,9 +139,12 @@ def _upsert_lyrics(tx: Transaction, resolved: DataFrame, at_most: int | None) ->
 def _upsert_or_hold_lyrics(tx: Transaction, versions: DataFrame, at_most: int | None) -> None:
     """Look the ids up once for both writes. Only the rows that have to wait keep their codes."""
     waits = F.isnull(SONG.id) | F.isnull(WORD.id)
-    codes = {code: F.when(waits, F.col(code)) for code in (SONG.code, WORD.code)}
-    resolved = materialize(_resolve_lyrics(tx, versions).withColumns(codes))
-    waiting = resolved.where(waits)
+    song_code = F.when(waits, F.col(SONG.code))
+    resolved = materialize(_resolve_lyrics(tx, versions).withColumn(SONG.code, song_code))
+    words = tx.read(T_WORDS).selectExpr(WORD.id, f"{WORD.code} AS known_code")
+    waiting = lookup(
+        resolved.where(waits), broadcast_if_small(words, tx.row_count(T_WORDS)), WORD.id, "left"
+    ).withColumn(WORD.code, F.coalesce(WORD.code, "known_code"))
     tx.concurrently(
         [partial(_upsert_lyrics, tx, resolved, at_most), partial(tx.replace, HELD_LYRICS, waiting)]
     )

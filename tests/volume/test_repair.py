@@ -8,3 +8,11 @@ def test_repair_looks_each_count_up_once(request, spark, reloads_dir):
     found = request.getfixturevalue("write_shuffles")
     assert repair_mart(mart).count() == 0
     assert passes(found) <= 4
+
+
+def test_repair_shuffles_known_words_as_ids(request, spark, reloads_dir):
+    mart = refreshed_mart(spark, reloads_dir, None)
+    found = request.getfixturevalue("write_shuffles")
+    assert repair_mart(mart).count() == 0
+    assert passes(found) <= 3
+    assert passes(shuffle for shuffle in found if "word_id" not in shuffle.columns) == 0
