@@ -12,13 +12,15 @@ FACTS = SONGS * WORDS_PER_SONG
 class Shuffle(NamedTuple):
     rows: int
     columns: dict[str, str]
+    size: int
 
 
 def _exchanges(node) -> Iterator[Shuffle]:
     name = node.nodeName()
     if name == "Exchange":
         columns = {f.name(): f.dataType().simpleString() for f in node.schema().fields()}
-        yield Shuffle(node.metrics().apply("shuffleRecordsWritten").value(), columns)
+        rows = node.metrics().apply("shuffleRecordsWritten").value()
+        yield Shuffle(rows, columns, node.metrics().apply("shuffleBytesWritten").value())
     if name == "AdaptiveSparkPlan":
         yield from _exchanges(node.executedPlan())
     elif name.endswith("QueryStage"):
