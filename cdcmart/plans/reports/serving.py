@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcmart.operators.joins import lookup, union_all
+from cdcmart.operators.joins import broadcast_if_small, lookup, union_all
 from cdcmart.plans.mart.stages import refreshed_mart
 from cdcmart.plans.mart.views import resolved_facts
 from cdcmart.plans.reports.dashboard import SEARCH_WORDS, average_occurrences, most_used_words
@@ -18,7 +18,8 @@ from cdcmart.storage.snapshot import Snapshot
 def dashboard_panels(mart: Snapshot, search_words: Sequence[str] = SEARCH_WORDS) -> DataFrame:
     """Both panels, from one published state of the fact and its dimensions. Nothing is written."""
     state = mart.as_of(mart.batch)
-    facts = lookup(resolved_facts(state), state.read(DIM_WORDS), "word_id")
+    words = broadcast_if_small(state.read(DIM_WORDS), state.row_count(DIM_WORDS))
+    facts = lookup(resolved_facts(state), words, "word_id")
     averages = average_occurrences(facts, search_words, genre="genre_id", song="song_id")
     panels = {
         "avg_word": lookup(averages, state.read(DIM_GENRES), "genre_id"),
