@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cdcmart.operators.joins import lookup
+from cdcmart.operators.joins import broadcast_if_small, lookup
 from cdcmart.plans.history.stage import append_loads
 from cdcmart.plans.normalize.stage import (
     NORMALIZE,
@@ -21,6 +21,7 @@ from cdcmart.schema import (
     GENRE,
     GENRES,
     LYRICS,
+    MEMBERS,
     SONG,
     SONGS,
     SOURCES,
@@ -55,6 +56,8 @@ def with_codes(tables: Snapshot, rows: DataFrame, *dimensions: Dimension) -> Dat
     """Add the code for each dimension's id."""
     for dimension in dimensions:
         codes = tables.read(dimension.normalized).select(dimension.id, dimension.code)
+        if dimension in MEMBERS:
+            codes = broadcast_if_small(codes, tables.row_count(dimension.normalized))
         rows = lookup(rows, codes, dimension.id)
     return rows
 
@@ -115,6 +118,7 @@ def normalize_lyrics(
 ) -> DataFrame:
     """Maintain one count per song and word, for the counts that found both when they arrived."""
     warehouse = normalized(spark, data_dir, warehouse_dir, [SONGS, WORDS, LYRICS])
-    return with_codes(warehouse, warehouse.read(T_LYRICS), WORD, SONG).select(
+    # Songs come first, so that the words pass through that shuffle as ids.
+    return with_codes(warehouse, warehouse.read(T_LYRICS), SONG, WORD).select(
         "song_code", "word_code", "word_count"
     )
