@@ -29,6 +29,9 @@ LOAD = Stage("load", (*SOURCE_TABLES, REJECTED_LINES))
 QUARANTINED_LINES = Table("quarantined_lines", REJECTED_LINES.ddl)
 QUARANTINE = Stage("quarantine_lines", (QUARANTINED_LINES,))
 
+# Neighbouring lines are dealt out in runs of this length, because they compress well together.
+RUN_LINES = 1024
+
 _STRICT_NAMES = ", ".join(f"'{source.name}'" for source in SOURCES if source.strict)
 _ABORTS_LOAD = f"reason IS NOT NULL AND source_name IN ({_STRICT_NAMES})"
 
@@ -64,7 +67,9 @@ def append_lines(tx: Transaction, checked: DataFrame, strict: bool) -> None:
 
 
 def lines_of(lines: DataFrame, load: int) -> DataFrame:
-    return lines.where(F.col("load_ts") == instant(load))
+    """One delivery's lines, dealt out for parsing: they may all lie in a few file splits."""
+    own = lines.where(F.col("load_ts") == instant(load))
+    return own.repartition("file_name", F.expr(f"line_no DIV {RUN_LINES}"))
 
 
 def load_delivery(

@@ -76,11 +76,12 @@ def forced_deliveries(
     warehouse: Warehouse, lines: DataFrame, loads: Iterable[int]
 ) -> Iterator[Delivery]:
     """The given deliveries, changed or not, each as a load that is newer than all before it."""
+    loads = list(loads)
+    wanted = lines.where(F.col("load_ts").isin([instant(load) for load in loads]))
+    receipts = Deliveries(warehouse, LOAD, {LANDED_LINES.name: wanted})
     for load in loads:
-        own = lines_of(lines, load)
-        receipt = Deliveries(warehouse, LOAD, {LANDED_LINES.name: own})
-        yield Delivery(own, max(load, warehouse.batch_after(LOAD, REPAIR)))
-        receipt.accept([load])
+        yield Delivery(lines_of(lines, load), max(load, warehouse.batch_after(LOAD, REPAIR)))
+        receipts.accept([load])
 
 
 def downloaded_deliveries(

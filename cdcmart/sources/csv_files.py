@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cdcmart.folder import Folder
 from cdcmart.functions.csv_dialect import decode_field, encode_field, split_line
 from cdcmart.operators.keys import row_in_task
-from cdcmart.schema import MAX_TEXT_LENGTH, SOURCES
+from cdcmart.schema import FIELDS, MAX_TEXT_LENGTH, SOURCES
 
 # No encoded value holds this sequence, so files stay splittable even with line breaks in values.
 RECORD_END = "\r\n"
@@ -95,10 +95,13 @@ def check_landed_lines(lines: DataFrame) -> DataFrame:
 
 def with_source_columns(checked: DataFrame) -> DataFrame:
     """Add the columns of all sources. A good line has its decoded values in those of its own."""
+    decoded = checked.withColumns(
+        {field: decode_field(F.get("raw_fields", i)) for i, field in enumerate(FIELDS)}
+    )
     values: dict[str, list[Column]] = {}
     for source in SOURCES:
         is_own = F.expr(f"source_name = '{source.name}' AND reason IS NULL")
-        for i, column in enumerate(source.columns):
-            value = F.when(is_own, decode_field(F.get("raw_fields", i)))
-            values.setdefault(column, []).append(value)
-    return checked.withColumns({column: F.coalesce(*cases) for column, cases in values.items()})
+        for column, field in zip(source.columns, FIELDS):
+            values.setdefault(column, []).append(F.when(is_own, F.col(field)))
+    columns = {column: F.coalesce(*cases) for column, cases in values.items()}
+    return decoded.withColumns(columns).drop(*FIELDS)
