@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcmart.operators.joins import broadcast_if_small, lookup, with_keys
+from cdcmart.operators.layout import clustered
 from cdcmart.operators.merge import keep_stored
 from cdcmart.plans.history.current import (
     newest_counts,
@@ -131,7 +132,9 @@ def _upsert_songs(tx: Transaction, songs: DataFrame, at_most: int | None) -> Non
 def _upsert_lyrics(tx: Transaction, resolved: DataFrame, at_most: int | None) -> None:
     known = resolved.where("song_id IS NOT NULL AND word_id IS NOT NULL")
     # Few keys repeat, so choosing among versions before the shuffle would only sort and spill.
-    known = known.repartition(*T_LYRICS.key)
+    # A batch is stored with each song's rows close together. All of history, which hardly writes,
+    # is partitioned for its join with the stored rows instead.
+    known = known.repartition(*T_LYRICS.key) if at_most is None else clustered(known, T_LYRICS.key)
     rows = newest_counts(known, T_LYRICS.key).selectExpr("*", f"{tx.batch}L AS first_batch")
     tx.upsert(T_LYRICS, rows, {"first_batch": keep_stored}, at_most)
 
